@@ -1,0 +1,169 @@
+"""Watch the streams for trouble: rising decline rates, bursts of declines, and orders left unpaid."""
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+
+from tillsift.functions.times import SECONDS_PER_HOUR, period_number, plus_seconds, seconds_between, utc_date
+from tillsift.functions.verdicts import ever, is_approved, is_declined, is_fraud, is_legitimate_decline
+from tillsift.operators.joins import spread_join
+from tillsift.operators.orders import creation_time
+from tillsift.operators.payments import order_attempts, processing_time
+from tillsift.schemas import DELIVERED_PAYMENT, FLAG, INSTANT, INTEGER, NUMBER, TEXT, layout
+from tillsift.sources.stored import KeyedTable, Load, StoredTable
+from tillsift.streaming.jobs import StreamJob
+
+
+class DeclineRateMonitor(StreamJob):
+    """Legitimate declines per method in one-hour windows that start every half hour.
+
+    Untimed payments, and those delivered more than `late_days` after their day, go to a side output. Lateness
+    is judged per row: a watermark would let one payment dated in the future silence all others. The state is
+    one row per window and method, so it grows with the calendar and not with the payments.
+    """
+
+    SCHEMA = layout(
+        window_start=INSTANT, forma_pagamento=TEXT, payment_count=INTEGER, legit_declines=INTEGER, decline_rate=NUMBER
+    )
+
+    def __init__(self, spark: SparkSession, root: str, every: str | None = None, late_days: int = 7) -> None:
+        super().__init__(spark, root, every)
+        self._late_days = late_days
+        self._windows = KeyedTable(spark, f"{root}/windows", self.SCHEMA, ["window_start", "forma_pagamento"])
+
+    def start(self, payments: DataFrame) -> list[StreamingQuery]:
+        """`payments` needs `data_arquivo`; see `dated` in `stream_payments`."""
+        lag = F.datediff("data_arquivo", utc_date(F.col("processed_at")))
+        reason = F.when(lag.isNull(), "untimed").when(lag > self._late_days, "late")
+        judged = payments.withColumn("processed_at", processing_time()).withColumn("reason", reason)
+        windows = (
+            judged.where(F.isnull("reason"))
+            .groupBy(F.window("processed_at", "1 hour", "30 minutes"), "forma_pagamento")
+            .agg(F.count("*").alias("payment_count"), F.count_if(is_legitimate_decline()).alias("legit_declines"))
+            .withColumn("window_start", F.col("window.start"))
+            .withColumn("decline_rate", F.col("legit_declines") / F.col("payment_count"))
+        )
+        aside = judged.where(F.isnotnull("reason")).select(*DELIVERED_PAYMENT.names, "reason")
+        return [self._store(windows, self._windows, "windows"), self._append(aside, "set_aside")]
+
+    def read(self) -> DataFrame:
+        return self._windows.read()
+
+    def set_aside(self) -> DataFrame:
+        """The payments that were not counted, with the `reason`: `late` or `untimed`."""
+        return self._spark.read.schema(layout(DELIVERED_PAYMENT, reason=TEXT)).parquet(f"{self._root}/set_aside")
+
+
+class DeclineBursts(StreamJob):
+    """Runs of at least `least` declines on one order, each within `gap_seconds` of the one before.
+
+    A late decline can join two runs into one, so the declined instants are kept in a table, and every batch
+    redoes the bursts of the orders that it touches.
+    """
+
+    SCHEMA = layout(id_pedido=TEXT, started_at=INSTANT, ended_at=INSTANT, attempts=INTEGER, any_fraud=FLAG)
+
+    def __init__(
+        self, spark: SparkSession, root: str, every: str | None = None, gap_seconds: int = 300, least: int = 3
+    ) -> None:
+        super().__init__(spark, root, every)
+        self._gap_seconds = gap_seconds
+        self._least = least
+        self._declines = StoredTable(spark, f"{root}/declines", layout(id_pedido=TEXT, processed_at=INSTANT, fraud=FLAG))
+        self._bursts = KeyedTable(spark, f"{root}/bursts", self.SCHEMA, ["id_pedido"])
+
+    def start(self, payments: DataFrame) -> list[StreamingQuery]:
+        declines = order_attempts(payments.where(is_declined())).select("id_pedido", "processed_at", is_fraud().alias("fraud"))
+        return [self._each_batch(declines, self._update, "bursts")]
+
+    def read(self) -> DataFrame:
+        return self._bursts.read()
+
+    def _update(self, batch: DataFrame, load: Load) -> None:
+        self._declines.add(batch, load)
+        touched = spread_join(self._declines.read(), batch.select("id_pedido").distinct(), "id_pedido", "semi")
+        self._bursts.add(self._runs(touched).where(F.col("attempts") >= self._least), load)
+
+    def _runs(self, declines: DataFrame) -> DataFrame:
+        """Declines in one clock period as long as the gap always share a run.
+
+        So each period is reduced to a row first, and the window sees at most one row per period of the
+        calendar, however hard an order is hammered.
+        """
+        periods = (
+            declines.groupBy("id_pedido", period_number(F.col("processed_at"), self._gap_seconds).alias("period"))
+            .agg(
+                F.min("processed_at").alias("started_at"),
+                F.max("processed_at").alias("ended_at"),
+                F.count_distinct("processed_at").alias("attempts"),
+                ever(F.col("fraud")).alias("any_fraud"),
+            )
+        )
+        in_time = Window.partitionBy("id_pedido").orderBy("period")
+        pause = seconds_between(F.lag("ended_at").over(in_time), F.col("started_at"))
+        return (
+            periods.withColumn("after_break", pause > self._gap_seconds)
+            .withColumn("run", F.count_if("after_break").over(in_time))
+            .groupBy("id_pedido", "run")
+            .agg(
+                F.min("started_at").alias("started_at"),
+                F.max("ended_at").alias("ended_at"),
+                F.sum("attempts").alias("attempts"),
+                F.bool_or("any_fraud").alias("any_fraud"),
+            )
+        )
+
+
+class PaymentTimeouts(StreamJob):
+    """Alerts for orders without an approval within `hours`, withdrawn or corrected when late rows arrive.
+
+    The clock is the latest creation time seen, never the machine's. Unpaid orders whose deadline is still ahead
+    wait in a table of their own, so a batch reads only its changes and those, not the whole history.
+    """
+
+    SCHEMA = layout(id_pedido=TEXT, created_at=INSTANT, deadline=INSTANT)
+
+    def __init__(self, spark: SparkSession, root: str, every: str | None = None, hours: int = 72) -> None:
+        super().__init__(spark, root, every)
+        self._seconds = hours * SECONDS_PER_HOUR
+        watched = layout(self.SCHEMA, unpaid=FLAG)
+        self._alerts = KeyedTable(spark, f"{root}/alerts", watched, ["id_pedido"])
+        self._waiting = StoredTable(spark, f"{root}/waiting", watched)
+        self._clock = StoredTable(spark, f"{root}/clock", layout(second=INTEGER))
+
+    def start(self, lines: DataFrame, payments: DataFrame) -> list[StreamingQuery]:
+        """Lines without an id make no order, but they do move the clock."""
+        creations = lines.select("id_pedido", creation_time(lines).alias("created_at"))
+        approvals = order_attempts(payments.where(is_approved())).select("id_pedido", "processed_at")
+        orders = (
+            creations.unionByName(approvals, allowMissingColumns=True)
+            .groupBy("id_pedido")
+            .agg(
+                F.min("created_at").alias("created_at"),
+                F.unix_seconds(F.max("created_at")).alias("latest_second"),
+                F.min("processed_at").alias("approved_at"),
+            )
+        )
+        return [self._each_batch(orders, self._update, "alerts")]
+
+    def read(self) -> DataFrame:
+        """The standing alerts."""
+        return self._alerts.read().where("unpaid").select(self.SCHEMA.names)
+
+    def _update(self, batch: DataFrame, load: Load) -> None:
+        """Write alerts, waiting orders and the clock in that order: each depends only on those after it."""
+        readings = batch.select("latest_second").unionByName(self._clock.read(), allowMissingColumns=True)
+        before, now = readings.agg(F.max("second"), F.max(F.coalesce("second", "latest_second"))).first()
+
+        def due(clock: int | None) -> Column:
+            return F.unix_seconds("deadline") <= F.lit(clock)
+
+        deadline = plus_seconds(F.col("created_at"), self._seconds)
+        unpaid = ~(F.col("approved_at") <= deadline).eqNullSafe(True)
+        changed = batch.select("id_pedido", "created_at", deadline.alias("deadline"), unpaid.alias("unpaid")).dropna()
+        watched = changed.union(self._waiting.read().join(changed, "id_pedido", "anti"))
+
+        # Only an order that was already due before this batch can have an alert to withdraw.
+        self._alerts.add(watched.where(F.when(F.col("unpaid"), due(now)).otherwise(due(before))), load)
+        self._waiting.replace(watched.where(F.col("unpaid") & ~due(now)), load)
+        self._clock.replace(self._spark.range(1, numPartitions=1).select(F.lit(now).cast("bigint").alias("second")), load)
