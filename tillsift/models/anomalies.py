@@ -1,6 +1,6 @@
 """Approved payments that look unlike their customer, as leads to fraud that the check missed."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillsift.functions.amounts import finite, log_size
@@ -11,70 +11,81 @@ from tillsift.operators.orders import order_headers
 from tillsift.operators.payments import processing_time
 from tillsift.sources.scratch import materialize
 
-_TRAITS = ("amount", "basket", "state", "hour")
-# A customer's habits start as this many payments of the population, which their own then outweigh.
-_PRIOR_PAYMENTS = 5
+# A size is unusual when few are as large; a kind is unusual when few are the same.
+_SIZES = ("amount", "basket")
+_KINDS = ("coverage", "state", "hour")
+_TRAITS = _SIZES + _KINDS
+# A level is one number for both trait and value. Level 0 is had by every order, and so counts them all.
+_VALUES_PER_TRAIT = 1_000
+_ANY = 0
+# A customer's habits start as this many orders of the population, so a new account cannot vouch for itself.
+_PRIOR_ORDERS = 10
 
 
 def payment_anomaly_scores(lines: DataFrame, payments: DataFrame) -> DataFrame:
     """Score every approved payment that is not flagged as fraud; higher is more unusual.
 
-    A payment has four traits: the size of its amount, the shape of its basket and how the amount covers it,
-    the order's state, and the order's time of day. A trait's surprise is minus the logarithm of its share among
-    the customer's other payments, smoothed towards its share among everyone's. `anomaly_score` is the sum of the
-    four, and `main_reason` names the largest. Without a known customer, only the population counts.
+    A payment has five traits: its amount, the dearest price in its basket, how far it covers the order's value,
+    and the order's state and time of day. A trait's surprise is minus the logarithm of its share among the
+    customer's other orders, smoothed towards its share among everyone's. `anomaly_score` is the sum of the
+    five, and `main_reason` names the largest. Without a known customer, only the population counts.
     """
     cases = materialize(_cases(lines, payments))
-    # Copies of a redelivered payment would otherwise vouch for each other.
-    counts = cases.distinct().select("id_cliente", F.explode(F.array(*_TRAITS)).alias("level")).groupBy("id_cliente", "level").count()
-    everyone = counts.groupBy("level").agg(F.sum("count").alias("count")).agg(_habits()).scalar()
-    customers = counts.groupBy("id_cliente").agg(_habits().alias("own"))
+    # Counting orders, not payments, keeps retries and redeliveries from vouching for each other.
+    levels = cases.select("id_cliente", "id_pedido", F.explode(F.array(F.lit(_ANY), *_TRAITS)).alias("level"))
+    counts = levels.distinct().groupBy("id_cliente", "level").count()
+    everyone = _habits(counts.groupBy("level").agg(F.sum("count").alias("count"))).scalar()
 
     def surprise(trait: str) -> Column:
-        usual = F.col("everyone.levels")[F.col(trait)] / F.col("everyone.payments")
-        alike = F.coalesce(F.col("own.levels")[F.col(trait)] - 1, F.lit(0))
-        others = F.coalesce(F.col("own.payments") - 1, F.lit(0))
-        return F.log((others + _PRIOR_PAYMENTS) / (alike + _PRIOR_PAYMENTS * usual))
+        usual = F.col("everyone")[F.col(trait)] / F.col("everyone")[_ANY]
+        alike, others = (F.coalesce(F.col("habits")[level] - 1, F.lit(0)) for level in (F.col(trait), _ANY))
+        return F.log((others + _PRIOR_ORDERS) / (alike + _PRIOR_ORDERS * usual))
 
     names = {trait: f"{trait}_surprise" for trait in _TRAITS}
     reasons = [F.struct(F.col(name).alias("size"), F.lit(trait).alias("trait")) for trait, name in names.items()]
     return (
-        spread_join(cases, customers, "id_cliente", "left")
+        spread_join(cases, _habits(counts, "id_cliente"), "id_cliente", "left")
         .withColumn("everyone", everyone)
         .withColumns({name: surprise(trait) for trait, name in names.items()})
         .withColumns({"anomaly_score": sum(map(F.col, names.values())), "main_reason": F.greatest(*reasons)["trait"]})
-        .drop(*_TRAITS, "own", "everyone")
+        .drop(*_TRAITS, "habits", "everyone")
     )
 
 
 def _cases(lines: DataFrame, payments: DataFrame) -> DataFrame:
     """The payments to score, each trait reduced to one of a bounded number of levels."""
     state = F.regexp_substr(F.upper(F.trim("uf")), F.lit(r"\A[A-Z]{2}\z"))
-    orders = order_headers(lines, uf=F.min(state), top_price=F.max(finite(F.col("valor_unitario"))))
-    unflagged = payments.where(is_approved() & ~is_fraud().eqNullSafe(True))
+    letters = [F.ascii(F.substring(state, place, 1)) - ord("A") + 1 for place in (1, 2)]
+    orders = order_headers(
+        lines, state=F.min(letters[0] * 27 + letters[1]), top_price=F.max(finite(F.col("valor_unitario")))
+    )
+    amount = log_size(F.col("valor_pagamento"))
+    values = {
+        "amount": amount * 4,
+        "basket": log_size(F.col("top_price")) * 4,
+        "coverage": F.rint(amount - log_size(F.col("order_value"))) + _VALUES_PER_TRAIT / 2,
+        "state": F.col("state"),
+        "hour": utc_hour(F.coalesce("created_at", processing_time())) / 3 + 1,
+    }
 
-    def band(name: str) -> Column:
-        return F.least(F.floor(log_size(F.col(name))), F.lit(15))
+    def level(number: int, trait: str) -> Column:
+        value = F.least(F.greatest(values[trait].cast("int"), F.lit(0)), F.lit(_VALUES_PER_TRAIT - 1))
+        return (value + number * _VALUES_PER_TRAIT).alias(trait)
 
-    coverage = F.try_divide(finite(F.col("valor_pagamento")), "order_value")
-    covers = F.when(coverage < 0.8, "part").when(coverage <= 1.25, "all").when(coverage > 1.25, "more")
-    levels = {
-        "amount": [band("valor_pagamento")],
-        "basket": [band("line_count"), band("top_price"), covers],
-        "state": [F.col("uf")],
-        "hour": [F.floor(utc_hour(F.coalesce("created_at", processing_time())) / 3)],
-    }
+    unflagged = payments.where(is_approved() & ~is_fraud().eqNullSafe(True))
     return spread_join(unflagged, orders, "id_pedido", "left").select(
         "id_pedido",
         "id_cliente",
         "forma_pagamento",
         "valor_pagamento",
         processing_time().alias("processed_at"),
-        *[F.concat_ws(":", F.lit(trait), *levels[trait]).alias(trait) for trait in _TRAITS],
+        *[level(number, trait) for number, trait in enumerate(_TRAITS, 1)],
     )
 
 
-def _habits() -> Column:
-    """An aggregate over `(level, count)`: the counts as a map, and the number of payments behind them."""
-    levels = F.map_from_entries(F.collect_list(F.struct("level", "count")))
-    return F.struct(levels.alias("levels"), (F.sum("count") / len(_TRAITS)).alias("payments"))
+def _habits(counts: DataFrame, *keys: str) -> DataFrame:
+    """Per key, a map from each level to the number of orders that are as large, or of the same kind."""
+    trait = F.floor(F.col("level") / _VALUES_PER_TRAIT)
+    as_large = F.sum("count").over(Window.partitionBy(*keys, trait).orderBy(F.desc("level")))
+    alike = counts.withColumn("count", F.when(trait <= len(_SIZES), as_large).otherwise(F.col("count")))
+    return alike.groupBy(*keys).agg(F.map_from_entries(F.collect_list(F.struct("level", "count"))).alias("habits"))

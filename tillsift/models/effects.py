@@ -1,6 +1,6 @@
 """How much later spending a legitimate decline costs."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillsift.functions.amounts import log_size
@@ -29,21 +29,32 @@ def decline_effect_on_spending(lines: DataFrame, payments: DataFrame, days: int
     cells = (
         _first_experiences(lines, payments, days * SECONDS_PER_DAY)
         .groupBy(*_STRATUM, "experience")
-        .agg(F.count("*").alias("size"), F.avg("later_spend").alias("mean"), F.var_samp("later_spend").alias("variance"))
+        .agg(
+            F.count("*").alias("size"),
+            F.avg("later_spend").alias("mean"),
+            F.var_samp("later_spend").alias("variance"),
+            F.avg("returned").alias("returned"),
+        )
     )
     is_control = F.col("experience") == "smooth"
-    control = F.max(F.when(is_control, F.struct("size", "mean", "variance"))).over(Window.partitionBy(*_STRATUM))
+    control = F.max(F.when(is_control, F.struct("size", "mean", "variance", "returned"))).over(Window.partitionBy(*_STRATUM))
     compared = cells.withColumn("control", control).where(~is_control)
 
     # Two controls are the fewest that give a variance. A lone declined customer borrows theirs.
     size = F.when(F.col("control.size") >= 2, F.col("size"))
     variance = F.coalesce("variance", "control.variance") / size + F.col("control.variance") / F.col("control.size")
+
+    def matched_mean(value: Column) -> Column:
+        return F.sum(size * value) / F.sum(size)
+
     estimates = compared.groupBy("experience").agg(
         F.sum("size").alias("customers"),
         F.coalesce(F.sum(size), F.lit(0)).alias("matched_customers"),
-        (F.sum(size * F.col("mean")) / F.sum(size)).alias("later_spend"),
-        (F.sum(size * F.col("control.mean")) / F.sum(size)).alias("expected_spend"),
-        (F.sum(size * (F.col("mean") - F.col("control.mean"))) / F.sum(size)).alias("effect"),
+        matched_mean(F.col("returned")).alias("return_rate"),
+        matched_mean(F.col("control.returned")).alias("expected_return_rate"),
+        matched_mean(F.col("mean")).alias("later_spend"),
+        matched_mean(F.col("control.mean")).alias("expected_spend"),
+        matched_mean(F.col("mean") - F.col("control.mean")).alias("effect"),
         (F.sqrt(F.sum(size**2 * variance)) / F.sum(size)).alias("standard_error"),
     )
     effect, margin = F.col("effect"), _NORMAL_95 * F.col("standard_error")
@@ -77,5 +88,6 @@ def _first_experiences(lines: DataFrame, payments: DataFrame, horizon: int) -> D
         F.floor(log_size(F.col("first.order_value"))).alias("value_band"),
         F.trunc(utc_date(F.col("first.created_at")), "quarter").alias("quarter"),
         F.explode(experiences).alias("experience"),
+        F.isnotnull("later_spend").cast("int").alias("returned"),
         F.coalesce("later_spend", F.lit(0.0)).alias("later_spend"),
     )

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import MapType
 
+from tillsift.functions.binding import let
 from tillsift.schemas import FRAUD_CHECK, ORDER_LINE, PAYMENT, TEXT
 from tillsift.sources.feeds import SEPARATOR
 from tillsift.sources.payment_records import json_objects
@@ -25,7 +26,7 @@ def order_header_audit(raw: DataFrame) -> DataFrame:
         .groupBy("arquivo")
         .agg(F.min_by("texto", "linha").alias("header_text"), (F.count("*") - 1).alias("record_count"))
     )
-    bare = F.regexp_replace("header_text", r'\A﻿|"', "")
+    bare = F.regexp_replace("header_text", r'\A\x{FEFF}|"', "")
     names = F.transform(F.split(bare, SEPARATOR), lambda name: F.lower(F.trim(name)))
     expected = F.lit(ORDER_LINE.names)
     verdict = (
@@ -43,13 +44,9 @@ def payment_key_drift(raw: DataFrame) -> DataFrame:
     # string, keys included, lets a value's first character tell its type.
     marked = raw.select("arquivo", F.regexp_replace("texto", _JSON_STRING, '"s$1').alias("texto"))
     records = marked.select("arquivo", F.explode(json_objects(F.col("texto"), _MEMBERS)).alias("record"))
-    members = records.select("arquivo", F.inline(_members(F.col("record"), F.lit(""))))
-
-    inner = F.when(F.col("value").startswith("{"), F.from_json("value", _MEMBERS))
-    itself = F.array(F.struct("key_path", "value"))
-    children = _members(F.col("inner"), F.concat("key_path", F.lit(".")))
-    keys = members.withColumn("inner", inner).select("arquivo", F.inline(F.coalesce(F.concat(itself, children), itself)))
-    return keys.groupBy("key_path", _json_type(F.col("value")).alias("json_type")).agg(
+    found = F.flatten(F.transform(_members(F.col("record"), F.lit("")), _typed_with_children))
+    keys = records.select("arquivo", F.inline(F.array_distinct(found)))
+    return keys.groupBy("key_path", "json_type").agg(
         F.count("*").alias("record_count"),
         F.count_distinct("arquivo").alias("file_count"),
         F.col("key_path").isin(_DECLARED_KEYS).alias("declared"),
@@ -58,25 +55,35 @@ def payment_key_drift(raw: DataFrame) -> DataFrame:
 
 def _members(parsed: Column, prefix: Column) -> Column:
     """An object's `(key_path, value)` pairs. Of a key that is given twice, only the last value stays."""
-    names = F.map_keys(parsed)
-    last_only = F.filter(
-        F.map_entries(parsed), lambda entry, at: ~F.array_contains(F.slice(names, at + 2, F.size(names)), entry["key"])
-    )
-    return F.transform(
-        last_only,
-        lambda entry: F.struct(
-            F.concat(prefix, F.substr(entry["key"], F.lit(2))).alias("key_path"), entry["value"].alias("value")
-        ),
-    )
+
+    def last_of_each(entries: Column) -> Column:
+        def is_last(entry: Column, index: Column) -> Column:
+            return ~F.array_contains(F.slice(entries["key"], index + 2, F.size(entries)), entry["key"])
+
+        return F.filter(entries, is_last)
+
+    def unmarked(entry: Column) -> Column:
+        path = F.concat(prefix, F.substr(entry["key"], F.lit(2)))
+        return F.struct(path.alias("key_path"), entry["value"].alias("value"))
+
+    return F.transform(let(F.map_entries(parsed), last_of_each), unmarked)
+
+
+def _typed_with_children(member: Column) -> Column:
+    itself = F.array(_typed(member))
+    children = _members(F.from_json(member["value"], _MEMBERS), F.concat(member["key_path"], F.lit(".")))
+    is_object = member["value"].startswith("{")
+    return F.when(is_object, F.concat(itself, F.transform(children, _typed))).otherwise(itself)
 
 
-def _json_type(marked_value: Column) -> Column:
-    start = F.substring(marked_value, 1, 1)
-    return (
-        F.when(marked_value.isNull(), "null")
+def _typed(member: Column) -> Column:
+    start = F.substring(member["value"], 1, 1)
+    json_type = (
+        F.when(start.isNull(), "null")
         .when(start == "s", "string")
         .when(start == "{", "object")
         .when(start == "[", "array")
         .when(start.isin("t", "f"), "boolean")
         .otherwise("number")
     )
+    return F.struct(member["key_path"].alias("key_path"), json_type.alias("json_type"))

@@ -27,8 +27,8 @@ def column_profile(lines: DataFrame, payments: DataFrame) -> DataFrame:
     number = F.coalesce("number", F.col("integer").cast("double"))
     empty = number.isNull() & F.isnull("text") & F.isnull("flag")
     return (
-        cells.groupBy(cells.columns)
-        .count()
+        cells.groupBy("table_name", "column_name", *_VALUE_SLOTS)
+        .agg(F.count("present").alias("count"))
         .groupBy("table_name", "column_name")
         .agg(
             F.sum("count").alias("row_count"),
@@ -42,7 +42,10 @@ def column_profile(lines: DataFrame, payments: DataFrame) -> DataFrame:
 
 
 def _cells(table: DataFrame, name: str) -> DataFrame:
-    """One row per cell, with its value in the slot for its type."""
+    """One row per cell, with its value in the slot for its type.
+
+    An extra row that is not `present` keeps the fields of an empty table in the profile.
+    """
     cells = [
         F.struct(
             F.lit(field.name).alias("column_name"),
@@ -53,7 +56,9 @@ def _cells(table: DataFrame, name: str) -> DataFrame:
         )
         for field in table.schema
     ]
-    return table.select(F.lit(name).alias("table_name"), F.inline(F.array(*cells)))
+    absent = table.sparkSession.range(1, numPartitions=1).select(F.lit(None).alias("present"))
+    padded = table.withColumn("present", F.lit(True)).unionByName(absent, allowMissingColumns=True)
+    return padded.select(F.lit(name).alias("table_name"), "present", F.inline(F.array(*cells)))
 
 
 def input_rule_violations(lines: DataFrame, payments: DataFrame, states: DataFrame) -> DataFrame:

@@ -1,9 +1,12 @@
 """Judge payment lines one by one, for loads that set bad input aside instead of stopping."""
 
+from secrets import token_hex
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType
 
+from tillsift.functions.binding import let
 from tillsift.schemas import FLAT_PAYMENT, FRAUD_CHECK, INTEGER, PAYMENT, TEXT, layout
 
 _STANDARD_JSON = {
@@ -17,21 +20,23 @@ _ANY_OBJECT = layout(id_pedido=TEXT)
 def json_objects(text: Column, element: DataType) -> Column:
     """The objects on a line that is one complete JSON object or array of objects of the given type, else null.
 
-    Spark stops reading after the first value and would overlook what follows it. So the line is parsed inside
-    an envelope that ends in the line's hash, which the parser reaches only if nothing is left over.
+    Spark stops reading after the first value and would overlook what follows it. So the line is parsed as the
+    first of two items in an envelope. The second, a random seal, is found in its place only if the line is
+    exactly one value.
     """
-    seal = F.xxhash64(text)
-    slot = F.when(text.rlike(r"\A\s*\["), '{"many":').otherwise('{"one":')
-    sealed = F.concat(slot, text, F.lit(',"seal":'), seal.cast("string"), F.lit("}"))
-    envelope = layout(one=element, many=ArrayType(element), seal=INTEGER, unparsed=TEXT)
+    seal = token_hex(8)
+    is_array = text.rlike(r"\A\s*\[")
+    as_array = F.when(is_array, text).otherwise(F.concat(F.lit("["), text, F.lit("]")))
+    sealed = F.concat(F.lit(f'{{"{seal}":['), as_array, F.lit(f',[{{"id_pedido":"{seal}"}}]]}}'))
+    envelope = layout(**{seal: ArrayType(ArrayType(element))}, unparsed=TEXT)
 
     def unwrap(parsed: Column) -> Column:
-        objects = F.coalesce(parsed["many"], F.array(parsed["one"]))
-        whole = parsed["unparsed"].isNull() & (parsed["seal"] == seal)
-        return F.when(whole & F.forall(objects, lambda each: each.isNotNull()), objects)
+        objects, rest = F.get(parsed[seal], 0), F.get(parsed[seal], 1)
+        whole = parsed["unparsed"].isNull() & (F.get(rest, 0)["id_pedido"] == seal)
+        only_objects = F.forall(objects, lambda each: each.isNotNull())
+        return F.when(whole & only_objects & (is_array | (F.size(objects) == 1)), objects)
 
-    # Passing the envelope through a lambda parses it once, however often `unwrap` refers to it.
-    return F.transform(F.array(F.from_json(sealed, envelope, _STANDARD_JSON)), unwrap)[0]
+    return let(F.from_json(sealed, envelope, _STANDARD_JSON), unwrap)
 
 
 def parse_payment_records(lines: DataFrame) -> DataFrame:

@@ -24,8 +24,12 @@ class PaymentIngest(StreamJob):
         Unlike `dropDuplicates`, the aggregate collapses copies before the shuffle, so a flood of one payment
         does not fall on a single task.
         """
-        batch = F.current_timestamp()
-        sightings = flatten_payments(payments).groupBy(FLAT_PAYMENT.names).agg((F.min(batch) == F.max(batch)).alias("new"))
+        sightings = (
+            flatten_payments(payments)
+            .withColumn("batch", F.current_timestamp())
+            .groupBy(FLAT_PAYMENT.names)
+            .agg((F.min("batch") == F.max("batch")).alias("new"))
+        )
         return [self._store(sightings.where("new"), self._payments, "payments")]
 
     def read(self) -> DataFrame:
