@@ -14,7 +14,10 @@ from tillsift.operators.ordered import HOT_KEY_ROWS
 def spark(tmp_path_factory) -> Iterator[SparkSession]:
     properties = {
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
+        # Hundreds of short queries finish sooner without the optimising compiler and call-site capture.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
         "spark.driver.memory": "6g",
+        "spark.python.sql.dataFrameDebugging.enabled": "false",
         "spark.sql.session.timeZone": "UTC",
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),

@@ -113,46 +113,50 @@ def customer_cohort_retention(lines: DataFrame, payments: DataFrame) -> DataFram
 
 
 def reorders_after_decline(lines: DataFrame, payments: DataFrame, hours: int = 48) -> DataFrame:
-    """Match each lost order with its customer's next order of the same products, if within `hours`."""
-    orders = with_outcome(_orders_with_baskets(lines), payments)
-    keys = ["id_cliente", "basket"]
-    instants = orders.groupBy(*keys, "created_at").agg(F.min(F.struct("created_at", "id_pedido", "paid")).alias("first"))
-    slices = time_slices(hot_keys(lines, "id_cliente"), "created_at")
+    """Match each lost order with its customer's next order of the same products, if within `hours`.
+
+    Every order stands in line as a candidate. A lost order stands there a second time, behind all candidates of
+    its own instant, and from that place takes the next one.
+    """
+    roles = F.when(F.col("lost"), F.lit([False, True])).otherwise(F.lit([False]))
+    queue = with_outcome(_orders_with_baskets(lines), payments).withColumn("seeking", F.explode(roles))
+    sequence = ["created_at", "seeking", "id_pedido"]
+    slices = time_slices(hot_keys(lines, "id_cliente"), "created_at", F.col("seeking"), F.substring("id_pedido", 1, 2))
+    candidate = F.when(~F.col("seeking"), F.struct("created_at", "id_pedido", "paid"))
     gap = seconds_between(F.col("created_at"), F.col("reorder.created_at")).cast("bigint")
-    repeats = (
-        scan(instants, keys, ["created_at"], slices, nearest={"reorder": F.col("first")}, ahead=True)
-        .withColumn("seconds_later", gap)
-        .where(F.col("seconds_later") <= hours * SECONDS_PER_HOUR)
-    )
-    return spread_join(orders.where("lost"), repeats, [*keys, "created_at"]).select(
-        "id_pedido",
-        "id_cliente",
-        F.col("reorder.id_pedido").alias("reorder_id"),
-        "seconds_later",
-        F.col("reorder.paid").alias("reorder_paid"),
+    return (
+        scan(queue, ["id_cliente", "basket"], sequence, slices, nearest={"reorder": candidate}, ahead=True)
+        .where(F.col("seeking") & (gap <= hours * SECONDS_PER_HOUR))
+        .select(
+            "id_pedido",
+            "id_cliente",
+            F.col("reorder.id_pedido").alias("reorder_id"),
+            gap.alias("seconds_later"),
+            F.col("reorder.paid").alias("reorder_paid"),
+        )
     )
 
 
 def _orders_with_baskets(lines: DataFrame) -> DataFrame:
     """Orders that have a customer, a time and products, with a fingerprint of their set of products."""
-    products = (
+    return (
         lines.where(F.isnotnull("id_pedido"))
         .groupBy("id_pedido", "produto")
         .agg(F.min("id_cliente").alias("id_cliente"), F.min(creation_time(lines)).alias("created_at"))
-    )
-    return (
-        products.withColumn("digest", F.sha2("produto", 256))
         .groupBy("id_pedido")
         .agg(
             F.min("id_cliente").alias("id_cliente"),
             F.min("created_at").alias("created_at"),
-            F.when(F.count("produto") > 0, _set_fingerprint(F.col("digest"))).alias("basket"),
+            _set_fingerprint(F.col("produto")).alias("basket"),
         )
         .dropna()
     )
 
 
-def _set_fingerprint(digest: Column) -> Column:
-    """An aggregate: the XOR of 180 bits of each member's digest, so that no set has to be collected."""
-    words = [F.conv(F.substring(digest, start, 15), 16, 10).cast("bigint") for start in (1, 16, 31)]
-    return F.array(*[F.bit_xor(word) for word in words])
+def _set_fingerprint(member: Column) -> Column:
+    """An aggregate over distinct values: the XOR of their 192-bit hashes, so that no set has to be collected.
+
+    Nulls are skipped, and the empty set gives null.
+    """
+    words = [F.bit_xor(F.when(member.isNotNull(), F.xxhash64(F.lit(seed), member))) for seed in range(3)]
+    return F.when(F.count(member) > 0, F.array(*words))

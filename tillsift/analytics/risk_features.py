@@ -27,15 +27,13 @@ def order_risk_features(lines: DataFrame, payments: DataFrame) -> DataFrame:
 
     # Entries of one kind within a second do not affect each other, so any split of them is valid.
     sequence = ["moment", "is_effect", "part"]
-    timeline = timeline.withColumn("part", F.pmod(F.hash("id_pedido"), F.lit(_PARTS_OF_A_SECOND)))
     slices = time_slices(hot_keys(lines, "id_cliente"), "moment", F.col("is_effect"), F.col("part"))
-
-    is_payment = F.isnull("id_pedido")
     totals = {name: F.col(name) for name in _LOOK_BACKS} | {
-        "all_declines": F.when(is_payment, F.col("declines")),
-        "all_frauds": F.when(is_payment, F.col("frauds")),
+        "all_declines": F.when(F.col("is_effect"), F.col("declines")),
+        "all_frauds": F.when(F.col("is_effect"), F.col("frauds")),
     }
-    nearest = {"previous_at": F.when(F.col("orders_24h") > 0, F.col("moment"))}
+    is_arrival = F.col("orders_24h") > 0
+    nearest = {"previous_at": F.when(is_arrival, F.col("moment"))}
     readings = scan(timeline, ["id_cliente"], sequence, slices, totals=totals, nearest=nearest)
     return readings.where(~F.col("is_effect")).select(
         "id_pedido",
@@ -56,13 +54,11 @@ def _happenings(orders: DataFrame, payments: DataFrame) -> DataFrame:
     bad = order_attempts(payments.where(is_declined() | is_fraud())).select(
         "id_pedido", "processed_at", is_declined().alias("declined"), is_fraud().alias("fraud")
     )
-    on_timeline = F.struct(
-        F.lit(None).cast("string").alias("id_pedido"), F.timestamp_seconds(F.unix_seconds("processed_at")).alias("moment")
-    )
+    whole_second = F.timestamp_seconds(F.unix_seconds("processed_at"))
+    on_timeline = F.struct(F.lit(None).cast("string").alias("id_pedido"), whole_second.alias("moment"))
     on_own_order = F.struct("id_pedido", F.col("created_at").alias("moment"))
-    places = F.when(F.col("processed_at") < F.col("created_at"), F.array(on_timeline, on_own_order)).otherwise(
-        F.array(on_timeline)
-    )
+    is_early = F.col("processed_at") < F.col("created_at")
+    places = F.when(is_early, F.array(on_timeline, on_own_order)).otherwise(F.array(on_timeline))
     marks = spread_join(bad, orders, "id_pedido").select("id_cliente", F.inline(places), "declined", "fraud")
     return (
         marks.unionByName(orders.withColumnRenamed("created_at", "moment"), allowMissingColumns=True)
@@ -72,16 +68,22 @@ def _happenings(orders: DataFrame, payments: DataFrame) -> DataFrame:
 
 
 def _timeline(happenings: DataFrame) -> DataFrame:
-    """Turn an order into its reading, its arrival and its expiries. Readings go first within a second."""
+    """Turn an order into its reading and three effects: its arrival and its expiries. Payments are one effect.
+
+    Readings go first within a second. Only they keep the order id, which is most of a row's bytes.
+    """
 
     def entry(is_effect: bool, delay: int = 0, **steps: int) -> Column:
         return F.struct(
+            F.when(F.lit(not is_effect), F.col("id_pedido")).alias("id_pedido"),
             plus_seconds(F.col("moment"), delay).alias("moment"),
             F.lit(is_effect).alias("is_effect"),
             *[F.lit(steps.get(name, 0)).alias(name) for name in _LOOK_BACKS],
         )
 
-    arrival = entry(True, **dict.fromkeys(_LOOK_BACKS, 1))
-    expiries = [entry(True, seconds, **{name: -1}) for name, seconds in _LOOK_BACKS.items()]
-    entries = F.when(F.isnull("id_pedido"), F.array(entry(True))).otherwise(F.array(entry(False), arrival, *expiries))
-    return happenings.select("id_cliente", "id_pedido", "declines", "frauds", F.inline(entries))
+    reading, payment = entry(is_effect=False), entry(is_effect=True)
+    arrival = entry(is_effect=True, **dict.fromkeys(_LOOK_BACKS, 1))
+    expiries = [entry(is_effect=True, delay=seconds, **{name: -1}) for name, seconds in _LOOK_BACKS.items()]
+    entries = F.when(F.isnull("id_pedido"), F.array(payment)).otherwise(F.array(reading, arrival, *expiries))
+    part = F.pmod(F.hash("id_pedido"), F.lit(_PARTS_OF_A_SECOND))
+    return happenings.withColumn("part", part).select("id_cliente", "part", "declines", "frauds", F.inline(entries))

@@ -1,4 +1,4 @@
-"""Column expressions for times, amounts and payment verdicts.
+"""Column expressions for times, amounts, spellings and payment verdicts.
 
 They use Spark built-ins only and give the same values whatever the session's time zone or ANSI mode.
 """

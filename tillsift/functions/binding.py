@@ -1,4 +1,4 @@
-"""Name an expensive value inside an expression."""
+"""Keep Spark from computing an expensive value, such as a parse, several times per row."""
 
 from collections.abc import Callable
 
@@ -9,3 +9,11 @@ from pyspark.sql import functions as F
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """`body(value)`, with the value computed once per row however often the body refers to it."""
     return F.transform(F.array(value), body)[0]
+
+
+def once(value: Column) -> Column:
+    """The value, for a column that is filtered on afterwards.
+
+    Spark copies a plain column's expression into every filter on it. A generator's output it reuses.
+    """
+    return F.explode(F.array(value))

@@ -11,13 +11,14 @@ MICROS_PER_SECOND = 1_000_000
 _WHOLE_SECONDS = r"\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d"
 
 
-def _instant(text: Column, shape: str) -> Column:
-    return F.when(text.rlike(rf"\A{shape}\z"), F.concat(text, F.lit("Z"))).try_cast("timestamp")
+def _epoch_seconds(text: Column) -> Column:
+    # A zone-less timestamp is counted from the epoch as it stands, which spares a zone lookup per row.
+    return F.unix_timestamp(text.try_cast("timestamp_ntz"))
 
 
 def order_time(text: Column) -> Column:
     """The instant written as `yyyy-MM-ddTHH:mm:ss`; null for any other text or an impossible date."""
-    return _instant(text, _WHOLE_SECONDS)
+    return F.when(text.rlike(rf"\A{_WHOLE_SECONDS}\z"), F.timestamp_seconds(_epoch_seconds(text)))
 
 
 def strict_order_time(text: Column) -> Column:
@@ -28,7 +29,10 @@ def strict_order_time(text: Column) -> Column:
 
 def payment_time(text: Column) -> Column:
     """Like `order_time`, with up to six decimals allowed after the seconds."""
-    return _instant(text, _WHOLE_SECONDS + r"(?:\.\d{1,6})?")
+    seconds = _epoch_seconds(F.substring(text, 1, 19))
+    micros = F.rpad(F.substring(text, 21, 6), 6, "0").try_cast("int")
+    well_formed = text.rlike(rf"\A{_WHOLE_SECONDS}(?:\.\d{{1,6}})?\z")
+    return F.when(well_formed, F.timestamp_micros(seconds * MICROS_PER_SECOND + micros))
 
 
 def as_utc(wall_clock: Column) -> Column:

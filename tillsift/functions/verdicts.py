@@ -7,8 +7,6 @@ a fraud verdict is neither fraud nor legitimate.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tillsift.schemas import PAYMENT_METHODS
-
 
 def is_approved() -> Column:
     """The gateway accepted the payment."""
@@ -43,9 +41,3 @@ def fraud_score() -> Column:
 def ever(condition: Column) -> Column:
     """An aggregate: whether the condition is true on any row. Never null."""
     return F.coalesce(F.bool_or(condition), F.lit(False))
-
-
-def declared_method(spelling: Column) -> Column:
-    """The declared method that a spelling such as `Pix ` or `Cartão de crédito` means, else `OTHER`."""
-    start = F.upper(F.substring(F.trim(spelling), 1, 3))
-    return F.coalesce(*[F.when(start == method[:3], method) for method in PAYMENT_METHODS], F.lit("OTHER"))

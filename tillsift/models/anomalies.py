@@ -1,9 +1,10 @@
 """Approved payments that look unlike their customer, as leads to fraud that the check missed."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from tillsift.functions.amounts import finite, log_size
+from tillsift.functions.spellings import state_code
 from tillsift.functions.times import utc_hour
 from tillsift.functions.verdicts import is_approved, is_fraud
 from tillsift.operators.joins import spread_join
@@ -11,81 +12,113 @@ from tillsift.operators.orders import order_headers
 from tillsift.operators.payments import processing_time
 from tillsift.sources.scratch import materialize
 
-# A size is unusual when few are as large; a kind is unusual when few are the same.
-_SIZES = ("amount", "basket")
-_KINDS = ("coverage", "state", "hour")
-_TRAITS = _SIZES + _KINDS
-# A level is one number for both trait and value. Level 0 is had by every order, and so counts them all.
-_VALUES_PER_TRAIT = 1_000
-_ANY = 0
+_SIZES = ("value", "top_price")
+_DAY_PARTS = 8
 # A customer's habits start as this many orders of the population, so a new account cannot vouch for itself.
 _PRIOR_ORDERS = 10
+# On a log scale, about how far discounts and interest move an amount. No smaller spread is assumed anywhere.
+_ORDINARY_GAP = 0.25
 
 
 def payment_anomaly_scores(lines: DataFrame, payments: DataFrame) -> DataFrame:
     """Score every approved payment that is not flagged as fraud; higher is more unusual.
 
-    A payment has five traits: its amount, the dearest price in its basket, how far it covers the order's value,
-    and the order's state and time of day. A trait's surprise is minus the logarithm of its share among the
-    customer's other orders, smoothed towards its share among everyone's. `anomaly_score` is the sum of the
-    five, and `main_reason` names the largest. Without a known customer, only the population counts.
+    Five things can surprise: the `amount` and the dearest price in the `basket`, when above the customer's usual;
+    the `coverage`, when the amount is far from the order's value; and a `state` or an `hour` that is rare for the
+    customer. What is usual comes from the customer's other orders, smoothed towards everyone's. `anomaly_score`
+    is the sum of the five, and `main_reason` names the largest. A payment without an order is judged by its
+    amount alone.
     """
-    cases = materialize(_cases(lines, payments))
-    # Counting orders, not payments, keeps retries and redeliveries from vouching for each other.
-    levels = cases.select("id_cliente", "id_pedido", F.explode(F.array(F.lit(_ANY), *_TRAITS)).alias("level"))
-    counts = levels.distinct().groupBy("id_cliente", "level").count()
-    everyone = _habits(counts.groupBy("level").agg(F.sum("count").alias("count"))).scalar()
-
-    def surprise(trait: str) -> Column:
-        usual = F.col("everyone")[F.col(trait)] / F.col("everyone")[_ANY]
-        alike, others = (F.coalesce(F.col("habits")[level] - 1, F.lit(0)) for level in (F.col(trait), _ANY))
-        return F.log((others + _PRIOR_ORDERS) / (alike + _PRIOR_ORDERS * usual))
-
-    names = {trait: f"{trait}_surprise" for trait in _TRAITS}
-    reasons = [F.struct(F.col(name).alias("size"), F.lit(trait).alias("trait")) for trait, name in names.items()]
-    return (
-        spread_join(cases, _habits(counts, "id_cliente"), "id_cliente", "left")
-        .withColumn("everyone", everyone)
-        .withColumns({name: surprise(trait) for trait, name in names.items()})
-        .withColumns({"anomaly_score": sum(map(F.col, names.values())), "main_reason": F.greatest(*reasons)["trait"]})
-        .drop(*_TRAITS, "habits", "everyone")
+    orders = materialize(_order_traits(lines))
+    everyone = _population(orders)
+    unflagged = payments.where(is_approved() & ~is_fraud().eqNullSafe(True)).select(
+        "id_pedido", "forma_pagamento", "valor_pagamento", processing_time().alias("processed_at")
     )
+    cases = spread_join(unflagged, _with_expectations(orders, everyone), "id_pedido", "left")
 
+    def excess(size: Column, kind: str) -> Column:
+        usual = F.coalesce(f"usual_{kind}", F.lit(everyone[f"mean_{kind}"]))
+        return F.greatest((size - usual) / everyone[f"spread_{kind}"], F.lit(0.0))
 
-def _cases(lines: DataFrame, payments: DataFrame) -> DataFrame:
-    """The payments to score, each trait reduced to one of a bounded number of levels."""
-    state = F.regexp_substr(F.upper(F.trim("uf")), F.lit(r"\A[A-Z]{2}\z"))
-    letters = [F.ascii(F.substring(state, place, 1)) - ord("A") + 1 for place in (1, 2)]
-    orders = order_headers(
-        lines, state=F.min(letters[0] * 27 + letters[1]), top_price=F.max(finite(F.col("valor_unitario")))
-    )
     amount = log_size(F.col("valor_pagamento"))
-    values = {
-        "amount": amount * 4,
-        "basket": log_size(F.col("top_price")) * 4,
-        "coverage": F.rint(amount - log_size(F.col("order_value"))) + _VALUES_PER_TRAIT / 2,
-        "state": F.col("state"),
-        "hour": utc_hour(F.coalesce("created_at", processing_time())) / 3 + 1,
+    surprises = {
+        "amount": F.log1p(excess(amount, "value") ** 2),
+        "basket": F.log1p(excess(F.col("top_price"), "top_price") ** 2),
+        "coverage": F.log1p(((amount - F.col("value")) / _ORDINARY_GAP) ** 2),
+        "state": F.log(1 / F.col("state_share")),
+        "hour": F.log(1 / F.col("hour_share")),
     }
-
-    def level(number: int, trait: str) -> Column:
-        value = F.least(F.greatest(values[trait].cast("int"), F.lit(0)), F.lit(_VALUES_PER_TRAIT - 1))
-        return (value + number * _VALUES_PER_TRAIT).alias(trait)
-
-    unflagged = payments.where(is_approved() & ~is_fraud().eqNullSafe(True))
-    return spread_join(unflagged, orders, "id_pedido", "left").select(
+    names = {reason: f"{reason}_surprise" for reason in surprises}
+    largest = F.greatest(*[F.struct(F.col(name).alias("size"), F.lit(why).alias("why")) for why, name in names.items()])
+    return cases.select(
         "id_pedido",
         "id_cliente",
         "forma_pagamento",
         "valor_pagamento",
-        processing_time().alias("processed_at"),
-        *[level(number, trait) for number, trait in enumerate(_TRAITS, 1)],
+        "processed_at",
+        *[F.coalesce(surprise, F.lit(0.0)).alias(names[reason]) for reason, surprise in surprises.items()],
+    ).withColumns({"anomaly_score": sum(map(F.col, names.values())), "main_reason": largest["why"]})
+
+
+def _order_traits(lines: DataFrame) -> DataFrame:
+    """Per order: its two sizes as logarithms, a number for its state, and its part of the day."""
+    orders = order_headers(
+        lines, state=F.min(F.hash(state_code(F.col("uf")))), top_price=F.max(finite(F.col("valor_unitario")))
+    )
+    return orders.select(
+        "id_pedido",
+        "id_cliente",
+        "state",
+        log_size(F.col("order_value")).alias("value"),
+        log_size(F.col("top_price")).alias("top_price"),
+        (utc_hour(F.col("created_at")) * _DAY_PARTS / 24).cast("int").alias("day_part"),
+    )
+
+
+def _population(orders: DataFrame) -> Row:
+    """One row about all orders: their number, each size's mean and spread, and the shares of the day's parts."""
+    shares = [F.avg((F.col("day_part") == part).cast("int")) for part in range(_DAY_PARTS)]
+    return orders.agg(
+        F.count("*").alias("orders"),
+        *[F.avg(size).alias(f"mean_{size}") for size in _SIZES],
+        *[F.greatest(F.stddev_pop(size), F.lit(_ORDINARY_GAP)).alias(f"spread_{size}") for size in _SIZES],
+        F.array(*shares).alias("part_shares"),
+    ).first()
+
+
+def _habits(orders: DataFrame) -> DataFrame:
+    """Per customer and state: the orders there, beside sums over all the customer's orders.
+
+    The window sees one row per state code, however many orders a customer has.
+    """
+    sums = {
+        "orders": F.count("*"),
+        **{f"sum_{size}": F.sum(size) for size in _SIZES},
+        **{f"in_part_{part}": F.count_if(F.col("day_part") == part) for part in range(_DAY_PARTS)},
+    }
+    return (
+        orders.groupBy("id_cliente", "state")
+        .agg(F.count("*").alias("in_state"), *[total.alias(name) for name, total in sums.items()])
+        .withColumns({name: F.sum(name).over(Window.partitionBy("id_cliente")) for name in sums})
     )
 
 
-def _habits(counts: DataFrame, *keys: str) -> DataFrame:
-    """Per key, a map from each level to the number of orders that are as large, or of the same kind."""
-    trait = F.floor(F.col("level") / _VALUES_PER_TRAIT)
-    as_large = F.sum("count").over(Window.partitionBy(*keys, trait).orderBy(F.desc("level")))
-    alike = counts.withColumn("count", F.when(trait <= len(_SIZES), as_large).otherwise(F.col("count")))
-    return alike.groupBy(*keys).agg(F.map_from_entries(F.collect_list(F.struct("level", "count"))).alias("habits"))
+def _with_expectations(orders: DataFrame, everyone: Row) -> DataFrame:
+    """Add what each order's customer usually does. The order itself is left out of that."""
+
+    def smoothed(of_others: Column, overall: Column) -> Column:
+        return F.coalesce((of_others + _PRIOR_ORDERS * overall) / (F.col("orders") - 1 + _PRIOR_ORDERS), overall)
+
+    def usual(size: str) -> Column:
+        return smoothed(F.col(f"sum_{size}") - F.col(size), F.lit(everyone[f"mean_{size}"])).alias(f"usual_{size}")
+
+    # Two letters make at most 676 state codes, which bounds this broadcast.
+    states = F.broadcast(orders.groupBy("state").agg((F.count("*") / everyone["orders"]).alias("overall_share")))
+    known = spread_join(orders.join(states, "state"), _habits(orders), ["id_cliente", "state"], "left")
+    in_part = F.get(F.array(*[f"in_part_{part}" for part in range(_DAY_PARTS)]), "day_part")
+    return known.select(
+        *orders.columns,
+        *map(usual, _SIZES),
+        smoothed(F.col("in_state") - 1, F.col("overall_share")).alias("state_share"),
+        smoothed(in_part - 1, F.get(F.lit(everyone["part_shares"]), "day_part")).alias("hour_share"),
+    )

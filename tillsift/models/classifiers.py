@@ -14,8 +14,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillsift.functions.amounts import finite, log_size
+from tillsift.functions.spellings import declared_method
 from tillsift.functions.times import SECONDS_PER_DAY, seconds_between, utc_date, utc_hour
-from tillsift.functions.verdicts import declared_method, is_declined, is_fraud, is_legitimate, is_legitimate_decline
+from tillsift.functions.verdicts import is_declined, is_fraud, is_legitimate, is_legitimate_decline
 from tillsift.operators.joins import spread_join
 from tillsift.operators.orders import creation_time, order_headers
 from tillsift.operators.payments import first_method, order_outcomes

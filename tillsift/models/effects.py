@@ -4,8 +4,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillsift.functions.amounts import log_size
+from tillsift.functions.spellings import declared_method
 from tillsift.functions.times import SECONDS_PER_DAY, seconds_between, utc_date
-from tillsift.functions.verdicts import declared_method, is_fraud
+from tillsift.functions.verdicts import is_fraud
 from tillsift.operators.joins import spread_join
 from tillsift.operators.orders import customer_orders
 from tillsift.operators.payments import first_method, with_outcome

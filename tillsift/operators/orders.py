@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillsift.functions.amounts import finite_sum, line_amount
+from tillsift.functions.binding import once
 from tillsift.functions.times import order_time, utc_year
 from tillsift.operators.conform import convert, require_columns
 from tillsift.schemas import INSTANT, TEXT
@@ -19,7 +20,7 @@ def creation_time(lines: DataFrame) -> Column:
 
 def timed_lines(lines: DataFrame) -> DataFrame:
     """The lines that have a valid creation time, with that time as `created_at`."""
-    return lines.withColumn("created_at", creation_time(lines)).where(F.isnotnull("created_at"))
+    return lines.withColumn("created_at", once(creation_time(lines))).where(F.isnotnull("created_at"))
 
 
 def normalize_order_lines(lines: DataFrame, *keep: str) -> DataFrame:
@@ -46,6 +47,7 @@ def order_totals(lines: DataFrame) -> DataFrame:
     """
     return (
         normalize_order_lines(lines)
+        .withColumn("data_pedido", once(F.col("data_pedido")))
         .groupBy(*TOTAL_KEY)
         .agg(
             utc_year(F.col("data_pedido")).alias("order_year"),

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillsift.functions.binding import once
 from tillsift.functions.times import payment_time
 from tillsift.functions.verdicts import ever, fraud_score, is_approved, is_fraud, is_legitimate_decline
 from tillsift.operators.conform import convert, require_columns
@@ -17,7 +18,7 @@ def processing_time() -> Column:
 
 def timed_payments(payments: DataFrame) -> DataFrame:
     """The payments that have a valid time, with that time as `processed_at`."""
-    return payments.withColumn("processed_at", processing_time()).where(F.isnotnull("processed_at"))
+    return payments.withColumn("processed_at", once(processing_time())).where(F.isnotnull("processed_at"))
 
 
 def order_attempts(payments: DataFrame) -> DataFrame:

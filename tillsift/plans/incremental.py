@@ -9,6 +9,7 @@ from tillsift.operators.orders import TOTAL_KEY, created_in, order_totals
 from tillsift.operators.payments import normalize_payments, processing_time
 from tillsift.plans.report import join_payments
 from tillsift.schemas import DAY, FLAG, INSTANT, NUMBER, REPORT, TEXT, layout
+from tillsift.sources.scratch import materialize
 from tillsift.sources.stored import KeyedTable, Load, StoredTable
 
 
@@ -35,7 +36,8 @@ class IncrementalReport:
         self._evidence.add(self._evidence_in(lines, payments).withColumn("load", F.lit(label)), load)
 
         evidence = self._evidence.read()
-        touched = evidence.where(F.col("load") == label).select("id_pedido").distinct()
+        # Written out so that Spark knows their size: a few ids then filter the evidence without shuffling it.
+        touched = materialize(evidence.where(F.col("load") == label).select("id_pedido").distinct())
         relevant = spread_join(evidence, touched, "id_pedido", "semi")
         totals = (
             relevant.where(F.col("side") == "total")

@@ -11,9 +11,14 @@ from tillsift.sources.payment_records import json_objects
 from tillsift.sources.raw_lines import has_content
 
 _DECLARED_KEYS = [*PAYMENT.names, *[f"avaliacao_fraude.{name}" for name in FRAUD_CHECK.names]]
-_JSON_STRING = r'"((?:[^"\\]++|\\.)*+")'
 _MEMBERS = MapType(TEXT, TEXT)
 
+# Valid JSON tokens. The groups capture what a skeleton keeps: a whole key, a string's quotes, a first digit.
+_CHARACTERS = r'(?:[^"\\\x00-\x1F]++|\\["\\/bfnrt]|\\u\p{XDigit}{4})*+'
+_KEY = rf'("{_CHARACTERS}"\s*+:)'
+_STRING = rf'("){_CHARACTERS}(")'
+_NUMBER = r"(?<=[:,\[\s])-?(?:(0)|([1-9])\d*+)(?:\.\d++)?(?=[,}\]\s])"
+
 
 def order_header_audit(raw: DataFrame) -> DataFrame:
     """Judge each order file's header as `ok`, `reordered`, `missing` or `different`.
@@ -39,20 +44,30 @@ def order_header_audit(raw: DataFrame) -> DataFrame:
 
 
 def payment_key_drift(raw: DataFrame) -> DataFrame:
-    """Count records and files per JSON key and value type, two levels deep, marking the declared keys."""
-    # Read as text, the string "false" and the boolean false look alike. A letter put at the start of every
-    # string, keys included, lets a value's first character tell its type.
-    marked = raw.select("arquivo", F.regexp_replace("texto", _JSON_STRING, '"s$1').alias("texto"))
-    records = marked.select("arquivo", F.explode(json_objects(F.col("texto"), _MEMBERS)).alias("record"))
+    """Count records and files per JSON key and value type, two levels deep, marking the declared keys.
+
+    Lines are first reduced to skeletons, of which a file has few, and only those are parsed.
+    """
+    skeletons = raw.groupBy("arquivo", _skeleton(F.col("texto")).alias("skeleton")).count()
+    records = skeletons.withColumn("record", F.explode(json_objects(F.col("skeleton"), _MEMBERS)))
     found = F.flatten(F.transform(_members(F.col("record"), F.lit("")), _typed_with_children))
-    keys = records.select("arquivo", F.inline(F.array_distinct(found)))
+    keys = records.select("arquivo", "count", F.inline(F.array_distinct(found)))
     return keys.groupBy("key_path", "json_type").agg(
-        F.count("*").alias("record_count"),
+        F.sum("count").alias("record_count"),
         F.count_distinct("arquivo").alias("file_count"),
         F.col("key_path").isin(_DECLARED_KEYS).alias("declared"),
     )
 
 
+def _skeleton(text: Column) -> Column:
+    """The line with its string values emptied and its numbers cut to one digit.
+
+    Only valid tokens are shortened, so a broken line stays broken. Emptying also keeps the string "false" apart
+    from the boolean once both have been read as text.
+    """
+    return F.regexp_replace(text, f"{_KEY}|{_STRING}|{_NUMBER}", "$1$2$3$4$5")
+
+
 def _members(parsed: Column, prefix: Column) -> Column:
     """An object's `(key_path, value)` pairs. Of a key that is given twice, only the last value stays."""
 
@@ -62,11 +77,10 @@ def _members(parsed: Column, prefix: Column) -> Column:
 
         return F.filter(entries, is_last)
 
-    def unmarked(entry: Column) -> Column:
-        path = F.concat(prefix, F.substr(entry["key"], F.lit(2)))
-        return F.struct(path.alias("key_path"), entry["value"].alias("value"))
+    def with_path(entry: Column) -> Column:
+        return F.struct(F.concat(prefix, entry["key"]).alias("key_path"), entry["value"].alias("value"))
 
-    return F.transform(let(F.map_entries(parsed), last_of_each), unmarked)
+    return F.transform(let(F.map_entries(parsed), last_of_each), with_path)
 
 
 def _typed_with_children(member: Column) -> Column:
@@ -80,7 +94,7 @@ def _typed(member: Column) -> Column:
     start = F.substring(member["value"], 1, 1)
     json_type = (
         F.when(start.isNull(), "null")
-        .when(start == "s", "string")
+        .when(start == "", "string")
         .when(start == "{", "object")
         .when(start == "[", "array")
         .when(start.isin("t", "f"), "boolean")

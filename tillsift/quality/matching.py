@@ -1,11 +1,10 @@
 """Where orders and payments fail to match: in their ids or in their money."""
 
-from string import ascii_lowercase, ascii_uppercase
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillsift.functions.amounts import finite_sum, is_positive, same_amount
+from tillsift.functions.spellings import plain_order_id
 from tillsift.functions.verdicts import is_approved
 from tillsift.operators.joins import spread_join
 from tillsift.operators.ordered import hot_keys, scan, time_slices
@@ -27,7 +26,7 @@ def orphan_payments(lines: DataFrame, payments: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("payment_count"), F.count_if(is_approved()).alias("approved_count"))
         .join(order_ids, "id_pedido", "anti")
     )
-    plain = F.translate("id_pedido", ascii_uppercase + " -", ascii_lowercase).alias("plain_id")
+    plain = plain_order_id(F.col("id_pedido")).alias("plain_id")
     spellings = order_ids.groupBy(plain).agg(F.min("id_pedido").alias("likely_order"))
     return spread_join(orphans.select("*", plain), spellings, "plain_id", "left").drop("plain_id")
 
