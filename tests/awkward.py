@@ -24,19 +24,59 @@ ANCHORS = [
 SPANS = [timedelta(days=days) for days in (0, 0, 0, 1, 2, 3, 28, 30, 90)]
 WAITS = [timedelta(minutes=minutes) for minutes in (-1440, 0, 0, 5, 5, 10, 15, 60, 1440, 4320)]
 LAGS = [timedelta(days=days) for days in (0, 0, 0, 0, 1, 7, 8, 400, -2)]
-BAD_TIMES = ["", "2025-02-30T10:00:00", "2025-03-01", "2025-03-01T24:00:00", "2025-3-01T10:00:00", "2025-03-01T10:00:00Z"]
+BAD_TIMES = [
+    "",
+    "2025-02-30T10:00:00",
+    "2025-03-01",
+    "2025-03-01T24:00:00",
+    "2025-3-01T10:00:00",
+    "2025-03-01T10:00:00Z",
+]
 
 # The last two sort differently by bytes than by UTF-16 units.
-PRODUCTS = ["LAMP", "LAMP", "MUG", "MUG", "lamp", " MUG", 'TV 32"; KIT', "CAFÉ", "CAFE\N{COMBINING ACUTE ACCENT}", "\N{FULLWIDTH TILDE}", "\N{WRAPPED PRESENT}"]
+PRODUCTS = [
+    "LAMP",
+    "LAMP",
+    "MUG",
+    "MUG",
+    "lamp",
+    " MUG",
+    'TV 32"; KIT',
+    "CAFÉ",
+    "CAFE\N{COMBINING ACUTE ACCENT}",
+    "\N{FULLWIDTH TILDE}",
+    "\N{WRAPPED PRESENT}",
+]
 STATES = ["SP", "SP", "SP", "RJ", "BA", "sp", "ZZ", None]
 METHODS = ["PIX", "PIX", "BOLETO", "CARTAO_CREDITO", "pix", "", None]
 CUSTOMERS = [7] * 12 + list(range(20, 44)) + [-1, 2**53, 2**53 + 1]
 PRICES = [10.0, 10.0, 10.0, 12.25, 2.5, 2.25, 40.0, 40.25, 0.0, -3.5, nan, inf, None]
 SCORES = [0.0, 0.07, 0.1, 0.29, 0.3, 0.3, 0.57, 0.7, 0.999, 1.0, 1e-9, -0.1, 1.5, None]
 
-HEADERS = [HEADER, HEADER.upper(), "\N{BOM}" + HEADER, HEADER.replace("uf;id_cliente", '"id_cliente"; uf'), "id_pedido;x"]
-BAD_CSV = [HEADER, "a;b", "a;b;1;1;t;SP;1;extra", "a;b;1,5;1;t;SP;1", "a;b;1;2.0;t;SP;1", f"a;b;1;1;t;SP;{2**63}"]
-BAD_JSON = ["{", "oops", "[1]", "null", '{"id_pedido": "a"} tail', '{"status": "false"}', '[{}, {"avaliacao_fraude": 1}]']
+HEADERS = [
+    HEADER,
+    HEADER.upper(),
+    "\N{BOM}" + HEADER,
+    HEADER.replace("uf;id_cliente", '"id_cliente"; uf'),
+    "id_pedido;x",
+]
+BAD_CSV = [
+    HEADER,
+    "a;b",
+    "a;b;1;1;t;SP;1;extra",
+    "a;b;1,5;1;t;SP;1",
+    "a;b;1;2.0;t;SP;1",
+    f"a;b;1;1;t;SP;{2**63}",
+]
+BAD_JSON = [
+    "{",
+    "oops",
+    "[1]",
+    "null",
+    '{"id_pedido": "a"} tail',
+    '{"status": "false"}',
+    '[{}, {"avaliacao_fraude": 1}]',
+]
 ODD_JSON = ["{}", "[]", '{"id_pedido": 17, "STATUS": true, "more": {"a": [1], "b": {"c": null}}}']
 
 
@@ -44,8 +84,15 @@ def write_tables(folder: Path, seed: int, orders: int = 500, bad_creation_times:
     random = Random(seed)
     lines, payments = [], []
     for number in range(orders):
-        order = random.choice([f"o-{number}"] * 8 + [f"{number:08X}-aaaa-bbbb-cccc-dddddddddddd", f"\N{WRAPPED PRESENT}{number}"])
-        created = random.choice(ANCHORS) + random.choice(SPANS) + timedelta(seconds=random.choice([0, 0, 0, -1, 1]))
+        order = random.choice(
+            [f"o-{number}"] * 8 + [
+                f"{number:08X}-aaaa-bbbb-cccc-dddddddddddd",
+                f"\N{WRAPPED PRESENT}{number}",
+            ]
+        )
+        created = random.choice(ANCHORS) + random.choice(SPANS) + timedelta(
+            seconds=random.choice([0, 0, 0, -1, 1])
+        )
         lines += _lines(random, "hot" if number % 25 == 0 else order, created, bad_creation_times)
         payments += _payments(random, "hot" if number % 5 == 0 else order, created)
     tables = {
@@ -53,7 +100,10 @@ def write_tables(folder: Path, seed: int, orders: int = 500, bad_creation_times:
         "pagamentos": payments,
         "pedidos_csv": numbered(_order_files(random, lines)),
         "pagamentos_json": numbered(_payment_files(random, payments)),
-        "estados": [{"uf": uf, "regiao": region} for uf, region in [("SP", "Sudeste"), ("RJ", "Sudeste"), ("BA", "Nordeste")]],
+        "estados": [
+            {"uf": uf, "regiao": region}
+            for uf, region in [("SP", "Sudeste"), ("RJ", "Sudeste"), ("BA", "Nordeste")]
+        ],
     }
     for name, rows in tables.items():
         pq.write_table(as_arrow(random.sample(rows, len(rows)), LAYOUTS[name]), folder / f"{name}.parquet")
@@ -91,7 +141,9 @@ def _lines(random: Random, order: str, created: datetime, bad_times: bool) -> li
 def _payments(random: Random, order: str, created: datetime) -> list[dict]:
     rows = []
     for _ in range(random.choice([0, 1, 1, 2, 3, 9])):
-        moment = created + random.choice(WAITS) + timedelta(microseconds=random.choice([0, 0, 0, 1, -1, 500_000]))
+        moment = created + random.choice(WAITS) + timedelta(
+            microseconds=random.choice([0, 0, 0, 1, -1, 500_000])
+        )
         spelled = moment.isoformat(timespec=random.choice(["auto", "microseconds"])).replace(".500000", ".5")
         row = payment(
             _mostly(random, order, [None, f" {order.upper()}", order.replace("-", "")]),
@@ -108,11 +160,17 @@ def _payments(random: Random, order: str, created: datetime) -> list[dict]:
 
 
 def _order_files(random: Random, lines: list[dict]) -> dict[str, list[str]]:
-    records = [csv_text(row | {"data_criacao": _mostly(random, row["data_criacao"], BAD_TIMES)}) for row in lines]
+    records = [
+        csv_text(row | {"data_criacao": _mostly(random, row["data_criacao"], BAD_TIMES)}) for row in lines
+    ]
     files = {}
     for start in range(0, len(records), 8):
         top = random.choice([[], [], ["", " \t"]]) + _mostly(random, [random.choice(HEADERS)], [[]])
-        files[f"loja {start}/pedidos.csv.gz"] = [*top, *records[start : start + 8], _mostly(random, " ", BAD_CSV)]
+        files[f"loja {start}/pedidos.csv.gz"] = [
+            *top,
+            *records[start : start + 8],
+            _mostly(random, " ", BAD_CSV),
+        ]
     return files | ({"blank.csv.gz": [" "], "header-only.csv.gz": [HEADER]} if lines else {})
 
 

@@ -20,10 +20,14 @@ DAY = date(2025, 3, 1)
 
 
 def line(order, price=10.0, quantity=1, at=NOON, uf="SP", customer=1, product="LAMP", delivered=DAY) -> dict:
-    return dict(zip(DELIVERED_ORDER_LINE.names, (order, product, price, quantity, at, uf, customer, delivered)))
+    return dict(
+        zip(DELIVERED_ORDER_LINE.names, (order, product, price, quantity, at, uf, customer, delivered))
+    )
 
 
-def payment(order, status=False, fraud=False, method="PIX", amount=10.0, at=NOON, score=0.1, delivered=DAY) -> dict:
+def payment(
+    order, status=False, fraud=False, method="PIX", amount=10.0, at=NOON, score=0.1, delivered=DAY
+) -> dict:
     """A legitimate decline, unless told otherwise."""
     check = {"fraude": fraud, "score": score}
     return dict(zip(DELIVERED_PAYMENT.names, (order, method, amount, status, at, check, delivered)))
@@ -78,10 +82,15 @@ def data_files(folder: Path) -> dict[Path, int]:
     return {path: path.stat().st_mtime_ns for path in folder.rglob("*.parquet")}
 
 
+def planned(result: DataFrame) -> str:
+    """A query's physical plan as it stands."""
+    return result._jdf.queryExecution().executedPlan().toString()
+
+
 def final_plan(result: DataFrame) -> str:
     """Run a query and give the physical plan that adaptive execution ended with."""
     result.collect()
-    return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    return planned(result).split("== Initial Plan ==")[0]
 
 
 @contextmanager

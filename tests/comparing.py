@@ -53,11 +53,15 @@ def _columns(table: pa.Table) -> list[tuple[str, pa.DataType]]:
 
 def _sort_key(row: tuple) -> tuple:
     exact = ["" if isinstance(value, float) else repr(value) for value in row]
-    doubles = [(math.isnan(value), 0.0 if math.isnan(value) else value) for value in row if isinstance(value, float)]
+    doubles = [
+        (math.isnan(value), 0.0 if math.isnan(value) else value) for value in row if isinstance(value, float)
+    ]
     return exact, [(is_nan, round(value, 4)) for is_nan, value in doubles], doubles
 
 
 def _same_value(found: object, wanted: object) -> bool:
     if isinstance(found, float) and isinstance(wanted, float):
-        return math.isclose(found, wanted, rel_tol=1e-9, abs_tol=1e-10) or (math.isnan(found) and math.isnan(wanted))
+        return math.isclose(found, wanted, rel_tol=1e-9, abs_tol=1e-10) or (
+            math.isnan(found) and math.isnan(wanted)
+        )
     return found == wanted

@@ -7,7 +7,9 @@ from pyspark.sql import SparkSession
 
 from tests import awkward
 from tests.building import settings
-from tillsift.operators.ordered import HOT_KEY_ROWS
+from tillsift.operators.hot_keys import HOT_KEY_ROWS
+
+QUICK_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
 
 
 @pytest.fixture(scope="session")
@@ -15,7 +17,7 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
     properties = {
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         # Hundreds of short queries finish sooner without the optimising compiler and call-site capture.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+        "spark.driver.extraJavaOptions": QUICK_JVM,
         "spark.driver.memory": "6g",
         "spark.python.sql.dataFrameDebugging.enabled": "false",
         "spark.sql.session.timeZone": "UTC",
@@ -31,7 +33,7 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
 
 @pytest.fixture
 def unfriendly_spark(spark) -> Iterator[SparkSession]:
-    """Another time zone, lenient casts, no broadcast, no merging of partitions, and many keys counted as hot."""
+    """Another time zone, lenient casts, no broadcast, no merging of partitions, and many hot keys."""
     changes = {
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
         "spark.sql.ansi.enabled": "false",

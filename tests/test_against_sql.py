@@ -5,7 +5,7 @@ from importlib.resources import files
 import pytest
 
 from tests.comparing import assert_matches_sql
-from tillsift.cli import table_queries
+from tillsift.catalogue import table_queries
 from tillsift.plain_sql import plain_sql
 
 QUERIES = table_queries()
@@ -14,6 +14,7 @@ STATED_AS = {"sink_parquet": "declined_legitimate_report", "sort_report": "all_y
 # These read creation times as the report does, and fail on an invalid one. The others take it as null.
 STRICT = {
     "approved_fraud_report",
+    "cleaned_report",
     "conform_report_schema",
     "declined_legitimate_report",
     "declined_value_rollup",
@@ -27,13 +28,16 @@ STRICT = {
     "report_audit_sample",
     "report_backfill_years",
     "report_restatement_diff",
+    "report_settling_curve",
     "sink_parquet",
     "sort_report",
 }
 
 
 def _statements() -> dict[str, str]:
-    places = {name: (query.__module__.split(".")[1], STATED_AS.get(name, name)) for name, query in QUERIES.items()}
+    places = {
+        name: (query.__module__.split(".")[1], STATED_AS.get(name, name)) for name, query in QUERIES.items()
+    }
     return {
         name: plain_sql(package, stem)
         for name, (package, stem) in places.items()

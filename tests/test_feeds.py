@@ -14,12 +14,19 @@ from tillsift.sources.raw_lines import read_raw_lines
 
 def test_order_fields_are_read_by_position_and_text_is_kept(spark, tmp_path):
     records = [f'a;"TV 32\\"; KIT";12;2;{NOON}; sp;{2**40}', ';"";NaN;;;;', ""]
-    found = rows_of(read_order_lines(spark, write_file(tmp_path / "a.csv.gz", "any;names;at;all;will;do;here", *records)))
-    assert_same_rows(found, [("a", 'TV 32"; KIT', 12.0, 2, NOON, " sp", 2**40), (None, None, nan, None, None, None, None)])
+    found = rows_of(
+        read_order_lines(spark, write_file(tmp_path / "a.csv.gz", "any;names;at;all;will;do;here", *records))
+    )
+    assert_same_rows(
+        found, [("a", 'TV 32"; KIT', 12.0, 2, NOON, " sp", 2**40), (None, None, nan, None, None, None, None)]
+    )
 
 
 def test_payment_keys_are_case_sensitive_and_optional(spark, tmp_path):
-    records = ['{"id_pedido": 5, "valor_pagamento": 3, "STATUS": true, "extra": [1]}', '[{"avaliacao_fraude": {"fraude": true}}, {}]']
+    records = [
+        '{"id_pedido": 5, "valor_pagamento": 3, "STATUS": true, "extra": [1]}',
+        '[{"avaliacao_fraude": {"fraude": true}}, {}]',
+    ]
     assert rows_of(read_payments(spark, write_file(tmp_path / "a.json", *records))) == [
         ("5", None, 3.0, None, None, None),
         (None, None, None, None, None, {"fraude": True, "score": None}),
@@ -27,14 +34,21 @@ def test_payment_keys_are_case_sensitive_and_optional(spark, tmp_path):
     ]
 
 
-@pytest.mark.parametrize("record", ["a;p;1,5;1;t;SP;1", "a;p;1;2.0;t;SP;1", "a;p;1;1;t;SP;nobody", "a;p;1;1;t;SP", "a;p;1;1;t;SP;1;x"])
-def test_a_malformed_order_record_fails_even_if_the_query_needs_neither_row_nor_field(spark, tmp_path, record):
+@pytest.mark.parametrize(
+    "record",
+    ["a;p;1,5;1;t;SP;1", "a;p;1;2.0;t;SP;1", "a;p;1;1;t;SP;nobody", "a;p;1;1;t;SP", "a;p;1;1;t;SP;1;x"],
+)
+def test_a_malformed_order_record_fails_even_if_the_query_needs_neither_row_nor_field(
+    spark, tmp_path, record
+):
     lines = read_order_lines(spark, write_file(tmp_path / "a.csv", HEADER, record))
     with pytest.raises(Exception, match="MALFORMED_RECORD_IN_PARSING"):
         lines.where("id_pedido = 'other'").count()
 
 
-@pytest.mark.parametrize("record", ['{"status": true, "valor_pagamento": "49,90"}', '{"status": "false"}', '{"status": tr', "oops"])
+@pytest.mark.parametrize(
+    "record", ['{"status": true, "valor_pagamento": "49,90"}', '{"status": "false"}', '{"status": tr', "oops"]
+)
 def test_a_malformed_payment_fails_even_if_the_query_needs_neither_row_nor_field(spark, tmp_path, record):
     payments = read_payments(spark, write_file(tmp_path / "a.json", record))
     with pytest.raises(Exception, match="MALFORMED_RECORD_IN_PARSING"):
@@ -42,7 +56,9 @@ def test_a_malformed_payment_fails_even_if_the_query_needs_neither_row_nor_field
 
 
 def test_header_names_can_be_checked_too(spark, tmp_path):
-    path = write_file(tmp_path / "a.csv", HEADER.replace("id_pedido;produto", "produto;id_pedido"), csv_text(line("a")))
+    path = write_file(
+        tmp_path / "a.csv", HEADER.replace("id_pedido;produto", "produto;id_pedido"), csv_text(line("a"))
+    )
     assert read_order_lines(spark, path).count() == 1
     with pytest.raises(Exception, match="CSV header does not conform"):
         read_order_lines(spark, path, enforceSchema=False).count()
@@ -51,7 +67,12 @@ def test_header_names_can_be_checked_too(spark, tmp_path):
 def test_a_path_may_be_a_file_a_folder_a_uri_a_pattern_or_a_list(spark, tmp_path):
     first = write_file(tmp_path / "in" / "pagamentos-2025-10-01.json.gz", json_text(payment("a")))
     second = write_file(tmp_path / "in" / "pagamentos-2025-11-02.json", *[json_text(payment("b"))] * 2)
-    counts = {first: 1, str(tmp_path / "in"): 3, (tmp_path / "in").as_uri(): 3, f"{tmp_path}/*/pagamentos-2025-1[12]-*": 2}
+    counts = {
+        first: 1,
+        str(tmp_path / "in"): 3,
+        (tmp_path / "in").as_uri(): 3,
+        f"{tmp_path}/*/pagamentos-2025-1[12]-*": 2,
+    }
     assert {path: read_payments(spark, path).count() for path in counts} == counts
     assert read_payments(spark, (first, second)).count() == 3
 
@@ -78,5 +99,9 @@ def test_raw_lines_are_numbered_across_the_blocks_of_a_split_file(spark, tmp_pat
         write_file(tmp_path / name, *texts)
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "500"}):
         found = rows_of(read_raw_lines(spark, str(tmp_path)))
-    expected = [(name, number, text) for name in ("plain.txt", "packed.txt.gz") for number, text in enumerate(texts, 1)]
+    expected = [
+        (name, number, text)
+        for name in ("plain.txt", "packed.txt.gz")
+        for number, text in enumerate(texts, 1)
+    ]
     assert_same_rows([(path.rsplit("/", 1)[1], number, text) for path, number, text in found], expected)

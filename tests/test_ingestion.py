@@ -78,8 +78,13 @@ def test_bad_order_lines_go_to_quarantine_and_a_file_loads_only_once(spark, tmp_
     ingested = IngestedOrderLines(spark, str(tmp_path))
     ingested.load(raw_frame(spark, first=first, blank=[""]))
     assert data_files(tmp_path) == before
-    ingested.load(raw_frame(spark, first=first, second=[csv_text(line("taken as header")), csv_text(line("b"))]))
-    assert_same_rows([row[:3] for row in rows_of(ingested.accepted())], [("first", 3, "a"), ("first", 6, "a"), ("second", 2, "b")])
+    ingested.load(
+        raw_frame(spark, first=first, second=[csv_text(line("taken as header")), csv_text(line("b"))])
+    )
+    assert_same_rows(
+        [row[:3] for row in rows_of(ingested.accepted())],
+        [("first", 3, "a"), ("first", 6, "a"), ("second", 2, "b")],
+    )
     assert rows_of(ingested.quarantine()) == [("first", 5, "fields", "a;b")]
     assert sorted(rows_of(ingested.files())) == [("blank",), ("first",), ("second",)]
 
@@ -90,12 +95,18 @@ def test_the_payments_of_an_array_are_numbered_and_judged_apart(spark, tmp_path)
     for _ in range(2):
         ingested.load(raw_frame(spark, file=[array, "[]", "oops"]))
     assert [row[:5] for row in rows_of(ingested.accepted())] == [("file", 1, 2, "12", "Cartão")]
-    assert_same_rows(rows_of(ingested.quarantine()), [("file", 1, 1, "missing", array), ("file", 3, 1, "syntax", "oops")])
+    assert_same_rows(
+        rows_of(ingested.quarantine()), [("file", 1, 1, "missing", array), ("file", 3, 1, "syntax", "oops")]
+    )
 
 
 def test_the_tolerant_report_runs_from_files_that_would_stop_the_strict_job(spark, tmp_path):
-    orders = write_file(tmp_path / "o.csv.gz", HEADER, csv_text(line("a", 3.0)), csv_text(line("a", customer="nobody")))
-    payments = write_file(tmp_path / "p.json.gz", "{", json_text(payment("a")), json_text(payment("a", amount="ten")))
+    orders = write_file(
+        tmp_path / "o.csv.gz", HEADER, csv_text(line("a", 3.0)), csv_text(line("a", customer="nobody"))
+    )
+    payments = write_file(
+        tmp_path / "p.json.gz", "{", json_text(payment("a")), json_text(payment("a", amount="ten"))
+    )
     store, output = f"{tmp_path}/store", f"{tmp_path}/report"
     write_tolerant_report(read_raw_lines(spark, orders), read_raw_lines(spark, payments), store, output, 2025)
     assert [row[:4] for row in rows_of(read_report(spark, output))] == [("a", "SP", "PIX", 3.0)]
@@ -113,7 +124,9 @@ def test_one_malformed_record_rejects_its_order_file_and_no_other(spark, tmp_pat
     write_file(tmp_path / "in/long.csv.gz", HEADER, good, good + ";x")
     write_file(tmp_path / "in/both.csv", HEADER, "a;b", good, csv_text(line("a", customer="nobody")))
     accepted = screen_order_files(spark, f"{tmp_path}/in", f"{tmp_path}/rejects")
-    assert short_names(rows_of(accepted.select("arquivo", "data_criacao"))) == [("good.csv.gz", at) for at in (NOON, NOON, "soon")]
+    assert short_names(rows_of(accepted.select("arquivo", "data_criacao"))) == [
+        ("good.csv.gz", at) for at in (NOON, NOON, "soon")
+    ]
     rejected = short_names(rows_of(spark.read.parquet(f"{tmp_path}/rejects")))
     assert rejected == [("both.csv", 2, ["fields", "number"]), ("long.csv.gz", 1, ["fields"])]
 
@@ -146,6 +159,12 @@ def test_key_drift_tells_types_apart_and_takes_the_last_of_a_repeated_key(spark)
     ]
     found = payment_key_drift(raw_frame(spark, one=texts, two=texts[:1]))
     twice = [("status", "string"), ("a", "object"), ("a.b", "object"), ('q"', "string"), ("", "string")]
-    once = [("status", "boolean"), ("status", "array"), ("n", "number"), ("avaliacao_fraude", "object"), ("avaliacao_fraude.score", "number")]
+    once = [
+        ("status", "boolean"),
+        ("status", "array"),
+        ("n", "number"),
+        ("avaliacao_fraude", "object"),
+        ("avaliacao_fraude.score", "number"),
+    ]
     expected = [(*key, 2, 2) for key in twice] + [(*key, 1, 1) for key in once]
     assert_same_rows(rows_of(found), [(*row, row[0].startswith(("status", "avaliacao"))) for row in expected])

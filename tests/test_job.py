@@ -22,7 +22,9 @@ def environment(tmp_path) -> dict[str, str]:
     lines = [line("new", 4.0), line("old", at="2024-12-31T23:30:00")]
     write_file(tmp_path / "pedidos-2025-03-01.csv.gz", HEADER, *map(csv_text, lines))
     write_file(tmp_path / "pedidos-2025-03-02.csv.gz", HEADER, csv_text(line("new", 1.5)))
-    write_file(tmp_path / "pagamentos-2025-03-01.json.gz", json_text(payment("new")), json_text(payment("old")))
+    write_file(
+        tmp_path / "pagamentos-2025-03-01.json.gz", json_text(payment("new")), json_text(payment("old"))
+    )
     return {
         "PEDIDOS_INPUT_PATH": f"{tmp_path}/*.csv.gz",
         "PAGAMENTOS_INPUT_PATH": f"{tmp_path}/*.json.gz",
@@ -36,10 +38,14 @@ def written_ids(spark, environment) -> list[str]:
 
 def test_by_default_a_launch_overwrites_the_report_of_2025(spark, environment):
     assert [cli.main([], environment, spark) for _ in range(2)] == [0, 0]
-    assert rows_of(read_report(spark, environment["OUTPUT_PATH"])) == [("new", "SP", "PIX", 5.5, datetime(2025, 3, 1, 12))]
+    assert rows_of(read_report(spark, environment["OUTPUT_PATH"])) == [
+        ("new", "SP", "PIX", 5.5, datetime(2025, 3, 1, 12))
+    ]
 
 
-@pytest.mark.parametrize(("mode", "kept"), [("overwrite", ["new"]), ("Append", ["new", "old"]), ("ignore", ["old"])])
+@pytest.mark.parametrize(
+    ("mode", "kept"), [("overwrite", ["new"]), ("Append", ["new", "old"]), ("ignore", ["old"])]
+)
 def test_save_modes(spark, environment, mode, kept):
     ReportJob.from_settings(environment | {"REPORT_YEAR": "2024"}).run(spark)
     ReportJob.from_settings(environment | {"WRITE_MODE": mode}).run(spark)
@@ -61,7 +67,9 @@ def test_an_empty_report_keeps_a_readable_schema(spark, environment):
     assert stored.schema == REPORT and stored.count() == 0
 
 
-@pytest.mark.parametrize("wrong", [{"REPORT_YEAR": "2025.0"}, {"REPORT_YEAR": ""}, {"WRITE_MODE": "merge"}, {"OUTPUT_PATH": ""}])
+@pytest.mark.parametrize(
+    "wrong", [{"REPORT_YEAR": "2025.0"}, {"REPORT_YEAR": ""}, {"WRITE_MODE": "merge"}, {"OUTPUT_PATH": ""}]
+)
 def test_bad_settings_are_refused_before_writing(spark, environment, tmp_path, wrong):
     assert cli.main(["report"], environment | wrong, spark) == cli.BAD_SETTINGS
     assert not (tmp_path / "report").exists()
@@ -79,7 +87,11 @@ def test_a_failed_run_is_signalled_and_keeps_the_earlier_report(spark, environme
 def test_files_in_name_order_are_in_report_order(unfriendly_spark, shop, tmp_path):
     write_report(declined_legitimate_report(*read_feeds(unfriendly_spark, shop), 2025), str(tmp_path))
     parts = [rows_of(pq.read_table(path)) for path in sorted(data_files(tmp_path))]
-    keys = [(uf is not None, uf or "", how is not None, how or "", at) for part in parts for _, uf, how, _, at in part]
+    keys = [
+        (uf is not None, uf or "", how is not None, how or "", at)
+        for part in parts
+        for _, uf, how, _, at in part
+    ]
     assert len(parts) > 1 and keys == sorted(keys)
 
 
@@ -95,7 +107,16 @@ def test_queries_can_be_listed_and_run(spark, shop, tmp_path, capsys):
 
 
 def test_a_scheduler_can_launch_the_module_in_any_time_zone(spark, environment):
-    extra = {"REPORT_YEAR": "2024", "TZ": "Asia/Tokyo", "SPARK_MASTER": "local[2]", "SPARK_UI_ENABLED": "false"}
+    extra = {
+        "REPORT_YEAR": "2024",
+        "TZ": "Asia/Tokyo",
+        "SPARK_MASTER": "local[2]",
+        "SPARK_UI_ENABLED": "false",
+    }
     command = [sys.executable, "-m", "tillsift"]
-    subprocess.run(command, env=os.environ | environment | extra, cwd=Path(__file__).parents[1], check=True, timeout=180)
-    assert rows_of(read_report(spark, environment["OUTPUT_PATH"])) == [("old", "SP", "PIX", 10.0, datetime(2024, 12, 31, 23, 30))]
+    subprocess.run(
+        command, env=os.environ | environment | extra, cwd=Path(__file__).parents[1], check=True, timeout=180
+    )
+    assert rows_of(read_report(spark, environment["OUTPUT_PATH"])) == [
+        ("old", "SP", "PIX", 10.0, datetime(2024, 12, 31, 23, 30))
+    ]

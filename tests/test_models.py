@@ -37,12 +37,16 @@ def exact(name: str, tables: str):
 
 def area_under_roc(labels: pd.Series, scores: pd.Series) -> float:
     positives = labels.sum()
-    return (scores.rank()[labels].sum() - positives * (positives + 1) / 2) / (positives * (len(labels) - positives))
+    return (scores.rank()[labels].sum() - positives * (positives + 1) / 2) / (
+        positives * (len(labels) - positives)
+    )
 
 
 def scored_orders(spark, name: str, tables: str) -> pd.DataFrame:
     scored = getattr(queries, name)(spark, tables).toPandas()
-    labels = rows_of(exact("later_order_labels", tables).select(["id_pedido", CLASSIFIERS[name][0]]).drop_null())
+    labels = rows_of(
+        exact("later_order_labels", tables).select(["id_pedido", CLASSIFIERS[name][0]]).drop_null()
+    )
     assert sorted(zip(scored.id_pedido, scored.label)) == sorted(labels)
     assert scored.probability.between(0, 1).all()
     return scored
@@ -65,9 +69,15 @@ def test_a_saved_classifier_scores_alike_without_seeing_any_verdict(spark, shop,
     lines, payments = read_feeds(spark, shop)
     first = queries.fraud_model(spark, shop, model_path=f"{tmp_path}/model")
     blinded = payments.withColumns(
-        {"status": F.lit(True), "valor_pagamento": F.lit(0.0), "avaliacao_fraude": F.struct(F.lit(True).alias("fraude"))}
+        {
+            "status": F.lit(True),
+            "valor_pagamento": F.lit(0.0),
+            "avaliacao_fraude": F.struct(F.lit(True).alias("fraude")),
+        }
+    )
+    orders = classifiers.checkout_facts(lines).join(
+        classifiers.fraud_labels(blinded).drop("label"), "id_pedido"
     )
-    orders = classifiers.checkout_facts(lines).join(classifiers.fraud_labels(blinded).drop("label"), "id_pedido")
     again = classifiers.OrderClassifier.load(f"{tmp_path}/model").score(orders)
     assert set(rows_of(first.drop("label"))) <= set(rows_of(again.select("id_pedido", "probability")))
 
@@ -76,7 +86,18 @@ def test_a_classifier_copes_with_one_label_or_none_in_history(spark):
     labels = classifiers.fraud_labels(payments_frame(spark, payment("past"), payment("later")))
     later = line("later", at="2025-08-01T12:00:00")
     assert classifiers.learn_and_score(lines_frame(spark, later), labels, CUTOFF).first().probability == 0.5
-    assert classifiers.learn_and_score(lines_frame(spark, later, line("past")), labels, CUTOFF).first().probability < 0.1
+    with_history = lines_frame(spark, later, line("past"))
+    assert classifiers.learn_and_score(with_history, labels, CUTOFF).first().probability < 0.1
+
+
+def test_the_follow_up_queue_holds_the_unpaid_orders_with_their_value_at_risk(spark, mistimed_shop):
+    queue = queries.follow_up_queue(spark, mistimed_shop).toPandas()
+    labels = rows_of(exact("later_order_labels", mistimed_shop).select(["id_pedido", "recovery"]))
+    assert len(queue) > 0 and sorted(queue.id_pedido) == sorted(
+        order for order, paid in labels if paid is False
+    )
+    at_risk = queue.order_value.clip(lower=0) * (1 - queue.recovery_probability)
+    assert list(queue.value_at_risk) == pytest.approx(list(at_risk))
 
 
 @pytest.mark.parametrize("tables", ["shop", "mistimed_shop"])
@@ -103,14 +124,23 @@ def test_identical_customers_share_a_segment(spark):
 def test_the_forecast_beats_the_mean_and_ignores_later_payments(spark, large_shop):
     counts = dict(rows_of(exact("daily_declines", large_shop)))
     mean = sum(count for day, count in counts.items() if day < CUTOFF) / (CUTOFF - min(counts)).days
-    days, actual, forecast = map(np.array, zip(*sorted(rows_of(queries.daily_declines_forecast(spark, large_shop)))))
+    days, actual, forecast = map(
+        np.array, zip(*sorted(rows_of(queries.daily_declines_forecast(spark, large_shop))))
+    )
     assert list(days) == [CUTOFF + timedelta(n) for n in range(92)]
     assert list(actual) == [counts.get(day, 0) for day in days]
     assert ((forecast - actual) ** 2).mean() < ((mean - actual) ** 2).mean()
     assert forecast.sum() == pytest.approx(actual.sum(), rel=0.25)
 
     history = read_feeds(spark, large_shop)[1].where(processing_time() < CUTOFF)
-    assert [row[2] for row in sorted(rows_of(daily_declines_forecast(history, CUTOFF, 92)))] == pytest.approx(forecast)
+    blind = sorted(rows_of(daily_declines_forecast(history, CUTOFF, 92)))
+    assert [row[2] for row in blind] == pytest.approx(forecast)
+
+
+def test_one_misdated_payment_does_not_flatten_the_forecast(spark):
+    steady = [payment("a", at=f"{CUTOFF - timedelta(n)}T12:00:00") for n in range(1, 101)] * 3
+    payments = payments_frame(spark, *steady, payment("a", at="1970-01-01T00:00:00"))
+    assert [row[2] for row in rows_of(daily_declines_forecast(payments, CUTOFF, 7))] == pytest.approx([3] * 7)
 
 
 def test_the_forecast_stays_finite_on_sparse_history(unfriendly_spark, awkward_shop):
@@ -137,8 +167,12 @@ def test_recommendations_beat_the_best_sellers(spark, shop):
     owned, later, offers = purchases_and_offers(spark, shop)
     buyers = Counter(product for products in owned.values() for product in products)
     popular = sorted(buyers, key=lambda product: (-buyers[product], product))
-    baseline = {customer: [p for p in popular[: len(own) + 5] if p not in own][:5] for customer, own in owned.items()}
-    hits, baseline_hits = (sum(not later[c].isdisjoint(choice[c]) for c in owned) for choice in (offers, baseline))
+    baseline = {
+        customer: [p for p in popular[: len(own) + 5] if p not in own][:5] for customer, own in owned.items()
+    }
+    hits, baseline_hits = (
+        sum(not later[c].isdisjoint(choice[c]) for c in owned) for choice in (offers, baseline)
+    )
     assert hits >= 1.1 * baseline_hits
 
 
@@ -150,17 +184,25 @@ def test_recommendations_run_short_only_when_the_catalogue_does(unfriendly_spark
 def test_recommendations_ignore_later_lines(spark, awkward_shop):
     lines, _ = read_feeds(spark, awkward_shop)
     history = lines.where(F.col("data_criacao") < CUTOFF.isoformat())
-    assert set(rows_of(product_recommendations(lines, CUTOFF))) == set(rows_of(product_recommendations(history, CUTOFF)))
+    assert set(rows_of(product_recommendations(lines, CUTOFF))) == set(
+        rows_of(product_recommendations(history, CUTOFF))
+    )
 
 
 def test_planted_anomalies_score_highest_for_the_right_reason(spark):
     homes = {0: "AC", 1: "SP", 2: "SP", 3: "SP"}
-    usual = [line(f"{customer}-{n}", customer=customer, uf=uf) for customer, uf in homes.items() for n in range(20)]
+    usual = [
+        line(f"{customer}-{n}", customer=customer, uf=uf) for customer, uf in homes.items() for n in range(20)
+    ]
     planted = [line("coverage", quantity=50), line("state", uf="AC"), line("hour", at="2025-03-01T03:00:00")]
-    payments = [payment("amount", True, amount=9000.0)] + [payment(row["id_pedido"], True) for row in usual + planted]
+    payments = [payment("amount", True, amount=9000.0)] + [
+        payment(row["id_pedido"], True) for row in usual + planted
+    ]
     planted.append(line("amount", quantity=900))
     payments += [payments[-1]] * 30 + [payment("1-1"), payment("1-1", True, fraud=True)]
-    scored = payment_anomaly_scores(lines_frame(spark, *usual, *planted), payments_frame(spark, *payments)).toPandas()
+    scored = payment_anomaly_scores(
+        lines_frame(spark, *usual, *planted), payments_frame(spark, *payments)
+    ).toPandas()
     assert len(scored) == len(payments) - 2
     highest = scored.drop_duplicates().nlargest(4, "anomaly_score")
     assert list(highest.id_pedido) == list(highest.main_reason)
@@ -168,15 +210,20 @@ def test_planted_anomalies_score_highest_for_the_right_reason(spark):
 
 def test_anomaly_scores_find_fraud_whose_flag_is_hidden(spark, shop):
     lines, payments = read_feeds(spark, shop)
-    frauds = {row[0] for row in payments.where("avaliacao_fraude.fraude").select("id_pedido").dropna().collect()}
-    missed = payments.withColumns({"status": F.lit(True), "avaliacao_fraude": F.struct(F.lit(False).alias("fraude"))})
+    frauds = {
+        row[0] for row in payments.where("avaliacao_fraude.fraude").select("id_pedido").dropna().collect()
+    }
+    missed = payments.withColumns(
+        {"status": F.lit(True), "avaliacao_fraude": F.struct(F.lit(False).alias("fraude"))}
+    )
     scored = payment_anomaly_scores(lines, missed).toPandas()
     assert area_under_roc(scored.id_pedido.isin(frauds), scored.anomaly_score) > 0.65
 
 
 def test_every_awkward_approval_gets_a_finite_anomaly_score(unfriendly_spark, mistimed_shop):
     _, payments = read_feeds(unfriendly_spark, mistimed_shop)
-    scores = queries.payment_anomaly_scores(unfriendly_spark, mistimed_shop).select("anomaly_score").toPandas()
+    scored = queries.payment_anomaly_scores(unfriendly_spark, mistimed_shop)
+    scores = scored.select("anomaly_score").toPandas()
     assert len(scores) == payments.where("status AND avaliacao_fraude.fraude IS NOT TRUE").count()
     assert np.isfinite(scores.anomaly_score).all()
 
@@ -189,7 +236,10 @@ def test_a_planted_effect_is_recovered_although_big_spenders_are_declined_more(s
         declined = random.random() < decline_rate
         spend = value + random.gauss(0, 10) - 40 * declined
         first, second = f"first-{customer}", f"second-{customer}"
-        lines += [line(first, value, customer=customer), line(second, spend, customer=customer, at="2025-04-01T00:00:00")]
+        lines += [
+            line(first, value, customer=customer),
+            line(second, spend, customer=customer, at="2025-04-01T00:00:00"),
+        ]
         payments += [payment(first, not declined), payment(second, True)]
     found = decline_effect_on_spending(lines_frame(spark, *lines), payments_frame(spark, *payments))
     overall = found.where("experience = 'any_decline'").first()

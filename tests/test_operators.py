@@ -13,17 +13,23 @@ from tests.comparing import assert_same_rows, rows_of
 from tillsift.functions.times import order_time, payment_time
 from tillsift.operators.components import connected_components
 from tillsift.operators.conform import ColumnError, conform
+from tillsift.operators.hot_keys import HOT_KEY_ROWS, HotKeys, find_hot_keys
 from tillsift.operators.joins import spread_join
-from tillsift.operators.ordered import HOT_KEY_ROWS, hot_keys, magnitude_bucket, scan
+from tillsift.operators.ordered import magnitude_bucket, scan
 from tillsift.operators.ranking import percentile_rank, values_at_ranks
 from tillsift.schemas import INSTANT, INTEGER, NUMBER, TYPED_ORDER_LINE, layout
 
 
 def test_times_have_exactly_one_form_and_mean_utc(unfriendly_spark):
     gap = "2025-03-09T02:30:00"
-    invalid = [gap + tail for tail in ("Z", ".", ".1234567", "\n", " ")] + [gap.replace("T", " "), "2025-02-29T00:00:00"]
+    invalid = [gap + tail for tail in ("Z", ".", ".1234567", "\n", " ")] + [
+        gap.replace("T", " "),
+        "2025-02-29T00:00:00",
+    ]
     invalid += ["2025-01-01T24:00:00", "2025-01-01T23:59:60", "2025-1-01T00:00:00", "2025-01-01", "", None]
-    texts = unfriendly_spark.createDataFrame([(text,) for text in [gap, gap + ".25", *invalid]], "text string")
+    texts = unfriendly_spark.createDataFrame(
+        [(text,) for text in [gap, gap + ".25", *invalid]], "text string"
+    )
     moment = datetime(2025, 3, 9, 2, 30)
     expected = [(moment, moment), (None, moment.replace(microsecond=250_000))] + [(None, None)] * len(invalid)
     assert rows_of(texts.select(order_time(F.col("text")), payment_time(F.col("text")))) == expected
@@ -31,7 +37,9 @@ def test_times_have_exactly_one_form_and_mean_utc(unfriendly_spark):
 
 def test_conforming_restores_values_from_text_and_is_idempotent(unfriendly_spark):
     lines = lines_frame(unfriendly_spark, line(" A", 0.1 + 0.2, 2**63 - 1), line(None, nan, None, at=None))
-    as_text = lines.select([F.col(name).cast("string").alias(name.upper()) for name in reversed(lines.columns)])
+    as_text = lines.select(
+        [F.col(name).cast("string").alias(name.upper()) for name in reversed(lines.columns)]
+    )
     once = conform(as_text, TYPED_ORDER_LINE)
     assert once.schema.simpleString() == TYPED_ORDER_LINE.simpleString()
     assert rows_of(once)[0] == (" A", "LAMP", 0.1 + 0.2, 2**63 - 1, datetime(2025, 3, 1, 12), "SP", 1)
@@ -39,7 +47,17 @@ def test_conforming_restores_values_from_text_and_is_idempotent(unfriendly_spark
     assert_same_rows(rows_of(conform(once, TYPED_ORDER_LINE)), rows_of(once))
 
 
-@pytest.mark.parametrize(("value", "kind"), [("2.0", INTEGER), (2.5, INTEGER), (1e30, INTEGER), ("1,5", NUMBER), ("", NUMBER), ("2025-01-01", INSTANT)])
+@pytest.mark.parametrize(
+    ("value", "kind"),
+    [
+        ("2.0", INTEGER),
+        (2.5, INTEGER),
+        (1e30, INTEGER),
+        ("1,5", NUMBER),
+        ("", NUMBER),
+        ("2025-01-01", INSTANT),
+    ],
+)
 def test_a_value_that_does_not_convert_fails_even_without_ansi_mode(unfriendly_spark, value, kind):
     with pytest.raises(Exception, match="Cannot convert|Not a yyyy"):
         conform(unfriendly_spark.createDataFrame([(value,)], ["x"]), layout(x=kind)).collect()
@@ -56,10 +74,21 @@ def test_conforming_refuses_missing_and_ambiguous_columns(spark):
 @pytest.mark.parametrize("widths", [(), (7,), (60, 6), (1,)])
 def test_a_sliced_scan_equals_a_plain_loop(spark, widths, ahead):
     random = Random(3)
-    rows = [(random.choice(["hot", "hot", "cold", None]), at, random.choice([None, None, at])) for at in range(300)]
+    rows = [
+        (random.choice(["hot", "hot", "cold", None]), at, random.choice([None, None, at]))
+        for at in range(300)
+    ]
     slices = [F.when(~F.col("key").eqNullSafe("cold"), F.floor(F.col("at") / width)) for width in widths]
     frame = spark.createDataFrame(random.sample(rows, len(rows)), "key string, at long, value long")
-    found = scan(frame, ["key"], ["at"], slices, totals={"sum": F.col("value")}, nearest={"near": F.col("value")}, ahead=ahead)
+    found = scan(
+        frame,
+        ["key"],
+        ["at"],
+        slices,
+        totals={"sum": F.col("value")},
+        nearest={"near": F.col("value")},
+        ahead=ahead,
+    )
 
     seen, expected = defaultdict(list), []
     for key, at, value in reversed(rows) if ahead else rows:
@@ -69,12 +98,17 @@ def test_a_sliced_scan_equals_a_plain_loop(spark, widths, ahead):
 
 
 def test_hot_keys_are_found_from_a_sample(spark):
-    spread = spark.range(150_000).toDF("key")
-    skewed = spread.select(F.when(F.col("key") % 3 == 0, -1).otherwise(F.col("key")).alias("key"))
-    assert hot_keys(spread, "key") is None
-    assert skewed.where(hot_keys(skewed, "key")).count() == 50_000
+    number, time = F.col("id"), F.col("time")
+    spread = spark.range(150_000).withColumns({"key": number, "time": F.timestamp_seconds(number * 100)})
+    assert find_hot_keys(spread, "key", time) == HotKeys("key")
     with settings(spark, {HOT_KEY_ROWS: "1"}):
-        assert spread.where(hot_keys(spread, "key")).count() == 150_000
+        assert spread.where(find_hot_keys(spread, "key", time).overall).count() == 150_000
+
+    skewed = spread.withColumn("key", F.when(number % 3 == 0, -1).otherwise(number))
+    over_months = find_hot_keys(skewed, "key", time)
+    assert skewed.where(over_months.overall).count() == 50_000 and over_months.within_a_day is None
+    in_one_second = find_hot_keys(skewed, "key", F.timestamp_seconds(F.lit(0)))
+    assert skewed.where(in_one_second.within_a_day).count() == 50_000
 
 
 def test_magnitude_buckets_never_fall(spark):
@@ -98,7 +132,14 @@ def test_values_at_ranks_equal_those_of_a_sorted_list(spark):
     ranks = {f"p{percent}": percentile_rank(percent) for percent in percents}
     found = values_at_ranks(spark.createDataFrame(rows, "key string, x double"), ["key"], "x", ranks)
     expected = [
-        (key, len(values), *[sorted(values)[ceil(len(values) * percent / 100) - 1] if values else None for percent in percents])
+        (
+            key,
+            len(values),
+            *[
+                sorted(values)[ceil(len(values) * percent / 100) - 1] if values else None
+                for percent in percents
+            ],
+        )
         for key, values in groups.items()
     ]
     assert set(rows_of(found)) == set(expected)
@@ -109,14 +150,18 @@ def test_components_of_a_long_chain_a_star_and_odd_links(spark):
     star = [(-1, -n) for n in range(2, 500)]
     odd = [(2**62, 2**62 + 1), (2**62 + 1, 2**62), (7000, 7000), (None, 8000)]
     members = defaultdict(set)
-    for node, component in rows_of(connected_components(spark.createDataFrame(chain + star + odd, "a long, b long"))):
+    for node, component in rows_of(
+        connected_components(spark.createDataFrame(chain + star + odd, "a long, b long"))
+    ):
         members[component].add(node)
     assert sorted(members.values(), key=min) == [set(range(-499, 0)), set(range(601)), {2**62, 2**62 + 1}]
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "semi", "anti"])
 def test_a_hot_key_is_split_between_aggregates_on_the_join_key(spark, how):
-    rows = spark.range(0, 60_000, 1, 8).select(F.when(F.col("id") % 3 == 0, F.col("id")).otherwise(0).alias("key"), F.hash("id").alias("x"))
+    rows = spark.range(0, 60_000, 1, 8).select(
+        F.when(F.col("id") % 3 == 0, F.col("id")).otherwise(0).alias("key"), F.hash("id").alias("x")
+    )
     facts = spark.range(0, 100, 1, 2).groupBy((F.col("id") % 50).alias("key")).count()
     eager_to_split = {
         "spark.sql.autoBroadcastJoinThreshold": "-1",

@@ -20,14 +20,21 @@ NOON = datetime(2025, 3, 1, 12)
 @pytest.fixture
 def report(spark):
     def build(lines, payments, year=2025):
-        return rows_of(declined_legitimate_report(lines_frame(spark, *lines), payments_frame(spark, *payments), year))
+        return rows_of(
+            declined_legitimate_report(lines_frame(spark, *lines), payments_frame(spark, *payments), year)
+        )
 
     return build
 
 
 def test_only_legitimate_declines_of_the_year_are_reported(report):
     lines = [line("kept", 45.5, 2), line("approved"), line("fraud"), line("old", at="2024-06-01T08:00:00")]
-    payments = [payment("kept", score=0.99), payment("approved", True), payment("fraud", fraud=True), payment("old")]
+    payments = [
+        payment("kept", score=0.99),
+        payment("approved", True),
+        payment("fraud", fraud=True),
+        payment("old"),
+    ]
     assert report(lines, payments) == [("kept", "SP", "PIX", 91.0, NOON)]
     assert [row[0] for row in report(lines, payments, 2024)] == ["old"]
 
@@ -40,24 +47,48 @@ def test_the_year_runs_from_its_first_second_to_its_last(report):
 
 def test_every_decline_gives_a_row_and_an_approval_removes_none(report):
     payments = [payment("a"), payment("a"), payment("a", method="BOLETO"), payment("a", True)]
-    assert [row[2:4] for row in report([line("a", 7.0)], payments)] == [("BOLETO", 7.0), ("PIX", 7.0), ("PIX", 7.0)]
+    assert [row[2:4] for row in report([line("a", 7.0)], payments)] == [
+        ("BOLETO", 7.0),
+        ("PIX", 7.0),
+        ("PIX", 7.0),
+    ]
 
 
 def test_lines_that_disagree_on_state_or_time_give_separate_totals(report):
-    lines = [line("a", 1.0), line("a", 1.0), line("a", 4.0, uf="RJ"), line("a", 8.0, at="2025-03-01T12:00:01")]
+    lines = [
+        line("a", 1.0),
+        line("a", 1.0),
+        line("a", 4.0, uf="RJ"),
+        line("a", 8.0, at="2025-03-01T12:00:01"),
+    ]
     assert [row[3] for row in report(lines, [payment("a")])] == [4.0, 2.0, 8.0]
 
 
 def test_unknown_is_not_false(report):
     lines = [line(None), line("untimed", at=None), line("status"), line("flag"), line("check"), line("Case")]
-    payments = [payment(None), payment("untimed"), payment("status", None), payment("flag", fraud=None), payment("case")]
+    payments = [
+        payment(None),
+        payment("untimed"),
+        payment("status", None),
+        payment("flag", fraud=None),
+        payment("case"),
+    ]
     assert report(lines, [*payments, payment("check") | {"avaliacao_fraude": None}]) == []
 
 
 def test_null_amounts_are_skipped_while_nan_and_negatives_count(report):
-    lines = [line("part", None), line("part", 3.0), line("none", 5.0, None), line("nan", nan), line("nan"), line("back", 2.0, -1)]
+    lines = [
+        line("part", None),
+        line("part", 3.0),
+        line("none", 5.0, None),
+        line("nan", nan),
+        line("nan"),
+        line("back", 2.0, -1),
+    ]
     found = report(lines, [payment(order) for order in ("part", "none", "nan", "back")])
-    assert_same_rows([(row[0], row[3]) for row in found], [("part", 3.0), ("none", None), ("nan", nan), ("back", -2.0)])
+    assert_same_rows(
+        [(row[0], row[3]) for row in found], [("part", 3.0), ("none", None), ("nan", nan), ("back", -2.0)]
+    )
 
 
 def test_rows_are_sorted_by_bytes_with_nulls_first(report):
@@ -81,7 +112,10 @@ def test_missing_columns_are_named_before_anything_runs(spark):
 
 
 def test_inputs_may_have_other_types_other_case_and_only_the_needed_columns(spark):
-    lines = spark.sql("SELECT 7 ID_PEDIDO, 'SP' UF, TIMESTAMP_NTZ'2025-03-01 12:00' DATA_CRIACAO, '2.5' VALOR_UNITARIO, 2 QUANTIDADE")
+    lines = spark.sql(
+        "SELECT 7 ID_PEDIDO, 'SP' UF, TIMESTAMP_NTZ'2025-03-01 12:00' DATA_CRIACAO, "
+        "'2.5' VALOR_UNITARIO, 2 QUANTIDADE"
+    )
     payments = payments_frame(spark, payment("7")).drop("valor_pagamento", "data_processamento")
     result = declined_legitimate_report(lines, payments, 2025)
     assert result.schema.simpleString() == REPORT.simpleString()

@@ -47,12 +47,16 @@ def assert_frequent_products(found: list[tuple], counts: dict[str, int], all_lin
 
 def test_frequent_products_are_all_found(spark, tables):
     counts = dict(exact("declined_product_lines", tables))
-    assert_frequent_products(rows_of(queries.approx_frequent_declined_products(spark, tables)), counts, sum(counts.values()))
+    assert_frequent_products(
+        rows_of(queries.approx_frequent_declined_products(spark, tables)), counts, sum(counts.values())
+    )
 
 
 def test_frequent_products_in_a_catalogue_far_larger_than_the_sketch(spark):
     slot = F.col("id") % 10_000
-    product = F.when(slot < 3000, "hot").when(slot < 3050, "just in").when(slot < 3089, "just out").otherwise(F.col("id").cast("string"))
+    product = F.when(slot < 3000, "hot").when(slot < 3050, "just in").when(slot < 3089, "just out").otherwise(
+        F.col("id").cast("string")
+    )
     lines = spark.range(500_000).select(F.lit("a").alias("id_pedido"), product.alias("produto"))
     found = rows_of(sketches.approx_frequent_declined_products(lines, payments_frame(spark, payment("a"))))
     assert_frequent_products(found, {"hot": 150_000, "just in": 2500, "just out": 1950}, 500_000)
@@ -60,9 +64,14 @@ def test_frequent_products_in_a_catalogue_far_larger_than_the_sketch(spark):
 
 def test_sketches_stay_small_and_count_a_customer_in_two_states_once(spark, tmp_path):
     lines = spark.range(300_000).select(
-        F.lit("a").alias("id_pedido"), F.col("id").alias("id_cliente"), F.lit(NOON).alias("data_criacao"), F.explode(F.lit(["SP", "RJ"])).alias("uf")
+        F.lit("a").alias("id_pedido"),
+        F.col("id").alias("id_cliente"),
+        F.lit(NOON).alias("data_criacao"),
+        F.explode(F.lit(["SP", "RJ"])).alias("uf"),
     )
     sketches.store_customer_sketches(lines, payments_frame(spark, payment("a")), f"{tmp_path}/sketches")
     assert sum(path.stat().st_size for path in tmp_path.rglob("*.parquet")) < 100_000
-    estimates = [row[-1] for row in rows_of(sketches.affected_customer_estimates(spark, f"{tmp_path}/sketches"))]
+    estimates = [
+        row[-1] for row in rows_of(sketches.affected_customer_estimates(spark, f"{tmp_path}/sketches"))
+    ]
     assert estimates == pytest.approx([300_000] * 6, rel=0.03)

@@ -17,7 +17,7 @@ from tillsift.plans.incremental import IncrementalReport, LatestPayments
 from tillsift.plans.publishing import PublishedReport, YearlyReports
 from tillsift.schemas import INTEGER, TEXT, layout
 from tillsift.sources.filesystem import Location
-from tillsift.sources.scratch import CHECKPOINT_DIR, materialize, shared_folder
+from tillsift.sources.scratch import CHECKPOINT_DIR, materialize, shared_folder, temporary_table
 from tillsift.sources.stored import KeyedTable, Load, StoredTable
 from tillsift.sources.tables import read_feeds
 
@@ -26,7 +26,9 @@ PAIR = layout(key=TEXT, value=INTEGER)
 
 def test_a_load_counts_once_even_for_a_new_process(spark, tmp_path):
     for number in (0, 1, 1, 0):
-        StoredTable(spark, str(tmp_path), PAIR).add(spark.createDataFrame([("a", number)], PAIR), Load("feed", number))
+        StoredTable(spark, str(tmp_path), PAIR).add(
+            spark.createDataFrame([("a", number)], PAIR), Load("feed", number)
+        )
     assert_same_rows(rows_of(StoredTable(spark, str(tmp_path), PAIR).read()), [("a", 0), ("a", 1)])
 
 
@@ -39,7 +41,9 @@ def test_upserts_replace_whole_keys_and_survive_folding(spark, tmp_path):
     for step, key in enumerate(["1", None, "new", "1", None, "2"]):
         expected[key] = [step] * (step % 3 + 1)
         table.add(spark.createDataFrame([(key, value) for value in expected[key]], PAIR))
-        assert_same_rows(rows_of(table.read()), [(key, value) for key, values in expected.items() for value in values])
+        assert_same_rows(
+            rows_of(table.read()), [(key, value) for key, values in expected.items() for value in values]
+        )
     assert len(table.live_folders()) <= 3 and table.live_folders()[0] == large
     assert rows_of(table.read_keys(spark.createDataFrame([(None, 0)], PAIR))) == [(None, 4)] * 2
 
@@ -56,6 +60,16 @@ def test_scratch_tables_lie_in_the_shared_folder(spark):
     assert all(spark.conf.get(CHECKPOINT_DIR) in path for path in materialize(spark.range(3)).inputFiles())
 
 
+def test_a_temporary_table_goes_with_its_block_and_no_other_folder_can(spark, tmp_path):
+    with temporary_table(spark, spark.range(3)) as table:
+        written = [Location(spark, path) for path in table.inputFiles()]
+        assert table.count() == 3
+    assert written and not any(file.exists() for file in written)
+    with pytest.raises(FileExistsError), Location(spark, str(tmp_path)).folder_for_a_block():
+        pass
+    assert tmp_path.exists()
+
+
 def test_a_cluster_without_a_shared_folder_is_refused(spark, monkeypatch):
     monkeypatch.setattr(spark.conf, "get", lambda *_: None)
     monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: None)
@@ -71,7 +85,9 @@ def test_readers_see_the_old_report_until_the_new_one_is_complete(spark, tmp_pat
     reader = PublishedReport(spark, str(tmp_path))
     opened_early = reader.read()
 
-    failing_task = opened_early.union(opened_early.withColumn("uf", F.raise_error("disk full").cast("string")))
+    failing_task = opened_early.union(
+        opened_early.withColumn("uf", F.raise_error("disk full").cast("string"))
+    )
     with pytest.raises(Exception, match="disk full"):
         PublishedReport(spark, str(tmp_path)).replace(failing_task)
     with stop_at_commit(1), pytest.raises(Stopped):
@@ -92,7 +108,9 @@ def test_each_backfilled_year_is_sorted_and_can_be_rebuilt_alone(unfriendly_spar
         keys = [(uf is not None, uf or "", how is not None, how or "", at) for _, uf, how, _, at in rows]
         assert keys and keys == sorted(keys)
 
-    others = {path: time for path, time in data_files(tmp_path).items() if path.parent.name != "report_year=2025"}
+    others = {
+        path: time for path, time in data_files(tmp_path).items() if path.parent.name != "report_year=2025"
+    }
     reports.rebuild(lines, payments.where("status"), 2025)
     assert others.items() <= data_files(tmp_path).items()
     assert {row[-1] for row in rows_of(reports.read())} == {2024, 2026}
@@ -110,7 +128,9 @@ def test_the_incremental_report_equals_a_rebuild_after_every_load(spark, awkward
 
 @pytest.mark.parametrize("commit", [1, 2])
 def test_a_stopped_merge_resumes_and_rewrites_only_the_touched_orders(spark, tmp_path, commit):
-    first = lines_frame(spark, line("a", 1.0), line("quiet")), payments_frame(spark, *map(payment, ["a", "quiet", "early"]))
+    first = lines_frame(spark, line("a", 1.0), line("quiet")), payments_frame(
+        spark, *map(payment, ["a", "quiet", "early"])
+    )
     late = lines_frame(spark, line("a", 2.0), line("early", 5.0)), payments_frame(spark)
     IncrementalReport(spark, str(tmp_path), 2025).merge(*first, Load("first"))
     with stop_at_commit(commit), pytest.raises(Stopped):
@@ -120,9 +140,24 @@ def test_a_stopped_merge_resumes_and_rewrites_only_the_touched_orders(spark, tmp
     report = IncrementalReport(spark, str(tmp_path), 2025)
     for _ in range(2):
         report.merge(*late, Load("late"))
-    assert sorted((row[0], row[3]) for row in rows_of(report.read())) == [("a", 3.0), ("early", 5.0), ("quiet", 10.0)]
+    assert sorted((row[0], row[3]) for row in rows_of(report.read())) == [
+        ("a", 3.0),
+        ("early", 5.0),
+        ("quiet", 10.0),
+    ]
     written = data_files(tmp_path / "report").keys() - before.keys()
-    assert sorted(row[0] for path in written for row in rows_of(pq.ParquetFile(path).read())) == ["a", "early"]
+    rewritten = [row[0] for path in written for row in rows_of(pq.ParquetFile(path).read())]
+    assert sorted(rewritten) == ["a", "early"]
+
+
+def test_a_stopped_merge_can_be_completed_after_another_load(spark, tmp_path):
+    report = IncrementalReport(spark, str(tmp_path), 2025)
+    stopped = lines_frame(spark, line("a", 1.0)), payments_frame(spark, payment("a"))
+    with stop_at_commit(2), pytest.raises(Stopped):
+        report.merge(*stopped, Load("stopped"))
+    report.merge(lines_frame(spark, line("a", 2.0)), payments_frame(spark, payment("a")), Load("other"))
+    report.merge(*stopped, Load("stopped"))
+    assert [row[3] for row in rows_of(report.read())] == [3.0, 3.0]
 
 
 def test_latest_payments_ignore_the_order_of_loads_and_replays(spark, awkward_shop, tmp_path):
@@ -149,5 +184,7 @@ def test_history_merges_small_files_in_touched_months_only(spark, tmp_path, smal
     assert len(month_files(tmp_path / "history", "2025-03")) == march_files
     history.load(lines_frame(spark, *late))
     assert month_files(tmp_path / "history", "2024-05") == untouched
-    assert_same_rows(rows_of(history.read().drop("order_month")), [tuple(row.values()) for row in first + late])
+    assert_same_rows(
+        rows_of(history.read().drop("order_month")), [tuple(row.values()) for row in first + late]
+    )
     assert [row[0] for row in rows_of(history.read(2025))] == ["a"] * 3

@@ -12,9 +12,11 @@ from tests.stopping import stop_at_commit
 from tillsift.plain_sql import plain_sql
 from tillsift.sources.feeds import stream_order_lines, stream_payments
 from tillsift.sources.tables import LAYOUTS, read_table
-from tillsift.streaming.monitors import DeclineBursts, DeclineRateMonitor, PaymentTimeouts
+from tillsift.streaming.bursts import DeclineBursts
 from tillsift.streaming.payments import OrderPaymentState, PaymentIngest
+from tillsift.streaming.rates import DeclineRateMonitor
 from tillsift.streaming.reports import BothFeedsReport, NewPaymentsReport
+from tillsift.streaming.timeouts import PaymentTimeouts
 
 REPORT_SQL = plain_sql("plans", "declined_legitimate_report")
 PAYMENTS, BOTH = ["pagamentos"], ["pedidos", "pagamentos"]
@@ -68,7 +70,10 @@ def test_a_batch_that_spark_replays_counts_once(unfriendly_spark, awkward_shop,
         rehearsal.deliver(part)
     rehearsal.run()
     # Without its commit record, Spark takes the second batch for unfinished.
-    records = [*tmp_path.glob("job/checkpoints/*/commits/1"), *tmp_path.glob("job/checkpoints/*/commits/.1.crc")]
+    records = [
+        *tmp_path.glob("job/checkpoints/*/commits/1"),
+        *tmp_path.glob("job/checkpoints/*/commits/.1.crc"),
+    ]
     assert records
     for record in records:
         record.unlink()
@@ -78,8 +83,12 @@ def test_a_batch_that_spark_replays_counts_once(unfriendly_spark, awkward_shop,
     rehearsal.check()
 
 
-@pytest.mark.parametrize(("name", "commit"), [("ingest", 1), ("bursts", 2), ("timeouts", 2), ("timeouts", 3), ("both_feeds", 2)])
-def test_a_stop_in_the_middle_of_a_batch_loses_and_repeats_nothing(spark, awkward_shop, tmp_path, name, commit):
+@pytest.mark.parametrize(
+    ("name", "commit"), [("ingest", 1), ("bursts", 2), ("timeouts", 2), ("timeouts", 3), ("both_feeds", 2)]
+)
+def test_a_stop_in_the_middle_of_a_batch_loses_and_repeats_nothing(
+    spark, awkward_shop, tmp_path, name, commit
+):
     rehearsal = Rehearsal(spark, awkward_shop, tmp_path, name)
     rehearsal.deliver(0)
     rehearsal.run()
@@ -97,13 +106,18 @@ def test_alerts_are_raised_as_the_clock_moves_then_corrected_and_withdrawn(spark
     def alerts_after(name, lines=(), payments=()):
         write_file(tmp_path / "lines" / f"{name}.csv.gz", HEADER, *map(csv_text, lines))
         write_file(tmp_path / "payments" / f"{name}.json.gz", *map(json_text, payments))
-        job.run(stream_order_lines(spark, f"{tmp_path}/lines"), stream_payments(spark, f"{tmp_path}/payments"))
+        job.run(
+            stream_order_lines(spark, f"{tmp_path}/lines"), stream_payments(spark, f"{tmp_path}/payments")
+        )
         return sorted((order, deadline.isoformat()) for order, _, deadline in rows_of(job.read()))
 
     deadline = "2025-03-04T12:00:00"
     assert alerts_after("0", payments=[payment("b", True, at=deadline + ".000001")]) == []
     assert alerts_after("1", [line("a"), line("b"), line("c"), line(None, at="2025-03-04T11:59:59")]) == []
-    assert alerts_after("2", [line(None, at=deadline)], [payment("c", True)]) == [("a", deadline), ("b", deadline)]
+    assert alerts_after("2", [line(None, at=deadline)], [payment("c", True)]) == [
+        ("a", deadline),
+        ("b", deadline),
+    ]
     late_rows = [line("b", at="2025-02-01T00:00:00")], [payment("a", True, at=deadline)]
     assert alerts_after("3", *late_rows) == [("b", "2025-02-04T00:00:00")]
 
@@ -115,14 +129,21 @@ def test_a_late_decline_joins_two_bursts_into_one(spark, tmp_path):
         declines = [json_text(payment("a", at=f"2025-03-01T12:{minute:02d}:00")) for minute in minutes]
         write_file(tmp_path / "in" / f"{minutes[0]}.json", *declines)
         job.run(stream_payments(spark, f"{tmp_path}/in"))
-        return sorted((start.minute, end.minute, attempts) for _, start, end, attempts, _ in rows_of(job.read()))
+        return sorted(
+            (start.minute, end.minute, attempts) for _, start, end, attempts, _ in rows_of(job.read())
+        )
 
     assert bursts_after(0, 1, 2, 12, 13, 14) == [(0, 2, 3), (12, 14, 3)]
     assert bursts_after(7, 2) == [(0, 14, 7)]
 
 
 def test_a_continuous_monitor_sets_late_and_untimed_payments_aside(spark, tmp_path):
-    times = {"future": "2030-06-01T00:00:00", "week": "2025-03-02T00:00:00", "late": "2025-03-01T23:59:59", "untimed": ""}
+    times = {
+        "future": "2030-06-01T00:00:00",
+        "week": "2025-03-02T00:00:00",
+        "late": "2025-03-01T23:59:59",
+        "untimed": "",
+    }
     (tmp_path / "in").mkdir()
     job = DeclineRateMonitor(spark, f"{tmp_path}/job", every="200 milliseconds")
     queries = job.start(stream_payments(spark, f"{tmp_path}/in", dated=True))
@@ -136,7 +157,12 @@ def test_a_continuous_monitor_sets_late_and_untimed_payments_aside(spark, tmp_pa
     finally:
         for query in queries:
             query.stop()
-    assert sorted(rows_of(job.set_aside().select("id_pedido", "reason"))) == [("late", "late"), ("untimed", "untimed")]
+    assert sorted(rows_of(job.set_aside().select("id_pedido", "reason"))) == [
+        ("late", "late"),
+        ("untimed", "untimed"),
+    ]
     assert sorted(row[0].year for row in rows_of(job.read())) == [2025, 2025, 2030, 2030]
     assert "RocksDB" not in spark.conf.get("spark.sql.streaming.stateStore.providerClass")
-    assert any(key.startswith("rocksdb") for key in queries[0].recentProgress[-1].stateOperators[0].customMetrics)
+    assert any(
+        key.startswith("rocksdb") for key in queries[0].recentProgress[-1].stateOperators[0].customMetrics
+    )

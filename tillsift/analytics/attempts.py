@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillsift.functions.times import seconds_between
-from tillsift.functions.verdicts import is_approved
+from tillsift.functions.verdicts import is_approved, is_declined
 from tillsift.operators.joins import spread_join
-from tillsift.operators.ordered import hot_keys, scan, time_slices
+from tillsift.operators.ordered import scan
 from tillsift.operators.orders import order_headers
-from tillsift.operators.payments import order_attempts
+from tillsift.operators.payments import hot_orders, order_attempts
 from tillsift.operators.ranking import percentile_rank, values_at_ranks
 
 _ORDER = ["id_pedido"]
@@ -19,34 +19,45 @@ _ORDER = ["id_pedido"]
 def payment_status_history(payments: DataFrame) -> DataFrame:
     """Each order's consecutive periods of being declined or approved; the last has no `valid_to`.
 
-    Where payments at one instant disagree, the approval wins. `attempts` counts a period's instants.
+    Where payments at one instant disagree, the approval wins. `attempts` counts a period's instants. A
+    period ends at the next instant with the opposite status, so its instants are those that share that end.
     """
+    hot = hot_orders(payments)
+    timeline = (_ORDER, ["valid_from"], hot.slices("valid_from"))
     instants = (
-        order_attempts(payments.where(F.isnotnull("status")))
+        hot.gather(order_attempts(payments.where(F.isnotnull("status"))))
         .groupBy("id_pedido", F.col("processed_at").alias("valid_from"))
         .agg(F.bool_or(is_approved()).alias("status"))
     )
-    timeline = (_ORDER, ["valid_from"], time_slices(hot_keys(payments, "id_pedido"), "valid_from"))
-    compared = scan(instants, *timeline, nearest={"previous": F.col("status")})
-    starts = (~F.col("status").eqNullSafe(F.col("previous"))).cast("int")
+    upcoming = {
+        "next_approval": F.when(is_approved(), F.col("valid_from")),
+        "next_decline": F.when(is_declined(), F.col("valid_from")),
+    }
+    end = F.when(is_approved(), F.col("next_decline")).otherwise(F.col("next_approval"))
     periods = (
-        scan(compared, *timeline, totals={"earlier_starts": starts})
-        .groupBy("id_pedido", (F.col("earlier_starts") + starts).cast("int").alias("version_no"), "status")
+        scan(instants, *timeline, nearest=upcoming, ahead=True)
+        .groupBy("id_pedido", "status", end.alias("valid_to"))
         .agg(F.min("valid_from").alias("valid_from"), F.count("*").alias("attempts"))
     )
-    closed = scan(periods, *timeline, nearest={"valid_to": F.col("valid_from")}, ahead=True)
-    return closed.select("id_pedido", "version_no", "status", "valid_from", "valid_to", "attempts")
+    numbered = scan(periods, *timeline, totals={"earlier_periods": F.lit(1)})
+    version = (F.col("earlier_periods") + 1).cast("int").alias("version_no")
+    return numbered.select("id_pedido", version, "status", "valid_from", "valid_to", "attempts")
 
 
 def retry_method_transitions(payments: DataFrame) -> DataFrame:
     """Which method is tried straight after a decline, and how often that retry is approved."""
+    hot = hot_orders(payments)
     sequence = ["processed_at", "status", "forma_pagamento"]
-    attempts = order_attempts(payments.where(F.isnotnull("status"))).select("id_pedido", *sequence).distinct()
-    slices = time_slices(hot_keys(payments, "id_pedido"), "processed_at")
+    decided = order_attempts(payments.where(F.isnotnull("status"))).select("id_pedido", *sequence)
+    attempts = hot.gather(decided).distinct()
+    previous = {"previous": F.struct("status", "forma_pagamento")}
     return (
-        scan(attempts, _ORDER, sequence, slices, nearest={"previous": F.struct("status", "forma_pagamento")})
+        scan(attempts, _ORDER, sequence, hot.slices("processed_at"), nearest=previous)
         .where(~F.col("previous.status"))
-        .groupBy(F.col("previous.forma_pagamento").alias("from_method"), F.col("forma_pagamento").alias("to_method"))
+        .groupBy(
+            F.col("previous.forma_pagamento").alias("from_method"),
+            F.col("forma_pagamento").alias("to_method"),
+        )
         .agg(F.count("*").alias("retries"), F.count_if(is_approved()).alias("approved"))
         .withColumn("approval_rate", F.col("approved") / F.col("retries"))
     )
@@ -56,12 +67,13 @@ def processing_delay_percentiles(
     lines: DataFrame, payments: DataFrame, percents: Sequence[int] = (50, 90, 99)
 ) -> DataFrame:
     """Exact percentiles of the seconds from an order's creation to each payment, by method and status."""
-    orders = order_headers(lines).select("id_pedido", "created_at").dropna()
-    attempts = order_attempts(payments).select("id_pedido", "forma_pagamento", "status", "processed_at")
-    delays = spread_join(attempts, orders, "id_pedido").withColumn(
-        "delay", seconds_between(F.col("created_at"), F.col("processed_at"))
-    )
     keys = ["forma_pagamento", "status"]
-    ranks = {f"p{percent}": percentile_rank(percent) for percent in percents} | {"max_delay": percentile_rank(100)}
+    orders = order_headers(lines).select("id_pedido", "created_at").dropna()
+    attempts = order_attempts(payments).select("id_pedido", *keys, "processed_at")
+    delay = seconds_between(F.col("created_at"), F.col("processed_at"))
+    delays = spread_join(attempts, orders, "id_pedido").withColumn("delay", delay)
+
+    ranks = {f"p{percent}": percentile_rank(percent) for percent in percents}
+    ranks["max_delay"] = percentile_rank(100)
     groups = values_at_ranks(delays, keys, "delay", ranks, {"early_count": F.col("delay") < 0})
     return groups.select(*keys, F.col("value_count").alias("payment_count"), "early_count", *ranks)

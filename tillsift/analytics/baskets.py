@@ -18,55 +18,57 @@ def frequent_product_sets(
 ) -> DataFrame:
     """Every frequent set of two or more products, and how many of its orders met a legitimate decline.
 
-    Only products that are frequent themselves enter a basket. There are at most the mean basket size divided
-    by `least_support` of them, which bounds a basket however many lines its order has.
+    Only a product with enough lines to be frequent enters a basket, under a number instead of its name.
+    Such products are at most the mean lines per order divided by `least_support`, which bounds a basket.
     """
-    items = materialize(lines.select("id_pedido", "produto").dropna().distinct())
+    items = lines.select("id_pedido", "produto").dropna()
     all_orders = items.select("id_pedido").distinct().count()
     threshold = max(least_orders, ceil(all_orders * Fraction(str(least_support))))
 
-    frequent = items.groupBy("produto").count().where(F.col("count") >= threshold)
+    common = items.groupBy("produto").agg(F.count("*").alias("lines")).where(F.col("lines") >= threshold)
+    catalogue = materialize(common.withColumn("item", F.monotonically_increasing_id()))
     baskets = materialize(
-        spread_join(items, frequent, "produto", "semi")
+        spread_join(items, catalogue, "produto")
         .groupBy("id_pedido")
-        .agg(F.collect_list("produto").alias("items"))
-        .where(F.size("items") > 1)
+        .agg(F.sort_array(F.collect_set("item")).alias("basket"))
+        .where(F.size("basket") > 1)
     )
-    sets = materialize(_with_rarest_product(_mine(baskets, threshold), frequent))
+    sets = materialize(_described(_mine(baskets, threshold), catalogue))
     declined = _count_holders(sets, having_payment(baskets, payments, is_legitimate_decline()))
-    return sets.join(declined, "products", "left").select(
+    return sets.join(declined, "items", "left").select(
         "products",
         F.size("products").alias("set_size"),
-        "order_count",
-        (F.col("order_count") / all_orders).alias("support"),
+        F.col("freq").alias("order_count"),
+        (F.col("freq") / all_orders).alias("support"),
         F.coalesce("holders", F.lit(0)).alias("declined_orders"),
     )
 
 
 def _mine(baskets: DataFrame, threshold: int) -> DataFrame:
-    """Parallel FP-growth, which finds the sets without listing the pairs or subsets of any basket."""
+    """`(items, freq)` by parallel FP-growth, which never lists the pairs or subsets of a basket."""
     count = baskets.count()
     if count < threshold:
-        found = baskets.select("items", F.lit(0).cast("bigint").alias("freq")).limit(0)
-    else:
-        tasks = int(baskets.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        # Half a basket below the threshold, so that rounding the share back up gives the threshold exactly.
-        found = FPGrowth(minSupport=(threshold - 0.5) / count, numPartitions=tasks).fit(baskets).freqItemsets
-    sets = found.where(F.size("items") > 1)
-    return sets.select(F.sort_array("items").alias("products"), F.col("freq").alias("order_count"))
+        return baskets.select(F.col("basket").alias("items"), F.lit(0).cast("bigint").alias("freq")).limit(0)
+    tasks = int(baskets.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # Half a basket below the threshold, so that the miner's ceiling of the share is the threshold exactly.
+    miner = FPGrowth(itemsCol="basket", minSupport=(threshold - 0.5) / count, numPartitions=tasks)
+    return miner.fit(baskets).freqItemsets.where(F.size("items") > 1)
 
 
-def _with_rarest_product(sets: DataFrame, product_counts: DataFrame) -> DataFrame:
-    members = spread_join(sets.withColumn("produto", F.explode("products")), product_counts, "produto")
-    return members.groupBy(sets.columns).agg(F.min(F.struct("count", "produto"))["produto"].alias("rarest"))
+def _described(sets: DataFrame, catalogue: DataFrame) -> DataFrame:
+    """Add each set's sorted product names and its `rarest` item."""
+    members = spread_join(sets.withColumn("item", F.explode("items")), catalogue, "item")
+    return members.groupBy(sets.columns).agg(
+        F.sort_array(F.collect_list("produto")).alias("products"), F.min_by("item", "lines").alias("rarest")
+    )
 
 
 def _count_holders(sets: DataFrame, baskets: DataFrame) -> DataFrame:
-    """Count the baskets that hold each set, testing only the distinct baskets with its rarest product."""
-    distinct = baskets.groupBy(F.sort_array("items").alias("items")).count()
+    """Count the baskets that hold each set, testing only the distinct baskets with its rarest item."""
+    distinct = baskets.groupBy("basket").count()
     return (
-        spread_join(distinct.withColumn("rarest", F.explode("items")), sets, "rarest")
-        .where(F.forall("products", lambda product: F.array_contains("items", product)))
-        .groupBy("products")
+        spread_join(distinct.withColumn("rarest", F.explode("basket")), sets, "rarest")
+        .where(F.forall("items", lambda item: F.array_contains("basket", item)))
+        .groupBy("items")
         .agg(F.sum("count").alias("holders"))
     )

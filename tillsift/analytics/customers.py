@@ -1,24 +1,30 @@
 """How legitimate declines fall on customers, and what those customers do next.
 
-A single marketplace account can hold any share of all orders, so nothing here gathers a customer's orders in
-one task.
+A single marketplace account can hold any share of all orders, so nothing here gathers a large customer's
+orders in one task.
 """
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillsift.functions.times import SECONDS_PER_DAY, SECONDS_PER_HOUR, month_number, seconds_between, utc_month
+from tillsift.functions.times import (
+    SECONDS_PER_DAY,
+    SECONDS_PER_HOUR,
+    month_number,
+    seconds_between,
+    utc_month,
+)
 from tillsift.functions.verdicts import is_legitimate_decline
 from tillsift.operators.joins import spread_join
-from tillsift.operators.ordered import hot_keys, scan, time_slices
-from tillsift.operators.orders import creation_time, customer_orders
+from tillsift.operators.ordered import scan
+from tillsift.operators.orders import creation_time, customer_orders, hot_customers
 from tillsift.operators.payments import order_outcomes, with_outcome
 
 _CUSTOMER = ["id_cliente"]
 
 
 def top_affected_customers(lines: DataFrame, payments: DataFrame, size: int = 100) -> DataFrame:
-    """The customers with the most legitimately declined orders. An order counts for everyone on its lines."""
+    """The customers with the most legitimately declined orders. An order counts for all on its lines."""
     orders = lines.select("id_cliente", "id_pedido").dropna().distinct()
     customers = (
         spread_join(orders, order_outcomes(payments).where("declined"), "id_pedido", "left")
@@ -38,7 +44,7 @@ def customer_decline_streaks(lines: DataFrame, payments: DataFrame, least: int =
     """Runs of at least `least` consecutive orders of one customer that each met a legitimate decline."""
     orders = with_outcome(customer_orders(lines), payments.where(is_legitimate_decline()))
     sequence = ["created_at", "id_pedido"]
-    slices = time_slices(hot_keys(lines, "id_cliente"), "created_at", F.substring("id_pedido", 1, 2))
+    slices = hot_customers(lines).slices("created_at", _id_range())
     # The orders of one run have the same number of unaffected orders before them.
     runs = scan(orders, _CUSTOMER, sequence, slices, totals={"run": (~F.col("declined")).cast("int")})
     return (
@@ -62,7 +68,10 @@ def return_after_decline(lines: DataFrame, payments: DataFrame, days: int = 90)
     """
     horizon = days * SECONDS_PER_DAY
     outcome = (
-        F.when(F.col("lost"), "lost").when(F.col("declined"), "recovered").when(F.col("paid"), "smooth").otherwise("other")
+        F.when(F.col("lost"), "lost")
+        .when(F.col("declined"), "recovered")
+        .when(F.col("paid"), "smooth")
+        .otherwise("other")
     )
     outcomes = ["smooth", "recovered", "lost", "other"]
     orders = customer_orders(lines)
@@ -71,8 +80,9 @@ def return_after_decline(lines: DataFrame, payments: DataFrame, days: int = 90)
         .groupBy("id_cliente", "created_at")
         .agg(*[F.count_if(outcome == name).alias(name) for name in outcomes])
     )
-    slices = time_slices(hot_keys(lines, "id_cliente"), "created_at")
-    linked = scan(instants, _CUSTOMER, ["created_at"], slices, nearest={"next_at": F.col("created_at")}, ahead=True)
+    slices = hot_customers(lines).slices("created_at")
+    following = {"next_at": F.col("created_at")}
+    linked = scan(instants, _CUSTOMER, ["created_at"], slices, nearest=following, ahead=True)
 
     latest = orders.agg(F.max("created_at")).scalar()
     followed = seconds_between(F.col("created_at"), F.col("next_at")) <= horizon
@@ -115,13 +125,13 @@ def customer_cohort_retention(lines: DataFrame, payments: DataFrame) -> DataFram
 def reorders_after_decline(lines: DataFrame, payments: DataFrame, hours: int = 48) -> DataFrame:
     """Match each lost order with its customer's next order of the same products, if within `hours`.
 
-    Every order stands in line as a candidate. A lost order stands there a second time, behind all candidates of
-    its own instant, and from that place takes the next one.
+    Every order stands in line as a candidate. A lost order stands there a second time, behind all candidates
+    of its own instant, and from that place takes the next one.
     """
     roles = F.when(F.col("lost"), F.lit([False, True])).otherwise(F.lit([False]))
     queue = with_outcome(_orders_with_baskets(lines), payments).withColumn("seeking", F.explode(roles))
     sequence = ["created_at", "seeking", "id_pedido"]
-    slices = time_slices(hot_keys(lines, "id_cliente"), "created_at", F.col("seeking"), F.substring("id_pedido", 1, 2))
+    slices = hot_customers(lines).slices("created_at", F.col("seeking"), _id_range())
     candidate = F.when(~F.col("seeking"), F.struct("created_at", "id_pedido", "paid"))
     gap = seconds_between(F.col("created_at"), F.col("reorder.created_at")).cast("bigint")
     return (
@@ -137,6 +147,11 @@ def reorders_after_decline(lines: DataFrame, payments: DataFrame, hours: int = 4
     )
 
 
+def _id_range() -> Column:
+    """Divides the orders of one second among tasks, in a way that keeps their ids in order."""
+    return F.substring("id_pedido", 1, 2)
+
+
 def _orders_with_baskets(lines: DataFrame) -> DataFrame:
     """Orders that have a customer, a time and products, with a fingerprint of their set of products."""
     return (
@@ -154,7 +169,7 @@ def _orders_with_baskets(lines: DataFrame) -> DataFrame:
 
 
 def _set_fingerprint(member: Column) -> Column:
-    """An aggregate over distinct values: the XOR of their 192-bit hashes, so that no set has to be collected.
+    """An aggregate over distinct values: the XOR of their 192-bit hashes, so that no set is collected.
 
     Nulls are skipped, and the empty set gives null.
     """

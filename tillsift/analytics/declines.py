@@ -1,14 +1,16 @@
-"""How often legitimate payments are declined, and how soon such orders are paid after all."""
+"""How often legitimate payments are declined: by month, by day and by amount."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillsift.functions.times import SECONDS_PER_DAY, SECONDS_PER_HOUR, seconds_between, utc_date, utc_month
-from tillsift.functions.verdicts import is_approved, is_declined, is_fraud, is_legitimate, is_legitimate_decline
-from tillsift.operators.days import fill_quiet_days
-from tillsift.operators.joins import spread_join
-from tillsift.operators.payments import order_attempts, processing_time, timed_payments
-from tillsift.operators.ranking import percentile_rank, upper_middle_rank, values_at_ranks
+from tillsift.functions.amounts import is_positive
+from tillsift.functions.spellings import declared_method
+from tillsift.functions.times import utc_date, utc_month
+from tillsift.functions.verdicts import is_approved, is_declined, is_fraud, is_legitimate
+from tillsift.operators.payments import processing_time, timed_payments
+
+# The lower edges of the bands of payment amounts, in reais.
+AMOUNT_BANDS = (0, 50, 100, 250, 500, 1_000, 2_500, 5_000, 10_000)
 
 
 def payment_outcome_matrix(payments: DataFrame) -> DataFrame:
@@ -37,7 +39,8 @@ def decline_spike_days(
         .groupBy("forma_pagamento", utc_date(F.col("processed_at")).alias("payment_day"))
         .agg(F.count("*").alias("payment_count"), F.count_if(is_declined()).alias("declines"))
     )
-    before = Window.partitionBy("forma_pagamento").orderBy(F.unix_date("payment_day")).rangeBetween(-baseline_days, -1)
+    by_day = Window.partitionBy("forma_pagamento").orderBy(F.unix_date("payment_day"))
+    before = by_day.rangeBetween(-baseline_days, -1)
     rates = days.withColumns(
         {
             "decline_rate": F.col("declines") / F.col("payment_count"),
@@ -48,48 +51,45 @@ def decline_spike_days(
     return rates.withColumn("spike", spike.eqNullSafe(True))
 
 
-def decline_recovery_by_method(payments: DataFrame) -> DataFrame:
-    """By the method of an order's first legitimate decline: how many orders are paid later, and how fast."""
-    cases = _decline_cases(payments, F.col("processed_at") > F.col("declined_at"))
-    waits = cases.withColumn("wait", seconds_between(F.col("declined_at"), F.col("paid_at")))
-    middle = {"lower": percentile_rank(50), "upper": upper_middle_rank}
-    tallies = {
-        "order_count": F.lit(True),
-        "recovered": F.isnotnull("wait"),
-        "recovered_1h": F.col("wait") <= SECONDS_PER_HOUR,
-        "recovered_24h": F.col("wait") <= SECONDS_PER_DAY,
-    }
-    methods = values_at_ranks(waits, ["forma_pagamento"], "wait", middle, tallies)
-    return methods.select("forma_pagamento", *tallies, ((F.col("lower") + F.col("upper")) / 2).alias("median_wait"))
-
+def decline_incidents(payments: DataFrame) -> DataFrame:
+    """Runs of consecutive spike days of one method, each as one incident to take up with the gateway.
 
-def open_declines_by_day(payments: DataFrame) -> DataFrame:
-    """The daily backlog of orders between their first legitimate decline and the approval that ends it."""
-    cases = _decline_cases(payments, F.col("processed_at") >= F.col("declined_at"))
-    changes = cases.unpivot([], ["declined_at", "paid_at"], "change", "moment").where(F.isnotnull("moment"))
-    daily = changes.groupBy(utc_date(F.col("moment")).alias("calendar_day")).agg(
-        F.count_if(F.col("change") == "declined_at").alias("opened"),
-        F.count_if(F.col("change") == "paid_at").alias("closed"),
+    `excess_declines` are those beyond the baseline rate of the first day, which the incident itself has not
+    raised yet.
+    """
+    # Along consecutive days, the day minus its place among the method's spikes stays the same.
+    place = F.row_number().over(Window.partitionBy("forma_pagamento").orderBy("payment_day"))
+    return (
+        decline_spike_days(payments)
+        .where("spike")
+        .withColumn("incident", F.date_sub("payment_day", place))
+        .groupBy("forma_pagamento", "incident")
+        .agg(
+            F.min("payment_day").alias("first_day"),
+            F.max("payment_day").alias("last_day"),
+            F.sum("payment_count").alias("payment_count"),
+            F.sum("declines").alias("declines"),
+            F.min_by("baseline_rate", "payment_day").alias("baseline_rate"),
+        )
+        .withColumn("excess_declines", F.col("declines") - F.col("payment_count") * F.col("baseline_rate"))
+        .drop("incident")
     )
-    # One row per day is left, so the calendar bounds this window.
-    backlog = F.sum(F.col("opened") - F.col("closed")).over(Window.orderBy("calendar_day"))
-    return fill_quiet_days(daily, "calendar_day", ["opened", "closed"]).withColumn("open_at_end", backlog)
 
 
-def _decline_cases(payments: DataFrame, settles: Column) -> DataFrame:
-    """Per order, its first legitimate decline and, as `paid_at`, the first approval that meets `settles`."""
-    first = F.min(F.struct(F.col("processed_at").alias("declined_at"), "forma_pagamento")).alias("first")
-    declines = (
-        order_attempts(payments.where(is_legitimate_decline()))
-        .groupBy("id_pedido")
-        .agg(first)
-        .select("id_pedido", "first.*")
-    )
-    approvals = order_attempts(payments.where(is_approved())).select("id_pedido", "processed_at")
-    settled = (
-        spread_join(approvals, declines, "id_pedido")
-        .where(settles)
-        .groupBy("id_pedido")
-        .agg(F.min("processed_at").alias("paid_at"))
+def decline_rate_by_amount(payments: DataFrame) -> DataFrame:
+    """How often each method declines a legitimate payment of a given size, for steering the checkout.
+
+    Spellings of a method count together. `avoidable_declines` is how many fewer there would be at the
+    lowest rate that a declared method has in the same band of amounts.
+    """
+    amount = F.col("valor_pagamento")
+    band = F.greatest(*[F.when(amount >= edge, edge) for edge in AMOUNT_BANDS])
+    rate, method = F.col("decline_rate"), F.col("method")
+    best_rate = F.min(F.when(method != "OTHER", rate)).over(Window.partitionBy("amount_from"))
+    return (
+        payments.where(is_legitimate() & F.isnotnull("status") & is_positive(amount))
+        .groupBy(band.alias("amount_from"), declared_method(F.col("forma_pagamento")).alias("method"))
+        .agg(F.count("*").alias("payment_count"), F.count_if(is_declined()).alias("declines"))
+        .withColumn("decline_rate", F.col("declines") / F.col("payment_count"))
+        .withColumn("avoidable_declines", F.col("payment_count") * F.greatest(rate - best_rate, F.lit(0.0)))
     )
-    return declines.join(settled, "id_pedido", "left")

@@ -31,7 +31,8 @@ def fraud_ring_components(lines: DataFrame, payments: DataFrame) -> DataFrame:
 
     members = materialize(connected_components(links))
     rings = members.groupBy("component").agg(F.min("node").alias("ring_id"), F.count("*").alias("ring_size"))
-    return spread_join(members, rings, "component").select(F.col("node").alias("id_cliente"), "ring_id", "ring_size")
+    labelled = spread_join(members, rings, "component")
+    return labelled.select(F.col("node").alias("id_cliente"), "ring_id", "ring_size")
 
 
 def fraud_risk_propagation(
@@ -40,8 +41,9 @@ def fraud_risk_propagation(
     """Personalised PageRank from the customers with known fraud, over who ordered which product.
 
     The graph is bipartite, so a customer's value depends only on customers' values two steps earlier, and
-    each step has to move just one side. Degrees fall out of the same aggregate as the sums. Flagged customers
-    start at 1, and the division by their number is done once at the end.
+    each step has to move just one side. Degrees fall out of the same aggregate as the sums. The steps form
+    one plan over the written edges, so the edges are shuffled once per side and not once per step. Flagged
+    customers start at 1, and the division by their number is done at the end.
     """
     if steps % 2:
         raise ValueError("Risk returns to the customers only after an even number of steps")
@@ -61,7 +63,11 @@ def fraud_risk_propagation(
     customers = edges.groupBy("id_cliente").agg(start.alias("value"), *about_node)
     flagged_count = customers.agg(F.greatest(F.sum("value"), F.lit(1.0))).scalar()
     for _ in range(steps // 2):
-        products = shares_along_edges(customers, "id_cliente").groupBy("produto").agg(received.alias("value"), *about_node)
+        products = (
+            shares_along_edges(customers, "id_cliente")
+            .groupBy("produto")
+            .agg(received.alias("value"), *about_node)
+        )
         customers = (
             shares_along_edges(products, "produto")
             .groupBy("id_cliente")

@@ -6,6 +6,7 @@ from operator import add
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillsift.functions.spellings import declared_method
 from tillsift.functions.times import utc_month
 from tillsift.functions.verdicts import fraud_score, is_fraud, is_legitimate
 from tillsift.operators.ordered import magnitude_bucket, scan
@@ -15,9 +16,11 @@ from tillsift.operators.payments import timed_payments
 def fraud_threshold_sweep(payments: DataFrame) -> DataFrame:
     """For each cut-off from 0 to 100 percent, the fraud and the legitimate payments it would block."""
     counts = _verdict_counts(payments, _step_reached(fraud_score(), 100).alias("cutoff_pct"))
-    cutoffs = payments.sparkSession.range(101, numPartitions=1).select(F.col("id").cast("int").alias("cutoff_pct"))
+    percents = payments.sparkSession.range(101, numPartitions=1)
+    cutoffs = percents.select(F.col("id").cast("int").alias("cutoff_pct"))
     steps = cutoffs.join(counts, "cutoff_pct", "left").fillna(0)
 
+    # These windows see the 101 cut-offs only.
     at_or_above, everywhere = Window.orderBy(F.desc("cutoff_pct")), Window.partitionBy()
     splits = {}
     for verdict in ("fraud", "legit"):
@@ -32,6 +35,39 @@ def fraud_threshold_sweep(payments: DataFrame) -> DataFrame:
     )
 
 
+def fraud_cutoff_costs(payments: DataFrame, margin_pct: int = 30) -> DataFrame:
+    """Per method, the cut-off on the fraud score that would have cost the least money.
+
+    Fraud that passes costs its whole amount, and a legitimate payment that is blocked costs the shop's
+    margin on it. `cutoff_pct` is null where blocking nothing is cheapest; of equally cheap cut-offs the
+    highest wins. Spellings of a method count together, and amounts are summed exactly, in cents.
+    """
+    cents = F.rint(F.col("valor_pagamento") * 100).try_cast("decimal(20, 0)")
+    steps = (
+        payments.where(is_fraud().isNotNull() & fraud_score().between(0, 1) & (cents > 0))
+        .groupBy(
+            declared_method(F.col("forma_pagamento")).alias("method"),
+            _step_reached(fraud_score(), 100).alias("step"),
+        )
+        .agg(
+            F.sum(F.when(is_fraud(), cents).otherwise(0)).alias("fraud_cents"),
+            F.sum(cents * F.when(is_fraud(), 100).otherwise(-margin_pct)).alias("gain"),
+        )
+    )
+    # This window sees at most 101 steps of the score.
+    gain = F.sum("gain").over(Window.partitionBy("method").orderBy(F.desc("step")))
+    best = F.max(F.when(F.col("gain") > 0, F.struct("gain", "step")))
+    return (
+        steps.withColumn("gain", gain)
+        .groupBy("method")
+        .agg(
+            best["step"].alias("cutoff_pct"),
+            (F.sum("fraud_cents").cast("double") / 100).alias("fraud_value"),
+            F.coalesce(best["gain"].cast("double") / (100 * 100), F.lit(0.0)).alias("saved_value"),
+        )
+    )
+
+
 def fraud_score_quality(payments: DataFrame) -> DataFrame:
     """Per method, the score's exact area under the ROC curve and its Brier score against the verdict.
 
@@ -39,7 +75,9 @@ def fraud_score_quality(payments: DataFrame) -> DataFrame:
     """
     scores = _verdict_counts(payments, F.col("forma_pagamento"), fraud_score().alias("score"))
     score, fraud, legit = F.col("score"), F.col("fraud"), F.col("legit")
-    ranked = scan(scores, ["forma_pagamento"], ["score"], [magnitude_bucket(score)], totals={"legit_below": legit})
+    # A slice that cannot be null needs no filter, which Spark would turn into a second scan.
+    slices = [F.coalesce(magnitude_bucket(score), F.lit(0))]
+    ranked = scan(scores, ["forma_pagamento"], ["score"], slices, totals={"legit_below": legit})
     pairs_won = F.sum(fraud * (F.col("legit_below") + legit / 2))
     squared_error = F.sum(fraud * (1 - score) ** 2 + legit * score**2)
     return ranked.groupBy("forma_pagamento").agg(
@@ -68,21 +106,23 @@ def fraud_score_drift(payments: DataFrame, baseline_year: int, bins: int = 10) -
     )
     # One row per month is left, so the calendar bounds this window.
     in_baseline = (F.year("payment_month") == baseline_year).cast("int")
-    compared = months.withColumns(
-        {f"base_{name}": F.sum(in_baseline * F.col(name)).over(Window.partitionBy()) for name in [*names, "payment_count"]}
-    )
+    all_months, counts = Window.partitionBy(), [*names, "payment_count"]
+    baseline = {f"base_{name}": F.sum(in_baseline * F.col(name)).over(all_months) for name in counts}
 
     def term(name: str) -> Column:
         share = (F.col(name) + 1) / (F.col("payment_count") + bins)
         usual = (F.col(f"base_{name}") + 1) / (F.col("base_payment_count") + bins)
         return (share - usual) * F.log(share / usual)
 
-    return compared.select("payment_month", "payment_count", "mean_score", reduce(add, map(term, names)).alias("psi"))
+    psi = reduce(add, map(term, names)).alias("psi")
+    return months.withColumns(baseline).select("payment_month", "payment_count", "mean_score", psi)
 
 
 def _verdict_counts(payments: DataFrame, *keys: Column) -> DataFrame:
     judged = payments.where(is_fraud().isNotNull() & fraud_score().between(0, 1))
-    return judged.groupBy(*keys).agg(F.count_if(is_fraud()).alias("fraud"), F.count_if(is_legitimate()).alias("legit"))
+    return judged.groupBy(*keys).agg(
+        F.count_if(is_fraud()).alias("fraud"), F.count_if(is_legitimate()).alias("legit")
+    )
 
 
 def _step_reached(score: Column, steps: int) -> Column:

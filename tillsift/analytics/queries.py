@@ -9,6 +9,7 @@ from tillsift.analytics import (
     declines,
     fraud_graphs,
     fraud_scores,
+    recovery,
     revenue,
     risk_features,
     sketches,
@@ -25,7 +26,8 @@ def lost_orders(spark: SparkSession, folder: str, year: int = DEFAULT_REPORT_YEA
 
 def declined_value_rollup(spark: SparkSession, folder: str, year: int = DEFAULT_REPORT_YEAR) -> DataFrame:
     """The year's report summed by method, state, region and overall."""
-    return revenue.declined_value_rollup(*read_feeds(spark, folder), read_table(spark, folder, "estados"), year)
+    states = read_table(spark, folder, "estados")
+    return revenue.declined_value_rollup(*read_feeds(spark, folder), states, year)
 
 
 def top_declined_products(spark: SparkSession, folder: str, year: int = DEFAULT_REPORT_YEAR) -> DataFrame:
@@ -53,14 +55,29 @@ def decline_spike_days(spark: SparkSession, folder: str) -> DataFrame:
     return declines.decline_spike_days(read_table(spark, folder, "pagamentos"))
 
 
+def decline_incidents(spark: SparkSession, folder: str) -> DataFrame:
+    """Runs of spike days as single incidents, with the declines that each added."""
+    return declines.decline_incidents(read_table(spark, folder, "pagamentos"))
+
+
+def decline_rate_by_amount(spark: SparkSession, folder: str) -> DataFrame:
+    """How often each method declines legitimate payments of each size, against the best method."""
+    return declines.decline_rate_by_amount(read_table(spark, folder, "pagamentos"))
+
+
 def decline_recovery_by_method(spark: SparkSession, folder: str) -> DataFrame:
     """How often and how fast an order is paid after a legitimate decline."""
-    return declines.decline_recovery_by_method(read_table(spark, folder, "pagamentos"))
+    return recovery.decline_recovery_by_method(read_table(spark, folder, "pagamentos"))
+
+
+def recovery_curve(spark: SparkSession, folder: str) -> DataFrame:
+    """The share of legitimately declined orders that are paid within each number of hours."""
+    return recovery.recovery_curve(read_table(spark, folder, "pagamentos"))
 
 
 def open_declines_by_day(spark: SparkSession, folder: str) -> DataFrame:
     """The daily backlog of legitimately declined orders that await an approval."""
-    return declines.open_declines_by_day(read_table(spark, folder, "pagamentos"))
+    return recovery.open_declines_by_day(read_table(spark, folder, "pagamentos"))
 
 
 def payment_status_history(spark: SparkSession, folder: str) -> DataFrame:
@@ -113,6 +130,11 @@ def fraud_threshold_sweep(spark: SparkSession, folder: str) -> DataFrame:
     return fraud_scores.fraud_threshold_sweep(read_table(spark, folder, "pagamentos"))
 
 
+def fraud_cutoff_costs(spark: SparkSession, folder: str) -> DataFrame:
+    """The cut-off on the fraud score that would save each method the most money."""
+    return fraud_scores.fraud_cutoff_costs(read_table(spark, folder, "pagamentos"))
+
+
 def fraud_score_quality(spark: SparkSession, folder: str) -> DataFrame:
     """How well the fraud score separates and predicts the verdict, per method."""
     return fraud_scores.fraud_score_quality(read_table(spark, folder, "pagamentos"))

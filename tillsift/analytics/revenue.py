@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tillsift.functions.amounts import finite_sum, line_amount, to_cents
 from tillsift.functions.times import month_number, utc_month, utc_year
 from tillsift.functions.verdicts import is_legitimate_decline
-from tillsift.operators.orders import created_in, creation_time, order_headers, timed_lines
+from tillsift.operators.orders import created_in, creation_time, order_headers, timed_lines, with_region
 from tillsift.operators.payments import having_payment, order_outcomes, processing_time
 from tillsift.operators.ranking import first_per_group
 from tillsift.plans.report import report_rows
@@ -33,10 +33,10 @@ def lost_orders(lines: DataFrame, payments: DataFrame, year: int) -> DataFrame:
 def declined_value_rollup(lines: DataFrame, payments: DataFrame, states: DataFrame, year: int) -> DataFrame:
     """Sum the report by method, state, region and overall.
 
-    A total counts once per group however often it was declined, so a state's methods can add up to more than
-    the state.
+    A total counts once per group however often it was declined, so a state's methods can add up to more
+    than the state.
     """
-    rows = report_rows(lines, payments, year).join(states.select("uf", "regiao"), "uf", "left")
+    rows = with_region(report_rows(lines, payments, year), states)
     memberships = [
         F.struct(
             F.lit(grain).alias("grain"),

@@ -1,55 +1,38 @@
 """What was known about a customer at the moment of each order, for fraud rules and models."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tillsift.functions.times import SECONDS_PER_DAY, plus_seconds, seconds_between
 from tillsift.functions.verdicts import is_declined, is_fraud
+from tillsift.operators.hot_keys import HotKeys
 from tillsift.operators.joins import spread_join
-from tillsift.operators.ordered import hot_keys, scan, time_slices
-from tillsift.operators.orders import customer_orders
+from tillsift.operators.ordered import scan
+from tillsift.operators.orders import customer_orders, hot_customers
 from tillsift.operators.payments import order_attempts
 
 _LOOK_BACKS = {"orders_24h": SECONDS_PER_DAY, "orders_30d": 30 * SECONDS_PER_DAY}
+_BAD_PAYMENTS = ("declines", "frauds")
 _PARTS_OF_A_SECOND = 64
 
 
 def order_risk_features(lines: DataFrame, payments: DataFrame) -> DataFrame:
     """Per order: its customer's recent orders, and earlier declines and frauds on their other orders.
 
-    Only what happened strictly before the order's creation counts. Each customer gets a timeline on which an
-    order adds one to the recent counts and takes it away again a day or a month later, and a bad payment adds
-    one for good. An order reads the running totals at its own place, so the work is linear however many
-    orders a customer has in a month.
+    Only what happened strictly before the order's creation counts. Ordinary customers take a window, and
+    those too large for one task a sliced timeline. Either way the work is linear in a customer's orders.
     """
-    orders = customer_orders(lines).select("id_pedido", "id_cliente", "created_at")
-    timeline = _timeline(_happenings(orders, payments))
-
-    # Entries of one kind within a second do not affect each other, so any split of them is valid.
-    sequence = ["moment", "is_effect", "part"]
-    slices = time_slices(hot_keys(lines, "id_cliente"), "moment", F.col("is_effect"), F.col("part"))
-    totals = {name: F.col(name) for name in _LOOK_BACKS} | {
-        "all_declines": F.when(F.col("is_effect"), F.col("declines")),
-        "all_frauds": F.when(F.col("is_effect"), F.col("frauds")),
-    }
-    is_arrival = F.col("orders_24h") > 0
-    nearest = {"previous_at": F.when(is_arrival, F.col("moment"))}
-    readings = scan(timeline, ["id_cliente"], sequence, slices, totals=totals, nearest=nearest)
-    return readings.where(~F.col("is_effect")).select(
-        "id_pedido",
-        "id_cliente",
-        F.col("moment").alias("created_at"),
-        *_LOOK_BACKS,
-        seconds_between(F.col("previous_at"), F.col("moment")).cast("bigint").alias("seconds_since_last"),
-        (F.col("all_declines") - F.col("declines")).alias("prior_declines"),
-        (F.col("all_frauds") - F.col("frauds")).alias("prior_frauds"),
-    )
+    events = _events(customer_orders(lines).select("id_pedido", "id_cliente", "created_at"), payments)
+    hot = hot_customers(lines)
+    if hot.overall is None:
+        return _from_window(events)
+    return _from_window(events.where(~hot.overall)).union(_from_timeline(events.where(hot.overall), hot))
 
 
-def _happenings(orders: DataFrame, payments: DataFrame) -> DataFrame:
+def _events(orders: DataFrame, payments: DataFrame) -> DataFrame:
     """One row per order, and one without an order id per customer and second with bad payments.
 
-    An order's row counts its own payments that are dated before it, which its reading has to leave out.
+    An order's row counts its own payments that are dated before it, which its features have to leave out.
     """
     bad = order_attempts(payments.where(is_declined() | is_fraud())).select(
         "id_pedido", "processed_at", is_declined().alias("declined"), is_fraud().alias("fraud")
@@ -60,17 +43,43 @@ def _happenings(orders: DataFrame, payments: DataFrame) -> DataFrame:
     is_early = F.col("processed_at") < F.col("created_at")
     places = F.when(is_early, F.array(on_timeline, on_own_order)).otherwise(F.array(on_timeline))
     marks = spread_join(bad, orders, "id_pedido").select("id_cliente", F.inline(places), "declined", "fraud")
+    is_order = F.isnotnull("id_pedido")
     return (
         marks.unionByName(orders.withColumnRenamed("created_at", "moment"), allowMissingColumns=True)
         .groupBy("id_cliente", "moment", "id_pedido")
-        .agg(F.count_if("declined").alias("declines"), F.count_if("fraud").alias("frauds"))
+        .agg(
+            F.when(~is_order, F.count_if("declined")).alias("declines"),
+            F.when(~is_order, F.count_if("fraud")).alias("frauds"),
+            F.when(is_order, F.count_if("declined")).alias("own_declines"),
+            F.when(is_order, F.count_if("fraud")).alias("own_frauds"),
+        )
+    )
+
+
+def _from_window(events: DataFrame) -> DataFrame:
+    """A recent count is the difference of two growing frames. Spark would recount a sliding one per row."""
+
+    def before(seconds: int = 0) -> WindowSpec:
+        in_time = Window.partitionBy("id_cliente").orderBy("second")
+        return in_time.rangeBetween(Window.unboundedPreceding, -seconds - 1)
+
+    placed = F.col("placed_at")
+    recent = {
+        name: F.count(placed).over(before()) - F.count(placed).over(before(seconds))
+        for name, seconds in _LOOK_BACKS.items()
+    }
+    so_far = {name: F.coalesce(F.sum(name).over(before()), F.lit(0)) for name in _BAD_PAYMENTS}
+    timed = events.withColumns(
+        {"second": F.unix_seconds("moment"), "placed_at": F.when(F.isnotnull("id_pedido"), F.col("moment"))}
     )
+    return _features(timed.withColumns({**recent, **so_far, "previous_at": F.max(placed).over(before())}))
 
 
-def _timeline(happenings: DataFrame) -> DataFrame:
-    """Turn an order into its reading and three effects: its arrival and its expiries. Payments are one effect.
+def _from_timeline(events: DataFrame, hot: HotKeys) -> DataFrame:
+    """Express the recent counts as running totals too, which can be carried from slice to slice.
 
-    Readings go first within a second. Only they keep the order id, which is most of a row's bytes.
+    An order has three effects: it adds one to both counts, and takes it away again a day and a month later.
+    Bad payments are one effect. The order itself reads the totals, ahead of the effects of its second.
     """
 
     def entry(is_effect: bool, delay: int = 0, **steps: int) -> Column:
@@ -85,5 +94,31 @@ def _timeline(happenings: DataFrame) -> DataFrame:
     arrival = entry(is_effect=True, **dict.fromkeys(_LOOK_BACKS, 1))
     expiries = [entry(is_effect=True, delay=seconds, **{name: -1}) for name, seconds in _LOOK_BACKS.items()]
     entries = F.when(F.isnull("id_pedido"), F.array(payment)).otherwise(F.array(reading, arrival, *expiries))
+    # Entries of one kind within a second do not affect each other, so any split of them is valid.
     part = F.pmod(F.hash("id_pedido"), F.lit(_PARTS_OF_A_SECOND))
-    return happenings.withColumn("part", part).select("id_cliente", "part", "declines", "frauds", F.inline(entries))
+    counts = [*_BAD_PAYMENTS, "own_declines", "own_frauds"]
+    timeline = events.withColumn("part", part).select("id_cliente", "part", *counts, F.inline(entries))
+
+    is_arrival = F.col("orders_24h") > 0
+    return _features(
+        scan(
+            timeline,
+            ["id_cliente"],
+            ["moment", "is_effect", "part"],
+            hot.slices("moment", F.col("is_effect"), F.col("part")),
+            totals={name: F.col(name) for name in [*_LOOK_BACKS, *_BAD_PAYMENTS]},
+            nearest={"previous_at": F.when(is_arrival, F.col("moment"))},
+        )
+    )
+
+
+def _features(readings: DataFrame) -> DataFrame:
+    return readings.where(F.isnotnull("id_pedido")).select(
+        "id_pedido",
+        "id_cliente",
+        F.col("moment").alias("created_at"),
+        *_LOOK_BACKS,
+        seconds_between(F.col("previous_at"), F.col("moment")).cast("bigint").alias("seconds_since_last"),
+        (F.col("declines") - F.col("own_declines")).alias("prior_declines"),
+        (F.col("frauds") - F.col("own_frauds")).alias("prior_frauds"),
+    )

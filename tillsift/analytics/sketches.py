@@ -51,7 +51,7 @@ def affected_customer_estimates(spark: SparkSession, path: str) -> DataFrame:
 def approx_order_value_quantiles(
     lines: DataFrame, percents: Sequence[int] = (50, 90, 99), rank_error: float = 0.0005
 ) -> DataFrame:
-    """Per state, order totals within `rank_error` of the given percentiles. Non-finite totals are left out."""
+    """Per state, order totals within `rank_error` of the given percentiles of its finite totals."""
     totals = (
         lines.where(F.isnotnull("id_pedido"))
         .groupBy("id_pedido", "uf", "data_criacao")
@@ -61,7 +61,8 @@ def approx_order_value_quantiles(
     quantiles = F.percentile_approx("total", [percent / 100 for percent in percents], ceil(1 / rank_error))
     states = totals.groupBy("uf").agg(F.count("*").alias("total_count"), quantiles.alias("order_value"))
     pairs = F.arrays_zip(F.lit(list(percents)).alias("pct"), "order_value")
-    return states.select("uf", "total_count", F.inline(pairs)).select("uf", "pct", "total_count", "order_value")
+    rows = states.select("uf", "total_count", F.inline(pairs))
+    return rows.select("uf", "pct", "total_count", "order_value")
 
 
 def approx_frequent_declined_products(
@@ -75,7 +76,8 @@ def approx_frequent_declined_products(
     affected = having_payment(lines.where(F.isnotnull("produto")), payments, is_legitimate_decline())
     cutoff = least_share - error
     counters = ceil(_FREQUENCY_ERROR_FACTOR / error)
-    leaders = F.call_function("approx_top_k", F.col("produto"), F.lit(ceil(1 / (cutoff - error))), F.lit(counters))
+    most_possible = ceil(1 / (cutoff - error))
+    leaders = F.call_function("approx_top_k", F.col("produto"), F.lit(most_possible), F.lit(counters))
     return (
         affected.agg(leaders.alias("leaders"), F.count("*").alias("all_lines"))
         .select(F.inline("leaders").alias("produto", "estimated_lines"), "all_lines")

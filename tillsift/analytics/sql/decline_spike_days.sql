@@ -1,13 +1 @@
-WITH daily AS (
-    SELECT forma_pagamento, processed_at::DATE AS payment_day, count(*) AS payment_count,
-           count(*) FILTER (NOT status) AS declines, declines / payment_count AS decline_rate
-    FROM payments
-    WHERE NOT fraude AND status IS NOT NULL AND forma_pagamento IS NOT NULL AND processed_at IS NOT NULL
-    GROUP BY 1, 2
-), compared AS (
-    SELECT *, (SELECT sum(b.declines) / sum(b.payment_count) FROM daily AS b
-               WHERE b.forma_pagamento = d.forma_pagamento
-                 AND d.payment_day - b.payment_day BETWEEN 1 AND 28) AS baseline_rate
-    FROM daily AS d
-)
-SELECT *, (declines >= 5 AND decline_rate > 2 * baseline_rate) IS TRUE AS spike FROM compared
+SELECT * FROM daily_decline_rates

@@ -1,4 +1,4 @@
-"""The command line: the report job for schedulers, and any query for people."""
+"""The command line: parses a command, gives it a Spark session and turns its outcome into an exit status."""
 
 import argparse
 import inspect
@@ -6,16 +6,27 @@ import logging
 import os
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
-from importlib import import_module
+from datetime import date
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
+from tillsift import commands
+from tillsift.catalogue import table_queries
+from tillsift.models.classifiers import LABELS
 from tillsift.plans.job import ReportJob
 from tillsift.sources.sinks import SAVE_MODES
+from tillsift.sources.tables import DELIVERED_TABLES
 
 _log = logging.getLogger("tillsift")
 
-_QUERY_PACKAGES = ("operators", "plans", "quality", "analytics", "models")
+RUN_FAILED, BAD_SETTINGS = 1, 2
+
+_SESSION_DEFAULTS = {
+    "spark.app.name": "tillsift",
+    "spark.sql.session.timeZone": "UTC",
+    "spark.ui.enabled": "false",
+}
 # Optional environment settings, and the Spark properties that they set.
 _SPARK_SETTINGS = {
     "SPARK_APP_NAME": "spark.app.name",
@@ -23,19 +34,29 @@ _SPARK_SETTINGS = {
     "SPARK_SHUFFLE_PARTITIONS": "spark.sql.shuffle.partitions",
     "SPARK_UI_ENABLED": "spark.ui.enabled",
 }
-
-RUN_FAILED, BAD_SETTINGS = 1, 2
-
-
-def table_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
-    """Every query over a folder of loaded tables, by name."""
-    modules = [import_module(f"tillsift.{package}.queries") for package in _QUERY_PACKAGES]
-    return {
-        name: member
-        for module in modules
-        for name, member in vars(module).items()
-        if inspect.isfunction(member) and member.__module__ == module.__name__ and not name.startswith("_")
-    }
+# How the commands' parameters are parsed. A name means the same in every command.
+_PARAMETERS = {
+    "batch_bytes": {"type": int, "help": "the most bytes of new files to take in one batch"},
+    "every": {"help": "keep running at this interval, such as '1 minute'; otherwise end when caught up"},
+    "feed": {"choices": commands.INGESTED_FEEDS},
+    "files": {"help": "a file, folder, URI or pattern"},
+    "first_day": {"type": date.fromisoformat, "help": "yyyy-mm-dd, included"},
+    "job": {"choices": commands.STREAM_JOBS},
+    "kept_by": {"choices": commands.STORES, "help": "the command or streaming job that keeps the store"},
+    "last_day": {"type": date.fromisoformat, "help": "yyyy-mm-dd, included"},
+    "mode": {"choices": SAVE_MODES, "help": "what to do if the output exists (default: %(default)s)"},
+    "model": {"help": "the classifier's folder"},
+    "name": {"help": "one of those that `tillsift list` shows"},
+    "orders": {"help": "the order files: a folder, URI or pattern"},
+    "output": {"help": "a Parquet folder for the result"},
+    "payments": {"help": "the payment files: a folder, URI or pattern"},
+    "rejects": {"help": "a new Parquet folder for the names of the refused files"},
+    "store": {"help": "the folder that the job keeps between runs"},
+    "table": {"choices": DELIVERED_TABLES},
+    "tables": {"help": "the folder that holds pedidos.parquet, pagamentos.parquet and so on"},
+    "task": {"choices": LABELS},
+    "year": {"type": int, "help": "the year to cover"},
+}
 
 
 def main(
@@ -47,20 +68,24 @@ def main(
 
     Without `spark`, a session is started for the command and stopped afterwards.
     """
-    options = _parser().parse_args(arguments)
-    if options.command == "list":
+    options = vars(_parser().parse_args(arguments))
+    command = options.pop("command")
+    if command == "list":
         for name, query in table_queries().items():
-            print(f"{name:34} {query.__doc__.splitlines()[0]}")
+            print(f"{name:34} {_summary(query)}")
         return 0
 
     try:
-        work = _query_work(options) if options.command == "query" else ReportJob.from_settings(settings).run
+        work = ReportJob.from_settings(settings).run if command == "report" else partial(command, **options)
     except ValueError as problem:
         _log.error("%s", problem)
         return BAD_SETTINGS
     try:
         with _session(spark, settings) as session:
             work(session)
+    except commands.UsageError as problem:
+        _log.error("%s", problem)
+        return BAD_SETTINGS
     except Exception:
         _log.exception("The run failed")
         return RUN_FAILED
@@ -69,39 +94,34 @@ def main(
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tillsift", description="Order and payment analytics on Spark.")
-    commands = parser.add_subparsers(dest="command")
-    commands.add_parser(
+    parser.set_defaults(command="report")
+    choices = parser.add_subparsers(title="commands", metavar="command")
+    choices.add_parser(
         "report",
-        help="write the report from delivered files (the default)",
-        description="Takes PEDIDOS_INPUT_PATH, PAGAMENTOS_INPUT_PATH, OUTPUT_PATH, REPORT_YEAR and WRITE_MODE "
-        "from the environment.",
+        help="Write the report from delivered files. This is the default.",
+        description="Takes PEDIDOS_INPUT_PATH, PAGAMENTOS_INPUT_PATH, OUTPUT_PATH, REPORT_YEAR and "
+        "WRITE_MODE from the environment.",
     )
-    commands.add_parser("list", help="name the queries")
-    query = commands.add_parser("query", help="run one query over a folder of loaded tables")
-    query.add_argument("name")
-    query.add_argument("tables", help="the folder that holds pedidos.parquet, pagamentos.parquet and so on")
-    query.add_argument("--year", type=int, help="for the queries that cover one year")
-    query.add_argument("--output", help="a Parquet folder for the result; without it the first rows are shown")
-    query.add_argument("--mode", choices=SAVE_MODES, default="errorifexists")
+    choices.add_parser("list", help="Name the queries.").set_defaults(command="list")
+    for command in commands.COMMANDS:
+        name = command.__name__.replace("_", "-")
+        _declare(choices.add_parser(name, help=_summary(command), description=command.__doc__), command)
     return parser
 
 
-def _query_work(options: argparse.Namespace) -> Callable[[SparkSession], None]:
-    query = table_queries().get(options.name)
-    if query is None:
-        raise ValueError(f"No query is called {options.name}; see `tillsift list`")
-    extras = {} if options.year is None else {"year": options.year}
-    if extras and "year" not in inspect.signature(query).parameters:
-        raise ValueError(f"{options.name} takes no year")
-
-    def work(spark: SparkSession) -> None:
-        result = query(spark, options.tables, **extras)
-        if options.output:
-            result.write.parquet(options.output, mode=options.mode)
+def _declare(parser: argparse.ArgumentParser, command: Callable[..., None]) -> None:
+    parser.set_defaults(command=command)
+    _, *parameters = inspect.signature(command).parameters.values()
+    for parameter in parameters:
+        if parameter.kind is parameter.KEYWORD_ONLY:
+            flag = "--" + parameter.name.replace("_", "-")
+            parser.add_argument(flag, default=parameter.default, **_PARAMETERS[parameter.name])
         else:
-            result.show(truncate=40)
+            parser.add_argument(parameter.name, **_PARAMETERS[parameter.name])
+
 
-    return work
+def _summary(function: Callable) -> str:
+    return inspect.getdoc(function).splitlines()[0]
 
 
 @contextmanager
@@ -111,7 +131,6 @@ def _session(given: SparkSession | None, settings: Mapping[str, str]) -> Iterato
         return
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     _log.setLevel(logging.INFO)
-    properties = {"spark.app.name": "tillsift", "spark.sql.session.timeZone": "UTC", "spark.ui.enabled": "false"}
-    properties |= {key: settings[name] for name, key in _SPARK_SETTINGS.items() if name in settings}
-    with SparkSession.builder.config(map=properties).getOrCreate() as spark:
+    chosen = {key: settings[name] for name, key in _SPARK_SETTINGS.items() if name in settings}
+    with SparkSession.builder.config(map=_SESSION_DEFAULTS | chosen).getOrCreate() as spark:
         yield spark

@@ -1,6 +1,6 @@
-"""Keep Spark from computing an expensive value, such as a parse, several times per row."""
+"""Control when Spark computes a value: once per row, and before any filter could skip it."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -17,3 +17,13 @@ def once(value: Column) -> Column:
     Spark copies a plain column's expression into every filter on it. A generator's output it reuses.
     """
     return F.explode(F.array(value))
+
+
+def together(*names: str) -> Column:
+    """The named columns, all computed before a later filter on one of them can drop the row."""
+    return F.inline(F.array(F.struct(*names)))
+
+
+def named(columns: Mapping[str, Column]) -> list[Column]:
+    """Each column under its name, as `select` and `agg` take them."""
+    return [column.alias(name) for name, column in columns.items()]

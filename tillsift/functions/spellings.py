@@ -10,7 +10,10 @@ from tillsift.schemas import PAYMENT_METHODS
 
 def plain_order_id(order_id: Column) -> Column:
     """The id without spaces and hyphens, and with A to Z lowered."""
-    return F.translate(order_id, ascii_uppercase + " -", ascii_lowercase)
+    bare = F.replace(F.replace(order_id, F.lit("-")), F.lit(" "))
+    # `lower` is much the faster, but would also change letters outside ASCII.
+    is_ascii = F.octet_length(order_id) == F.length(order_id)
+    return F.when(is_ascii, F.lower(bare)).otherwise(F.translate(bare, ascii_uppercase, ascii_lowercase))
 
 
 def state_code(spelling: Column) -> Column:

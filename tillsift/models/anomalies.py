@@ -14,20 +14,20 @@ from tillsift.sources.scratch import materialize
 
 _SIZES = ("value", "top_price")
 _DAY_PARTS = 8
-# A customer's habits start as this many orders of the population, so a new account cannot vouch for itself.
+# A customer's habits start as this many average orders, so a new account cannot vouch for itself.
 _PRIOR_ORDERS = 10
-# On a log scale, about how far discounts and interest move an amount. No smaller spread is assumed anywhere.
+# On a log scale, about how far discounts and interest move an amount. No spread is taken to be smaller.
 _ORDINARY_GAP = 0.25
 
 
 def payment_anomaly_scores(lines: DataFrame, payments: DataFrame) -> DataFrame:
     """Score every approved payment that is not flagged as fraud; higher is more unusual.
 
-    Five things can surprise: the `amount` and the dearest price in the `basket`, when above the customer's usual;
-    the `coverage`, when the amount is far from the order's value; and a `state` or an `hour` that is rare for the
-    customer. What is usual comes from the customer's other orders, smoothed towards everyone's. `anomaly_score`
-    is the sum of the five, and `main_reason` names the largest. A payment without an order is judged by its
-    amount alone.
+    Five things can surprise: the `amount` and the dearest price in the `basket`, when above the customer's
+    usual; the `coverage`, when the amount is far from the order's value; and a `state` or an `hour` that is
+    rare for the customer. What is usual comes from the customer's other orders, smoothed towards
+    everyone's. `anomaly_score` is the sum of the five, and `main_reason` names the largest. A payment
+    without an order is judged by its amount alone.
     """
     orders = materialize(_order_traits(lines))
     everyone = _population(orders)
@@ -49,15 +49,17 @@ def payment_anomaly_scores(lines: DataFrame, payments: DataFrame) -> DataFrame:
         "hour": F.log(1 / F.col("hour_share")),
     }
     names = {reason: f"{reason}_surprise" for reason in surprises}
-    largest = F.greatest(*[F.struct(F.col(name).alias("size"), F.lit(why).alias("why")) for why, name in names.items()])
-    return cases.select(
+    reasons = [F.struct(F.col(name).alias("size"), F.lit(why).alias("why")) for why, name in names.items()]
+    parts = cases.select(
         "id_pedido",
         "id_cliente",
         "forma_pagamento",
         "valor_pagamento",
         "processed_at",
         *[F.coalesce(surprise, F.lit(0.0)).alias(names[reason]) for reason, surprise in surprises.items()],
-    ).withColumns({"anomaly_score": sum(map(F.col, names.values())), "main_reason": largest["why"]})
+    )
+    total = sum(map(F.col, names.values()))
+    return parts.withColumns({"anomaly_score": total, "main_reason": F.greatest(*reasons)["why"]})
 
 
 def _order_traits(lines: DataFrame) -> DataFrame:
@@ -76,7 +78,7 @@ def _order_traits(lines: DataFrame) -> DataFrame:
 
 
 def _population(orders: DataFrame) -> Row:
-    """One row about all orders: their number, each size's mean and spread, and the shares of the day's parts."""
+    """One row about all orders: their number, each size's mean and spread, and each day part's share."""
     shares = [F.avg((F.col("day_part") == part).cast("int")) for part in range(_DAY_PARTS)]
     return orders.agg(
         F.count("*").alias("orders"),
@@ -107,14 +109,17 @@ def _with_expectations(orders: DataFrame, everyone: Row) -> DataFrame:
     """Add what each order's customer usually does. The order itself is left out of that."""
 
     def smoothed(of_others: Column, overall: Column) -> Column:
-        return F.coalesce((of_others + _PRIOR_ORDERS * overall) / (F.col("orders") - 1 + _PRIOR_ORDERS), overall)
+        others = F.col("orders") - 1
+        return F.coalesce((of_others + _PRIOR_ORDERS * overall) / (others + _PRIOR_ORDERS), overall)
 
     def usual(size: str) -> Column:
-        return smoothed(F.col(f"sum_{size}") - F.col(size), F.lit(everyone[f"mean_{size}"])).alias(f"usual_{size}")
+        of_others = F.col(f"sum_{size}") - F.col(size)
+        return smoothed(of_others, F.lit(everyone[f"mean_{size}"])).alias(f"usual_{size}")
 
+    states = orders.groupBy("state").agg((F.count("*") / everyone["orders"]).alias("overall_share"))
     # Two letters make at most 676 state codes, which bounds this broadcast.
-    states = F.broadcast(orders.groupBy("state").agg((F.count("*") / everyone["orders"]).alias("overall_share")))
-    known = spread_join(orders.join(states, "state"), _habits(orders), ["id_cliente", "state"], "left")
+    placed = orders.join(F.broadcast(states), "state")
+    known = spread_join(placed, _habits(orders), ["id_cliente", "state"], "left")
     in_part = F.get(F.array(*[f"in_part_{part}" for part in range(_DAY_PARTS)]), "day_part")
     return known.select(
         *orders.columns,

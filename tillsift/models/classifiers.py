@@ -1,7 +1,8 @@
-"""Predict an order's fate from what is known at checkout: fraud, a legitimate decline, or recovery from one.
+"""Predict an order's fate at checkout: fraud, a legitimate decline, or recovery from such a decline.
 
 The three tasks differ in their labels and share one set of features. Of an order's payments the features see
-only one method, and of other orders only when the customer first appeared, so nothing leaks from the future.
+only one method, and of earlier orders only when the customer first appeared, so nothing leaks from the
+future.
 """
 
 from dataclasses import dataclass
@@ -14,17 +15,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillsift.functions.amounts import finite, log_size
+from tillsift.functions.binding import named
 from tillsift.functions.spellings import declared_method
 from tillsift.functions.times import SECONDS_PER_DAY, seconds_between, utc_date, utc_hour
 from tillsift.functions.verdicts import is_declined, is_fraud, is_legitimate, is_legitimate_decline
 from tillsift.operators.joins import spread_join
 from tillsift.operators.orders import creation_time, order_headers
-from tillsift.operators.payments import first_method, order_outcomes
+from tillsift.operators.payments import first_method, order_outcomes, with_outcome
 from tillsift.schemas import PAYMENT_METHODS
 from tillsift.sources.scratch import materialize
 
 _HOUR_BANDS = (0, 2, 4, 6, 8, 12, 18, 23)
 _PRIOR_WEIGHT = 0.01
+_GRID_STEP = 0.5
 
 
 def checkout_facts(lines: DataFrame) -> DataFrame:
@@ -39,7 +42,9 @@ def checkout_facts(lines: DataFrame) -> DataFrame:
         .groupBy("id_cliente")
         .agg(F.min(creation_time(lines)).alias("customer_since"))
     )
-    return spread_join(orders.where(F.isnotnull("created_at")), debuts, "id_cliente", "left")
+    known = spread_join(orders.where(F.isnotnull("created_at")), debuts, "id_cliente", "left")
+    # A customer named only on this order's untimed lines could otherwise get the time of a later order.
+    return known.withColumn("customer_since", F.least("customer_since", "created_at"))
 
 
 def fraud_labels(payments: DataFrame) -> DataFrame:
@@ -63,9 +68,12 @@ def _labelled(outcomes: DataFrame) -> DataFrame:
     return outcomes.where(F.isnotnull("label")).select("id_pedido", "method", "label")
 
 
+LABELS = {"fraud": fraud_labels, "false-decline": false_decline_labels, "recovery": recovery_labels}
+
+
 @dataclass(frozen=True)
 class OrderClassifier:
-    """A logistic regression over `checkout_facts` with a `method` column. Its probabilities are calibrated."""
+    """A logistic regression over `checkout_facts` with a `method` column."""
 
     model: LogisticRegressionModel
 
@@ -73,16 +81,19 @@ class OrderClassifier:
     def fit(cls, examples: DataFrame) -> "OrderClassifier":
         """Learn the boolean `label`.
 
-        Two almost weightless blank examples, one of each label, keep the fit defined when history is empty or
-        has only one label.
+        Examples are snapped to a grid of features and counted per cell. The optimiser's many passes then run
+        over the cells, whose number stops growing with the orders. Two almost weightless blank examples, one
+        of each label, keep the fit defined when history is empty or has only one label.
         """
-        features = _features()
-        observed = examples.select(F.array(features).alias("x"), F.col("label").cast("double"), F.lit(1.0).alias("weight"))
+        snapped = {f"x{n}": F.rint(x / _GRID_STEP) * _GRID_STEP for n, x in enumerate(_features())}
+        cells = examples.select(*named(snapped), "label").groupBy(*snapped, "label").count()
+        observed = cells.select(F.array(*snapped), F.col("label").cast("double"), "count")
         blanks = examples.sparkSession.range(2, numPartitions=1).select(
-            F.array_repeat(F.lit(0.0), len(features)), F.col("id").cast("double"), F.lit(_PRIOR_WEIGHT)
+            F.array_repeat(F.lit(0.0), len(snapped)), F.col("id").cast("double"), F.lit(_PRIOR_WEIGHT)
         )
+        training = materialize(observed.union(blanks).toDF("x", "label", "weight"))
         learner = LogisticRegression(family="binomial", weightCol="weight", regParam=1e-3, tol=1e-4)
-        return cls(learner.fit(observed.union(blanks).withColumn("features", array_to_vector("x"))))
+        return cls(learner.fit(training.withColumn("features", array_to_vector("x"))))
 
     @classmethod
     def load(cls, path: str) -> "OrderClassifier":
@@ -99,8 +110,25 @@ class OrderClassifier:
         return scored.select(*orders.columns, vector_to_array("probability")[1].alias("probability"))
 
 
-def learn_and_score(lines: DataFrame, labels: DataFrame, cutoff: date, model_path: str | None = None) -> DataFrame:
-    """Learn from the labelled orders created before `cutoff` and score the others.
+def learn(lines: DataFrame, labels: DataFrame, last_day: date) -> OrderClassifier:
+    """A classifier learned from the labelled orders created up to `last_day`."""
+    examples = checkout_facts(lines).join(labels, "id_pedido")
+    return OrderClassifier.fit(examples.where(utc_date(F.col("created_at")) <= last_day))
+
+
+def score_orders(
+    classifier: OrderClassifier, lines: DataFrame, payments: DataFrame, first_day: date
+) -> DataFrame:
+    """`(id_pedido, probability)` for every order created since `first_day`, with a payment or without."""
+    orders = checkout_facts(lines).where(utc_date(F.col("created_at")) >= first_day)
+    scored = classifier.score(with_outcome(orders, payments, method=first_method()))
+    return scored.select("id_pedido", "probability")
+
+
+def learn_and_score(
+    lines: DataFrame, labels: DataFrame, cutoff: date, model_path: str | None = None
+) -> DataFrame:
+    """Learn from the labelled orders created before `cutoff`; give the others' facts and `probability`.
 
     With `model_path`, the classifier is also saved there for later scoring.
     """
@@ -109,7 +137,26 @@ def learn_and_score(lines: DataFrame, labels: DataFrame, cutoff: date, model_pat
     classifier = OrderClassifier.fit(examples.where(in_history))
     if model_path:
         classifier.save(model_path)
-    return classifier.score(examples.where(~in_history)).select("id_pedido", "label", "probability")
+    return classifier.score(examples.where(~in_history))
+
+
+def follow_up_queue(lines: DataFrame, payments: DataFrame, cutoff: date) -> DataFrame:
+    """The legitimately declined orders since `cutoff` that are still unpaid, with the value at stake.
+
+    `value_at_risk` is the order's value times the learned chance that such an order is never paid unaided.
+    Calling customers in that order puts the effort where most money would otherwise be lost.
+    """
+    unpaid = learn_and_score(lines, recovery_labels(payments), cutoff).where(~F.col("label"))
+    at_risk = F.greatest("order_value", F.lit(0.0)) * (1 - F.col("probability"))
+    return unpaid.select(
+        "id_pedido",
+        "id_cliente",
+        "created_at",
+        F.col("method").alias("declined_method"),
+        "order_value",
+        F.col("probability").alias("recovery_probability"),
+        at_risk.alias("value_at_risk"),
+    )
 
 
 def _features() -> list[Column]:

@@ -16,19 +16,26 @@ _STRATUM = ("method", "value_band", "quarter")
 _NORMAL_95 = 1.96
 
 
-def decline_effect_on_spending(lines: DataFrame, payments: DataFrame, days: int = 90) -> DataFrame:
+def decline_effect_on_spending(
+    lines: DataFrame, payments: DataFrame, days: int = 90, plausible_share: float = 0.995
+) -> DataFrame:
     """Compare the later spending of customers whose first order was declined with that of their like.
 
     The outcome is the value of a customer's paid orders in the `days` after their first. Controls are
-    customers whose first order was paid without a legitimate decline. Since cards and large orders are declined
-    more often, customers are compared only within a stratum of first method, order value and quarter.
+    customers whose first order was paid without a legitimate decline. Since cards and large orders are
+    declined more often, customers are compared only within a stratum of first method, order value and
+    quarter. Order values are winsorised at the `plausible_share` quantile, because a few prices that are
+    off by powers of ten would otherwise decide the result.
 
-    There is a row for `any_decline`, and for its parts `recovered` and `lost`. `effect` is the mean difference
-    per customer who has controls, negative for a loss, with a 95 percent interval; `total_effect` is the sum.
-    Whether an order is recovered is the customer's own doing, so only `any_decline` suggests a cause.
+    There is a row for `any_decline`, and for its parts `recovered` and `lost`. `effect` is the mean
+    difference per customer who has controls, negative for a loss, with a 95 percent interval;
+    `total_effect` is the sum. Whether an order is recovered is the customer's own doing, so only
+    `any_decline` suggests a cause.
     """
+    details = {"method": declared_method(first_method()), "fraud": F.bool_or(is_fraud())}
+    orders = materialize(with_outcome(customer_orders(lines), payments, **details))
     cells = (
-        _first_experiences(lines, payments, days * SECONDS_PER_DAY)
+        _first_experiences(orders, days * SECONDS_PER_DAY, plausible_share)
         .groupBy(*_STRATUM, "experience")
         .agg(
             F.count("*").alias("size"),
@@ -38,12 +45,13 @@ def decline_effect_on_spending(lines: DataFrame, payments: DataFrame, days: int
         )
     )
     is_control = F.col("experience") == "smooth"
-    control = F.max(F.when(is_control, F.struct("size", "mean", "variance", "returned"))).over(Window.partitionBy(*_STRATUM))
-    compared = cells.withColumn("control", control).where(~is_control)
+    control = F.max(F.when(is_control, F.struct("size", "mean", "variance", "returned")))
+    compared = cells.withColumn("control", control.over(Window.partitionBy(*_STRATUM))).where(~is_control)
 
     # Two controls are the fewest that give a variance. A lone declined customer borrows theirs.
     size = F.when(F.col("control.size") >= 2, F.col("size"))
-    variance = F.coalesce("variance", "control.variance") / size + F.col("control.variance") / F.col("control.size")
+    of_controls = F.col("control.variance") / F.col("control.size")
+    variance = F.coalesce("variance", "control.variance") / size + of_controls
 
     def matched_mean(value: Column) -> Column:
         return F.sum(size * value) / F.sum(size)
@@ -60,26 +68,35 @@ def decline_effect_on_spending(lines: DataFrame, payments: DataFrame, days: int
     )
     effect, margin = F.col("effect"), _NORMAL_95 * F.col("standard_error")
     return estimates.withColumns(
-        {"effect_low": effect - margin, "effect_high": effect + margin, "total_effect": effect * F.col("matched_customers")}
+        {
+            "effect_low": effect - margin,
+            "effect_high": effect + margin,
+            "total_effect": effect * F.col("matched_customers"),
+        }
     )
 
 
-def _first_experiences(lines: DataFrame, payments: DataFrame, horizon: int) -> DataFrame:
+def _first_experiences(orders: DataFrame, horizon: int, plausible_share: float) -> DataFrame:
     """A row per customer and experience that applies to their first order, with stratum and `later_spend`.
 
-    Customers whose first order was fraud, or too recent to be followed for the whole horizon, are left out.
+    Customers whose first order was fraud, or too recent to follow for the whole horizon, are left out.
     """
-    details = {"method": declared_method(first_method()), "fraud": F.bool_or(is_fraud())}
-    orders = materialize(with_outcome(customer_orders(lines), payments, **details))
-    first = F.min(F.struct("created_at", "id_pedido", "order_value", "paid", "declined", *details)).alias("first")
-    followed_up = seconds_between(F.col("first.created_at"), orders.agg(F.max("created_at")).scalar()) >= horizon
-    firsts = orders.groupBy("id_cliente").agg(first).where(followed_up & ~F.col("first.fraud").eqNullSafe(True))
+    last_second, ceiling = orders.agg(
+        F.unix_seconds(F.max("created_at")), F.percentile_approx("order_value", plausible_share)
+    ).first()
+    first = F.min(F.struct("created_at", "id_pedido", "order_value", "paid", "declined", "method", "fraud"))
+    firsts = (
+        orders.groupBy("id_cliente")
+        .agg(first.alias("first"))
+        .where(F.unix_seconds("first.created_at") + horizon <= F.lit(last_second))
+        .where(~F.col("first.fraud").eqNullSafe(True))
+    )
 
     spending = (
         spread_join(orders.where("paid"), firsts, "id_cliente")
         .where(seconds_between(F.col("first.created_at"), F.col("created_at")).between(1, horizon))
         .groupBy("id_cliente")
-        .agg(F.sum("order_value").alias("later_spend"))
+        .agg(F.sum(F.least("order_value", F.lit(ceiling))).alias("later_spend"))
     )
     paid = F.col("first.paid")
     after_decline = F.array(F.lit("any_decline"), F.when(paid, "recovered").otherwise("lost"))

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from tillsift.functions.times import utc_date
 from tillsift.functions.verdicts import is_legitimate_decline
 from tillsift.operators.days import fill_quiet_days
-from tillsift.operators.payments import processing_time
+from tillsift.operators.payments import timed_payments
 
+_STRAY_SHARE = 0.005
 _ORDINARY_DAYS = 0.98
 _WEEKDAY_PRIOR_DECLINES = 20
 
@@ -17,29 +18,51 @@ _WEEKDAY_PRIOR_DECLINES = 20
 def daily_declines_forecast(payments: DataFrame, start: date, days: int) -> DataFrame:
     """`forecast` and `actual` legitimate declines for `days` days from `start`, learned from before `start`.
 
-    The model is a linear trend times a weekday factor. Outages and sales peaks are clipped before fitting,
-    weekday factors lean towards 1 while there are few declines, and the slope is damped while history is short
-    against the horizon. Spark reduces the payments to one row per day, so the calendar bounds every window.
+    The model is a linear trend times a weekday factor. Weekday factors lean towards 1 while there are few
+    declines, and the slope is damped while history is short against the horizon. Spark reduces the payments
+    to one row per day, so the calendar bounds every window.
     """
-    end = start + timedelta(days - 1)
-    declines = payments.where(is_legitimate_decline()).select(utc_date(processing_time()).alias("payment_day"), F.lit(1).alias("one"))
-    horizon_ends = payments.sparkSession.range(1, numPartitions=1).select(F.explode(F.lit([start, end])), F.lit(0))
-    daily = declines.union(horizon_ends).where(F.col("payment_day") <= end).groupBy("payment_day").agg(F.sum("one").alias("actual"))
-
+    series = _with_usual(_daily_declines(payments, start, start + timedelta(days - 1)), start)
     whole, same_weekday = Window.partitionBy(), Window.partitionBy(F.weekday("payment_day"))
-    seen, usual, day = F.when(F.col("payment_day") < start, F.col("actual")), F.col("usual"), F.unix_date("payment_day")
-    ceiling = F.percentile(seen, _ORDINARY_DAYS).over(whole)
-    weekday_factor = (F.sum(usual).over(same_weekday) + _WEEKDAY_PRIOR_DECLINES) / (
-        F.count(usual).over(same_weekday) * F.avg(usual).over(whole) + _WEEKDAY_PRIOR_DECLINES
-    )
-    series = (
-        fill_quiet_days(daily, "payment_day", ["actual"])
-        .withColumn("usual", F.when(seen.isNotNull(), F.least(seen, ceiling)))
-        .withColumn("factor", F.coalesce(weekday_factor, F.lit(1.0)))
-    )
+    usual, day = F.col("usual"), F.unix_date("payment_day")
 
+    observed = F.sum(usual).over(same_weekday) + _WEEKDAY_PRIOR_DECLINES
+    expected = F.count(usual).over(same_weekday) * F.avg(usual).over(whole) + _WEEKDAY_PRIOR_DECLINES
     level, history = usual / F.col("factor"), F.count(usual).over(whole)
-    slope = F.coalesce(F.regr_slope(level, day).over(whole), F.lit(0.0)) * history**2 / (history**2 + days**2)
+    damping = history**2 / (history**2 + days**2)
+    slope = F.coalesce(F.regr_slope(level, day).over(whole), F.lit(0.0)) * damping
     trend = F.avg(level).over(whole) + slope * (day - F.regr_avgx(level, day).over(whole))
-    forecast = F.greatest(trend * F.col("factor"), F.lit(0.0))
-    return series.select("payment_day", "actual", forecast.alias("forecast")).where(F.col("payment_day") >= start)
+    return (
+        series.withColumn("factor", F.coalesce(observed / expected, F.lit(1.0)))
+        .select("payment_day", "actual", F.greatest(trend * F.col("factor"), F.lit(0.0)).alias("forecast"))
+        .where(F.col("payment_day") >= start)
+    )
+
+
+def _daily_declines(payments: DataFrame, start: date, end: date) -> DataFrame:
+    """`actual` for every day from the first legitimate decline, or from `start`, through `end`."""
+    declines = timed_payments(payments.where(is_legitimate_decline())).select(
+        utc_date(F.col("processed_at")).alias("payment_day"), F.lit(1).alias("actual")
+    )
+    horizon = payments.sparkSession.range(1, numPartitions=1).select(F.explode(F.lit([start, end])), F.lit(0))
+    daily = (
+        declines.union(horizon)
+        .where(F.col("payment_day") <= end)
+        .groupBy("payment_day")
+        .agg(F.sum("actual").alias("actual"))
+    )
+    return fill_quiet_days(daily, "payment_day", ["actual"])
+
+
+def _with_usual(series: DataFrame, start: date) -> DataFrame:
+    """Add the counts to learn from: history with outages and sales peaks clipped.
+
+    The days of the very first declines are left out, or one misdated payment would add years of zeros.
+    """
+    whole = Window.partitionBy()
+    past, seen = F.when(F.col("payment_day") < start, F.col("actual")), F.col("seen")
+    under_way = F.sum(past).over(Window.orderBy("payment_day")) > _STRAY_SHARE * F.sum(past).over(whole)
+    ceiling = F.percentile(seen, _ORDINARY_DAYS).over(whole)
+    return series.withColumn("seen", F.when(under_way, past)).withColumn(
+        "usual", F.when(seen.isNotNull(), F.least(seen, ceiling))
+    )

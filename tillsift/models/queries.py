@@ -17,6 +17,15 @@ def _midyear(year: int) -> date:
     return date(year, 7, 1)
 
 
+def _predictions(
+    spark: SparkSession, folder: str, task: str, year: int, model_path: str | None = None
+) -> DataFrame:
+    lines, payments = read_feeds(spark, folder)
+    labels = classifiers.LABELS[task](payments)
+    scored = classifiers.learn_and_score(lines, labels, _midyear(year), model_path)
+    return scored.select("id_pedido", "label", "probability")
+
+
 def fraud_model(
     spark: SparkSession, folder: str, year: int = DEFAULT_REPORT_YEAR, model_path: str | None = None
 ) -> DataFrame:
@@ -24,21 +33,23 @@ def fraud_model(
 
     The classifier is saved at `model_path`, or else in scratch space.
     """
-    lines, payments = read_feeds(spark, folder)
     path = model_path or scratch_path(spark, "fraud-model")
-    return classifiers.learn_and_score(lines, classifiers.fraud_labels(payments), _midyear(year), path)
+    return _predictions(spark, folder, "fraud", year, path)
 
 
 def false_decline_model(spark: SparkSession, folder: str, year: int = DEFAULT_REPORT_YEAR) -> DataFrame:
     """Each later legitimate order's probability of being declined."""
-    lines, payments = read_feeds(spark, folder)
-    return classifiers.learn_and_score(lines, classifiers.false_decline_labels(payments), _midyear(year))
+    return _predictions(spark, folder, "false-decline", year)
 
 
 def recovery_model(spark: SparkSession, folder: str, year: int = DEFAULT_REPORT_YEAR) -> DataFrame:
     """Each later legitimately declined order's probability of being paid anyway."""
-    lines, payments = read_feeds(spark, folder)
-    return classifiers.learn_and_score(lines, classifiers.recovery_labels(payments), _midyear(year))
+    return _predictions(spark, folder, "recovery", year)
+
+
+def follow_up_queue(spark: SparkSession, folder: str, year: int = DEFAULT_REPORT_YEAR) -> DataFrame:
+    """The later orders still unpaid after a legitimate decline, with the value likely to be lost."""
+    return classifiers.follow_up_queue(*read_feeds(spark, folder), _midyear(year))
 
 
 def customer_segments(spark: SparkSession, folder: str) -> DataFrame:

@@ -19,7 +19,7 @@ from tillsift.sources.scratch import materialize
 
 # A customer with more products than this, such as a marketplace, weighs no more in total.
 _FULL_WEIGHT_PRODUCTS = 20
-# Every taste starts with this many purchases spread by overall popularity, so it ranks the whole catalogue.
+# Every taste starts with this many purchases spread by overall popularity, so it ranks all products.
 _PRIOR_PURCHASES = 50
 
 
@@ -63,17 +63,16 @@ def _surprises(purchases: DataFrame, seeds: dict[str, str]) -> DataFrame:
     )
     totals = masses.agg(*[F.sum(name).alias(name) for name in ["overall", *seeds]]).first()
     prior = F.col("overall") * (_PRIOR_PURCHASES / totals["overall"])
-    return masses.select(
-        "produto", *[F.log((totals[taste] + _PRIOR_PURCHASES) / (F.col(taste) + prior)).alias(taste) for taste in seeds]
-    )
+    shares = {taste: (F.col(taste) + prior) / (totals[taste] + _PRIOR_PURCHASES) for taste in seeds}
+    return masses.select("produto", *[(-F.log(share)).alias(taste) for taste, share in shares.items()])
 
 
 def _closest_taste(purchases: DataFrame, surprises: DataFrame, tastes: list[str]) -> DataFrame:
-    fits = F.array(*[F.struct(F.sum(taste).alias("surprise"), F.lit(taste).alias("taste")) for taste in tastes])
+    fits = [F.struct(F.sum(taste).alias("surprise"), F.lit(taste).alias("taste")) for taste in tastes]
     return (
         spread_join(purchases, surprises, "produto")
         .groupBy("id_cliente")
-        .agg(F.array_min(fits)["taste"].alias("taste"), F.count("*").alias("owned"))
+        .agg(F.array_min(F.array(*fits))["taste"].alias("taste"), F.count("*").alias("owned"))
     )
 
 
@@ -81,4 +80,5 @@ def _rankings(surprises: DataFrame, tastes: list[str]) -> DataFrame:
     """Every product's rank from 0 under every taste."""
     scores = surprises.unpivot("produto", tastes, "taste", "surprise")
     slices = [magnitude_bucket(F.exp("surprise"))]
-    return scan(scores, ["taste"], ["surprise", "produto"], slices, totals={"rank": F.lit(1)}).drop("surprise")
+    ranked = scan(scores, ["taste"], ["surprise", "produto"], slices, totals={"rank": F.lit(1)})
+    return ranked.drop("surprise")

@@ -17,8 +17,8 @@ _CONSTANT_BELOW = 1e-12
 def customer_segments(lines: DataFrame, segments: int = 5, seed: int = 1) -> DataFrame:
     """One row per customer with their three measures and a k-means `segment`, numbered from 0.
 
-    Clustering runs on the measures' standardised logarithms, so that a few very large customers do not take a
-    segment each.
+    Clustering runs on the measures' standardised logarithms, so that a few very large customers do not
+    take a segment each.
     """
     activity = materialize(
         timed_lines(lines.dropna(subset=["id_cliente", "id_pedido"]))
@@ -37,7 +37,10 @@ def customer_segments(lines: DataFrame, segments: int = 5, seed: int = 1) -> Dat
 
     logs = [log_size(F.col(name)) for name in _MEASURES]
     scales = customers.agg(*[F.array(F.avg(log), F.stddev_pop(log)) for log in logs]).first()
-    point = [(log - mean) / spread if spread > _CONSTANT_BELOW else F.lit(0.0) for log, (mean, spread) in zip(logs, scales)]
+    point = [
+        (log - mean) / spread if spread > _CONSTANT_BELOW else F.lit(0.0)
+        for log, (mean, spread) in zip(logs, scales)
+    ]
     points = customers.withColumn("features", array_to_vector(F.array(point)))
     model = KMeans(k=segments, seed=seed, maxIter=50, tol=0.01, predictionCol="segment").fit(points)
     return model.transform(points).drop("features")

@@ -52,4 +52,5 @@ def _leaders(edges: DataFrame, seed: int) -> DataFrame:
 def _follow(rows: DataFrame, column: str, leaders: DataFrame) -> DataFrame:
     """Replace the nodes in a column by their leaders; nodes without one stay."""
     targets = leaders.select(F.col("node").alias(column), F.col("leader").alias("_next"))
-    return spread_join(rows, targets, column, "left").withColumn(column, F.coalesce("_next", column)).drop("_next")
+    followed = spread_join(rows, targets, column, "left")
+    return followed.withColumn(column, F.coalesce("_next", column)).drop("_next")

@@ -15,7 +15,7 @@ class ColumnError(ValueError):
 
 def require_columns(rows: DataFrame, names: Iterable[str], role: str = "input") -> list[T.StructField]:
     """The fields of `rows` with the given names, in any case. `role` names the input in the error."""
-    matches = {name: [field for field in rows.schema if field.name.lower() == name.lower()] for name in names}
+    matches = {name: [each for each in rows.schema if each.name.lower() == name.lower()] for name in names}
     if missing := [name for name, fields in matches.items() if not fields]:
         raise ColumnError(f"Missing in the {role}: {', '.join(missing)}. Found: {', '.join(rows.columns)}")
     if repeated := [name for name, fields in matches.items() if len(fields) > 1]:
@@ -40,7 +40,8 @@ def convert(field: T.StructField, target: T.DataType) -> Column:
     converted = value.try_cast(target)
     if isinstance(target, T.IntegralType) and isinstance(source, T.FractionalType):
         converted = F.when(converted == value, converted)
-    complaint = F.concat(F.lit(f"Cannot convert {field.name} to {target.simpleString()}: "), value.cast("string"))
+    problem = f"Cannot convert {field.name} to {target.simpleString()}: "
+    complaint = F.concat(F.lit(problem), value.cast("string"))
     return F.coalesce(converted, F.when(value.isNotNull(), F.raise_error(complaint)).cast(target))
 
 

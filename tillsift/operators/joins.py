@@ -1,4 +1,4 @@
-"""An equi-join whose hot keys adaptive execution can always split."""
+"""Equi-joins whose hot keys adaptive execution can always split."""
 
 from collections.abc import Sequence
 
@@ -7,7 +7,12 @@ from pyspark.sql import functions as F
 
 
 def spread_join(
-    rows: DataFrame, facts: DataFrame, on: str | Sequence[str], how: str = "inner", *, nulls_match: bool = False
+    rows: DataFrame,
+    facts: DataFrame,
+    on: str | Sequence[str],
+    how: str = "inner",
+    *,
+    nulls_match: bool = False,
 ) -> DataFrame:
     """Join `rows`, of which one key may hold any share, to per-key `facts`.
 
@@ -26,3 +31,11 @@ def spread_join(
     equal = [left.eqNullSafe(right) if nulls_match else left == right for left, right in pairs]
     renamed = facts.withColumnsRenamed(dict(zip(keys, twins)))
     return rows.join(renamed, [*equal, F.hash(*keys) == F.hash(*twins)], how).drop(*twins)
+
+
+def with_earlier_rows(arrived: DataFrame, earlier: DataFrame, key: str) -> DataFrame:
+    """Newly arrived rows together with the earlier rows of just the keys that they touch.
+
+    If `arrived` is a small written table, Spark filters `earlier` by broadcast and never shuffles it.
+    """
+    return arrived.unionByName(spread_join(earlier, arrived.select(key).distinct(), key, "semi"))

@@ -11,41 +11,9 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillsift.functions.times import SECONDS_PER_DAY, period_number
-
-HOT_KEY_ROWS = "spark.tillsift.hotKeyRows"
-
-_DEFAULT_HOT_KEY_ROWS = 20_000
-_SAMPLED_ROWS_PER_HOT_KEY = 50
-_MOST_LISTED_KEYS = 1_000
 _BUCKETS_PER_E_FOLD = 1_024
 
 
-def hot_keys(rows: DataFrame, key: str) -> Column | None:
-    """A condition that holds for the keys with too many rows for one task, or None if there are none.
-
-    Runs a small job over a sample of the key column. The session setting `spark.tillsift.hotKeyRows` says
-    how many rows are too many. If the hot keys are too many to list, every key counts as hot. The answer
-    decides only how work is spread, never a result.
-    """
-    limit = int(rows.sparkSession.conf.get(HOT_KEY_ROWS, str(_DEFAULT_HOT_KEY_ROWS)))
-    fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / limit)
-    counts = rows.select(key).dropna().sample(fraction, seed=0).groupBy(key).count()
-    largest = counts.where(F.col("count") >= limit * fraction).orderBy(F.desc("count"))
-    found = [row[0] for row in largest.take(_MOST_LISTED_KEYS + 1)]
-    if not found:
-        return None
-    return F.col(key).isin(found) if len(found) <= _MOST_LISTED_KEYS else F.lit(True)
-
-
-def time_slices(hot: Column | None, instant: str, *tie_breakers: Column) -> list[Column]:
-    """Slices by day and then by second for the rows of hot keys. `tie_breakers` divide a second further."""
-    if hot is None:
-        return []
-    second = F.struct(F.unix_seconds(instant), *tie_breakers)
-    return [F.when(hot, period_number(F.col(instant), SECONDS_PER_DAY)), F.when(hot, second)]
-
-
 def magnitude_bucket(number: Column) -> Column:
     """A bucket that never falls as a finite number rises, and spans about 0.1 percent of its size."""
     size = F.log1p(F.least(F.abs(number), F.lit(1e200)) * 1e12)
@@ -68,26 +36,25 @@ def scan(
     expression from the closest such row on which it is not null. A row never sees itself.
 
     `slices` go from coarse to fine, must never fall along `order`, and are null for keys that need no
-    splitting.
+    splitting at that level. `HotKeys.slices` makes them for an order in time.
     """
     totals, nearest = totals or {}, nearest or {}
     direction, closest = (F.desc, F.min_by) if ahead else (F.asc, F.max_by)
 
+    def summarise(level: DataFrame, groups: list[str], sequence: Sequence[str]) -> DataFrame:
+        place = F.struct(*sequence)
+        sums = [F.sum(name).alias(name) for name in totals]
+        edges = [closest(name, F.when(F.isnotnull(name), place)).alias(name) for name in nearest]
+        return level.where(F.isnotnull(groups[0])).groupBy(*keys, *groups).agg(*sums, *edges)
+
     def scan_level(level: DataFrame, groups: list[str], sequence: Sequence[str]) -> DataFrame:
         ordering = [direction(name) for name in sequence]
         if groups:
-            summaries = (
-                level.where(F.isnotnull(groups[0]))
-                .groupBy(*keys, *groups)
-                .agg(
-                    *[F.sum(name).alias(name) for name in totals],
-                    *[closest(name, F.when(F.isnotnull(name), F.struct(*sequence))).alias(name) for name in nearest],
-                )
-            )
-            carries = scan_level(summaries, groups[:-1], groups[-1:]).withColumn("_carry", F.lit(True))
-            level = level.unionByName(carries, allowMissingColumns=True)
+            carries = scan_level(summarise(level, groups, sequence), groups[:-1], groups[-1:])
+            level = level.unionByName(carries.withColumn("_carry", F.lit(True)), allowMissingColumns=True)
             ordering.insert(0, F.desc("_carry"))
-        seen = Window.partitionBy(*keys, *groups).orderBy(*ordering).rowsBetween(Window.unboundedPreceding, -1)
+        in_order = Window.partitionBy(*keys, *groups).orderBy(*ordering)
+        seen = in_order.rowsBetween(Window.unboundedPreceding, -1)
         scanned = level.withColumns(
             {name: F.coalesce(F.sum(name).over(seen), F.lit(0)) for name in totals}
             | {name: F.last(name, ignorenulls=True).over(seen) for name in nearest}

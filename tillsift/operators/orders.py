@@ -4,12 +4,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillsift.functions.amounts import finite_sum, line_amount
-from tillsift.functions.binding import once
+from tillsift.functions.binding import named, once, together
 from tillsift.functions.times import order_time, utc_year
 from tillsift.operators.conform import convert, require_columns
+from tillsift.operators.hot_keys import HotKeys, find_hot_keys
 from tillsift.schemas import INSTANT, TEXT
 
 TOTAL_KEY = ("id_pedido", "uf", "data_pedido")
+TOTALLED_COLUMNS = ("id_pedido", "uf", "data_criacao", "valor_unitario", "quantidade")
 
 
 def creation_time(lines: DataFrame) -> Column:
@@ -28,8 +30,7 @@ def normalize_order_lines(lines: DataFrame, *keep: str) -> DataFrame:
 
     This is the report's reading of the feed, so a creation time in any other form fails the job.
     """
-    needed = ["id_pedido", "uf", "data_criacao", "valor_unitario", "quantidade", *keep]
-    order_id, state, created, *_ = require_columns(lines, needed, "order lines")
+    order_id, state, created, *_ = require_columns(lines, [*TOTALLED_COLUMNS, *keep], "order lines")
     return lines.select(
         convert(order_id, TEXT).alias("id_pedido"),
         convert(state, TEXT).alias("uf"),
@@ -39,20 +40,22 @@ def normalize_order_lines(lines: DataFrame, *keep: str) -> DataFrame:
     )
 
 
-def order_totals(lines: DataFrame) -> DataFrame:
+def order_totals(lines: DataFrame, *keep: str, **measures: Column) -> DataFrame:
     """One total per order id, state and creation time, with its year and its number of lines.
 
     Lines of one id that disagree on state or time give several totals. Null amounts are skipped, a total
-    with no other amount is null, and NaN spreads.
+    with no other amount is null, and NaN spreads. Every line's time is checked, even if a later filter or
+    join drops the line. `measures` are further aggregates, over `valor_item` and the columns in `keep`.
     """
     return (
-        normalize_order_lines(lines)
-        .withColumn("data_pedido", once(F.col("data_pedido")))
+        normalize_order_lines(lines, *keep)
+        .select(together("id_pedido", "data_pedido"), "uf", "valor_item", *keep)
         .groupBy(*TOTAL_KEY)
         .agg(
             utc_year(F.col("data_pedido")).alias("order_year"),
             F.sum("valor_item").alias("valor_total_pedido"),
             F.count("*").alias("line_count"),
+            *named(measures),
         )
     )
 
@@ -76,7 +79,7 @@ def order_headers(lines: DataFrame, **measures: Column) -> DataFrame:
             F.min(creation_time(lines)).alias("created_at"),
             F.count("*").alias("line_count"),
             finite_sum(line_amount()).alias("order_value"),
-            *[measure.alias(name) for name, measure in measures.items()],
+            *named(measures),
         )
     )
 
@@ -84,3 +87,13 @@ def order_headers(lines: DataFrame, **measures: Column) -> DataFrame:
 def customer_orders(lines: DataFrame) -> DataFrame:
     """The order headers that have both a customer and a creation time."""
     return order_headers(lines).where(F.isnotnull("id_cliente") & F.isnotnull("created_at"))
+
+
+def hot_customers(lines: DataFrame) -> HotKeys:
+    """The customers with too many lines to put in sequence in one task."""
+    return find_hot_keys(lines, "id_cliente", creation_time(lines))
+
+
+def with_region(rows: DataFrame, states: DataFrame) -> DataFrame:
+    """Add `regiao`, which is null unless `uf` is exactly a state's code. There are 27 states to broadcast."""
+    return rows.join(F.broadcast(states.select("uf", "regiao")), "uf", "left")

@@ -3,10 +3,11 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillsift.functions.binding import once
+from tillsift.functions.binding import named, once
 from tillsift.functions.times import payment_time
 from tillsift.functions.verdicts import ever, fraud_score, is_approved, is_fraud, is_legitimate_decline
 from tillsift.operators.conform import convert, require_columns
+from tillsift.operators.hot_keys import HotKeys, find_hot_keys
 from tillsift.operators.joins import spread_join
 from tillsift.schemas import FLAT_PAYMENT, TEXT
 
@@ -26,9 +27,15 @@ def order_attempts(payments: DataFrame) -> DataFrame:
     return timed_payments(payments.where(F.isnotnull("id_pedido")))
 
 
+def hot_orders(payments: DataFrame) -> HotKeys:
+    """The orders with too many payments to put in sequence in one task."""
+    return find_hot_keys(payments, "id_pedido", processing_time())
+
+
 def flatten_payments(payments: DataFrame, *keep: str) -> DataFrame:
-    """The feed's fields with `fraude` and `score` in place of the nested check, then the columns in `keep`."""
-    return payments.withColumns({"fraude": is_fraud(), "score": fraud_score()}).select(*FLAT_PAYMENT.names, *keep)
+    """The feed's fields with `fraude` and `score` for the nested check, then the columns in `keep`."""
+    flat = payments.withColumns({"fraude": is_fraud(), "score": fraud_score()})
+    return flat.select(*FLAT_PAYMENT.names, *keep)
 
 
 def normalize_payments(payments: DataFrame, *keep: Column | str, where: Column | None = None) -> DataFrame:
@@ -61,7 +68,7 @@ def order_outcomes(payments: DataFrame, **measures: Column) -> DataFrame:
             paid.alias("paid"),
             declined.alias("declined"),
             (declined & ~paid).alias("lost"),
-            *[measure.alias(name) for name, measure in measures.items()],
+            *named(measures),
         )
     )
 
@@ -79,6 +86,6 @@ def having_payment(rows: DataFrame, payments: DataFrame, condition: Column) -> D
 
 
 def with_outcome(orders: DataFrame, payments: DataFrame, **measures: Column) -> DataFrame:
-    """Add `order_outcomes` to a table with one row per order. Without payments the three flags are false."""
+    """Add `order_outcomes` to a table with one row per order. Without payments all three flags are false."""
     joined = orders.join(order_outcomes(payments, **measures), "id_pedido", "left")
     return joined.fillna(False, ["paid", "declined", "lost"])

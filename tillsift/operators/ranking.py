@@ -7,13 +7,16 @@ from operator import or_
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillsift.functions.binding import named
 from tillsift.operators.joins import spread_join
 from tillsift.operators.ordered import magnitude_bucket
 
 Rank = Callable[[Column], Column]
 
 
-def first_per_group(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], size: int) -> DataFrame:
+def first_per_group(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], size: int
+) -> DataFrame:
     """Each group's first `size` rows, numbered from 1 in `place`.
 
     For sizes up to `spark.sql.optimizer.windowGroupLimitThreshold`, Spark applies the limit in every task
@@ -66,9 +69,10 @@ def values_at_ranks(
     buckets = located.where(reduce(or_, holds_rank, F.isnull("_bucket")))
 
     reached = F.col("_below") + F.sum("count").over(Window.partitionBy(*keys, "_bucket").orderBy(value))
+    found = {name: F.min(F.when(F.col("_reached") >= rank, F.col(value))) for name, rank in wanted.items()}
     return (
         spread_join(distinct, buckets, [*keys, "_bucket"], nulls_match=True)
         .withColumn("_reached", reached)
         .groupBy(*keys, *tallies)
-        .agg(*[F.min(F.when(F.col("_reached") >= rank, F.col(value))).alias(name) for name, rank in wanted.items()])
+        .agg(*named(found))
     )

@@ -1,7 +1,7 @@
 """What the queries return, stated in plain DuckDB SQL over the loaded tables.
 
-The statements lie in each package's `sql` folder. They are written for clarity instead of scale, and the tests
-compare the Spark jobs with them.
+The statements lie in each package's `sql` folder. They are written for clarity instead of scale, and the
+tests compare the Spark jobs with them.
 """
 
 from importlib.resources import files
@@ -15,4 +15,5 @@ def with_shared_relations(statement: str) -> str:
 
 def plain_sql(package: str, name: str) -> str:
     """The complete statement `<package>/sql/<name>.sql`."""
-    return with_shared_relations(files("tillsift").joinpath(package, "sql", f"{name}.sql").read_text(encoding="utf-8"))
+    statement = files("tillsift").joinpath(package, "sql", f"{name}.sql").read_text(encoding="utf-8")
+    return with_shared_relations(statement)

@@ -5,10 +5,11 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillsift.functions.times import utc_date
+from tillsift.functions.binding import once
 from tillsift.operators.orders import creation_time
 from tillsift.schemas import DELIVERED_ORDER_LINE, TEXT, layout
 from tillsift.sources.filesystem import Location
+from tillsift.sources.scratch import no_rows
 
 
 class OrderHistory:
@@ -31,24 +32,18 @@ class OrderHistory:
         that is compact only gains files, so a few late lines do not cost a rewrite of terabytes. Months that
         the load does not touch are left alone.
         """
-        month = F.substring(utc_date(creation_time(lines)).cast("string"), 1, 7)
-        arrived = lines.withColumn("order_month", F.coalesce(month, F.lit("unknown"))).select(self.SCHEMA.names)
-        # Both lists are bounded by the calendar.
-        months, days = arrived.agg(F.collect_set("order_month"), F.collect_set("data_arquivo")).first()
-
-        usage = {month: folder.usage() for month in months if (folder := self._folder(month)).exists()}
-        compact = [month for month, (files, size) in usage.items() if size >= files * self._small_file_bytes]
-        extended = set(compact) - self._months_holding(compact, days)
-        if extended:
-            self._write(arrived.where(F.col("order_month").isin(extended)), "append")
-        if rewritten := set(months) - extended:
-            kept = self.read().where(~F.col("data_arquivo").isin(days))
-            self._write(arrived.union(kept).where(F.col("order_month").isin(rewritten)), "overwrite")
+        is_timed = creation_time(lines).isNotNull()
+        month = F.when(is_timed, F.substring("data_criacao", 1, 7)).otherwise("unknown")
+        arrived = lines.withColumn("order_month", once(month)).select(self.SCHEMA.names)
+        if Location(self._spark, self._root).exists():
+            self._merge(arrived)
+        else:
+            self._write(arrived, "overwrite")
 
     def read(self, year: int | None = None) -> DataFrame:
         """The stored lines; with `year`, only that year's folders are read."""
         if not Location(self._spark, self._root).exists():
-            return self._spark.createDataFrame([], self.SCHEMA).limit(0)
+            return no_rows(self._spark, self.SCHEMA)
         lines = self._spark.read.schema(self.SCHEMA).parquet(self._root)
         return lines if year is None else lines.where(F.col("order_month").startswith(f"{year:04d}-"))
 
@@ -65,6 +60,18 @@ class OrderHistory:
             )
         )
 
+    def _merge(self, arrived: DataFrame) -> None:
+        # Both lists are bounded by the calendar.
+        months, days = arrived.agg(F.collect_set("order_month"), F.collect_set("data_arquivo")).first()
+        usage = {month: folder.usage() for month in months if (folder := self._folder(month)).exists()}
+        compact = [month for month, (files, size) in usage.items() if size >= files * self._small_file_bytes]
+        extended = set(compact) - self._months_holding(compact, days)
+        if extended:
+            self._write(arrived.where(F.col("order_month").isin(extended)), "append")
+        if rewritten := set(months) - extended:
+            kept = self.read().where(~F.col("data_arquivo").isin(days))
+            self._write(arrived.union(kept).where(F.col("order_month").isin(rewritten)), "overwrite")
+
     def _folder(self, month: str) -> Location:
         return Location(self._spark, f"{self._root}/order_month={month}")
 

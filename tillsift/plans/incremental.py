@@ -1,28 +1,29 @@
 """Tables that are kept current load by load, instead of being rebuilt."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillsift.functions.verdicts import is_fraud, is_legitimate_decline
-from tillsift.operators.joins import spread_join
+from tillsift.operators.joins import with_earlier_rows
 from tillsift.operators.orders import TOTAL_KEY, created_in, order_totals
 from tillsift.operators.payments import normalize_payments, processing_time
 from tillsift.plans.report import join_payments
 from tillsift.schemas import DAY, FLAG, INSTANT, NUMBER, REPORT, TEXT, layout
-from tillsift.sources.scratch import materialize
 from tillsift.sources.stored import KeyedTable, Load, StoredTable
 
 
 class IncrementalReport:
     """A stored report that always equals the report over everything merged into it.
 
-    Beside the report lies its evidence: each load's partial totals and legitimate declines. That is what lets
-    a late line correct a total, and a payment wait for an order that has not arrived yet.
+    Beside the report lies its evidence: each load's partial totals and legitimate declines. That is what
+    lets a late line correct a total, and a payment wait for an order that has not arrived yet.
     """
 
     def __init__(self, spark: SparkSession, root: str, year: int) -> None:
         self._year = year
-        self._evidence = StoredTable(spark, f"{root}/evidence", layout(REPORT, load=TEXT, side=TEXT), ["side"])
+        self._evidence = StoredTable(spark, f"{root}/evidence", layout(REPORT, side=TEXT), ["side"])
         self._report = KeyedTable(spark, f"{root}/report", REPORT, ["id_pedido"])
 
     def merge(self, lines: DataFrame, payments: DataFrame, load: Load) -> None:
@@ -30,22 +31,27 @@ class IncrementalReport:
 
         A load that was applied before is ignored, and one that was interrupted is completed.
         """
-        if self._report.holds(load):
+        if self._evidence.holds(load):
             return
-        label = f"{load.name}/{load.number}"
-        self._evidence.add(self._evidence_in(lines, payments).withColumn("load", F.lit(label)), load)
-
-        evidence = self._evidence.read()
-        # Written out so that Spark knows their size: a few ids then filter the evidence without shuffling it.
-        touched = materialize(evidence.where(F.col("load") == label).select("id_pedido").distinct())
-        relevant = spread_join(evidence, touched, "id_pedido", "semi")
-        totals = (
-            relevant.where(F.col("side") == "total")
-            .groupBy(*TOTAL_KEY)
-            .agg(F.sum("valor_total_pedido").alias("valor_total_pedido"))
-        )
-        declines = relevant.where(F.col("side") == "decline").select("id_pedido", "forma_pagamento")
-        self._report.add(join_payments(totals, declines), load)
+        with self._evidence.adding(self._evidence_in(lines, payments), load) as arrived:
+            evidence = with_earlier_rows(arrived, self._evidence.read(), "id_pedido")
+            totals = (
+                evidence.where(F.col("side") == "total")
+                .groupBy(*TOTAL_KEY)
+                .agg(F.sum("valor_total_pedido").alias("valor_total_pedido"))
+            )
+            declines = evidence.where(F.col("side") == "decline").select("id_pedido", "forma_pagamento")
+            self._report.add(join_payments(totals, declines))
+
+    def catch_up(self, lines: DataFrame, payments: DataFrame, last_day: date) -> None:
+        """Merge the rows of two whole tables that were delivered since the last call, up to `last_day`.
+
+        The store remembers how far it has come, so a skipped or repeated call loses and repeats nothing.
+        """
+        is_new = F.col("data_arquivo") <= last_day
+        if reached := self._evidence.last_number("deliveries"):
+            is_new &= F.col("data_arquivo") > date.fromordinal(reached)
+        self.merge(lines.where(is_new), payments.where(is_new), Load("deliveries", last_day.toordinal()))
 
     def read(self) -> DataFrame:
         """The current report, in no particular order."""
@@ -60,8 +66,8 @@ class IncrementalReport:
 class LatestPayments:
     """Each order's latest payment.
 
-    The winner is a maximum, so neither the order of loads nor a replay can change it, and an old attempt that
-    is delivered late never replaces a newer one.
+    The winner is a maximum, so neither the order of loads nor a replay can change it, and an old attempt
+    that is delivered late never replaces a newer one.
     """
 
     # After the id, in order of precedence. Null is lowest.
@@ -87,7 +93,8 @@ class LatestPayments:
         )
         stored = self._table.read_keys(arrived.select("id_pedido").distinct())
         winner = F.max(F.struct(*self.SCHEMA.names[1:])).alias("winner")
-        self._table.add(arrived.union(stored).groupBy("id_pedido").agg(winner).select("id_pedido", "winner.*"))
+        winners = arrived.union(stored).groupBy("id_pedido").agg(winner)
+        self._table.add(winners.select("id_pedido", "winner.*"))
 
     def read(self) -> DataFrame:
         """One row per order."""

@@ -15,6 +15,7 @@ from tillsift.schemas import FLAT_PAYMENT, FRAUD_CHECK, INTEGER, TEXT, TYPED_ORD
 from tillsift.sources.order_records import parse_order_records
 from tillsift.sources.payment_records import parse_payment_records, require_order_id
 from tillsift.sources.raw_lines import first_lines, has_content
+from tillsift.sources.scratch import temporary_table
 from tillsift.sources.sinks import write_report
 from tillsift.sources.stored import StoredTable
 
@@ -35,16 +36,16 @@ class IngestedFeed(ABC):
 
     def load(self, raw: DataFrame) -> None:
         """Take in the lines of whole files. Files that were loaded before add nothing."""
-        new_files = first_lines(raw).join(self.files(), "arquivo", "anti")
-        if new_files.isEmpty():
-            return
-        records = self._parse(spread_join(raw.where(has_content()), new_files, "arquivo"))
-        faulty = F.isnotnull("fault")
-        judged = records.withColumns(
-            {"part": F.when(faulty, "quarantine").otherwise("accepted"), "texto": F.when(faulty, F.col("texto"))}
-        )
-        listing = new_files.withColumn("part", F.lit("files"))
-        self._table.add(judged.unionByName(listing, allowMissingColumns=True))
+        unseen = self._files_in(raw).join(self.files(), "arquivo", "anti")
+        # Written out so that Spark knows the list's size. A short one then reaches the lines by broadcast.
+        with temporary_table(raw.sparkSession, unseen) as new_files:
+            if not new_files.isEmpty():
+                self._table.add(self._sorted_into_parts(raw, new_files))
+
+    def read(self) -> DataFrame:
+        """Every record with its verdict: accepted ones have their fields, others a `fault` and `texto`."""
+        columns = [*self.origin.names, "fault", *self.fields.names, "texto"]
+        return self._parts("accepted", "quarantine").select(columns)
 
     def accepted(self) -> DataFrame:
         """The typed records, with the place that each came from."""
@@ -54,10 +55,6 @@ class IngestedFeed(ABC):
         """The bad records: their place, their `fault` and the raw line."""
         return self._parts("quarantine").select(*self.origin.names, "fault", "texto")
 
-    def records(self) -> DataFrame:
-        """Every record with its verdict: `fault` is null for the accepted ones."""
-        return self._parts("accepted", "quarantine").select(*self.origin.names, "fault", *self.fields.names)
-
     def files(self) -> DataFrame:
         """The names of the loaded files."""
         return self._parts("files").select("arquivo")
@@ -65,9 +62,22 @@ class IngestedFeed(ABC):
     def _parts(self, *names: str) -> DataFrame:
         return self._table.read().where(F.col("part").isin(*names))
 
+    def _sorted_into_parts(self, raw: DataFrame, files: DataFrame) -> DataFrame:
+        faulty = F.isnotnull("fault")
+        records = (
+            self._parse(spread_join(raw.where(has_content()), files, "arquivo"))
+            .withColumn("part", F.when(faulty, "quarantine").otherwise("accepted"))
+            .withColumn("texto", F.when(faulty, F.col("texto")))
+        )
+        return records.unionByName(files.withColumn("part", F.lit("files")), allowMissingColumns=True)
+
+    @abstractmethod
+    def _files_in(self, raw: DataFrame) -> DataFrame:
+        """One row per `arquivo`, with whatever the parser has to know about the file."""
+
     @abstractmethod
     def _parse(self, lines: DataFrame) -> DataFrame:
-        """Turn non-blank lines, each with its file's `first_line`, into records with a `fault`."""
+        """Turn non-blank lines, each with its file's row of `_files_in`, into records with a `fault`."""
 
 
 class IngestedOrderLines(IngestedFeed):
@@ -76,6 +86,9 @@ class IngestedOrderLines(IngestedFeed):
     origin = layout(arquivo=TEXT, linha=INTEGER)
     fields = TYPED_ORDER_LINE
 
+    def _files_in(self, raw: DataFrame) -> DataFrame:
+        return first_lines(raw)
+
     def _parse(self, lines: DataFrame) -> DataFrame:
         return parse_order_records(lines.where(F.col("linha") > F.col("first_line")))
 
@@ -88,7 +101,11 @@ class IngestedPayments(IngestedFeed):
 
     def nested(self) -> DataFrame:
         """The accepted payments with the fraud check nested again, as the analyses expect them."""
-        return self.accepted().withColumn("avaliacao_fraude", F.struct(*FRAUD_CHECK.names)).drop(*FRAUD_CHECK.names)
+        check = FRAUD_CHECK.names
+        return self.accepted().withColumn("avaliacao_fraude", F.struct(*check)).drop(*check)
+
+    def _files_in(self, raw: DataFrame) -> DataFrame:
+        return raw.select("arquivo").distinct()
 
     def _parse(self, lines: DataFrame) -> DataFrame:
         return require_order_id(parse_payment_records(lines))

@@ -35,7 +35,8 @@ class YearlyReports:
     def backfill(self, lines: DataFrame, payments: DataFrame) -> None:
         """Replace the whole table, building every year in one pass over the input."""
         rows = report_rows(lines, payments, None).withColumn("report_year", utc_year(F.col("data_pedido")))
-        sort_report(rows, "report_year").write.parquet(self._root, mode="overwrite", partitionBy="report_year")
+        writer = sort_report(rows, "report_year").write
+        writer.parquet(self._root, mode="overwrite", partitionBy="report_year")
 
     def rebuild(self, lines: DataFrame, payments: DataFrame, year: int) -> None:
         """Replace one year, even by an empty report, without touching the files of any other."""

@@ -1,7 +1,7 @@
 """The report and the table-building jobs, each over a folder of loaded tables.
 
-Jobs that store something do so in scratch space and return what they stored. To keep a table, use its class
-with a folder of your own.
+Jobs that store something do so in scratch space and return what they stored. To keep a table, use its command
+or its class with a folder of your own.
 """
 
 from datetime import date
@@ -23,7 +23,9 @@ from tillsift.sources.sinks import read_report, write_report
 from tillsift.sources.tables import read_feeds, read_table
 
 
-def declined_legitimate_report(spark: SparkSession, folder: str, year: int = DEFAULT_REPORT_YEAR) -> DataFrame:
+def declined_legitimate_report(
+    spark: SparkSession, folder: str, year: int = DEFAULT_REPORT_YEAR
+) -> DataFrame:
     """The year's orders with a payment declined although the fraud check found it legitimate, sorted."""
     return report.declined_legitimate_report(*read_feeds(spark, folder), year)
 
@@ -74,19 +76,20 @@ def ingest_order_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Load the raw order files into a typed table and a quarantine, giving each record's verdict."""
     ingested = IngestedOrderLines(spark, scratch_path(spark, "pedidos"))
     ingested.load(read_table(spark, folder, "pedidos_csv"))
-    return ingested.records()
+    return ingested.read().drop("texto")
 
 
 def ingest_payments(spark: SparkSession, folder: str) -> DataFrame:
     """Load the raw payment files into a flat table and a quarantine, giving each record's verdict."""
     ingested = IngestedPayments(spark, scratch_path(spark, "pagamentos"))
     ingested.load(read_table(spark, folder, "pagamentos_json"))
-    return ingested.records()
+    return ingested.read().drop("texto")
 
 
 def report_from_dirty_files(spark: SparkSession, folder: str, year: int = DEFAULT_REPORT_YEAR) -> DataFrame:
     """The year's report from the raw files, with malformed lines set aside."""
-    raw_orders, raw_payments = read_table(spark, folder, "pedidos_csv"), read_table(spark, folder, "pagamentos_json")
+    raw_orders = read_table(spark, folder, "pedidos_csv")
+    raw_payments = read_table(spark, folder, "pagamentos_json")
     output = scratch_path(spark, "report")
     write_tolerant_report(raw_orders, raw_payments, scratch_path(spark, "ingested"), output, year)
     return read_report(spark, output)

@@ -44,12 +44,8 @@ def orders_with_payments(lines: DataFrame, payments: DataFrame) -> DataFrame:
 
 
 def join_payments(totals: DataFrame, payments: DataFrame) -> DataFrame:
-    """Pair totals and payments that have the same non-null order id.
-
-    Null ids are removed from the payments only. Under a plain equality Spark would also skip order lines
-    without an id at the scan, and a malformed time on such a line would go unnoticed.
-    """
-    return spread_join(totals, payments.where(F.isnotnull("id_pedido")), "id_pedido", nulls_match=True)
+    """Pair totals and payments that have the same non-null order id, however many an order has."""
+    return spread_join(totals, payments, "id_pedido")
 
 
 def sort_report(rows: DataFrame, *leading: str) -> DataFrame:

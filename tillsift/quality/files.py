@@ -62,8 +62,8 @@ def payment_key_drift(raw: DataFrame) -> DataFrame:
 def _skeleton(text: Column) -> Column:
     """The line with its string values emptied and its numbers cut to one digit.
 
-    Only valid tokens are shortened, so a broken line stays broken. Emptying also keeps the string "false" apart
-    from the boolean once both have been read as text.
+    Only valid tokens are shortened, so a broken line stays broken. Emptying also keeps the string "false"
+    apart from the boolean once both have been read as text.
     """
     return F.regexp_replace(text, f"{_KEY}|{_STRING}|{_NUMBER}", "$1$2$3$4$5")
 

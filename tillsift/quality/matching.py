@@ -4,12 +4,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillsift.functions.amounts import finite_sum, is_positive, same_amount
+from tillsift.functions.binding import once
 from tillsift.functions.spellings import plain_order_id
 from tillsift.functions.verdicts import is_approved
 from tillsift.operators.joins import spread_join
-from tillsift.operators.ordered import hot_keys, scan, time_slices
+from tillsift.operators.ordered import scan
 from tillsift.operators.orders import order_headers
-from tillsift.operators.payments import order_attempts
+from tillsift.operators.payments import hot_orders, order_attempts
 
 
 def orders_without_payment(lines: DataFrame, payments: DataFrame) -> DataFrame:
@@ -26,8 +27,8 @@ def orphan_payments(lines: DataFrame, payments: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("payment_count"), F.count_if(is_approved()).alias("approved_count"))
         .join(order_ids, "id_pedido", "anti")
     )
-    plain = plain_order_id(F.col("id_pedido")).alias("plain_id")
-    spellings = order_ids.groupBy(plain).agg(F.min("id_pedido").alias("likely_order"))
+    plain = once(plain_order_id(F.col("id_pedido"))).alias("plain_id")
+    spellings = order_ids.select("*", plain).groupBy("plain_id").agg(F.min("id_pedido").alias("likely_order"))
     return spread_join(orphans.select("*", plain), spellings, "plain_id", "left").drop("plain_id")
 
 
@@ -39,7 +40,10 @@ def payment_reconciliation(lines: DataFrame, payments: DataFrame) -> DataFrame:
         .select("id_pedido", approval.alias("approval"))
         .distinct()
         .groupBy("id_pedido")
-        .agg(finite_sum(F.col("approval.valor_pagamento")).alias("paid_value"), F.count("approval").alias("approvals"))
+        .agg(
+            finite_sum(F.col("approval.valor_pagamento")).alias("paid_value"),
+            F.count("approval").alias("approvals"),
+        )
     )
     ordered = order_headers(lines).select("id_pedido", "order_value")
     verdict = (
@@ -60,7 +64,9 @@ def double_charges(payments: DataFrame) -> DataFrame:
     """
     keys = ["id_pedido", "valor_pagamento"]
     approved = payments.where(is_approved() & is_positive(F.col("valor_pagamento")))
-    charges = order_attempts(approved).select(*keys, F.col("processed_at").alias("charged_at")).distinct()
-    slices = time_slices(hot_keys(approved, "id_pedido"), "charged_at")
-    linked = scan(charges, keys, ["charged_at"], slices, nearest={"previous_at": F.col("charged_at")})
+    hot = hot_orders(approved)
+    timed = order_attempts(approved).select(*keys, F.col("processed_at").alias("charged_at"))
+    charges = hot.gather(timed).distinct()
+    previous = {"previous_at": F.col("charged_at")}
+    linked = scan(charges, keys, ["charged_at"], hot.slices("charged_at"), nearest=previous)
     return linked.where(F.isnotnull("previous_at"))

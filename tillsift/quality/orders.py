@@ -32,17 +32,17 @@ def split_orders(lines: DataFrame) -> DataFrame:
 
     `total_count` is the number of totals that the report makes of the order.
     """
-    variants = lines.where(F.isnotnull("id_pedido")).groupBy("id_pedido", "uf", "data_criacao", "id_cliente").count()
-    split = (
-        variants.groupBy("id_pedido")
-        .agg(F.count("*").alias("variants"), F.sum("count").alias("line_count"))
-        .where(F.col("variants") > 1)
-    )
+    compared = ["uf", "data_criacao", "id_cliente"]
+    identified = lines.where(F.isnotnull("id_pedido"))
+    # The hash skips nulls, so their places are hashed too.
+    variant = F.xxhash64(*compared, *map(F.isnull, compared))
+    split = identified.groupBy("id_pedido").agg((F.min(variant) < F.max(variant)).alias("varies"))
     # Each distinct count multiplies the rows to shuffle, so they are taken only for the few split orders.
     return (
-        spread_join(variants, split, "id_pedido")
-        .groupBy("id_pedido", "line_count")
+        spread_join(identified, split.where("varies"), "id_pedido", "semi")
+        .groupBy("id_pedido")
         .agg(
+            F.count("*").alias("line_count"),
             F.count_distinct(F.struct("uf")).alias("state_count"),
             F.count_distinct(F.struct("data_criacao")).alias("time_count"),
             F.count_distinct(F.struct("id_cliente")).alias("customer_count"),

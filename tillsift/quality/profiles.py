@@ -9,65 +9,57 @@ from tillsift.functions.amounts import finite, is_positive
 from tillsift.functions.times import utc_date
 from tillsift.functions.verdicts import fraud_score, is_fraud
 from tillsift.operators.days import fill_quiet_days
-from tillsift.operators.orders import creation_time
+from tillsift.operators.orders import creation_time, with_region
 from tillsift.operators.payments import flatten_payments, processing_time
-from tillsift.schemas import FLAG, INTEGER, NUMBER, ORDER_LINE, PAYMENT_METHODS, TEXT
+from tillsift.schemas import ORDER_LINE, PAYMENT_METHODS
 
 _UUID = r"\A\p{XDigit}{8}-\p{XDigit}{4}-\p{XDigit}{4}-\p{XDigit}{4}-\p{XDigit}{12}\z"
-_VALUE_SLOTS = {"text": TEXT, "number": NUMBER, "integer": INTEGER, "flag": FLAG}
 
 
 def column_profile(lines: DataFrame, payments: DataFrame) -> DataFrame:
-    """Per input field: rows, nulls, exact distinct values, the finite range and the longest text.
+    """Per input field: rows, nulls, exact distinct values, the finite range and the longest text."""
+    of_lines = _profile(lines.select(ORDER_LINE.names), "pedidos")
+    return of_lines.union(_profile(flatten_payments(payments), "pagamentos"))
 
-    Each table is read once. Its cells are counted by field and value, which collapses frequent values before
-    the shuffle, and all measures follow from those counts.
+
+def _profile(table: DataFrame, table_name: str) -> DataFrame:
+    """Count each field's values in one pass, and derive all measures from those counts.
+
+    Frequent values collapse before the shuffle. In a row of counts every field but one is null.
     """
-    cells = _cells(lines.select(ORDER_LINE.names), "pedidos").union(_cells(flatten_payments(payments), "pagamentos"))
-    number = F.coalesce("number", F.col("integer").cast("double"))
-    empty = number.isNull() & F.isnull("text") & F.isnull("flag")
+    fields = table.columns
+    counted_field = F.coalesce(*[F.when(F.grouping(name) == 0, name) for name in fields])
+    counts = table.groupingSets([[name] for name in fields], *fields).agg(
+        counted_field.alias("column_name"), F.count("*").alias("rows")
+    )
+    # Keeps the fields of an empty table in the profile.
+    zeros = table.sparkSession.range(1, numPartitions=1).select(
+        F.explode(F.lit(fields)).alias("column_name"), F.lit(0).alias("rows")
+    )
+
+    text = F.coalesce(*[name for name, kind in table.dtypes if kind == "string"])
+    number = finite(F.coalesce(*[name for name, kind in table.dtypes if kind in ("double", "bigint")]))
+    filled = F.greatest(*map(F.isnotnull, fields))
     return (
-        cells.groupBy("table_name", "column_name", *_VALUE_SLOTS)
-        .agg(F.count("present").alias("count"))
-        .groupBy("table_name", "column_name")
+        counts.unionByName(zeros, allowMissingColumns=True)
+        .groupBy(F.lit(table_name).alias("table_name"), "column_name")
         .agg(
-            F.sum("count").alias("row_count"),
-            F.sum(F.when(empty, F.col("count")).otherwise(0)).alias("null_count"),
-            F.count_if(~empty).alias("distinct_count"),
-            F.min(finite(number)).alias("min_value"),
-            F.max(finite(number)).alias("max_value"),
-            F.max(F.length("text")).alias("max_length"),
+            F.sum("rows").alias("row_count"),
+            F.sum(F.when(filled, 0).otherwise(F.col("rows"))).alias("null_count"),
+            F.count_if(filled).alias("distinct_count"),
+            F.min(number).alias("min_value"),
+            F.max(number).alias("max_value"),
+            F.max(F.length(text)).alias("max_length"),
         )
     )
 
 
-def _cells(table: DataFrame, name: str) -> DataFrame:
-    """One row per cell, with its value in the slot for its type.
-
-    An extra row that is not `present` keeps the fields of an empty table in the profile.
-    """
-    cells = [
-        F.struct(
-            F.lit(field.name).alias("column_name"),
-            *[
-                (F.col(field.name) if field.dataType == kind else F.lit(None).cast(kind)).alias(slot)
-                for slot, kind in _VALUE_SLOTS.items()
-            ],
-        )
-        for field in table.schema
-    ]
-    absent = table.sparkSession.range(1, numPartitions=1).select(F.lit(None).alias("present"))
-    padded = table.withColumn("present", F.lit(True)).unionByName(absent, allowMissingColumns=True)
-    return padded.select(F.lit(name).alias("table_name"), "present", F.inline(F.array(*cells)))
-
-
 def input_rule_violations(lines: DataFrame, payments: DataFrame, states: DataFrame) -> DataFrame:
     """Per delivery month, the rows that break each rule the feeds declare. Null breaks every rule."""
-    known_states = states.select("uf", F.lit(True).alias("known_state"))
     line_rules = {
         "order_id": F.col("id_pedido").rlike(_UUID),
         "order_time": creation_time(lines).isNotNull(),
-        "state": F.col("known_state"),
+        "state": F.isnotnull("regiao"),
         "price": is_positive(F.col("valor_unitario")),
         "quantity": F.col("quantidade") > 0,
     }
@@ -79,7 +71,7 @@ def input_rule_violations(lines: DataFrame, payments: DataFrame, states: DataFra
         "fraud_flag": is_fraud().isNotNull(),
         "score": fraud_score().between(0, 1),
     }
-    on_lines = _violations(lines.join(known_states, "uf", "left"), line_rules)
+    on_lines = _violations(with_region(lines, states), line_rules)
     return on_lines.union(_violations(payments, payment_rules))
 
 

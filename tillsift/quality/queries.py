@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillsift.quality import files, matching, orders, profiles, report_audit
+from tillsift.quality import cleaning, files, matching, orders, profiles, report_audit
 from tillsift.schemas import DEFAULT_REPORT_YEAR
 from tillsift.sources.tables import read_feeds, read_table
 
@@ -77,6 +77,16 @@ def report_restatement_diff(spark: SparkSession, folder: str, year: int = DEFAUL
     return report_audit.report_restatement_diff(*read_feeds(spark, folder), year)
 
 
+def report_settling_curve(spark: SparkSession, folder: str, year: int = DEFAULT_REPORT_YEAR) -> DataFrame:
+    """How many days it takes until the rows of the year's report are final."""
+    return report_audit.report_settling_curve(*read_feeds(spark, folder), year)
+
+
+def cleaned_report(spark: SparkSession, folder: str, year: int = DEFAULT_REPORT_YEAR) -> DataFrame:
+    """The year's report after repairing spellings and dropping copies in both feeds."""
+    return cleaning.cleaned_report(*read_feeds(spark, folder), year)
+
+
 def report_audit_sample(spark: SparkSession, folder: str, year: int = DEFAULT_REPORT_YEAR) -> DataFrame:
     """Twenty reported orders per state, drawn by a rule that auditors can repeat."""
     return report_audit.report_audit_sample(*read_feeds(spark, folder), year)

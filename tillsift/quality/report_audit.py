@@ -1,15 +1,15 @@
-"""Questions that an auditor asks of the report: what it drops, what changed, and a sample to review."""
+"""Questions that an auditor asks of the report: what it drops, what changed, when it is final."""
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillsift.functions.amounts import same_amount
-from tillsift.functions.times import utc_year
+from tillsift.functions.times import utc_date, utc_year
 from tillsift.functions.verdicts import is_approved, is_fraud, is_legitimate_decline
 from tillsift.operators.joins import spread_join
-from tillsift.operators.orders import TOTAL_KEY, created_in, creation_time, normalize_order_lines, order_headers
+from tillsift.operators.orders import created_in, creation_time, order_headers, order_totals
 from tillsift.operators.ranking import first_per_group
 from tillsift.plans.report import join_payments, report_rows
 
@@ -24,7 +24,9 @@ def report_exclusion_reasons(lines: DataFrame, payments: DataFrame, year: int) -
     )
     attempts = payments.groupBy("id_pedido", "forma_pagamento", own_reason.alias("own_reason")).count()
     orders = order_headers(lines, in_year=F.bool_or(utc_year(creation_time(lines)) == year))
-    order_reason = F.when(F.isnull("in_year"), "no_time").when(F.col("in_year"), "reported").otherwise("other_year")
+    order_reason = (
+        F.when(F.isnull("in_year"), "no_time").when(F.col("in_year"), "reported").otherwise("other_year")
+    )
     reason = (
         F.when(F.isnull("id_pedido"), "no_id")
         .when(F.isnull("line_count"), "no_order")
@@ -45,16 +47,12 @@ def report_restatement_diff(
     The close defaults to the year's last day. Both versions come out of one pass over each feed.
     """
     in_time = F.col("data_arquivo") <= (closed_on or date(year, 12, 31))
-    totals = (
-        normalize_order_lines(lines, "data_arquivo")
-        .where(created_in(year))
-        .groupBy(*TOTAL_KEY)
-        .agg(
-            F.bool_or(in_time).alias("known_before"),
-            F.sum(F.when(in_time, F.col("valor_item"))).alias("early_total"),
-            F.sum("valor_item").alias("total_after"),
-        )
-    )
+    totals = order_totals(
+        lines,
+        "data_arquivo",
+        known_before=F.bool_or(in_time),
+        early_total=F.sum(F.when(in_time, F.col("valor_item"))),
+    ).where(created_in(year))
     declines = (
         payments.where(is_legitimate_decline())
         .groupBy("id_pedido", "forma_pagamento")
@@ -69,18 +67,39 @@ def report_restatement_diff(
         rows_before.alias("rows_before"),
         "rows_after",
         F.when(rows_before > 0, F.col("early_total")).alias("total_before"),
-        "total_after",
+        F.col("valor_total_pedido").alias("total_after"),
     )
     same_total = same_amount(F.col("total_before"), F.col("total_after"))
     return versions.where((F.col("rows_before") != F.col("rows_after")) | ~same_total)
 
 
+def report_settling_curve(lines: DataFrame, payments: DataFrame, year: int) -> DataFrame:
+    """How many days after an order's creation its report rows are final: how long to wait before closing.
+
+    A row is final once its payment and the last line of its total have been delivered. `settled_share` is
+    the share of all the year's rows that are final within `lag_days`.
+    """
+    totals = order_totals(lines, "data_arquivo", completed_on=F.max("data_arquivo")).where(created_in(year))
+    declines = payments.where(is_legitimate_decline()).groupBy("id_pedido", "data_arquivo").count()
+    lag = F.datediff(F.greatest("completed_on", "data_arquivo"), utc_date(F.col("data_pedido")))
+    # One row per day of lag is left, so the calendar bounds these windows.
+    rows = F.sum("report_rows")
+    return (
+        join_payments(totals, declines)
+        .groupBy(lag.alias("lag_days"))
+        .agg(F.sum("count").alias("report_rows"))
+        .withColumn("settled_share", rows.over(Window.orderBy("lag_days")) / rows.over(Window.partitionBy()))
+    )
+
+
 def report_audit_sample(lines: DataFrame, payments: DataFrame, year: int, size: int = 20) -> DataFrame:
     """Per state, the `size` reported orders with the lowest SHA-256 of their id.
 
     The draw needs no seed, so auditors can repeat it with any tool.
     """
-    orders = report_rows(lines, payments, year).groupBy("uf", "id_pedido").agg(F.count("*").alias("report_rows"))
+    rows = report_rows(lines, payments, year)
+    orders = rows.groupBy("uf", "id_pedido").agg(F.count("*").alias("report_rows"))
+    # Using `report_rows` here too keeps both branches' plans alike, so that Spark computes the report once.
     states = orders.groupBy("uf").agg(F.count_if(F.col("report_rows") > 0).alias("state_orders"))
     drawn = first_per_group(orders, ["uf"], [F.sha2("id_pedido", 256)], size)
     sample = spread_join(drawn, states, "uf", nulls_match=True)

@@ -15,6 +15,23 @@ WITH lines AS (
                 THEN try_cast(data_processamento AS TIMESTAMP) END AS processed_at,
            status IS FALSE AND avaliacao_fraude.fraude IS FALSE AS legit_decline
     FROM pagamentos
+), spelled_payments AS (
+    SELECT *, CASE upper(left(trim(forma_pagamento, ' '), 3))
+                  WHEN 'PIX' THEN 'PIX' WHEN 'BOL' THEN 'BOLETO' WHEN 'CAR' THEN 'CARTAO_CREDITO'
+                  ELSE 'OTHER' END AS method
+    FROM payments
+), legitimate_days AS (
+    SELECT forma_pagamento, processed_at::DATE AS payment_day, count(*) AS payment_count,
+           count(*) FILTER (NOT status) AS declines, declines / payment_count AS decline_rate
+    FROM payments
+    WHERE NOT fraude AND status IS NOT NULL AND forma_pagamento IS NOT NULL AND processed_at IS NOT NULL
+    GROUP BY 1, 2
+), daily_decline_rates AS (
+    SELECT *, (declines >= 5 AND decline_rate > 2 * baseline_rate) IS TRUE AS spike
+    FROM (SELECT *, (SELECT sum(b.declines) / sum(b.payment_count) FROM legitimate_days AS b
+                     WHERE b.forma_pagamento = d.forma_pagamento
+                       AND d.payment_day - b.payment_day BETWEEN 1 AND 28) AS baseline_rate
+          FROM legitimate_days AS d)
 ), totals AS (
     SELECT id_pedido, uf, created_at AS data_pedido, year(created_at)::INTEGER AS order_year,
            sum(amount) AS valor_total_pedido, count(*) AS line_count

@@ -6,7 +6,7 @@ A path may be a file, a folder, a URI or a pattern, and files may be plain or co
 from collections.abc import Sequence
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillsift.schemas import ORDER_LINE, PAYMENT
@@ -26,8 +26,13 @@ def path_list(paths: Paths) -> list[str]:
     return [paths] if isinstance(paths, str) else list(paths)
 
 
+def delivery_day(path: Column) -> Column:
+    """The day in a path such as `loja/pedidos-2025-03-01.csv.gz`; null if it names none."""
+    return F.regexp_extract(path, _LAST_DELIVERY_DAY, 1).try_cast("date")
+
+
 def require_files(rows: DataFrame, paths: Paths) -> DataFrame:
-    """Refuse a scan without files. Spark refuses a pattern that matches nothing, but not an empty folder."""
+    """Refuse a scan without files. Spark refuses a pattern without a match, but not an empty folder."""
     if not reads_any_file(rows):
         raise FileNotFoundError(f"No file at {paths}")
     return rows
@@ -54,12 +59,14 @@ def read_payments(spark: SparkSession, paths: Paths, *, dated: bool = False, **o
 
 def stream_order_lines(spark: SparkSession, path: str, *, dated: bool = False, **options) -> DataFrame:
     """`read_order_lines` for files as they arrive. `maxBytesPerTrigger` in `options` bounds a batch."""
-    return _fully_parsed(spark.readStream.options(**_STRICT_CSV | options).schema(ORDER_LINE).csv(path), dated)
+    scan = spark.readStream.options(**_STRICT_CSV | options).schema(ORDER_LINE).csv(path)
+    return _fully_parsed(scan, dated)
 
 
 def stream_payments(spark: SparkSession, path: str, *, dated: bool = False, **options) -> DataFrame:
     """`read_payments` for files as they arrive. `maxBytesPerTrigger` in `options` bounds a batch."""
-    return _fully_parsed(spark.readStream.options(**_STRICT_JSON | options).schema(PAYMENT).json(path), dated)
+    scan = spark.readStream.options(**_STRICT_JSON | options).schema(PAYMENT).json(path)
+    return _fully_parsed(scan, dated)
 
 
 def _fully_parsed(scan: DataFrame, dated: bool) -> DataFrame:
@@ -70,6 +77,5 @@ def _fully_parsed(scan: DataFrame, dated: bool) -> DataFrame:
     """
     filled = [F.count(name).alias(name) for name in scan.columns]
     if dated:
-        day = F.regexp_extract(F.col("_metadata.file_path"), _LAST_DELIVERY_DAY, 1)
-        scan = scan.withColumn("data_arquivo", day.try_cast("date"))
+        scan = scan.withColumn("data_arquivo", delivery_day(F.col("_metadata.file_path")))
     return scan.observe(f"filled_fields_{uuid4().hex}", *filled)

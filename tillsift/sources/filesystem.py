@@ -1,10 +1,20 @@
 """The few file operations that the DataFrame API lacks, on any file system that Spark can reach."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+from typing import NamedTuple
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
 
+class Usage(NamedTuple):
+    """A number of files and their size in bytes."""
+
+    files: int
+    size: int
+
+
 class Location:
     """A file or folder, addressed as Spark addresses it: by path or by URI."""
 
@@ -17,10 +27,10 @@ class Location:
         """Whether anything lies here."""
         return self._files.exists(self._path)
 
-    def usage(self) -> tuple[int, int]:
-        """The number of files here or below, and their size in bytes."""
+    def usage(self) -> Usage:
+        """What lies here or below."""
         summary = self._files.getContentSummary(self._path)
-        return summary.getFileCount(), summary.getLength()
+        return Usage(summary.getFileCount(), summary.getLength())
 
     def read_text(self) -> str:
         """The content of a small file."""
@@ -41,12 +51,25 @@ class Location:
         if self.exists() or not self._files.rename(draft, self._path):
             raise FileExistsError(self._path.toString())
 
-    def make_temporary_folder(self) -> None:
+    def make_folder_until_exit(self) -> None:
         """Make a new folder here that is removed again when the application ends."""
+        self._make_new_folder()
+        self._files.deleteOnExit(self._path)
+
+    @contextmanager
+    def folder_for_a_block(self) -> Iterator[None]:
+        """Make a new folder here that is removed again when the block ends."""
+        self._make_new_folder()
+        try:
+            yield
+        finally:
+            self._files.delete(self._path, True)
+
+    def _make_new_folder(self) -> None:
+        """Refuse a path that is in use, so that nothing is ever removed that was not made here."""
         if self.exists():
             raise FileExistsError(self._path.toString())
         self._files.mkdirs(self._path)
-        self._files.deleteOnExit(self._path)
 
 
 def reads_any_file(rows: DataFrame) -> bool:

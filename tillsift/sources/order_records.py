@@ -45,8 +45,9 @@ def parse_order_records(records: DataFrame) -> DataFrame:
     Beyond the faults of `format_fault`, `missing` is a record without id or time and `time` one whose time
     is invalid. The fields of a faulty record are null.
     """
+    fields = F.from_csv("texto", TEXT_FIELDS.simpleString(), SPLIT_OPTIONS)
     # A generator keeps the parser from being copied into each expression that uses a field.
-    split = records.select("*", F.inline(F.array(F.from_csv("texto", TEXT_FIELDS.simpleString(), SPLIT_OPTIONS))))
+    split = records.select("*", F.inline(F.array(fields)))
     fault = (
         format_fault()
         .when(F.isnull("id_pedido") | F.isnull("data_criacao"), "missing")

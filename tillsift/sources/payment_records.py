@@ -18,7 +18,7 @@ _ANY_OBJECT = layout(id_pedido=TEXT)
 
 
 def json_objects(text: Column, element: DataType) -> Column:
-    """The objects on a line that is one complete JSON object or array of objects of the given type, else null.
+    """The objects on a line that is exactly one JSON object, or array of them, of the type; else null.
 
     Spark stops reading after the first value and would overlook what follows it. So the line is parsed as the
     first of two items in an envelope. The second, a random seal, is found in its place only if the line is

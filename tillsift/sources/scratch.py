@@ -1,9 +1,13 @@
 """Intermediate results in shared storage, where the loss of an executor cannot harm them."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tillsift.sources.filesystem import Location
 
@@ -15,7 +19,7 @@ _run_folders: dict[tuple[str, str], str] = {}
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the cluster names in `spark.checkpoint.dir`.
 
-    Only a local session, whose tasks all see one disk, may do without and use the machine's temporary folder.
+    Only a local session, whose tasks all see one disk, may fall back on the machine's temporary folder.
     """
     if named := spark.conf.get(CHECKPOINT_DIR, None) or spark.sparkContext.getCheckpointDir():
         return named.rstrip("/")
@@ -30,7 +34,7 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     run = (spark.sparkContext.applicationId, shared)
     if run not in _run_folders:
         folder = f"{shared}/tillsift-{uuid4().hex}"
-        Location(spark, folder).make_temporary_folder()
+        Location(spark, folder).make_folder_until_exit()
         _run_folders[run] = folder
     return f"{_run_folders[run]}/{purpose}-{uuid4().hex}"
 
@@ -40,7 +44,23 @@ def materialize(rows: DataFrame) -> DataFrame:
 
     This cuts the lineage, and gives the planner the result's true size and a columnar layout.
     """
-    spark = rows.sparkSession
-    path = scratch_path(spark, "table")
+    return _written(rows.sparkSession, rows, scratch_path(rows.sparkSession, "table"))
+
+
+@contextmanager
+def temporary_table(spark: SparkSession, rows: DataFrame) -> Iterator[DataFrame]:
+    """`materialize` for the length of a block, so that a job that never ends does not pile up tables."""
+    folder = scratch_path(spark, "temporary")
+    with Location(spark, folder).folder_for_a_block():
+        yield _written(spark, rows, f"{folder}/table")
+
+
+def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+    """An empty table that the planner knows to be empty, and so prunes from joins and unions."""
+    nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
+    return spark.range(0).select(nulls).limit(0)
+
+
+def _written(spark: SparkSession, rows: DataFrame, path: str) -> DataFrame:
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)

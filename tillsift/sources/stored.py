@@ -6,7 +6,9 @@ they never see the folder of a run that stopped halfway. A table has one writer
 """
 
 import json
-from collections.abc import Sequence
+import logging
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field
 from functools import reduce
 from typing import NamedTuple
@@ -18,6 +20,9 @@ from pyspark.sql.types import StructType
 
 from tillsift.operators.joins import spread_join
 from tillsift.sources.filesystem import Location
+from tillsift.sources.scratch import no_rows
+
+_log = logging.getLogger(__name__)
 
 
 class Load(NamedTuple):
@@ -59,6 +64,10 @@ class StoredTable:
         """Whether the load has been applied."""
         return self._manifest().holds(load)
 
+    def last_number(self, name: str) -> int | None:
+        """The number of the latest load applied under a name, if there was one."""
+        return self._manifest().loads.get(name)
+
     def live_folders(self) -> list[str]:
         """The Parquet folders that make up the table. Any other is superseded or was never committed."""
         return [f"{self._root}/{folder}" for folder in self._manifest().folders]
@@ -66,7 +75,8 @@ class StoredTable:
     def stage(self, rows: DataFrame) -> str:
         """Write rows to a new folder that no reader sees yet, and return its name."""
         folder = f"write=v{self._known.version + 1}-{uuid4().hex}"
-        rows.select(self._schema.names).write.partitionBy(self._partition_by).parquet(f"{self._root}/{folder}")
+        writer = rows.select(self._schema.names).write.partitionBy(self._partition_by)
+        writer.parquet(f"{self._root}/{folder}")
         return folder
 
     def replace(self, rows: DataFrame, load: Load | None = None) -> None:
@@ -78,27 +88,42 @@ class StoredTable:
     def add(self, rows: DataFrame, load: Load | None = None) -> None:
         """Add the rows, unless the load has been applied."""
         before = self._manifest()
-        if before.holds(load):
-            return
-        after = self._commit(before, [*before.folders, self.stage(rows)], load)
-        if len(after.folders) > self.most_folders:
-            self._fold_newest(after)
+        if not before.holds(load):
+            self._extend(before, self.stage(rows), load)
+
+    @contextmanager
+    def adding(self, rows: DataFrame, load: Load) -> Iterator[DataFrame]:
+        """Write the rows, lend them to a block, and add them only if the block succeeds.
+
+        The block updates what is derived from this table. It runs again after a stop, so it must be
+        repeatable; in return, a load that the table `holds` is known to be complete.
+        """
+        before = self._manifest()
+        folder = self.stage(rows)
+        yield self._scan([folder])
+        if not before.holds(load):
+            self._extend(before, folder, load)
 
     def _combine(self, folders: Sequence[str]) -> DataFrame:
         return self._scan(folders)
 
     def _scan(self, folders: Sequence[str]) -> DataFrame:
         if not folders:
-            return self._spark.createDataFrame([], self._schema).limit(0)
+            return no_rows(self._spark, self._schema)
         reader = self._spark.read.schema(self._schema).option("basePath", self._root)
         return reader.parquet(*[f"{self._root}/{folder}" for folder in folders]).select(self._schema.names)
 
+    def _extend(self, before: _Manifest, folder: str, load: Load | None) -> None:
+        after = self._commit(before, [*before.folders, folder], load)
+        if len(after.folders) > self.most_folders:
+            self._fold_newest(after)
+
     def _fold_newest(self, manifest: _Manifest) -> None:
         """Rewrite the newest folders as one, stopping at the first that outweighs all after it.
 
         Large old folders are thus left alone, and a row is rewritten only a logarithmic number of times.
         """
-        sizes = [Location(self._spark, f"{self._root}/{folder}").usage()[1] for folder in manifest.folders]
+        sizes = [Location(self._spark, f"{self._root}/{folder}").usage().size for folder in manifest.folders]
         start = len(sizes) - 2
         while start > 0 and sizes[start - 1] <= sum(sizes[start:]):
             start -= 1
@@ -121,9 +146,11 @@ class StoredTable:
         return self._known
 
     def _commit(self, before: _Manifest, folders: list[str], load: Load | None) -> _Manifest:
-        after = _Manifest(before.version + 1, folders, before.loads | ({load.name: load.number} if load else {}))
+        loads = before.loads | ({load.name: load.number} if load else {})
+        after = _Manifest(before.version + 1, folders, loads)
         self._manifest_file(after.version).create(json.dumps(asdict(after)))
         self._known = after
+        _log.info("Committed version %d of %s", after.version, self._root)
         return after
 
 

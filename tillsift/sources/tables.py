@@ -1,8 +1,11 @@
 """The loaded Parquet tables, which lie side by side in one folder as `<name>.parquet`."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillsift import schemas
+from tillsift.sources.feeds import Paths, delivery_day, read_order_lines, read_payments
+from tillsift.sources.raw_lines import read_raw_lines
 
 LAYOUTS = {
     "pedidos": schemas.DELIVERED_ORDER_LINE,
@@ -11,13 +14,37 @@ LAYOUTS = {
     "pagamentos_json": schemas.RAW_LINE,
     "estados": schemas.STATE,
 }
+DELIVERED_TABLES = ("pedidos", "pagamentos", "pedidos_csv", "pagamentos_json")
+
+_PARSED_READERS = {"pedidos": read_order_lines, "pagamentos": read_payments}
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """One table with its declared schema, so that no job runs to infer it."""
-    return spark.read.schema(LAYOUTS[name]).parquet(f"{folder}/{name}.parquet")
+    return spark.read.schema(LAYOUTS[name]).parquet(f"{folder}/{name}.parquet").select(LAYOUTS[name].names)
 
 
 def read_feeds(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
     """The order lines and the payments."""
     return read_table(spark, folder, "pedidos"), read_table(spark, folder, "pagamentos")
+
+
+def stream_table(spark: SparkSession, folder: str, name: str, **options) -> DataFrame:
+    """A table that only ever gains files, as a stream of those files with the declared schema."""
+    return spark.readStream.options(**options).schema(LAYOUTS[name]).parquet(f"{folder}/{name}.parquet")
+
+
+def load_table(spark: SparkSession, folder: str, name: str, files: Paths) -> None:
+    """Load all the files of some delivery days into a table, with one folder per day.
+
+    `pedidos` and `pagamentos` are parsed strictly, while `pedidos_csv` and `pagamentos_json` keep the raw
+    lines. A day that is loaded again replaces its rows, so a rerun is safe.
+    """
+    if LAYOUTS[name] == schemas.RAW_LINE:
+        rows = read_raw_lines(spark, files).withColumn("data_arquivo", delivery_day(F.col("arquivo")))
+    else:
+        rows = _PARSED_READERS[name](spark, files, dated=True)
+    undated = F.raise_error(f"A file of {name} has no delivery day in its path").cast("date")
+    dated = rows.withColumn("data_arquivo", F.coalesce("data_arquivo", undated))
+    writer = dated.write.option("partitionOverwriteMode", "dynamic")
+    writer.parquet(f"{folder}/{name}.parquet", mode="overwrite", partitionBy="data_arquivo")

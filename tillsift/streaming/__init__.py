@@ -1,5 +1,5 @@
 """Structured Streaming jobs. They take streaming DataFrames, such as `tillsift.sources.feeds` reads.
 
-Deliveries can be more than a year late and must still count, so no job drops rows by a watermark. What a job
-remembers lies in RocksDB or in Parquet tables, never on the heap.
+Deliveries can be more than a year late and must still count, so no job drops rows by a watermark. What a
+job remembers lies in RocksDB or in Parquet tables, never on the heap.
 """

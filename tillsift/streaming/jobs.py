@@ -9,18 +9,22 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tillsift.sources.stored import Load, StoredTable
 
+BatchHandler = Callable[[DataFrame, Load], None]
+
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Counting the state's rows for the progress report would cost a lookup with every write.
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
 class StreamJob(ABC):
     """A job that keeps its checkpoints and its output together under `root`, and resumes from there.
 
-    With `every`, such as `"1 minute"`, it runs continuously. Without, it works off what has arrived and ends.
+    With `every`, such as `"1 minute"`, it keeps running. Without, it works off what has arrived and ends.
     """
 
     def __init__(self, spark: SparkSession, root: str, every: str | None = None) -> None:
@@ -53,24 +57,20 @@ class StreamJob(ABC):
     def _store(self, changes: DataFrame, table: StoredTable, name: str) -> StreamingQuery:
         """Add the rows that each batch changes in a streaming aggregate to a table, exactly once."""
 
-        def write(batch: DataFrame, number: int) -> None:
-            if table.holds(Load(name, number)):
+        def write(batch: DataFrame, load: Load) -> None:
+            if table.holds(load):
                 # A replayed batch still has to run, or the aggregate's state would miss it.
                 batch.write.format("noop").mode("append").save()
             else:
-                table.add(batch, Load(name, number))
+                table.add(batch, load)
 
-        return self._launch(changes.writeStream.outputMode("update").foreachBatch(write), name)
+        return self._each_batch(changes, write, name)
 
-    def _each_batch(self, rows: DataFrame, handle: Callable[[DataFrame, Load], None], name: str) -> StreamingQuery:
-        """Give each batch, computed once however often it is used, to a handler that ignores replays."""
+    def _each_batch(self, rows: DataFrame, handle: BatchHandler, name: str) -> StreamingQuery:
+        """Give each batch to a handler. A replayed batch comes under the same `Load` as the first time."""
 
         def process(batch: DataFrame, number: int) -> None:
-            batch.persist()
-            try:
-                handle(batch, Load(name, number))
-            finally:
-                batch.unpersist()
+            handle(batch, Load(name, number))
 
         return self._launch(rows.writeStream.outputMode("update").foreachBatch(process), name)
 

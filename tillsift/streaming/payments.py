@@ -21,8 +21,8 @@ class PaymentIngest(StreamJob):
     def start(self, payments: DataFrame) -> list[StreamingQuery]:
         """A payment is new while its first batch is also its last; `current_timestamp` names the batch.
 
-        Unlike `dropDuplicates`, the aggregate collapses copies before the shuffle, so a flood of one payment
-        does not fall on a single task.
+        Unlike `dropDuplicates`, the aggregate collapses copies before the shuffle, so a flood of one
+        payment does not fall on a single task.
         """
         sightings = (
             flatten_payments(payments)
@@ -40,7 +40,12 @@ class OrderPaymentState(StreamJob):
     """Keep each order's state (`fraud`, `paid`, `declined` or `unknown`), its counts and its time span."""
 
     SCHEMA = layout(
-        id_pedido=TEXT, order_state=TEXT, payment_count=INTEGER, declines=INTEGER, first_at=INSTANT, last_at=INSTANT
+        id_pedido=TEXT,
+        order_state=TEXT,
+        payment_count=INTEGER,
+        declines=INTEGER,
+        first_at=INSTANT,
+        last_at=INSTANT,
     )
 
     def __init__(self, spark: SparkSession, root: str, every: str | None = None) -> None:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillsift.functions.verdicts import is_legitimate_decline
-from tillsift.operators.orders import TOTAL_KEY, created_in, order_totals
+from tillsift.operators.orders import TOTAL_KEY, TOTALLED_COLUMNS, created_in, order_totals
 from tillsift.operators.payments import normalize_payments
 from tillsift.plans.incremental import IncrementalReport
 from tillsift.plans.report import join_payments
@@ -26,8 +26,8 @@ class NewPaymentsReport(StreamJob):
     def start(self, lines: DataFrame, payments: DataFrame) -> list[StreamingQuery]:
         """`lines` is a table and `payments` a stream. The lines are totalled once, not in every batch."""
         totals = order_totals(lines).where(created_in(self._year)).select(*TOTAL_KEY, "valor_total_pedido")
-        rows = join_payments(materialize(totals), normalize_payments(payments, where=is_legitimate_decline()))
-        return [self._append(rows.select(REPORT.names), "report")]
+        declines = normalize_payments(payments, where=is_legitimate_decline())
+        return [self._append(join_payments(materialize(totals), declines).select(REPORT.names), "report")]
 
     def read(self) -> DataFrame:
         return read_report(self._spark, f"{self._root}/report")
@@ -36,8 +36,8 @@ class NewPaymentsReport(StreamJob):
 class BothFeedsReport(StreamJob):
     """Keep the report current while lines and payments both stream in, in any order.
 
-    A stream-to-stream join can only append, so it could not correct a total. Each batch is instead merged into
-    an `IncrementalReport`, which also holds the payments whose order is still to come.
+    A stream-to-stream join can only append, so it could not correct a total. Each batch is instead merged
+    into an `IncrementalReport`, which also holds the payments whose order is still to come.
     """
 
     def __init__(self, spark: SparkSession, root: str, year: int, every: str | None = None) -> None:
@@ -46,13 +46,17 @@ class BothFeedsReport(StreamJob):
 
     def start(self, lines: DataFrame, payments: DataFrame) -> list[StreamingQuery]:
         """Both streams go through one query, so that the report has a single writer."""
-        as_lines = lines.select(F.struct("*").alias("line"))
-        both = as_lines.unionByName(payments.select(F.struct("*").alias("payment")), allowMissingColumns=True)
+        of_lines = lines.select(*TOTALLED_COLUMNS, F.lit(True).alias("is_line"))
+        of_payments = payments.where(is_legitimate_decline()).withColumn("is_line", F.lit(False))
+        both = of_lines.unionByName(of_payments, allowMissingColumns=True)
         return [self._each_batch(both, self._merge, "report")]
 
     def read(self) -> DataFrame:
         return self._report.read()
 
     def _merge(self, batch: DataFrame, load: Load) -> None:
-        lines, payments = (batch.where(F.isnotnull(side)).select(f"{side}.*") for side in ("line", "payment"))
-        self._report.merge(lines, payments, load)
+        batch.persist()
+        try:
+            self._report.merge(batch.where(F.col("is_line")), batch.where(~F.col("is_line")), load)
+        finally:
+            batch.unpersist()
