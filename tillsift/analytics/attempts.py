@@ -50,7 +50,7 @@ def retry_method_transitions(payments: DataFrame) -> DataFrame:
     sequence = ["processed_at", "status", "forma_pagamento"]
     decided = order_attempts(payments.where(F.isnotnull("status"))).select("id_pedido", *sequence)
     attempts = hot.gather(decided).distinct()
-    previous = {"previous": F.struct("status", "forma_pagamento")}
+    previous = {"previous": F.struct(*sequence)}
     return (
         scan(attempts, _ORDER, sequence, hot.slices("processed_at"), nearest=previous)
         .where(~F.col("previous.status"))

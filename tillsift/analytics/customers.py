@@ -15,6 +15,7 @@ from tillsift.functions.times import (
     utc_month,
 )
 from tillsift.functions.verdicts import is_legitimate_decline
+from tillsift.operators.hot_keys import any_part
 from tillsift.operators.joins import spread_join
 from tillsift.operators.ordered import scan
 from tillsift.operators.orders import creation_time, customer_orders, hot_customers
@@ -44,7 +45,8 @@ def customer_decline_streaks(lines: DataFrame, payments: DataFrame, least: int =
     """Runs of at least `least` consecutive orders of one customer that each met a legitimate decline."""
     orders = with_outcome(customer_orders(lines), payments.where(is_legitimate_decline()))
     sequence = ["created_at", "id_pedido"]
-    slices = hot_customers(lines).slices("created_at", _id_range())
+    hot = hot_customers(lines)
+    slices = hot.slices("created_at", hot.ordered_part(lines, "id_pedido"))
     # The orders of one run have the same number of unaffected orders before them.
     runs = scan(orders, _CUSTOMER, sequence, slices, totals={"run": (~F.col("declined")).cast("int")})
     return (
@@ -130,8 +132,8 @@ def reorders_after_decline(lines: DataFrame, payments: DataFrame, hours: int = 4
     """
     roles = F.when(F.col("lost"), F.lit([False, True])).otherwise(F.lit([False]))
     queue = with_outcome(_orders_with_baskets(lines), payments).withColumn("seeking", F.explode(roles))
-    sequence = ["created_at", "seeking", "id_pedido"]
-    slices = hot_customers(lines).slices("created_at", F.col("seeking"), _id_range())
+    sequence = ["created_at", "seeking"]
+    slices = hot_customers(lines).slices("created_at", F.col("seeking"), any_part("id_pedido"))
     candidate = F.when(~F.col("seeking"), F.struct("created_at", "id_pedido", "paid"))
     gap = seconds_between(F.col("created_at"), F.col("reorder.created_at")).cast("bigint")
     return (
@@ -147,11 +149,6 @@ def reorders_after_decline(lines: DataFrame, payments: DataFrame, hours: int = 4
     )
 
 
-def _id_range() -> Column:
-    """Divides the orders of one second among tasks, in a way that keeps their ids in order."""
-    return F.substring("id_pedido", 1, 2)
-
-
 def _orders_with_baskets(lines: DataFrame) -> DataFrame:
     """Orders that have a customer, a time and products, with a fingerprint of their set of products."""
     return (

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tillsift.functions.times import SECONDS_PER_DAY, plus_seconds, seconds_between
 from tillsift.functions.verdicts import is_declined, is_fraud
-from tillsift.operators.hot_keys import HotKeys
+from tillsift.operators.hot_keys import HotKeys, any_part
 from tillsift.operators.joins import spread_join
 from tillsift.operators.ordered import scan
 from tillsift.operators.orders import customer_orders, hot_customers
@@ -13,7 +13,6 @@ from tillsift.operators.payments import order_attempts
 
 _LOOK_BACKS = {"orders_24h": SECONDS_PER_DAY, "orders_30d": 30 * SECONDS_PER_DAY}
 _BAD_PAYMENTS = ("declines", "frauds")
-_PARTS_OF_A_SECOND = 64
 
 
 def order_risk_features(lines: DataFrame, payments: DataFrame) -> DataFrame:
@@ -95,9 +94,9 @@ def _from_timeline(events: DataFrame, hot: HotKeys) -> DataFrame:
     expiries = [entry(is_effect=True, delay=seconds, **{name: -1}) for name, seconds in _LOOK_BACKS.items()]
     entries = F.when(F.isnull("id_pedido"), F.array(payment)).otherwise(F.array(reading, arrival, *expiries))
     # Entries of one kind within a second do not affect each other, so any split of them is valid.
-    part = F.pmod(F.hash("id_pedido"), F.lit(_PARTS_OF_A_SECOND))
-    counts = [*_BAD_PAYMENTS, "own_declines", "own_frauds"]
-    timeline = events.withColumn("part", part).select("id_cliente", "part", *counts, F.inline(entries))
+    timeline = events.withColumn("part", any_part("id_pedido")).select(
+        "id_cliente", "part", *_BAD_PAYMENTS, "own_declines", "own_frauds", F.inline(entries)
+    )
 
     is_arrival = F.col("orders_24h") > 0
     return _features(

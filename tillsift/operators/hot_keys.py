@@ -12,6 +12,7 @@ HOT_KEY_ROWS = "spark.tillsift.hotKeyRows"
 _DEFAULT_HOT_KEY_ROWS = 20_000
 _SAMPLED_ROWS_PER_HOT_KEY = 50
 _MOST_LISTED_KEYS = 1_000
+_PARTS_OF_A_SECOND = 64
 
 
 @dataclass(frozen=True)
@@ -28,17 +29,30 @@ class HotKeys:
     def slices(self, instant: str, *tie_breakers: Column) -> list[Column]:
         """Slices for a `scan` along `instant`: days for hot keys, and seconds too where a day is too much.
 
-        `tie_breakers` divide a second further.
+        `tie_breakers`, such as `any_part` or `ordered_part`, divide a second further.
         """
         second = F.struct(F.unix_seconds(instant), *tie_breakers)
         levels = [(self.overall, utc_date(F.col(instant))), (self.within_a_day, second)]
         return [F.when(hot, period) for hot, period in levels if hot is not None]
 
+    def ordered_part(self, rows: DataFrame, column: str) -> Column:
+        """A tie-breaker that never falls as the column rises: ranges between values drawn from `rows`."""
+        if self.within_a_day is None:
+            return F.lit(0)
+        values = rows.where(self.within_a_day).select(column).dropna()
+        edges = [row[0] for row in values.orderBy(F.hash(column)).take(_PARTS_OF_A_SECOND - 1)]
+        return F.size(F.filter(F.lit(edges), lambda edge: edge <= F.col(column)))
+
     def gather(self, rows: DataFrame) -> DataFrame:
         """Partition by the key if none is hot, so that an aggregate and a window share one shuffle."""
         return rows.repartition(self.key) if self.overall is None else rows
 
 
+def any_part(column: str) -> Column:
+    """A tie-breaker for rows whose order within a second does not matter."""
+    return F.pmod(F.hash(column), F.lit(_PARTS_OF_A_SECOND))
+
+
 def find_hot_keys(rows: DataFrame, key: str, time: Column) -> HotKeys:
     """Count a sample of the rows by key and by the day of `time`. Runs a small job.
 

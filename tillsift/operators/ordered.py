@@ -11,6 +11,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillsift.functions.binding import named
+
 _BUCKETS_PER_E_FOLD = 1_024
 
 
@@ -32,35 +34,30 @@ def scan(
 ) -> DataFrame:
     """Add columns that describe the same key's earlier rows, or its later rows if `ahead` is set.
 
-    Each of `totals` sums an expression over those rows, giving 0 without any. Each of `nearest` takes an
-    expression from the closest such row on which it is not null. A row never sees itself.
+    Each of `totals` sums an expression over those rows, giving 0 without any. Each of `nearest` is an
+    expression that rises along `order`, such as a time or a struct that starts with one; it gives the
+    greatest earlier value or the least later one, ignoring nulls. A row never sees itself.
 
     `slices` go from coarse to fine, must never fall along `order`, and are null for keys that need no
     splitting at that level. `HotKeys.slices` makes them for an order in time.
     """
     totals, nearest = totals or {}, nearest or {}
-    direction, closest = (F.desc, F.min_by) if ahead else (F.asc, F.max_by)
-
-    def summarise(level: DataFrame, groups: list[str], sequence: Sequence[str]) -> DataFrame:
-        place = F.struct(*sequence)
-        sums = [F.sum(name).alias(name) for name in totals]
-        edges = [closest(name, F.when(F.isnotnull(name), place)).alias(name) for name in nearest]
-        return level.where(F.isnotnull(groups[0])).groupBy(*keys, *groups).agg(*sums, *edges)
+    direction, closest = (F.desc, F.min) if ahead else (F.asc, F.max)
+    summaries = {name: F.sum(name) for name in totals} | {name: closest(name) for name in nearest}
 
     def scan_level(level: DataFrame, groups: list[str], sequence: Sequence[str]) -> DataFrame:
         ordering = [direction(name) for name in sequence]
         if groups:
-            carries = scan_level(summarise(level, groups, sequence), groups[:-1], groups[-1:])
+            summarised = level.where(F.isnotnull(groups[0])).groupBy(*keys, *groups).agg(*named(summaries))
+            carries = scan_level(summarised, groups[:-1], groups[-1:])
             level = level.unionByName(carries.withColumn("_carry", F.lit(True)), allowMissingColumns=True)
             ordering.insert(0, F.desc("_carry"))
         in_order = Window.partitionBy(*keys, *groups).orderBy(*ordering)
         seen = in_order.rowsBetween(Window.unboundedPreceding, -1)
-        scanned = level.withColumns(
-            {name: F.coalesce(F.sum(name).over(seen), F.lit(0)) for name in totals}
-            | {name: F.last(name, ignorenulls=True).over(seen) for name in nearest}
-        )
+        scanned = level.withColumns({name: summary.over(seen) for name, summary in summaries.items()})
         return scanned.where(F.isnull("_carry")).drop("_carry") if groups else scanned
 
     named_slices = {f"_slice_{depth}": expression for depth, expression in enumerate(slices)}
     measured = rows.withColumns({**named_slices, **totals, **nearest})
-    return scan_level(measured, list(named_slices), order).drop(*named_slices)
+    scanned = scan_level(measured, list(named_slices), order).drop(*named_slices)
+    return scanned.withColumns({name: F.coalesce(name, F.lit(0)) for name in totals})
