@@ -1,4 +1,4 @@
-"""Equi-joins whose hot keys adaptive execution can always split."""
+"""Equi-joins that do not send a hot key's rows to one task."""
 
 from collections.abc import Sequence
 
@@ -39,3 +39,13 @@ def with_earlier_rows(arrived: DataFrame, earlier: DataFrame, key: str) -> DataF
     If `arrived` is a small written table, Spark filters `earlier` by broadcast and never shuffles it.
     """
     return arrived.unionByName(spread_join(earlier, arrived.select(key).distinct(), key, "semi"))
+
+
+def without_keys(summaries: DataFrame, others: DataFrame, key: str) -> DataFrame:
+    """The rows of an aggregate by `key` whose key does not occur in `others`.
+
+    Spark may move an anti join below the aggregate, where one task would get all the rows of a hot key. An
+    outer join stays where it is.
+    """
+    present = others.select(key).distinct().withColumn("_present", F.lit(True))
+    return summaries.join(present, key, "left").where(F.isnull("_present")).drop("_present")

@@ -52,7 +52,8 @@ def sort_report(rows: DataFrame, *leading: str) -> DataFrame:
     """Sort by `leading` and then in report order: ascending, text by bytes, nulls first.
 
     The last tie-breaker is the task that a row comes from. It lets the range partitioner divide the copies
-    of a heavily repeated row, which would otherwise all go to one task and one file.
+    of a heavily repeated row, which would otherwise all go to one task and one file. The partitioner reads
+    its input twice, so the small result is shuffled first; that costs less than running the join again.
     """
-    tagged = rows.withColumn("_task", F.spark_partition_id())
+    tagged = rows.withColumn("_task", F.spark_partition_id()).repartition("id_pedido", "_task")
     return tagged.orderBy(*leading, *REPORT_ORDER, "id_pedido", "_task").drop("_task")

@@ -10,7 +10,8 @@ from tillsift.functions.spellings import declared_method, plain_order_id, state_
 from tillsift.plans.report import declined_legitimate_report
 from tillsift.schemas import ORDER_LINE, PAYMENT
 
-_UUID_GROUPS = r"\A([0-9a-f]{8})([0-9a-f]{4})([0-9a-f]{4})([0-9a-f]{4})([0-9a-f]{12})\z"
+_STANDARD_UUID = r"\A[0-9a-f]{8}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{12}\z"
+_BARE_UUID = r"\A([0-9a-f]{8})([0-9a-f]{4})([0-9a-f]{4})([0-9a-f]{4})([0-9a-f]{12})\z"
 
 
 def clean_order_lines(lines: DataFrame) -> DataFrame:
@@ -33,6 +34,6 @@ def cleaned_report(lines: DataFrame, payments: DataFrame, year: int) -> DataFram
 
 def _standard_id() -> Column:
     """A UUID in lower case with its four hyphens, however it was spelled. Any other id stays as it is."""
-    plain = plain_order_id(F.col("id_pedido"))
-    hyphenated = F.regexp_replace(plain, _UUID_GROUPS, "$1-$2-$3-$4-$5")
-    return F.when(hyphenated.contains("-"), hyphenated).otherwise(F.col("id_pedido"))
+    given = F.col("id_pedido")
+    hyphenated = F.regexp_replace(plain_order_id(given), _BARE_UUID, "$1-$2-$3-$4-$5")
+    return F.when(~given.rlike(_STANDARD_UUID) & hyphenated.contains("-"), hyphenated).otherwise(given)

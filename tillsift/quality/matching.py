@@ -7,29 +7,34 @@ from tillsift.functions.amounts import finite_sum, is_positive, same_amount
 from tillsift.functions.binding import once
 from tillsift.functions.spellings import plain_order_id
 from tillsift.functions.verdicts import is_approved
-from tillsift.operators.joins import spread_join
+from tillsift.operators.joins import spread_join, without_keys
 from tillsift.operators.ordered import scan
 from tillsift.operators.orders import order_headers
 from tillsift.operators.payments import hot_orders, order_attempts
+from tillsift.sources.scratch import materialize
 
 
 def orders_without_payment(lines: DataFrame, payments: DataFrame) -> DataFrame:
     """The orders for which no payment attempt of any status ever arrived."""
-    return order_headers(lines).join(payments.select("id_pedido").distinct(), "id_pedido", "anti")
+    return without_keys(order_headers(lines), payments, "id_pedido")
 
 
 def orphan_payments(lines: DataFrame, payments: DataFrame) -> DataFrame:
     """Payment ids that match no order. `likely_order` differs only in case, spaces or hyphens."""
-    order_ids = lines.select("id_pedido").dropna().distinct()
-    orphans = (
+    paid_for = (
         payments.where(F.isnotnull("id_pedido"))
         .groupBy("id_pedido")
         .agg(F.count("*").alias("payment_count"), F.count_if(is_approved()).alias("approved_count"))
-        .join(order_ids, "id_pedido", "anti")
     )
-    plain = once(plain_order_id(F.col("id_pedido"))).alias("plain_id")
-    spellings = order_ids.select("*", plain).groupBy("plain_id").agg(F.min("id_pedido").alias("likely_order"))
-    return spread_join(orphans.select("*", plain), spellings, "plain_id", "left").drop("plain_id")
+    plain = once(plain_order_id(F.col("id_pedido")))
+    orphans = materialize(without_keys(paid_for, lines, "id_pedido").withColumn("plain_id", plain))
+    orders = lines.select("id_pedido").dropna().withColumn("plain_id", plain)
+    meant = (
+        spread_join(orders, orphans.select("plain_id").distinct(), "plain_id", "semi")
+        .groupBy("plain_id")
+        .agg(F.min("id_pedido").alias("likely_order"))
+    )
+    return spread_join(orphans, meant, "plain_id", "left").drop("plain_id")
 
 
 def payment_reconciliation(lines: DataFrame, payments: DataFrame) -> DataFrame:

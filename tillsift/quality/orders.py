@@ -18,7 +18,8 @@ def repeated_order_lines(lines: DataFrame) -> DataFrame:
         lines.groupBy(ORDER_LINE.names)
         .agg(
             F.count("*").alias("copies"),
-            F.count_distinct("data_arquivo").alias("delivery_days"),
+            # The calendar bounds this set, and a distinct count would shuffle all lines a second time.
+            F.size(F.collect_set("data_arquivo")).cast("bigint").alias("delivery_days"),
             F.min("data_arquivo").alias("first_delivery"),
             F.max("data_arquivo").alias("last_delivery"),
         )
