@@ -1,6 +1,7 @@
 """Judging raw records and files. The bad lines are corrupted on purpose."""
 
 import json
+import time
 
 from tests.building import HEADER, NOON, csv_text, data_files, json_text, line, payment, raw_frame, write_file
 from tests.comparing import assert_same_rows, rows_of
@@ -65,6 +66,12 @@ def test_each_order_record_gets_the_first_fault_that_applies(spark):
     assert dict(rows_of(judged.select("texto", "fault"))) == ORDER_FAULTS
 
 
+def test_a_file_without_line_ends_is_a_fault_while_a_huge_quoted_field_is_kept_whole(spark):
+    run_together, product = csv_text(line("a")) * 50_000, 'x";' * 300_000
+    judged = parse_order_records(raw_frame(spark, file=[run_together, csv_text(line("b", product=product))]))
+    assert rows_of(judged.select("fault", "produto")) == [("fields", None), (None, product)]
+
+
 def test_each_payment_line_gets_its_fault(spark):
     judged = parse_payment_records(raw_frame(spark, file=PAYMENT_FAULTS))
     assert_same_rows(rows_of(judged.select("texto", "fault")), list(PAYMENT_FAULTS.items()))
@@ -150,6 +157,13 @@ def test_header_verdicts(spark):
     assert_same_rows(rows_of(audit.drop("header_text")), [(name, name, int(name == "ok")) for name in files])
 
 
+def test_key_drift_skips_a_long_cut_off_string_in_linear_time(spark):
+    whole = json.dumps({"note": 'said "no" ' * 100_000})
+    started = time.monotonic()
+    found = rows_of(payment_key_drift(raw_frame(spark, file=[whole, whole[:-2]])))
+    assert found == [("note", "string", 1, 1, False)] and time.monotonic() - started < 60
+
+
 def test_key_drift_tells_types_apart_and_takes_the_last_of_a_repeated_key(spark):
     texts = [
         '{"status": "false", "a": {"x": 1}, "a": {"b": 1, "b": {"deep": 1}}, "q\\"": "{\\\\", "": ""}',

@@ -121,6 +121,11 @@ def test_identical_customers_share_a_segment(spark):
     assert {row[1:] for row in rows_of(customer_segments(lines))} == {(0, 1, 10.0, 0)}
 
 
+def test_fewer_customers_than_segments_get_one_each(spark):
+    orders = [line("a", 5.0), line("b"), line("c", 900.0, customer=2, at="2025-01-01T00:00:00")]
+    assert {row[-1] for row in rows_of(customer_segments(lines_frame(spark, *orders)))} == {0, 1}
+
+
 def test_the_forecast_beats_the_mean_and_ignores_later_payments(spark, large_shop):
     counts = dict(rows_of(exact("daily_declines", large_shop)))
     mean = sum(count for day, count in counts.items() if day < CUTOFF) / (CUTOFF - min(counts)).days

@@ -7,7 +7,7 @@ from tillsift.functions.times import SECONDS_PER_HOUR, period_number
 from tillsift.functions.verdicts import ever, is_fraud
 from tillsift.operators.components import connected_components
 from tillsift.operators.joins import spread_join
-from tillsift.operators.orders import creation_time
+from tillsift.operators.orders import timed_lines
 from tillsift.operators.payments import having_payment
 from tillsift.sources.scratch import materialize
 
@@ -19,9 +19,9 @@ def fraud_ring_components(lines: DataFrame, payments: DataFrame) -> DataFrame:
     connects the same people with one link each.
     """
     occasion = ["produto", "uf", "hour"]
-    visits = (
-        having_payment(lines, payments, is_fraud())
-        .withColumn("hour", period_number(creation_time(lines), SECONDS_PER_HOUR))
+    visits = materialize(
+        timed_lines(having_payment(lines, payments, is_fraud()))
+        .withColumn("hour", period_number(F.col("created_at"), SECONDS_PER_HOUR))
         .select(*occasion, F.col("id_cliente").alias("a"))
         .dropna()
         .distinct()
@@ -61,7 +61,6 @@ def fraud_risk_propagation(
         return spread_join(edges, nodes.select(key, (F.col("value") / F.col("degree")).alias("share")), key)
 
     customers = edges.groupBy("id_cliente").agg(start.alias("value"), *about_node)
-    flagged_count = customers.agg(F.greatest(F.sum("value"), F.lit(1.0))).scalar()
     for _ in range(steps // 2):
         products = (
             shares_along_edges(customers, "id_cliente")
@@ -73,4 +72,5 @@ def fraud_risk_propagation(
             .groupBy("id_cliente")
             .agg(((1 - damping) * start + received).alias("value"), *about_node)
         )
+    flagged_count = edges.where("fraud").agg(F.greatest(F.count_distinct("id_cliente"), F.lit(1))).scalar()
     return customers.select("id_cliente", "flagged", (F.col("value") / flagged_count).alias("risk"))

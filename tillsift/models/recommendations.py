@@ -10,6 +10,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillsift.functions.binding import named
 from tillsift.functions.times import utc_date
 from tillsift.operators.joins import spread_join
 from tillsift.operators.ordered import magnitude_bucket, scan
@@ -46,7 +47,7 @@ def product_recommendations(lines: DataFrame, cutoff: date, size: int = 5, taste
 
 def _surprises(purchases: DataFrame, seeds: dict[str, str]) -> DataFrame:
     """Per product, a column for each taste with minus the logarithm of its probability under that taste."""
-    weight = F.least(F.lit(1.0), _FULL_WEIGHT_PRODUCTS / F.count("*"))
+    weight = _summable(F.least(F.lit(1.0), _FULL_WEIGHT_PRODUCTS / F.count("*")))
     seeded = F.when(F.col("produto").isin(*seeds.values()), F.col("produto"))
     buyers = purchases.groupBy("id_cliente").agg(weight.alias("weight"), F.collect_set(seeded).alias("seeds"))
 
@@ -64,7 +65,13 @@ def _surprises(purchases: DataFrame, seeds: dict[str, str]) -> DataFrame:
     totals = masses.agg(*[F.sum(name).alias(name) for name in ["overall", *seeds]]).first()
     prior = F.col("overall") * (_PRIOR_PURCHASES / totals["overall"])
     shares = {taste: (F.col(taste) + prior) / (totals[taste] + _PRIOR_PURCHASES) for taste in seeds}
-    return masses.select("produto", *[(-F.log(share)).alias(taste) for taste, share in shares.items()])
+    surprises = {taste: _summable(-F.log(share)) for taste, share in shares.items()}
+    return masses.select("produto", *named(surprises))
+
+
+def _summable(number: Column) -> Column:
+    """The next multiple of a small power of two. Sums of those are exact, so ties fall alike in every run."""
+    return F.ceil(number * 2**20) / 2**20
 
 
 def _closest_taste(purchases: DataFrame, surprises: DataFrame, tastes: list[str]) -> DataFrame:

@@ -42,5 +42,6 @@ def customer_segments(lines: DataFrame, segments: int = 5, seed: int = 1) -> Dat
         for log, (mean, spread) in zip(logs, scales)
     ]
     points = customers.withColumn("features", array_to_vector(F.array(point)))
-    model = KMeans(k=segments, seed=seed, maxIter=50, tol=0.01, predictionCol="segment").fit(points)
-    return model.transform(points).drop("features")
+    # The block solver fails when there are fewer distinct points than segments.
+    learner = KMeans(k=segments, seed=seed, maxIter=50, tol=0.01, solver="row", predictionCol="segment")
+    return learner.fit(points).transform(points).drop("features")

@@ -18,6 +18,8 @@ _CHARACTERS = r'(?:[^"\\\x00-\x1F]++|\\["\\/bfnrt]|\\u\p{XDigit}{4})*+'
 _KEY = rf'("{_CHARACTERS}"\s*+:)'
 _STRING = rf'("){_CHARACTERS}(")'
 _NUMBER = r"(?<=[:,\[\s])-?(?:(0)|([1-9])\d*+)(?:\.\d++)?(?=[,}\]\s])"
+# After a string that is not valid the rest is kept whole, or every quote in it would start a new search.
+_BROKEN_REST = r'("(?s:.*+))'
 
 
 def order_header_audit(raw: DataFrame) -> DataFrame:
@@ -65,7 +67,7 @@ def _skeleton(text: Column) -> Column:
     Only valid tokens are shortened, so a broken line stays broken. Emptying also keeps the string "false"
     apart from the boolean once both have been read as text.
     """
-    return F.regexp_replace(text, f"{_KEY}|{_STRING}|{_NUMBER}", "$1$2$3$4$5")
+    return F.regexp_replace(text, f"{_KEY}|{_STRING}|{_NUMBER}|{_BROKEN_REST}", "$1$2$3$4$5$6")
 
 
 def _members(parsed: Column, prefix: Column) -> Column:

@@ -11,15 +11,20 @@ from tillsift.functions.times import order_time
 from tillsift.schemas import ORDER_LINE, TEXT, layout
 from tillsift.sources.feeds import SEPARATOR
 
+# Spark's parser fails the job, in any mode, on a record with more fields than it has made room for.
+_MOST_FIELDS = 200_000
+
 TEXT_FIELDS = layout(**dict.fromkeys(ORDER_LINE.names, TEXT), unsplit=TEXT)
 SPLIT_OPTIONS = {
     "sep": SEPARATOR,
     "mode": "PERMISSIVE",
     "columnNameOfCorruptRecord": "unsplit",
     "columnPruning": "false",
+    "maxColumns": str(_MOST_FIELDS),
 }
 
 _DECIMAL = r"\A(?:NaN|[+-]?(?:\d++(?:\.\d*+)?|\.\d++)(?:[eE][+-]?\d++)?)\z"
+_OVER_SEVEN_FIELDS = r'\A(?>"(?:[^"\\]++|\\.)*+";|[^;]*+;){7}'
 _WHOLE = r"\A[+-]?\d++\z"
 
 
@@ -45,7 +50,10 @@ def parse_order_records(records: DataFrame) -> DataFrame:
     Beyond the faults of `format_fault`, `missing` is a record without id or time and `time` one whose time
     is invalid. The fields of a faulty record are null.
     """
-    fields = F.from_csv("texto", TEXT_FIELDS.simpleString(), SPLIT_OPTIONS)
+    # A file that lost its line ends is one huge record. A lone separator gets the same fault in its place.
+    runaway = (F.octet_length("texto") >= _MOST_FIELDS) & F.col("texto").rlike(_OVER_SEVEN_FIELDS)
+    text = F.when(runaway, SEPARATOR).otherwise(F.col("texto"))
+    fields = F.from_csv(text, TEXT_FIELDS.simpleString(), SPLIT_OPTIONS)
     # A generator keeps the parser from being copied into each expression that uses a field.
     split = records.select("*", F.inline(F.array(fields)))
     fault = (
