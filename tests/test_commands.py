@@ -109,6 +109,17 @@ def test_reports_can_be_published_and_backfilled(loaded):
     assert loaded.report("edition") == loaded.report("years") == REPORTED
 
 
+def test_a_report_can_be_published_from_the_history(loaded):
+    loaded.run("history @tables @history 2025-03-01 2025-03-09")
+    loaded.run("publish @tables @store --from-history @history", "export publish @store --output @edition")
+    assert loaded.report("edition") == REPORTED
+
+
+def test_a_mistyped_store_is_not_exported_as_empty(terminal, tmp_path):
+    assert terminal.status("export merge @nowhere --output @report") == cli.BAD_SETTINGS
+    assert not (tmp_path / "report").exists()
+
+
 def test_history_and_latest_payments_take_a_range_of_days(loaded):
     loaded.run("history @tables @history 2025-03-02 2025-03-09")
     assert loaded.rows("history", "id_pedido") == [("a",), ("b",), ("c",)]

@@ -41,6 +41,7 @@ _PARAMETERS = {
     "feed": {"choices": commands.INGESTED_FEEDS},
     "files": {"help": "a file, folder, URI or pattern"},
     "first_day": {"type": date.fromisoformat, "help": "yyyy-mm-dd, included"},
+    "from_history": {"help": "take the order lines from this store of `history`, reading only the year"},
     "job": {"choices": commands.STREAM_JOBS},
     "kept_by": {"choices": commands.STORES, "help": "the command or streaming job that keeps the store"},
     "last_day": {"type": date.fromisoformat, "help": "yyyy-mm-dd, included"},

@@ -20,6 +20,7 @@ from tillsift.plans.ingestion import IngestedOrderLines, IngestedPayments, write
 from tillsift.plans.publishing import PublishedReport, YearlyReports
 from tillsift.schemas import DEFAULT_REPORT_YEAR
 from tillsift.sources.feeds import read_order_lines, stream_order_lines, stream_payments
+from tillsift.sources.filesystem import Location
 from tillsift.sources.raw_lines import read_raw_lines
 from tillsift.sources.screening import screen_order_files, screen_payment_files
 from tillsift.sources.tables import load_table, read_feeds, read_table
@@ -112,9 +113,20 @@ def tolerant_report(
     write_tolerant_report(read_raw_lines(spark, orders), read_raw_lines(spark, payments), store, output, year)
 
 
-def publish(spark: SparkSession, tables: str, store: str, *, year: int = DEFAULT_REPORT_YEAR) -> None:
+def publish(
+    spark: SparkSession,
+    tables: str,
+    store: str,
+    *,
+    year: int = DEFAULT_REPORT_YEAR,
+    from_history: str | None = None,
+) -> None:
     """Replace the published report, so that readers see a complete old one or a complete new one."""
-    PublishedReport(spark, store).publish(*read_feeds(spark, tables), year)
+    if from_history:
+        lines = OrderHistory(spark, _existing(spark, from_history)).read(year)
+    else:
+        lines = read_table(spark, tables, "pedidos")
+    PublishedReport(spark, store).publish(lines, read_table(spark, tables, "pagamentos"), year)
 
 
 def backfill(spark: SparkSession, tables: str, store: str, *, year: int | None = None) -> None:
@@ -129,7 +141,10 @@ def backfill(spark: SparkSession, tables: str, store: str, *, year: int | None =
 def merge(
     spark: SparkSession, tables: str, store: str, last_day: date, *, year: int = DEFAULT_REPORT_YEAR
 ) -> None:
-    """Bring a stored report up to date with the deliveries that it lacks. Use one store per year."""
+    """Bring a stored report up to date with the delivery days that it lacks.
+
+    Use one store per year. A day is merged once, so it has to be loaded completely before.
+    """
     IncrementalReport(spark, store, year).catch_up(*read_feeds(spark, tables), last_day)
 
 
@@ -173,7 +188,8 @@ def export(
     """Write a store's current rows as a plain Parquet folder. Without --output, show the first rows."""
     kind = STORES[kept_by]
     # The year decides what a job adds to its store, not what is read from it.
-    _hand_over(kind(spark, store, **_year_if_taken(kind, DEFAULT_REPORT_YEAR)).read(), output, mode)
+    kept = kind(spark, _existing(spark, store), **_year_if_taken(kind, DEFAULT_REPORT_YEAR))
+    _hand_over(kept.read(), output, mode)
 
 
 def train(spark: SparkSession, task: str, tables: str, model: str, last_day: date) -> None:
@@ -206,6 +222,13 @@ COMMANDS = [
 ]
 
 
+def _existing(spark: SparkSession, store: str) -> str:
+    """A store that was never written reads as empty, which must not happen through a mistyped path."""
+    if not Location(spark, store).exists():
+        raise UsageError(f"There is no store at {store}")
+    return store
+
+
 def _takes_year(function: Callable) -> bool:
     return "year" in inspect.signature(function).parameters
 

@@ -1,27 +1,27 @@
-"""Predict an order's fate at checkout: fraud, a legitimate decline, or recovery from such a decline.
+"""Predict an order's fate: fraud, a legitimate decline, or recovery from such a decline.
 
-The three tasks differ in their labels and share one set of features. Of an order's payments the features see
-only one method, and of earlier orders only when the customer first appeared, so nothing leaks from the
-future.
+The three tasks differ in their labels and share one set of features. Of earlier orders the features see only
+when the customer first appeared. Of an order's payments they see the first one's method or, for recovery, the
+first legitimate decline's method and amount. So nothing leaks from the future.
 """
 
 from dataclasses import dataclass
 from datetime import date
 from itertools import pairwise
 
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import GeneralizedLinearRegression, GeneralizedLinearRegressionModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillsift.functions.amounts import finite, log_size
+from tillsift.functions.amounts import finite, is_positive, log_size
 from tillsift.functions.binding import named
 from tillsift.functions.spellings import declared_method
 from tillsift.functions.times import SECONDS_PER_DAY, seconds_between, utc_date, utc_hour
 from tillsift.functions.verdicts import is_declined, is_fraud, is_legitimate, is_legitimate_decline
 from tillsift.operators.joins import spread_join
 from tillsift.operators.orders import creation_time, order_headers
-from tillsift.operators.payments import first_method, order_outcomes, with_outcome
+from tillsift.operators.payments import first_method, first_payment, order_outcomes, with_outcome
 from tillsift.schemas import PAYMENT_METHODS
 from tillsift.sources.scratch import materialize
 
@@ -49,23 +49,23 @@ def checkout_facts(lines: DataFrame) -> DataFrame:
 
 def fraud_labels(payments: DataFrame) -> DataFrame:
     """`(id_pedido, method, label)` for the checked orders: did any check find fraud?"""
-    return _labelled(order_outcomes(payments, method=first_method(), label=F.bool_or(is_fraud())))
+    return _labelled_at_checkout(payments, F.bool_or(is_fraud()))
 
 
 def false_decline_labels(payments: DataFrame) -> DataFrame:
     """`(id_pedido, method, label)` for orders with a decided, legitimate payment: was any declined?"""
-    declined = F.bool_or(F.when(is_legitimate(), is_declined()))
-    return _labelled(order_outcomes(payments, method=first_method(), label=declined))
+    return _labelled_at_checkout(payments, F.bool_or(F.when(is_legitimate(), is_declined())))
 
 
 def recovery_labels(payments: DataFrame) -> DataFrame:
-    """`(id_pedido, method, label)` for legitimately declined orders, by the declined method: was it paid?"""
-    outcomes = order_outcomes(payments, method=first_method(among=is_legitimate_decline()))
-    return _labelled(outcomes.where("declined").withColumn("label", F.col("paid")))
-
-
-def _labelled(outcomes: DataFrame) -> DataFrame:
-    return outcomes.where(F.isnotnull("label")).select("id_pedido", "method", "label")
+    """`(id_pedido, method, amount, label)` for each order's first legitimate decline: was the order paid?"""
+    outcomes = order_outcomes(payments, decline=first_payment(among=is_legitimate_decline()))
+    return outcomes.where("declined").select(
+        "id_pedido",
+        F.col("decline.forma_pagamento").alias("method"),
+        F.col("decline.valor_pagamento").alias("amount"),
+        F.col("paid").alias("label"),
+    )
 
 
 LABELS = {"fraud": fraud_labels, "false-decline": false_decline_labels, "recovery": recovery_labels}
@@ -73,32 +73,34 @@ LABELS = {"fraud": fraud_labels, "false-decline": false_decline_labels, "recover
 
 @dataclass(frozen=True)
 class OrderClassifier:
-    """A logistic regression over `checkout_facts` with a `method` column."""
+    """A logistic regression over `checkout_facts` with a `method` column, and with an `amount` if known."""
 
-    model: LogisticRegressionModel
+    model: GeneralizedLinearRegressionModel
 
     @classmethod
     def fit(cls, examples: DataFrame) -> "OrderClassifier":
         """Learn the boolean `label`.
 
-        Examples are snapped to a grid of features and counted per cell. The optimiser's many passes then run
+        Examples are snapped to a grid of features and counted per cell. The solver's few passes then run
         over the cells, whose number stops growing with the orders. Two almost weightless blank examples, one
         of each label, keep the fit defined when history is empty or has only one label.
         """
-        snapped = {f"x{n}": F.rint(x / _GRID_STEP) * _GRID_STEP for n, x in enumerate(_features())}
+        snapped = {f"x{n}": F.rint(x / _GRID_STEP) * _GRID_STEP for n, x in enumerate(_features(examples))}
         cells = examples.select(*named(snapped), "label").groupBy(*snapped, "label").count()
         observed = cells.select(F.array(*snapped), F.col("label").cast("double"), "count")
         blanks = examples.sparkSession.range(2, numPartitions=1).select(
             F.array_repeat(F.lit(0.0), len(snapped)), F.col("id").cast("double"), F.lit(_PRIOR_WEIGHT)
         )
         training = materialize(observed.union(blanks).toDF("x", "label", "weight"))
-        learner = LogisticRegression(family="binomial", weightCol="weight", regParam=1e-3, tol=1e-4)
+        learner = GeneralizedLinearRegression(
+            family="binomial", weightCol="weight", predictionCol="probability", regParam=1e-3, tol=1e-3
+        )
         return cls(learner.fit(training.withColumn("features", array_to_vector("x"))))
 
     @classmethod
     def load(cls, path: str) -> "OrderClassifier":
         """The classifier that `save` left at the path."""
-        return cls(LogisticRegressionModel.load(path))
+        return cls(GeneralizedLinearRegressionModel.load(path))
 
     def save(self, path: str) -> None:
         """Keep the classifier in a new folder."""
@@ -106,8 +108,8 @@ class OrderClassifier:
 
     def score(self, orders: DataFrame) -> DataFrame:
         """The orders with the `probability` of a true label. Null and non-finite inputs are scored too."""
-        scored = self.model.transform(orders.withColumn("features", array_to_vector(F.array(_features()))))
-        return scored.select(*orders.columns, vector_to_array("probability")[1].alias("probability"))
+        features = array_to_vector(F.array(_features(orders)))
+        return self.model.transform(orders.withColumn("features", features)).drop("features")
 
 
 def learn(lines: DataFrame, labels: DataFrame, last_day: date) -> OrderClassifier:
@@ -159,12 +161,21 @@ def follow_up_queue(lines: DataFrame, payments: DataFrame, cutoff: date) -> Data
     )
 
 
-def _features() -> list[Column]:
+def _labelled_at_checkout(payments: DataFrame, label: Column) -> DataFrame:
+    outcomes = order_outcomes(payments, method=first_method(), label=label)
+    return outcomes.where(F.isnotnull("label")).select("id_pedido", "method", "label")
+
+
+def _features(orders: DataFrame) -> list[Column]:
+    value = F.col("order_value")
+    if "amount" in orders.columns:
+        # What was actually asked for is free of the lines' copies and wrong prices.
+        value = F.when(is_positive(F.col("amount")), F.col("amount")).otherwise(value)
     hour, method = utc_hour(F.col("created_at")), declared_method(F.col("method"))
     tenure_days = seconds_between(F.col("customer_since"), F.col("created_at")) / SECONDS_PER_DAY
-    sizes = [F.col("order_value"), F.col("top_price"), F.col("line_count"), F.col("units"), tenure_days]
+    sizes = [value, F.col("top_price"), F.col("line_count"), F.col("units"), tenure_days]
     flags = [
-        F.col("order_value") <= 0,
+        value <= 0,
         F.col("line_count") == 1,
         F.isnull("id_cliente"),
         tenure_days <= 0,

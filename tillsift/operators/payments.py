@@ -73,11 +73,16 @@ def order_outcomes(payments: DataFrame, **measures: Column) -> DataFrame:
     )
 
 
-def first_method(among: Column | None = None) -> Column:
-    """An aggregate: the method of the earliest payment that meets `among`. Untimed payments come last."""
+def first_payment(among: Column | None = None) -> Column:
+    """An aggregate: method and amount of the earliest payment that meets `among`. Untimed ones come last."""
     moment = F.coalesce(F.unix_micros(processing_time()), F.lit(2**63 - 1))
-    attempt = F.struct(moment, "forma_pagamento")
-    return F.min(attempt if among is None else F.when(among, attempt))["forma_pagamento"]
+    attempt = F.struct(moment, "forma_pagamento", "valor_pagamento")
+    return F.min(attempt if among is None else F.when(among, attempt))
+
+
+def first_method() -> Column:
+    """An aggregate: the method that was chosen at checkout."""
+    return first_payment()["forma_pagamento"]
 
 
 def having_payment(rows: DataFrame, payments: DataFrame, condition: Column) -> DataFrame:
