@@ -1,4 +1,4 @@
-"""Analyses whose rules are easiest to see on rows small enough to check by hand."""
+"""Analyses whose rules are easiest to see on made-up rows that are few enough to check by hand."""
 
 from datetime import date, datetime
 

@@ -1,6 +1,6 @@
 """The commands, driven as an operator would: from delivered files to exported results.
 
-The malformed records are corrupted on purpose.
+All records, the malformed ones included, are made up for the tests.
 """
 
 from datetime import date

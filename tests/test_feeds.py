@@ -1,4 +1,4 @@
-"""The strict file readers. The malformed records are corrupted on purpose."""
+"""The strict file readers. The malformed records are made up for the tests."""
 
 from datetime import date
 from math import nan

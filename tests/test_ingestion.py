@@ -1,4 +1,4 @@
-"""Judging raw records and files. The bad lines are corrupted on purpose."""
+"""Checking raw records and files. The corrupted lines are made up for the tests."""
 
 import json
 import time

@@ -78,7 +78,7 @@ def test_bad_settings_are_refused_before_writing(spark, environment, tmp_path, w
 def test_a_failed_run_is_signalled_and_keeps_the_earlier_report(spark, environment, tmp_path):
     assert cli.main([], environment, spark) == 0
     assert cli.main([], environment | {"PEDIDOS_INPUT_PATH": f"{tmp_path}/none-*"}, spark) == cli.RUN_FAILED
-    # Corrupted on purpose, in a field that the report does not use.
+    # Made up for the test: corrupted in a field that the report does not use.
     write_file(tmp_path / "pagamentos-2025-03-02.json.gz", '{"status": true, "valor_pagamento": "much"}')
     assert cli.main([], environment, spark) == cli.RUN_FAILED
     assert written_ids(spark, environment) == ["new"]

@@ -112,7 +112,9 @@ def test_hot_keys_are_found_from_a_sample(spark):
 
 
 def test_a_crowded_second_is_divided_in_order_even_if_its_ids_share_a_prefix(spark):
-    rows = spark.range(50_000).select(F.lit(1).alias("key"), F.format_string("order-%06d", "id").alias("name"))
+    rows = spark.range(50_000).select(
+        F.lit(1).alias("key"), F.format_string("order-%06d", "id").alias("name")
+    )
     hot = find_hot_keys(rows, "key", F.timestamp_seconds(F.lit(0)))
     parts = [part for _, part in sorted(rows_of(rows.select("name", hot.ordered_part(rows, "name"))))]
     assert parts == sorted(parts) and max(Counter(parts).values()) < 0.15 * len(parts)

@@ -23,7 +23,7 @@ _BROKEN_REST = r'("(?s:.*+))'
 
 
 def order_header_audit(raw: DataFrame) -> DataFrame:
-    """Judge each order file's header as `ok`, `reordered`, `missing` or `different`.
+    """Class each order file's header as `ok`, `reordered`, `missing` or `different`.
 
     Columns are read by position, so a reordered file would load wrongly without any error, and a file
     without a header would lose its first record.

@@ -1,4 +1,4 @@
-"""Judge order records one by one, for loads that set bad input aside instead of stopping.
+"""Check order records one by one, for loads that set bad input aside instead of stopping.
 
 Spark's CSV parser splits a record into text fields. The numbers are checked here, because its own
 conversions also take forms such as `1.5d` and `Inf`, and cannot tell one kind of fault from another.

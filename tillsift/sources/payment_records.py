@@ -1,4 +1,4 @@
-"""Judge payment lines one by one, for loads that set bad input aside instead of stopping."""
+"""Check payment lines one by one, for loads that set bad input aside instead of stopping."""
 
 from secrets import token_hex
 
@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType
 
 from tillsift.functions.binding import let
-from tillsift.schemas import FLAT_PAYMENT, FRAUD_CHECK, INTEGER, PAYMENT, TEXT, layout
+from tillsift.schemas import FLAT_PAYMENT, FRAUD_CHECK, PAYMENT, TEXT, layout
 
 _STANDARD_JSON = {
     "allowSingleQuotes": "false",

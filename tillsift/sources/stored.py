@@ -99,10 +99,11 @@ class StoredTable:
         repeatable; in return, a load that the table `holds` is known to be complete.
         """
         before = self._manifest()
+        if before.holds(load):
+            raise ValueError(f"{self._root} already holds {load}")
         folder = self.stage(rows)
         yield self._scan([folder])
-        if not before.holds(load):
-            self._extend(before, folder, load)
+        self._extend(before, folder, load)
 
     def _combine(self, folders: Sequence[str]) -> DataFrame:
         return self._scan(folders)
