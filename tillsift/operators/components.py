@@ -37,10 +37,11 @@ def _simple_graph(links: DataFrame) -> DataFrame:
 def _leaders(edges: DataFrame, seed: int) -> DataFrame:
     """Each node picks the lowest priority among itself and its neighbours, and joins that node's pick.
 
-    Priorities are hashes, new in each pass: with the ids themselves, a chain of rising ids would lose only
-    a node or two per pass.
+    Every other pass goes by the ids themselves, which ends a star around its smallest node at once. The
+    passes between go by new hashes, because a chain of rising ids would lose only a node or two per pass.
     """
-    ends = [F.struct(F.xxhash64(F.lit(seed), end).alias("priority"), F.col(end).alias("id")) for end in "ab"]
+    priorities = {end: F.xxhash64(F.lit(seed), end) if seed % 2 else F.lit(0) for end in "ab"}
+    ends = [F.struct(priorities[end].alias("priority"), F.col(end).alias("id")) for end in "ab"]
     picks = (
         edges.select(F.explode(F.array("a", "b")).alias("node"), F.least(*ends).alias("best"))
         .groupBy("node")
