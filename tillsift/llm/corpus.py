@@ -9,6 +9,8 @@ from tillsift.sources.scratch import materialize
 
 WORD = r"[^\x20\x09-\x0D]+"
 MAX_LABELS = 1000
+MAX_FILTER_WORDS = 1 << 21
+ROW_KEY = ["doc_id", "text_hash"]
 
 
 def doc_id() -> Column:
@@ -21,6 +23,29 @@ def whole_text() -> Column:
     return F.coalesce(F.make_valid_utf8(F.col("text").cast("string")), F.lit("")).alias("text")
 
 
+def row_key() -> list[Column]:
+    """The columns of `ROW_KEY`. Rows that share an id, or have none, are told apart by their texts."""
+    return [doc_id(), F.xxhash64(whole_text()).alias("text_hash")]
+
+
+def maybe_among(keys: DataFrame) -> Column:
+    """Whether a row's `ROW_KEY` may be in a written table, so that the other rows can skip a join with it.
+
+    This is a Bloom filter of at most 16 MB. Beyond some ten million keys it fills up and lets more rows
+    through to the join, which decides.
+    """
+    size = min(keys.count() // 4 + 1, MAX_FILTER_WORDS)
+    hashed, one = F.xxhash64(*ROW_KEY), F.lit(1).cast("long")
+    place = F.pmod(F.shiftright(hashed, 12), F.lit(size))
+    bits = [F.call_function("shiftleft", one, F.shiftright(hashed, by).bitwiseAND(63).cast("int")) for by in (0, 6)]
+    mask = bits[0].bitwiseOR(bits[1])
+
+    blank = keys.sparkSession.range(size).select(F.col("id").alias("place"), F.lit(0).alias("mask"))
+    words = blank.union(keys.select(place, mask)).groupBy("place").agg(F.bit_or("mask").alias("mask"))
+    table = materialize(words.agg(F.sort_array(F.collect_list(F.struct("place", "mask")))["mask"].alias("words")))
+    return F.get(table.scalar(), place.cast("int")).bitwiseAND(mask) == mask
+
+
 def shard_count(documents: DataFrame, shard_bytes: int) -> int:
     """How many shards give each about `shard_bytes` of text at most, and each core at least one."""
     total = documents.agg(F.sum(F.octet_length(F.col("text").cast("string")))).first()[0] or 0

@@ -6,13 +6,14 @@ are reported only if a complementary part lies close by in the same scope. A sec
 parts, and either of those complements a secret. Blank lines and `[section]` headers divide a text into scopes.
 """
 
+import codecs
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillsift.functions.binding import let
-from tillsift.llm.corpus import doc_id, whole_text
+from tillsift.llm.corpus import ROW_KEY, maybe_among, row_key, whole_text
 from tillsift.operators.joins import spread_join
 from tillsift.sources.scratch import materialize
 
@@ -31,6 +32,7 @@ class Rule(NamedTuple):
 
 _ASSIGNED = r"""["']?\x20*[:=]\x20*["']?"""
 _ASSIGNED_SECRET = rf"(?i)(password|passwd|secret|token|api_?key){_ASSIGNED}([A-Za-z0-9+/_.=-]+)"
+_ACCOUNT_NAME = r"(?i)(?<![a-z])(user(_?name)?|login|(client|account|key)_?id)"
 _STRONG_VALUE_CHARS, _WEAK_VALUE_CHARS = 12, 4
 
 STRONG_KINDS = ("assign", "access", "hex")
@@ -38,7 +40,7 @@ RULES = (
     Rule("assign", SECRET, _ASSIGNED_SECRET),
     Rule("access", IDENTIFIER, r"AKIA[A-Z0-9]{14,}"),
     Rule("hex", SECRET, r"[0-9a-f]{16,}"),
-    Rule("account", IDENTIFIER, rf"(?i)(?<![a-z])(user(_?name)?|login|(client|account|key)_?id){_ASSIGNED}[\w.@-]{{3,}}"),
+    Rule("account", IDENTIFIER, rf"{_ACCOUNT_NAME}{_ASSIGNED}[\w.@-]{{3,}}"),
     Rule("opaque", SECRET, r"(?<![A-Za-z0-9+/])[A-Za-z0-9+/]{32,}={0,2}"),
     Rule("url_login", SECRET, r"://[^\s:/@]+:[^\s/@]+@"),
     Rule("url", ENDPOINT, r"""(?<![A-Za-z0-9+])[A-Za-z][A-Za-z0-9+]*+://[^\s"'<>]+"""),
@@ -47,9 +49,6 @@ RULES = (
 )
 KINDS = (*(rule.kind for rule in RULES), "short_assign")
 
-# Rows that share an id, or have none, are told apart by their texts.
-_DOCUMENT = ["doc_id", "text_hash"]
-
 
 def find_secrets(documents: DataFrame, *, reach: int = REACH) -> DataFrame:
     """`(doc_id, spans)` for each row, null and repeated ids included.
@@ -58,37 +57,47 @@ def find_secrets(documents: DataFrame, *, reach: int = REACH) -> DataFrame:
     ordered by start, then as in `KINDS`, and those of different kinds may overlap. A weak part needs its
     complement within `reach` characters. A null or empty text has no spans.
     """
-    return _with_spans(documents, reach).select("doc_id", "spans")
+    turn = F.array_position(F.lit(list(KINDS)), F.col("kind")).alias("turn")
+    in_order = F.sort_array(F.collect_list(F.struct("start", turn, "end", "kind")))
+    spans = F.transform(in_order, lambda span: span.dropFields("turn")).alias("spans")
+    found = _reported(documents, reach).groupBy(ROW_KEY).agg(spans)
+    rows = spread_join(documents.select(*row_key()), found, ROW_KEY, "left", nulls_match=True)
+    return rows.select("doc_id", F.coalesce("spans", F.array().cast(SPANS)).alias("spans"))
 
 
 def redact_secrets(documents: DataFrame, *, placeholder: str = "[SECRET]", reach: int = REACH) -> DataFrame:
-    """All rows and columns, with each run of overlapping spans in `text` replaced. Null stays null."""
-    row = F.col("row")
-    text = F.when(F.size("spans") > 0, _redacted(row["text"], F.col("spans"), placeholder)).otherwise(row["text"])
-    return _with_spans(documents, reach).select(row.withField("text", text).alias("row")).select("row.*")
+    """All rows and columns, with each run of touching or overlapping spans in `text` replaced.
 
-
-def _with_spans(documents: DataFrame, reach: int) -> DataFrame:
-    keys = [doc_id(), F.xxhash64(whole_text()).alias("text_hash")]
-    parts = materialize(_parts(documents.select(*keys, whole_text())))
+    A null text stays null. Rows without secrets are not shuffled.
+    """
+    before = Window.partitionBy(ROW_KEY).orderBy("start", "end").rowsBetween(Window.unboundedPreceding, -1)
+    spans = _reported(documents, reach).withColumn("covered", F.max("end").over(before))
+    opens_run = F.isnull("covered") | (F.col("start") > F.col("covered"))
+    gap = F.struct(F.coalesce("covered", F.lit(0)).alias("start"), F.col("start").alias("end"))
+    gaps = F.sort_array(F.collect_list(F.when(opens_run, gap))).alias("gaps")
+    cuts = materialize(spans.groupBy(ROW_KEY).agg(gaps, F.max("end").alias("tail")))
+
+    rows, suspect = documents.select(*row_key(), F.struct("*").alias("row"), whole_text()), maybe_among(cuts)
+    joined = spread_join(rows.where(suspect), cuts, ROW_KEY, "left", nulls_match=True)
+    text = F.when(F.isnotnull("tail"), _redacted(placeholder)).otherwise(F.col("row.text"))
+    redacted = joined.select(F.col("row").withField("text", text).alias("row"))
+    return redacted.select("row.*").union(rows.where(~suspect).select("row.*"))
+
+
+def _reported(documents: DataFrame, reach: int) -> DataFrame:
+    parts = materialize(_parts(documents.select(*row_key(), whole_text())))
     strong = F.col("kind").isin(*STRONG_KINDS)
-    reported = parts.where(strong).unionByName(_linked(parts.where(~strong), parts, reach))
-
-    turn = F.array_position(F.lit(list(KINDS)), F.col("kind")).alias("turn")
-    in_order = F.sort_array(F.collect_list(F.struct("start", turn, "end", "kind")))
-    spans = reported.groupBy(*_DOCUMENT).agg(F.transform(in_order, lambda span: span.dropFields("turn")).alias("spans"))
-    rows = spread_join(documents.select(*keys, F.struct("*").alias("row")), spans, _DOCUMENT, "left", nulls_match=True)
-    return rows.withColumn("spans", F.coalesce("spans", F.array().cast(SPANS)))
+    return parts.where(strong).unionByName(_linked(parts.where(~strong), parts, reach))
 
 
 def _parts(texts: DataFrame) -> DataFrame:
     """Every match with its place, role and scope. Only the matches' lengths leave the scan, not the texts."""
-    matches = texts.select(*_DOCUMENT, F.inline(F.concat(*map(_matches, RULES)))).distinct()
-    in_turn = Window.partitionBy(*_DOCUMENT, "rule").orderBy("turn")
-    placed = matches.repartition(*_DOCUMENT).withColumn("end", F.sum(F.col("gap") + F.col("length")).over(in_turn))
+    matches = texts.select(*ROW_KEY, F.inline(F.concat(*map(_matches, RULES)))).distinct()
+    in_turn = Window.partitionBy(*ROW_KEY, "rule").orderBy("turn")
+    placed = matches.repartition(*ROW_KEY).withColumn("end", F.sum(F.col("gap") + F.col("length")).over(in_turn))
     placed = placed.withColumn("start", F.col("end") - F.col("length"))
-    scope = F.count_if(F.col("rule") == "scope").over(Window.partitionBy(*_DOCUMENT).orderBy("start"))
-    parts = placed.select(*_DOCUMENT, scope.alias("scope"), "kind", "role", "start", "end")
+    scope = F.count_if(F.col("rule") == "scope").over(Window.partitionBy(*ROW_KEY).orderBy("start"))
+    parts = placed.select(*ROW_KEY, scope.alias("scope"), "kind", "role", "start", "end")
     return parts.dropna(subset=["kind", "role"])
 
 
@@ -134,7 +143,7 @@ def _linked(weak: DataFrame, parts: DataFrame, reach: int) -> DataFrame:
     def cells(start: Column, end: Column) -> Column:
         return F.explode(F.sequence(F.floor(start / (reach + 1)), F.floor(end / (reach + 1)))).alias("cell")
 
-    is_secret, keys = F.col("role") == SECRET, [*_DOCUMENT, "scope", "cell", "secret"]
+    is_secret, keys = F.col("role") == SECRET, [*ROW_KEY, "scope", "cell", "secret"]
     hulls = parts.select("*", cells(F.col("start"), F.col("end")), is_secret.alias("secret"))
     hulls = hulls.groupBy(*keys).agg(F.min("start").alias("first"), F.max("end").alias("last"))
     low, high = F.col("start") - reach, F.col("end") + reach
@@ -142,16 +151,19 @@ def _linked(weak: DataFrame, parts: DataFrame, reach: int) -> DataFrame:
     return near.where((F.col("first") <= high) & (F.col("last") >= low)).select(weak.columns).distinct()
 
 
-def _redacted(text: Column, spans: Column, placeholder: str) -> Column:
-    """The text that lies between the runs of spans, joined by the placeholder."""
+def _redacted(placeholder: str) -> Column:
+    """The `gaps` and the `tail` of `text`, joined by the placeholder.
+
+    They are cut from the text in UTF-32, where a place is found without counting from the start. Each piece
+    gets a byte order mark, so that decoding cannot mistake its first character for one.
+    """
 
-    def add(done: Column, span: Column) -> Column:
-        between = F.substr(text, F.greatest(done["end"], F.lit(0)) + 1, span["start"] - F.greatest(done["end"], F.lit(0)))
-        pieces = F.when(span["start"] > done["end"], F.array_append(done["pieces"], between)).otherwise(done["pieces"])
-        return F.struct(pieces.alias("pieces"), F.greatest(done["end"], span["end"]).alias("end"))
+    def pieces(points: Column) -> Column:
+        def piece(start: Column, end: Column) -> Column:
+            cut = F.substring(points, (4 * start + 1).cast("int"), (4 * (end - start)).cast("int"))
+            return F.decode(F.concat(F.lit(codecs.BOM_UTF32_BE), cut), "UTF-32")
 
-    def finish(done: Column) -> Column:
-        return F.array_join(F.array_append(done["pieces"], F.substr(text, done["end"] + 1)), placeholder)
+        inner = F.transform("gaps", lambda gap: piece(gap["start"], gap["end"]))
+        return F.array_append(inner, piece(F.col("tail"), F.length("text")))
 
-    nothing = F.struct(F.array().cast("array<string>").alias("pieces"), F.lit(-1).cast("long").alias("end"))
-    return F.aggregate(spans, nothing, add, finish)
+    return F.array_join(let(F.encode("text", "UTF-32"), pieces), placeholder)

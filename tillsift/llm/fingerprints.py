@@ -93,7 +93,8 @@ def fingerprint_edits(documents: DataFrame, **options: int) -> DataFrame:
     texts = documents.select(doc_id(), whole_text()).withColumn("run", _last_at_most(first_ids, len(firsts)))
 
     unplaced = -1 - F.pmod(F.hash("text"), F.lit(MAX_RUNS))
-    home = F.struct(F.when(F.isnull("doc_id"), unplaced).otherwise(F.col("run")).alias("run"), F.lit(False).alias("guest"))
+    own_run = F.when(F.isnull("doc_id"), unplaced).otherwise(F.col("run"))
+    home = F.struct(own_run.alias("run"), F.lit(False).alias("guest"))
     visit = F.struct(F.pmod(F.col("run") - 1, F.lit(len(firsts))).alias("run"), F.lit(True).alias("guest"))
     seats = F.when(F.col("doc_id") == F.get(first_ids, "run"), F.array(home, visit)).otherwise(F.array(home))
     runs = texts.select("doc_id", "text", F.inline(seats)).repartition("run")

@@ -44,8 +44,12 @@ def plan_mix(
     often as its whole source is. Ids may be null or repeated: rows equal in id, source and size get the same
     number of copies. The plan depends on `seed`, but not on how the rows are ordered or partitioned.
     """
-    units = _plan_units(documents, weights, budget, max_copies, seed, fan_in)
-    rows = units.withColumn("row", F.explode(F.sequence(F.lit(1), "rows")))
+    units = materialize(documents.groupBy(*_unit()).agg(F.count("*").alias("rows")))
+    units = units.withColumn("words", F.col("size") * F.col("rows"))
+    leaves = F.ceil(F.count("*") / fan_in).alias("leaves")
+    sizes = units.groupBy("source").agg(F.sum("words").alias("source_size"), leaves)
+    rounded = _round_copies(units, source_targets(sizes, weights, budget, max_copies), seed, fan_in)
+    rows = rounded.withColumn("row", F.explode(F.sequence(F.lit(1), "rows")))
     return rows.select("doc_id", "source", "size", "source_size", "target", "copies")
 
 
@@ -95,11 +99,8 @@ def _weighted(sizes: DataFrame, weights: Weights) -> DataFrame:
     return ranged.join(offsets, "range").select(*sizes.columns, weight.alias("weight"))
 
 
-def _plan_units(documents: DataFrame, weights: Weights, budget: float, max_copies: int, seed: int, fan_in: int) -> DataFrame:
-    units = materialize(documents.groupBy(*_unit()).agg(F.count("*").alias("rows")))
-    words = F.col("size") * F.col("rows")
-    sizes = units.groupBy("source").agg(F.sum(words).alias("source_size"), F.ceil(F.count("*") / fan_in).alias("leaves"))
-    targets = source_targets(sizes, weights, budget, max_copies)
+def _round_copies(units: DataFrame, targets: DataFrame, seed: int, fan_in: int) -> DataFrame:
+    """Add `copies`. Each source has a tree of its own, and each level of the trees is one written table."""
     expected = F.coalesce(F.try_divide("target", "source_size"), F.lit(0.0))
     draw = F.xxhash64(F.lit(seed), "doc_id", "source", "size")
     contest = spread_join(units, targets, "source", nulls_match=True).select(
@@ -108,7 +109,6 @@ def _plan_units(documents: DataFrame, weights: Weights, budget: float, max_copie
         "target",
         F.floor(expected).alias("whole"),
         (expected % 1).alias("chance"),
-        words.alias("words"),
         draw.alias("draw"),
         F.xxhash64(F.isnull("source"), "source").alias("tree"),
         F.pmod(draw, "leaves").alias("node"),

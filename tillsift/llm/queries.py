@@ -7,7 +7,18 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillsift.llm import bpe, credentials, fingerprints, language, mixing, search, token_files, toxicity
+from tillsift.llm import (
+    bpe,
+    credentials,
+    fingerprints,
+    language,
+    mixing,
+    search,
+    similarity,
+    substrings,
+    token_files,
+    toxicity,
+)
 from tillsift.llm.corpus import doc_id
 from tillsift.llm.vocabulary import tokenizer_path
 from tillsift.sources.scratch import scratch_path
@@ -37,7 +48,8 @@ def secret_scan(spark: SparkSession, folder: str) -> DataFrame:
         return F.filter("spans", lambda span: span["kind"].isin(*kinds))
 
     def listed(spans: Column) -> Column:
-        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"])), ",")
+        spelled = F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"]))
+        return F.array_join(spelled, ",")
 
     return credentials.find_secrets(read_corpus_table(spark, folder)).select(
         "doc_id",
@@ -52,8 +64,8 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     documents, held_out = read_corpus_table(spark, folder).select(doc_id(), "text"), _in_fold(1, of=3)
     labels = read_corpus_table(spark, folder, "labels").select(doc_id(), "toxic").where(~held_out).distinct()
     scores = toxicity.score_toxicity(documents, toxicity.fit_toxicity_model(documents.join(labels, "doc_id")))
-    predicted = (F.col("score") >= TOXIC_FROM).cast("int")
-    return scores.select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"), "n_windows", "n_flagged")
+    predicted = (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted")
+    return scores.select("doc_id", held_out.alias("held_out"), "score", predicted, "n_windows", "n_flagged")
 
 
 def bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
@@ -86,6 +98,12 @@ def token_file_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     return stored.select("doc_id", "start", "n_tokens", F.arrow_udf(checksums, "long")("ids").alias("ids_crc32"))
 
 
+def substring_dedup(spark: SparkSession, folder: str) -> DataFrame:
+    """How many of each document's words repeat 13 words of an earlier one, and a digest of the rest."""
+    cut = substrings.remove_repeated_passages(read_corpus_table(spark, folder))
+    return cut.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
 def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The five vectors with the highest inner product for every vector whose id is divisible by 50."""
     vectors = search.quantize(read_corpus_table(spark, folder, "embeddings"))
@@ -107,5 +125,10 @@ def fingerprint_likeness(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def jaccard_join(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's class of near duplicates, and how many documents are at least 0.8 similar to it."""
+    return similarity.similarity_classes(read_corpus_table(spark, folder))
+
+
 def _in_fold(fold: int, of: int) -> Column:
     return (F.crc32(F.col("doc_id").cast("string")) % of).eqNullSafe(fold)

@@ -27,7 +27,7 @@ _STEM_CHARS = (3, 16)
 _MIN_EVIDENCE, _MIN_RATIO = 18.0, 10.0
 _THRESHOLDS = (1, 2, 3, 4)
 _PASSAGE_WINDOWS = 200
-_CALIBRATION_FOLDS = 2
+_FOLDS = 2
 _RIDGE = 0.1
 # Zstandard stores very short input as it is. A run of filler makes it compress, so that every byte counts.
 _FILLER = "\0" * 48
@@ -62,12 +62,13 @@ def fit_toxicity_model(
     sample = bounded_sample(examples, F.col("toxic").cast("boolean"), max_training_chars)
     if sample.select("label").distinct().count() < 2:
         return ToxicityModel()
-    sample = sample.withColumn("fold", F.col("place") % _CALIBRATION_FOLDS)
+    sample = sample.withColumn("fold", F.col("place") % _FOLDS)
     uses = sample.mapInArrow(_word_uses, "label boolean, fold int, word string, context long")
     uses = uses.groupBy("label", "word", "context").agg(F.min("fold").alias("fold"))
-    counts = materialize(uses.groupBy("word", "fold").agg(F.count_if("label").alias("toxic"), F.count_if(~F.col("label")).alias("ordinary")))
+    sides = F.count_if("label").alias("toxic"), F.count_if(~F.col("label")).alias("ordinary")
+    counts = materialize(uses.groupBy("word", "fold").agg(*sides))
 
-    folds = [_train_dictionaries(counts.where(F.col("fold") != fold), window_words) for fold in range(_CALIBRATION_FOLDS)]
+    folds = [_train_dictionaries(counts.where(F.col("fold") != fold), window_words) for fold in range(_FOLDS)]
     prior = examples.agg(F.avg(F.col("toxic").cast("boolean").cast("int"))).first()[0]
     threshold, weights = _calibrate(sample, folds, prior)
     return replace(_train_dictionaries(counts, window_words), threshold=threshold, weights=weights)
