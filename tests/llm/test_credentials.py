@@ -64,7 +64,7 @@ def test_linking_equals_a_comparison_of_all_pairs(spark):
 
 def test_redaction_changes_only_the_spans(spark):
     cases = {
-        f'😀 token = "{HEX}" and﻿ {ACCESS}﻿.': '😀 [SECRET]" and﻿ [SECRET]﻿.',
+        f'😀 token = "{HEX}" and\ufeff {ACCESS}\ufeff.': '😀 [SECRET]" and\ufeff [SECRET]\ufeff.',
         HEX: "[SECRET]",
         f"{HEX}{ACCESS}": "[SECRET]",
         f"x {HEX} " * 3000: "x [SECRET] " * 3000,

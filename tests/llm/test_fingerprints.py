@@ -57,7 +57,8 @@ MANY = [(number**3 - 10**6, prose(random.Random(number), number % 40)) for numbe
 def test_each_document_is_edited_with_its_next(spark, rows):
     expected = edits(rows)
     texts = sorted({text for row in expected for text in row[1:]})
-    marks = {texts[n]: mark for n, mark in fingerprints.fingerprint_documents(documents(spark, enumerate(texts))).collect()}
+    one_by_one = fingerprints.fingerprint_documents(documents(spark, enumerate(texts)))
+    marks = {texts[number]: mark for number, mark in one_by_one.collect()}
     assert bag(fingerprints.fingerprint_edits(documents(spark, rows))) == bag(
         (id_, text, edited, marks[text], marks[edited], marks[after]) for id_, text, edited, after in expected
     )

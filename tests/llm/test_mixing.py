@@ -1,12 +1,12 @@
 import random
-from collections import Counter, defaultdict
+from collections import defaultdict
 
 import pytest
 
 from tests.llm.corpora import ODD_ROWS, bag, documents, words_of
 from tillsift.llm.mixing import mix_documents, plan_mix, source_targets
 
-SOURCES = ["hot"] * 12 + ["a", "B", "é", "😀", "￿", "", None] * 2
+SOURCES = ["hot"] * 12 + ["a", "B", "é", "😀", "\uffff", "", None] * 2
 RNG = random.Random(5)
 ROWS = [(id_, "word " * RNG.randint(0, 30), None, RNG.choice(SOURCES)) for id_ in range(3000)]
 ROWS += [(3000, "rare words", None, "tiny"), (3001, "long " * 2000, None, "hot"), *ODD_ROWS]
@@ -55,7 +55,7 @@ def test_the_mix_follows_the_plan_however_the_rows_are_partitioned(spark, plan):
     table = documents(spark, ROWS[::-1], partitions=5)
     mixed = mix_documents(table, (5, 2, 1), fan_in=16)
     assert mixed.columns == table.columns
-    assert Counter(row.doc_id for row in mixed.collect()) == Counter(row.doc_id for row in plan for _ in range(row.copies))
+    assert bag(mixed.select("doc_id")) == bag((row.doc_id,) for row in plan for _ in range(row.copies))
 
 
 @pytest.mark.parametrize("rows", [[], [(1, None), (2, " ")]])

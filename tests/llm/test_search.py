@@ -19,6 +19,7 @@ ODD_VECTORS = [
     (2071, [1.0] * 6),
     (None, [5.0] * 6),
 ]
+HUGE_VECTORS = [(100, [2.0**20] * 6), (110, [2.0**40, -(2.0**41)]), (111, [2.0**40])]
 
 
 def brute_force(rows: list[tuple], every: int, k: int) -> list[tuple]:
@@ -46,7 +47,7 @@ def coarse_vectors(count: int) -> list[tuple]:
     [
         (coarse_vectors(600) + ODD_VECTORS, {}),
         (coarse_vectors(600) + ODD_VECTORS, {"block_rows": 4}),
-        (coarse_vectors(60) + [(100, [2.0**20] * 6), (110, [2.0**40, -(2.0**41)]), (111, [2.0**40])], {"shard_rows": 3}),
+        (coarse_vectors(60) + HUGE_VECTORS, {"shard_rows": 3}),
         ([(0, [1.0]), (1, [-1.0]), (2, [0.0])], {}),
         ([(0, [1.0])], {}),
         ([], {}),

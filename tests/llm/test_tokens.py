@@ -25,7 +25,7 @@ ROWS = [
     (102, prose(random.Random(0), 30_000)),
     *ODD_ROWS,
 ]
-FRAGMENTS = ["a", "aa", "the", "'s", "'", " ", "  ", "\n", " ", "́", "1", ".", "Σ", "<|endoftext|>"]
+FRAGMENTS = ["a", "aa", "the", "'s", "'", " ", "  ", "\n", "\u00a0", "\u0301", "1", ".", "Σ", "<|endoftext|>"]
 
 
 def library_ids(tokenizer: Tokenizer, text: str | None) -> list[int]:

@@ -1,18 +1,20 @@
-"""Toxicity scores from how much better a toxic Zstandard dictionary compresses a text than an ordinary one.
+"""Toxicity scores from how much a toxic Zstandard dictionary compresses a text beyond an ordinary one.
 
 Toxic documents are mostly ordinary prose with a few telling words. Dictionaries filled with each side's most
-frequent content would therefore be nearly the same, and differ by chance more than by meaning. They are
-trained against each other instead: the toxic one on what sets toxic text apart, the ordinary one on the
-ordinary text that looks most like that. A window of a text is flagged if the toxic dictionary saves a
-calibrated number of bytes on it, and a logistic curve turns the flags into a probability.
+frequent content would therefore be nearly the same, and differ by chance more than by meaning. So only the
+ordinary dictionary is trained that way, and the toxic one on what sets toxic text apart. Every window of a text
+is compressed with the ordinary dictionary and with both. It is flagged if the toxic one saves a calibrated
+number of bytes, and a logistic curve turns a text's flags into a probability.
 """
 
-from collections.abc import Iterator
-from dataclasses import dataclass, replace
+from collections.abc import Iterable, Iterator
+from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 import zstandard
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -21,57 +23,58 @@ from tillsift.llm.arrays import Words, bounds_of, fold_letters, lists, ranges, s
 from tillsift.llm.corpus import bounded_sample, doc_id, whole_text
 from tillsift.sources.scratch import materialize
 
-DICTIONARY_WORDS = 2000
+ORDINARY_WORDS, TOXIC_WORDS = 200, 2000
+WINDOW_WORDS = 8
 
+_LONGEST_WORD = 64
 _STEM_CHARS = (3, 16)
 _MIN_EVIDENCE, _MIN_RATIO = 18.0, 10.0
-_THRESHOLDS = (1, 2, 3, 4)
-_PASSAGE_WINDOWS = 200
+# Of thresholds that fit equally well, the first and strictest is taken.
+_THRESHOLDS = (15, 12, 9, 6)
+_PASSAGE_WINDOWS = 25
 _FOLDS = 2
 _RIDGE = 0.1
-# Zstandard stores very short input as it is. A run of filler makes it compress, so that every byte counts.
-_FILLER = "\0" * 48
+# The fast levels only replace matches. Entropy coding of the rest would cost time and add noise.
+_LEVEL = -1
+# Zstandard stores input as it is unless it gains enough. A run of filler sees to that, so that every byte counts.
+_FILLER = bytes(32)
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
     """Two dictionaries, the saving in bytes that flags a window, and the weights of the logistic curve."""
 
-    toxic: bytes = b""
     ordinary: bytes = b""
-    window_words: int = 1
+    toxic: bytes = b""
     threshold: int = 1
     weights: tuple[float, ...] = (-20.0, 0.0, 0.0, 0.0)
 
     def savings(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The bytes that the toxic dictionary saves on each window of the texts, and the texts' bounds."""
-        windows = _windows(texts, self.window_words)
-        saved = _lengths(windows.distinct, self.ordinary) - _lengths(windows.distinct, self.toxic)
-        return saved[windows.codes], windows.bounds
+        windows, bounds = _windows(texts)
+        return _lengths(windows, self.ordinary) - _lengths(windows, self.ordinary + self.toxic), bounds
 
 
-def fit_toxicity_model(
-    examples: DataFrame, *, max_training_chars: int = 3_000_000, window_words: int = 1
-) -> ToxicityModel:
+def fit_toxicity_model(examples: DataFrame, *, max_training_chars: int = 3_000_000) -> ToxicityModel:
     """Learn from `text` and `toxic` (0 or 1), leaving out rows that lack either.
 
     `max_training_chars` bounds the sample of labelled texts of each class. The threshold and the curve are
-    calibrated on texts that the dictionaries measuring them have not seen. Without examples of both classes
+    calibrated on texts that the toxic dictionary measuring them has not seen. Without examples of both classes
     there is nothing to compare, and every text scores about 0.
     """
-    sample = bounded_sample(examples, F.col("toxic").cast("boolean"), max_training_chars)
+    is_toxic = F.col("toxic").cast("boolean")
+    sample = bounded_sample(examples, is_toxic, max_training_chars).withColumn("fold", F.col("place") % _FOLDS)
     if sample.select("label").distinct().count() < 2:
         return ToxicityModel()
-    sample = sample.withColumn("fold", F.col("place") % _FOLDS)
     uses = sample.mapInArrow(_word_uses, "label boolean, fold int, word string, context long")
     uses = uses.groupBy("label", "word", "context").agg(F.min("fold").alias("fold"))
     sides = F.count_if("label").alias("toxic"), F.count_if(~F.col("label")).alias("ordinary")
     counts = materialize(uses.groupBy("word", "fold").agg(*sides))
 
-    folds = [_train_dictionaries(counts.where(F.col("fold") != fold), window_words) for fold in range(_FOLDS)]
-    prior = examples.agg(F.avg(F.col("toxic").cast("boolean").cast("int"))).first()[0]
-    threshold, weights = _calibrate(sample, folds, prior)
-    return replace(_train_dictionaries(counts, window_words), threshold=threshold, weights=weights)
+    ordinary = _dictionary(counts.groupBy("word").agg(F.sum("ordinary").alias("worth")), ORDINARY_WORDS)
+    folds = [ToxicityModel(ordinary, _toxic_dictionary(counts.where(F.col("fold") != fold))) for fold in range(_FOLDS)]
+    prior = examples.agg(F.avg(is_toxic.cast("int"))).first()[0]
+    return ToxicityModel(ordinary, _toxic_dictionary(counts), *_calibrate(sample, folds, prior))
 
 
 def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -81,7 +84,7 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
     """
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in (batch[part] for batch in batches for part in text_slices(batch["text"], 4 << 20)):
+        for rows in (batch[part] for batch in batches for part in text_slices(batch["text"])):
             saved, bounds = model.savings(rows["text"])
             flagged = saved >= model.threshold
             scores = _logistic(_features(flagged, bounds) @ model.weights)
@@ -98,31 +101,42 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
     return texts.mapInArrow(score, "doc_id long, score double, n_windows long, n_flagged long")
 
 
-def _windows(texts: pa.Array, window_words: int) -> Words:
-    """The texts in lower-case letters, cut into windows. Equal windows are listed once."""
+def _folded_words(texts: pa.Array) -> Words:
     points, bounds = fold_letters(texts.to_pylist())
     folded = points.tobytes().decode("utf-32-le")
-    words = split_words(pa.array([folded[start:end] for start, end in zip(bounds, bounds[1:])], pa.string()))
-    if window_words == 1:
-        return words
-    counts = -(-np.diff(words.bounds) // window_words)
-    starts = np.repeat(words.bounds[:-1], counts) + window_words * ranges(np.zeros_like(counts), counts)
-    windows = words.joined(np.arange(len(words.codes)), np.append(starts, len(words.codes))).dictionary_encode()
-    return Words(windows.indices.to_numpy(), windows.dictionary, bounds_of(counts))
+    return split_words(pa.array([folded[start:end] for start, end in pairwise(bounds)], pa.string()))
+
+
+def _spelled(words: Iterable[str]) -> list[bytes]:
+    """Words as they are compressed, each followed by its checksum.
+
+    A reference costs nearly as much as a short word. The checksum makes the match of a whole word save clearly
+    more than the chance match of a few letters.
+    """
+    return [letters + xxhash.xxh3_128_digest(letters) for letters in map(str.encode, words)]
+
 
+def _windows(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The texts in lower-case letters, cut into windows, and the bounds of each text's windows."""
+    words = _folded_words(texts)
+    words = words._replace(distinct=pa.array(_spelled(words.distinct.to_numpy(False)), pa.binary()))
+    counts = -(-np.diff(words.bounds) // WINDOW_WORDS)
+    starts = np.repeat(words.bounds[:-1], counts) + WINDOW_WORDS * ranges(np.zeros_like(counts), counts)
+    windows = words.joined(np.arange(len(words.codes)), np.append(starts, len(words.codes)))
+    return pc.binary_join_element_wise(windows, _FILLER, b" ").to_numpy(False), bounds_of(counts)
 
-def _lengths(windows: pa.Array, dictionary: bytes) -> np.ndarray:
+
+def _lengths(windows: np.ndarray, dictionary: bytes) -> np.ndarray:
     """The compressed size of each window."""
     content = zstandard.ZstdCompressionDict(dictionary, zstandard.DICT_TYPE_RAWCONTENT)
-    compress = zstandard.ZstdCompressor(level=5, dict_data=content).compress
-    padded = pc.binary_join_element_wise("", windows.cast(pa.string()), _FILLER, "  ").cast(pa.binary())
-    return np.fromiter(map(len, map(compress, padded.to_numpy(zero_copy_only=False))), np.int64, len(windows))
+    compress = zstandard.ZstdCompressor(level=_LEVEL, dict_data=content).compress
+    return np.fromiter(map(len, map(compress, windows)), np.int64, len(windows))
 
 
 def _word_uses(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Each use of a word with a hash of its neighbours, by which uses in copied passages count only once."""
     for rows in (batch[part] for batch in batches for part in text_slices(batch["text"])):
-        words = _windows(rows["text"], 1)
+        words = _folded_words(rows["text"])
         starts, _ = words.gram_starts(3)
         contexts = np.zeros(len(words.codes), np.int64)
         contexts[starts + 1] = words.gram_hashes(3)[starts].view(np.int64)
@@ -131,24 +145,13 @@ def _word_uses(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield owners.append_column("word", spelled).append_column("context", pa.array(contexts))
 
 
-def _train_dictionaries(counts: DataFrame, window_words: int) -> ToxicityModel:
-    words = counts.groupBy("word").agg(F.sum("toxic").alias("toxic"), F.sum("ordinary").alias("ordinary"))
-    toxic = _dictionary(_telling_words(words))
-
-    def saving(spellings: pa.Array) -> pa.Array:
-        return pa.array(_lengths(spellings, b"") - _lengths(spellings, toxic))
-
-    worth = F.arrow_udf(saving, "long").asNondeterministic()("word") * F.col("ordinary")
-    mostly_ordinary = words.where(F.col("ordinary") > 0).where(~F.col("word").isin(toxic.decode().split()))
-    return ToxicityModel(toxic, _dictionary(mostly_ordinary.select("word", worth.alias("worth"))), window_words)
-
-
-def _telling_words(words: DataFrame) -> DataFrame:
-    """`(word, worth)` for the words of toxic text that begin with a stem far more frequent there.
+def _toxic_dictionary(counts: DataFrame) -> bytes:
+    """The words of toxic text that begin with a stem far more frequent there than in ordinary text.
 
     A stem pools the evidence for related words, which matters when there are few examples. A whole word
     with its closing space is a stem too. The evidence is the likelihood ratio statistic of the stem's counts.
     """
+    words = counts.groupBy("word").agg(F.sum("toxic").alias("toxic"), F.sum("ordinary").alias("ordinary"))
     toxic_words, ordinary_words = (max(total or 0, 1) for total in words.agg(F.sum("toxic"), F.sum("ordinary")).first())
     share = toxic_words / (toxic_words + ordinary_words)
     closed, (shortest, longest) = F.concat("word", F.lit(" ")), _STEM_CHARS
@@ -162,14 +165,15 @@ def _telling_words(words: DataFrame) -> DataFrame:
     telling = (toxic / toxic_words >= _MIN_RATIO * ordinary / ordinary_words) & (evidence >= _MIN_EVIDENCE)
     judged = words.withColumn("stem", F.explode(stems)).withColumn("telling", telling)
     leans_toxic = F.col("toxic") / toxic_words > _MIN_RATIO / 2 * F.col("ordinary") / ordinary_words
-    return judged.where(F.col("telling") & leans_toxic).select("word", F.col("toxic").alias("worth")).distinct()
+    chosen = judged.where(F.col("telling") & leans_toxic).select("word", F.col("toxic").alias("worth"))
+    return _dictionary(chosen.distinct(), TOXIC_WORDS)
 
 
-def _dictionary(candidates: DataFrame) -> bytes:
+def _dictionary(candidates: DataFrame, capacity: int) -> bytes:
     """The words of most worth as dictionary content, the best last, where references are cheapest."""
-    usable = candidates.where((F.col("worth") > 0) & (F.length("word") <= 64))
-    best = usable.orderBy(F.desc("worth"), "word").take(DICTIONARY_WORDS)
-    return "  ".join(["\n" * 8, *(row["word"] for row in reversed(best)), "\n" * 8]).encode()
+    usable = candidates.where((F.col("worth") > 0) & (F.length("word") <= _LONGEST_WORD))
+    best = usable.orderBy(F.desc("worth"), "word").take(capacity)
+    return b" ".join(_spelled(row["word"] for row in reversed(best)))
 
 
 def _features(flagged: np.ndarray, bounds: np.ndarray) -> np.ndarray:
