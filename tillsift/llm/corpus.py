@@ -1,6 +1,7 @@
 """DataFrame steps that several of the corpus operators share."""
 
 import math
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -28,14 +29,14 @@ def row_key() -> list[Column]:
     return [doc_id(), F.xxhash64(whole_text()).alias("text_hash")]
 
 
-def maybe_among(keys: DataFrame) -> Column:
-    """Whether a row's `ROW_KEY` may be in a written table, so that the other rows can skip a join with it.
+def maybe_among(keys: DataFrame, on: Sequence[str] = ROW_KEY) -> Column:
+    """Whether a row's key may be in a written table, so that the other rows can skip a join with it.
 
     This is a Bloom filter of at most 16 MB. Beyond some ten million keys it fills up and lets more rows
     through to the join, which decides.
     """
     size = min(keys.count() // 4 + 1, MAX_FILTER_WORDS)
-    hashed, one = F.xxhash64(*ROW_KEY), F.lit(1).cast("long")
+    hashed, one = F.xxhash64(*on), F.lit(1).cast("long")
     place = F.pmod(F.shiftright(hashed, 12), F.lit(size))
     bits = [F.call_function("shiftleft", one, F.shiftright(hashed, by).bitwiseAND(63).cast("int")) for by in (0, 6)]
     mask = bits[0].bitwiseOR(bits[1])

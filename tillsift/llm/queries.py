@@ -19,7 +19,6 @@ from tillsift.llm import (
     token_files,
     toxicity,
 )
-from tillsift.llm.corpus import doc_id
 from tillsift.llm.vocabulary import tokenizer_path
 from tillsift.sources.scratch import scratch_path
 
@@ -61,9 +60,9 @@ def secret_scan(spark: SparkSession, folder: str) -> DataFrame:
 
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's probability of being toxic, by a model that has not seen the held-out third's labels."""
-    documents, held_out = read_corpus_table(spark, folder).select(doc_id(), "text"), _in_fold(1, of=3)
-    labels = read_corpus_table(spark, folder, "labels").select(doc_id(), "toxic").where(~held_out).distinct()
-    scores = toxicity.score_toxicity(documents, toxicity.fit_toxicity_model(documents.join(labels, "doc_id")))
+    documents, held_out = read_corpus_table(spark, folder), _in_fold(1, of=3)
+    examples = toxicity.labelled_examples(documents, read_corpus_table(spark, folder, "labels").where(~held_out))
+    scores = toxicity.score_toxicity(documents, toxicity.fit_toxicity_model(examples))
     predicted = (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted")
     return scores.select("doc_id", held_out.alias("held_out"), "score", predicted, "n_windows", "n_flagged")
 

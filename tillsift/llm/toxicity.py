@@ -20,7 +20,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillsift.llm.arrays import Words, bounds_of, fold_letters, lists, ranges, split_words, text_slices
-from tillsift.llm.corpus import bounded_sample, doc_id, whole_text
+from tillsift.llm.corpus import bounded_sample, doc_id, maybe_among, whole_text
+from tillsift.operators.joins import spread_join
 from tillsift.sources.scratch import materialize
 
 ORDINARY_WORDS, TOXIC_WORDS = 200, 2000
@@ -55,6 +56,13 @@ class ToxicityModel:
         return _lengths(windows, self.ordinary) - _lengths(windows, self.ordinary + self.toxic), bounds
 
 
+def labelled_examples(documents: DataFrame, labels: DataFrame) -> DataFrame:
+    """`(text, toxic)` for the documents that `labels` judges. Of several labels for one id, toxic wins."""
+    known = materialize(labels.groupBy(doc_id()).agg(F.max("toxic").alias("toxic")).dropna())
+    texts = documents.select(doc_id(), "text").where(maybe_among(known, ["doc_id"]))
+    return materialize(spread_join(texts, known, "doc_id").drop("doc_id"))
+
+
 def fit_toxicity_model(examples: DataFrame, *, max_training_chars: int = 3_000_000) -> ToxicityModel:
     """Learn from `text` and `toxic` (0 or 1), leaving out rows that lack either.
 
