@@ -27,7 +27,7 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
         "spark.ui.showConsoleProgress": "false",
     }
     with SparkSession.builder.master("local[*]").config(map=properties).getOrCreate() as session:
-        session.sparkContext.setLogLevel("OFF")
+        session.sparkContext.setLogLevel("ERROR")
         yield session
 
 

@@ -1,25 +1,27 @@
 """Products that are often ordered together."""
 
 from fractions import Fraction
+from functools import reduce
 from math import ceil
 
-from pyspark.ml.fpm import FPGrowth
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillsift.functions.verdicts import is_legitimate_decline
 from tillsift.operators.joins import spread_join
-from tillsift.operators.payments import having_payment
+from tillsift.operators.payments import with_outcome
 from tillsift.sources.scratch import materialize
 
+_COUNTS = ("order_count", "declined_orders")
+
 
 def frequent_product_sets(
     lines: DataFrame, payments: DataFrame, least_orders: int = 5, least_support: float = 0.001
 ) -> DataFrame:
     """Every frequent set of two or more products, and how many of its orders met a legitimate decline.
 
-    Only a product with enough lines to be frequent enters a basket, under a number instead of its name.
-    Such products are at most the mean lines per order divided by `least_support`, which bounds a basket.
+    Sets grow by one product per pass, and each pass is written to shared storage. A set is extended only by
+    later products that were frequent together with the set before it, so the work follows the frequent sets
+    and not the subsets of a basket. Baskets of any size count in full.
     """
     items = lines.select("id_pedido", "produto").dropna()
     all_orders = items.select("id_pedido").distinct().count()
@@ -27,48 +29,45 @@ def frequent_product_sets(
 
     common = items.groupBy("produto").agg(F.count("*").alias("lines")).where(F.col("lines") >= threshold)
     catalogue = materialize(common.withColumn("item", F.monotonically_increasing_id()))
-    baskets = materialize(
-        spread_join(items, catalogue, "produto")
-        .groupBy("id_pedido")
-        .agg(F.sort_array(F.collect_set("item")).alias("basket"))
-        .where(F.size("basket") > 1)
+    basket = F.sort_array(F.collect_set("item")).alias("basket")
+    orders = with_outcome(spread_join(items, catalogue, "produto").groupBy("id_pedido").agg(basket), payments)
+    baskets = orders.select(
+        F.array().cast("array<bigint>").alias("items"),
+        "basket",
+        F.lit(1).alias("order_count"),
+        F.col("declined").cast("int").alias("declined_orders"),
     )
-    sets = materialize(_described(_mine(baskets, threshold), catalogue))
-    declined = _count_holders(sets, having_payment(baskets, payments, is_legitimate_decline()))
-    return sets.join(declined, "items", "left").select(
+
+    levels = []
+    while not levels or not levels[-1].isEmpty():
+        extended = _stems(baskets).withColumn("item", F.explode("basket")).drop("basket")
+        counted = extended.groupBy("items", "item").agg(*_summed_counts())
+        levels.append(materialize(counted.where(F.col("order_count") >= threshold)))
+        frequent = spread_join(extended, levels[-1].select("items", "item"), ["items", "item"], "semi")
+        baskets = frequent.groupBy("stem", "items", *_COUNTS).agg(basket)
+
+    sets = reduce(DataFrame.union, levels).select(F.array_append("items", F.col("item")).alias("items"), *_COUNTS)
+    members = spread_join(sets.withColumn("item", F.explode("items")), catalogue, "item")
+    return members.groupBy(sets.columns).agg(F.sort_array(F.collect_list("produto")).alias("products")).select(
         "products",
         F.size("products").alias("set_size"),
-        F.col("freq").alias("order_count"),
-        (F.col("freq") / all_orders).alias("support"),
-        F.coalesce("holders", F.lit(0)).alias("declined_orders"),
+        "order_count",
+        (F.col("order_count") / all_orders).alias("support"),
+        "declined_orders",
     )
 
 
-def _mine(baskets: DataFrame, threshold: int) -> DataFrame:
-    """`(items, freq)` by parallel FP-growth, which never lists the pairs or subsets of a basket."""
-    count = baskets.count()
-    if count < threshold:
-        return baskets.select(F.col("basket").alias("items"), F.lit(0).cast("bigint").alias("freq")).limit(0)
-    tasks = int(baskets.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    # Half a basket below the threshold, so that the miner's ceiling of the share is the threshold exactly.
-    miner = FPGrowth(itemsCol="basket", minSupport=(threshold - 0.5) / count, numPartitions=tasks)
-    return miner.fit(baskets).freqItemsets.where(F.size("items") > 1)
+def _summed_counts() -> list[Column]:
+    return [F.sum(name).alias(name) for name in _COUNTS]
 
 
-def _described(sets: DataFrame, catalogue: DataFrame) -> DataFrame:
-    """Add each set's sorted product names and its `rarest` item."""
-    members = spread_join(sets.withColumn("item", F.explode("items")), catalogue, "item")
-    return members.groupBy(sets.columns).agg(
-        F.sort_array(F.collect_list("produto")).alias("products"), F.min_by("item", "lines").alias("rarest")
-    )
-
+def _stems(baskets: DataFrame) -> DataFrame:
+    """Move each product of a basket in turn into `items`, leaving the later ones as the basket.
 
-def _count_holders(sets: DataFrame, baskets: DataFrame) -> DataFrame:
-    """Count the baskets that hold each set, testing only the distinct baskets with its rarest item."""
-    distinct = baskets.groupBy("basket").count()
-    return (
-        spread_join(distinct.withColumn("rarest", F.explode("basket")), sets, "rarest")
-        .where(F.forall("items", lambda item: F.array_contains("basket", item)))
-        .groupBy("items")
-        .agg(F.sum("count").alias("holders"))
-    )
+    The shuffle merges equal stems, and spreads those of one large basket over the tasks.
+    """
+    turns = baskets.select("*", F.posexplode("basket").alias("place", "item"))
+    items = F.array_append("items", F.col("item")).alias("items")
+    later = F.slice("basket", F.col("place") + 2, F.size("basket")).alias("basket")
+    stems = turns.where(F.col("place") + 1 < F.size("basket")).groupBy(items, later).agg(*_summed_counts())
+    return materialize(stems.withColumn("stem", F.monotonically_increasing_id()))
