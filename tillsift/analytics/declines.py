@@ -4,10 +4,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillsift.functions.amounts import is_positive
-from tillsift.functions.spellings import declared_method
+from tillsift.functions.spellings import repaired_method
 from tillsift.functions.times import utc_date, utc_month
 from tillsift.functions.verdicts import is_approved, is_declined, is_fraud, is_legitimate
 from tillsift.operators.payments import processing_time, timed_payments
+from tillsift.schemas import PAYMENT_METHODS
 
 # The lower edges of the bands of payment amounts, in reais.
 AMOUNT_BANDS = (0, 50, 100, 250, 500, 1_000, 2_500, 5_000, 10_000)
@@ -85,10 +86,10 @@ def decline_rate_by_amount(payments: DataFrame) -> DataFrame:
     amount = F.col("valor_pagamento")
     band = F.greatest(*[F.when(amount >= edge, edge) for edge in AMOUNT_BANDS])
     rate, method = F.col("decline_rate"), F.col("method")
-    best_rate = F.min(F.when(method != "OTHER", rate)).over(Window.partitionBy("amount_from"))
+    best_rate = F.min(F.when(method.isin(*PAYMENT_METHODS), rate)).over(Window.partitionBy("amount_from"))
     return (
         payments.where(is_legitimate() & F.isnotnull("status") & is_positive(amount))
-        .groupBy(band.alias("amount_from"), declared_method(F.col("forma_pagamento")).alias("method"))
+        .groupBy(band.alias("amount_from"), repaired_method(F.col("forma_pagamento")).alias("method"))
         .agg(F.count("*").alias("payment_count"), F.count_if(is_declined()).alias("declines"))
         .withColumn("decline_rate", F.col("declines") / F.col("payment_count"))
         .withColumn("avoidable_declines", F.col("payment_count") * F.greatest(rate - best_rate, F.lit(0.0)))

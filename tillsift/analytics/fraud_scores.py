@@ -6,7 +6,7 @@ from operator import add
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillsift.functions.spellings import declared_method
+from tillsift.functions.spellings import repaired_method
 from tillsift.functions.times import utc_month
 from tillsift.functions.verdicts import fraud_score, is_fraud, is_legitimate
 from tillsift.operators.ordered import magnitude_bucket, scan
@@ -46,7 +46,7 @@ def fraud_cutoff_costs(payments: DataFrame, margin_pct: int = 30) -> DataFrame:
     steps = (
         payments.where(is_fraud().isNotNull() & fraud_score().between(0, 1) & (cents > 0))
         .groupBy(
-            declared_method(F.col("forma_pagamento")).alias("method"),
+            repaired_method(F.col("forma_pagamento")).alias("method"),
             _step_reached(fraud_score(), 100).alias("step"),
         )
         .agg(

@@ -9,5 +9,6 @@ WITH rates AS (
 )
 SELECT *, greatest(0, declines - payment_count * (SELECT min(decline_rate) FROM rates AS other
                                                   WHERE other.amount_from = rates.amount_from
-                                                    AND other.method <> 'OTHER')) AS avoidable_declines
+                                                    AND other.method IN ('PIX', 'BOLETO', 'CARTAO_CREDITO')))
+           AS avoidable_declines
 FROM rates

@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 from tillsift.schemas import PAYMENT_METHODS
 
+# The accented letters of Portuguese, and the same without accents.
+_ACCENTED, _UNACCENTED = "ÁÀÂÃÉÊÍÓÔÕÚÇ", "AAAAEEIOOOUC"
+
 
 def plain_order_id(order_id: Column) -> Column:
     """The id without spaces and hyphens, and with A to Z lowered."""
@@ -21,7 +24,14 @@ def state_code(spelling: Column) -> Column:
     return F.regexp_substr(F.upper(F.trim(spelling)), F.lit(r"\A[A-Z]{2}\z"))
 
 
-def declared_method(spelling: Column) -> Column:
-    """The declared method that a spelling such as `Pix ` or `Cartão de crédito` means, else `OTHER`."""
-    start = F.upper(F.substring(F.trim(spelling), 1, 3))
-    return F.coalesce(*[F.when(start == method[:3], method) for method in PAYMENT_METHODS], F.lit("OTHER"))
+def repaired_method(spelling: Column) -> Column:
+    """The declared method that a spelling such as `Pix ` or `Cartão de crédito` means.
+
+    The whole text has to match, apart from case, accents, separators and the word "de". Any other method, such
+    as `CARTAO_DEBITO`, stays as it is, and so does null.
+    """
+    letters = F.upper(F.translate(spelling, _ACCENTED + _ACCENTED.lower(), _UNACCENTED * 2))
+    words = F.regexp_replace(F.regexp_replace(letters, r"\p{M}", ""), r"[\s_-]+(DE[\s_-]+)?", " ")
+    plain = F.replace(F.trim(words), F.lit(" "), F.lit("_"))
+    is_misspelled = ~spelling.isin(*PAYMENT_METHODS) & plain.isin(*PAYMENT_METHODS)
+    return F.when(is_misspelled, plain).otherwise(spelling)

@@ -15,8 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillsift.functions.amounts import finite, is_positive, log_size
-from tillsift.functions.binding import named
-from tillsift.functions.spellings import declared_method
+from tillsift.functions.spellings import repaired_method
 from tillsift.functions.times import SECONDS_PER_DAY, seconds_between, utc_date, utc_hour
 from tillsift.functions.verdicts import is_declined, is_fraud, is_legitimate, is_legitimate_decline
 from tillsift.operators.joins import spread_join
@@ -27,7 +26,6 @@ from tillsift.sources.scratch import materialize
 
 _HOUR_BANDS = (0, 2, 4, 6, 8, 12, 18, 23)
 _PRIOR_WEIGHT = 0.01
-_GRID_STEP = 0.5
 
 
 def checkout_facts(lines: DataFrame) -> DataFrame:
@@ -81,15 +79,13 @@ class OrderClassifier:
     def fit(cls, examples: DataFrame) -> "OrderClassifier":
         """Learn the boolean `label`.
 
-        Examples are snapped to a grid of features and counted per cell. The solver's few passes then run
-        over the cells, whose number stops growing with the orders. Two almost weightless blank examples, one
-        of each label, keep the fit defined when history is empty or has only one label.
+        Every example counts, with the very features that scoring uses. Two almost weightless blank examples,
+        one of each label, keep the fit defined when history is empty or has only one label.
         """
-        snapped = {f"x{n}": F.rint(x / _GRID_STEP) * _GRID_STEP for n, x in enumerate(_features(examples))}
-        cells = examples.select(*named(snapped), "label").groupBy(*snapped, "label").count()
-        observed = cells.select(F.array(*snapped), F.col("label").cast("double"), "count")
+        features = _features(examples)
+        observed = examples.select(F.array(features), F.col("label").cast("double"), F.lit(1.0))
         blanks = examples.sparkSession.range(2, numPartitions=1).select(
-            F.array_repeat(F.lit(0.0), len(snapped)), F.col("id").cast("double"), F.lit(_PRIOR_WEIGHT)
+            F.array_repeat(F.lit(0.0), len(features)), F.col("id").cast("double"), F.lit(_PRIOR_WEIGHT)
         )
         training = materialize(observed.union(blanks).toDF("x", "label", "weight"))
         learner = GeneralizedLinearRegression(
@@ -171,7 +167,7 @@ def _features(orders: DataFrame) -> list[Column]:
     if "amount" in orders.columns:
         # What was actually asked for is free of the lines' copies and wrong prices.
         value = F.when(is_positive(F.col("amount")), F.col("amount")).otherwise(value)
-    hour, method = utc_hour(F.col("created_at")), declared_method(F.col("method"))
+    hour, method = utc_hour(F.col("created_at")), repaired_method(F.col("method"))
     tenure_days = seconds_between(F.col("customer_since"), F.col("created_at")) / SECONDS_PER_DAY
     sizes = [value, F.col("top_price"), F.col("line_count"), F.col("units"), tenure_days]
     flags = [

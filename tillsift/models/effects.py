@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillsift.functions.amounts import log_size
-from tillsift.functions.spellings import declared_method
+from tillsift.functions.spellings import repaired_method
 from tillsift.functions.times import SECONDS_PER_DAY, seconds_between, utc_date
 from tillsift.functions.verdicts import is_fraud
 from tillsift.operators.joins import spread_join
@@ -16,36 +16,35 @@ _STRATUM = ("method", "value_band", "quarter")
 _NORMAL_95 = 1.96
 
 
-def decline_effect_on_spending(
-    lines: DataFrame, payments: DataFrame, days: int = 90, plausible_share: float = 0.995
-) -> DataFrame:
+def decline_effect_on_spending(lines: DataFrame, payments: DataFrame, days: int = 90) -> DataFrame:
     """Compare the later spending of customers whose first order was declined with that of their like.
 
     The outcome is the value of a customer's paid orders in the `days` after their first. Controls are
     customers whose first order was paid without a legitimate decline. Since cards and large orders are
     declined more often, customers are compared only within a stratum of first method, order value and
-    quarter. Order values are winsorised at the `plausible_share` quantile, because a few prices that are
-    off by powers of ten would otherwise decide the result.
+    quarter. All spending counts in full. A few prices that are off by powers of ten can move a mean, so
+    `log_effect` makes the same comparison on `ln(1 + spending)`, where they cannot.
 
     There is a row for `any_decline`, and for its parts `recovered` and `lost`. `effect` is the mean
     difference per customer who has controls, negative for a loss, with a 95 percent interval;
     `total_effect` is the sum. Whether an order is recovered is the customer's own doing, so only
     `any_decline` suggests a cause.
     """
-    details = {"method": declared_method(first_method()), "fraud": F.bool_or(is_fraud())}
+    details = {"method": repaired_method(first_method()), "fraud": F.bool_or(is_fraud())}
     orders = materialize(with_outcome(customer_orders(lines), payments, **details))
     cells = (
-        _first_experiences(orders, days * SECONDS_PER_DAY, plausible_share)
+        _first_experiences(orders, days * SECONDS_PER_DAY)
         .groupBy(*_STRATUM, "experience")
         .agg(
             F.count("*").alias("size"),
             F.avg("later_spend").alias("mean"),
             F.var_samp("later_spend").alias("variance"),
+            F.avg(log_size(F.col("later_spend"))).alias("log_mean"),
             F.avg("returned").alias("returned"),
         )
     )
     is_control = F.col("experience") == "smooth"
-    control = F.max(F.when(is_control, F.struct("size", "mean", "variance", "returned")))
+    control = F.max(F.when(is_control, F.struct("size", "mean", "variance", "log_mean", "returned")))
     compared = cells.withColumn("control", control.over(Window.partitionBy(*_STRATUM))).where(~is_control)
 
     # Two controls are the fewest that give a variance. A lone declined customer borrows theirs.
@@ -64,6 +63,7 @@ def decline_effect_on_spending(
         matched_mean(F.col("mean")).alias("later_spend"),
         matched_mean(F.col("control.mean")).alias("expected_spend"),
         matched_mean(F.col("mean") - F.col("control.mean")).alias("effect"),
+        matched_mean(F.col("log_mean") - F.col("control.log_mean")).alias("log_effect"),
         (F.sqrt(F.sum(size**2 * variance)) / F.sum(size)).alias("standard_error"),
     )
     effect, margin = F.col("effect"), _NORMAL_95 * F.col("standard_error")
@@ -76,14 +76,12 @@ def decline_effect_on_spending(
     )
 
 
-def _first_experiences(orders: DataFrame, horizon: int, plausible_share: float) -> DataFrame:
+def _first_experiences(orders: DataFrame, horizon: int) -> DataFrame:
     """A row per customer and experience that applies to their first order, with stratum and `later_spend`.
 
     Customers whose first order was fraud, or too recent to follow for the whole horizon, are left out.
     """
-    last_second, ceiling = orders.agg(
-        F.unix_seconds(F.max("created_at")), F.percentile_approx("order_value", plausible_share)
-    ).first()
+    (last_second,) = orders.agg(F.unix_seconds(F.max("created_at"))).first()
     first = F.min(F.struct("created_at", "id_pedido", "order_value", "paid", "declined", "method", "fraud"))
     firsts = (
         orders.groupBy("id_cliente")
@@ -96,7 +94,7 @@ def _first_experiences(orders: DataFrame, horizon: int, plausible_share: float)
         spread_join(orders.where("paid"), firsts, "id_cliente")
         .where(seconds_between(F.col("first.created_at"), F.col("created_at")).between(1, horizon))
         .groupBy("id_cliente")
-        .agg(F.sum(F.least("order_value", F.lit(ceiling))).alias("later_spend"))
+        .agg(F.sum("order_value").alias("later_spend"))
     )
     paid = F.col("first.paid")
     after_decline = F.array(F.lit("any_decline"), F.when(paid, "recovered").otherwise("lost"))

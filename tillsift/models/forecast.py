@@ -2,7 +2,7 @@
 
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tillsift.functions.times import utc_date
@@ -10,31 +10,37 @@ from tillsift.functions.verdicts import is_legitimate_decline
 from tillsift.operators.days import fill_quiet_days
 from tillsift.operators.payments import timed_payments
 
-_STRAY_SHARE = 0.005
-_ORDINARY_DAYS = 0.98
+_RECENCY_POWER = 6
 _WEEKDAY_PRIOR_DECLINES = 20
 
 
 def daily_declines_forecast(payments: DataFrame, start: date, days: int) -> DataFrame:
     """`forecast` and `actual` legitimate declines for `days` days from `start`, learned from before `start`.
 
-    The model is a linear trend times a weekday factor. Weekday factors lean towards 1 while there are few
-    declines, and the slope is damped while history is short against the horizon. Spark reduces the payments
-    to one row per day, so the calendar bounds every window.
+    The model is a linear trend times a weekday factor, fitted to every day of history at its full count. A
+    day weighs by a power of the share of all declines that had happened by then. So recent days count most,
+    and the years of zeros after one misdated payment next to nothing. Weekday factors lean towards 1 while
+    there are few declines, and the slope is damped while history is short against the horizon. Spark reduces
+    the payments to one row per day, so the calendar bounds every window.
     """
-    series = _with_usual(_daily_declines(payments, start, start + timedelta(days - 1)), start)
     whole, same_weekday = Window.partitionBy(), Window.partitionBy(F.weekday("payment_day"))
-    usual, day = F.col("usual"), F.unix_date("payment_day")
-
-    observed = F.sum(usual).over(same_weekday) + _WEEKDAY_PRIOR_DECLINES
-    expected = F.count(usual).over(same_weekday) * F.avg(usual).over(whole) + _WEEKDAY_PRIOR_DECLINES
-    level, history = usual / F.col("factor"), F.count(usual).over(whole)
-    damping = history**2 / (history**2 + days**2)
-    slope = F.coalesce(F.regr_slope(level, day).over(whole), F.lit(0.0)) * damping
-    trend = F.avg(level).over(whole) + slope * (day - F.regr_avgx(level, day).over(whole))
+    day, actual = F.datediff("payment_day", F.lit(start)), F.col("actual")
+
+    def total(value: Column | int, among: WindowSpec = whole) -> Column:
+        return F.sum(F.col("weight") * value).over(among)
+
+    past = F.when(day < 0, actual)
+    share_so_far = F.try_divide(F.sum(past).over(Window.orderBy("payment_day")), F.sum(past).over(whole))
+    expected = total(1, same_weekday) * total(actual) / total(1)
+    factor = (total(actual, same_weekday) + _WEEKDAY_PRIOR_DECLINES) / (expected + _WEEKDAY_PRIOR_DECLINES)
+    level, offset = actual / F.col("factor"), F.col("offset")
+    slope = total(level * offset) / total(offset**2 + days**2)
+    forecast = F.greatest((total(level) / total(1) + slope * offset) * F.col("factor"), F.lit(0.0))
     return (
-        series.withColumn("factor", F.coalesce(observed / expected, F.lit(1.0)))
-        .select("payment_day", "actual", F.greatest(trend * F.col("factor"), F.lit(0.0)).alias("forecast"))
+        _daily_declines(payments, start, start + timedelta(days - 1))
+        .withColumn("weight", F.when(day < 0, share_so_far**_RECENCY_POWER))
+        .withColumns({"factor": factor, "offset": day - total(day) / total(1)})
+        .select("payment_day", "actual", forecast.alias("forecast"))
         .where(F.col("payment_day") >= start)
     )
 
@@ -52,17 +58,3 @@ def _daily_declines(payments: DataFrame, start: date, end: date) -> DataFrame:
         .agg(F.sum("actual").alias("actual"))
     )
     return fill_quiet_days(daily, "payment_day", ["actual"])
-
-
-def _with_usual(series: DataFrame, start: date) -> DataFrame:
-    """Add the counts to learn from: history with outages and sales peaks clipped.
-
-    The days of the very first declines are left out, or one misdated payment would add years of zeros.
-    """
-    whole = Window.partitionBy()
-    past, seen = F.when(F.col("payment_day") < start, F.col("actual")), F.col("seen")
-    under_way = F.sum(past).over(Window.orderBy("payment_day")) > _STRAY_SHARE * F.sum(past).over(whole)
-    ceiling = F.percentile(seen, _ORDINARY_DAYS).over(whole)
-    return series.withColumn("seen", F.when(under_way, past)).withColumn(
-        "usual", F.when(seen.isNotNull(), F.least(seen, ceiling))
-    )

@@ -1,8 +1,10 @@
 """New products to offer each customer.
 
-The model is a mixture of tastes. Each best seller seeds a taste: the distribution of everything its buyers
-ordered. A customer gets the taste under which their own products are most likely, and is offered its most
-likely products that they lack. No step pairs all customers with all products, or products with each other.
+The model is a mixture of tastes, each a distribution over all products. The best sellers give it a starting
+point: each seeds a taste with everything that its buyers ordered. Every customer then joins the taste under
+which their own products are most likely, and the tastes are learned anew from all customers. A customer is
+offered their taste's most likely products that they lack. No step pairs all customers with all products, or
+products with each other.
 """
 
 from datetime import date
@@ -18,8 +20,8 @@ from tillsift.operators.orders import creation_time
 from tillsift.operators.ranking import first_per_group
 from tillsift.sources.scratch import materialize
 
-# A customer with more products than this, such as a marketplace, weighs no more in total.
-_FULL_WEIGHT_PRODUCTS = 20
+# The more products a customer has, the less each says about a taste. With this many, each weighs a half.
+_HALF_WEIGHT_PRODUCTS = 20
 # Every taste starts with this many purchases spread by overall popularity, so it ranks all products.
 _PRIOR_PURCHASES = 50
 
@@ -36,20 +38,24 @@ def product_recommendations(lines: DataFrame, cutoff: date, size: int = 5, taste
     if not seeds:
         return purchases.select("id_cliente", F.lit(1).alias("place"), "produto")
 
-    surprises = _surprises(purchases, seeds)
-    customers = _closest_taste(purchases, surprises, list(seeds))
+    names = list(seeds)
+    weight = _summable(_HALF_WEIGHT_PRODUCTS / (F.count("*") + _HALF_WEIGHT_PRODUCTS)).alias("weight")
+    seeded = F.coalesce(*[F.when(F.col("produto") == product, taste) for taste, product in seeds.items()])
+    buyers = purchases.groupBy("id_cliente").agg(weight, F.collect_set(seeded).alias("tastes"))
+    joined = buyers.join(_closest_taste(purchases, _surprises(purchases, buyers, names), names), "id_cliente")
+    members = joined.withColumn("tastes", F.array_append("tastes", F.col("taste")))
+
+    surprises = _surprises(purchases, members, names)
+    customers = _closest_taste(purchases, surprises, names)
     # Whoever owns n products finds enough new ones among their taste's first n + size.
     shortlist = customers.withColumn("rank", F.explode(F.sequence(F.lit(0), F.col("owned") + size - 1)))
-    candidates = spread_join(shortlist, _rankings(surprises, list(seeds)), ["taste", "rank"])
+    candidates = spread_join(shortlist, _rankings(surprises, names), ["taste", "rank"])
     new = candidates.join(purchases, ["id_cliente", "produto"], "anti")
     return first_per_group(new, ["id_cliente"], ["rank"], size).select("id_cliente", "place", "produto")
 
 
-def _surprises(purchases: DataFrame, seeds: dict[str, str]) -> DataFrame:
+def _surprises(purchases: DataFrame, buyers: DataFrame, tastes: list[str]) -> DataFrame:
     """Per product, a column for each taste with minus the logarithm of its probability under that taste."""
-    weight = _summable(F.least(F.lit(1.0), _FULL_WEIGHT_PRODUCTS / F.count("*")))
-    seeded = F.when(F.col("produto").isin(*seeds.values()), F.col("produto"))
-    buyers = purchases.groupBy("id_cliente").agg(weight.alias("weight"), F.collect_set(seeded).alias("seeds"))
 
     def mass(condition: Column) -> Column:
         return F.sum(F.when(condition, F.col("weight")).otherwise(0.0))
@@ -59,12 +65,12 @@ def _surprises(purchases: DataFrame, seeds: dict[str, str]) -> DataFrame:
         .groupBy("produto")
         .agg(
             F.sum("weight").alias("overall"),
-            *[mass(F.array_contains("seeds", seed)).alias(taste) for taste, seed in seeds.items()],
+            *[mass(F.array_contains("tastes", taste)).alias(taste) for taste in tastes],
         )
     )
-    totals = masses.agg(*[F.sum(name).alias(name) for name in ["overall", *seeds]]).first()
+    totals = masses.agg(*[F.sum(name).alias(name) for name in ["overall", *tastes]]).first()
     prior = F.col("overall") * (_PRIOR_PURCHASES / totals["overall"])
-    shares = {taste: (F.col(taste) + prior) / (totals[taste] + _PRIOR_PURCHASES) for taste in seeds}
+    shares = {taste: (F.col(taste) + prior) / (totals[taste] + _PRIOR_PURCHASES) for taste in tastes}
     surprises = {taste: _summable(-F.log(share)) for taste, share in shares.items()}
     return masses.select("produto", *named(surprises))
 

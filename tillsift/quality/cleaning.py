@@ -6,7 +6,7 @@ The results keep the feeds' layouts, so every analysis can run on them instead o
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillsift.functions.spellings import declared_method, plain_order_id, state_code
+from tillsift.functions.spellings import repaired_method, plain_order_id, state_code
 from tillsift.plans.report import declined_legitimate_report
 from tillsift.schemas import ORDER_LINE, PAYMENT
 
@@ -22,7 +22,7 @@ def clean_order_lines(lines: DataFrame) -> DataFrame:
 
 def clean_payments(payments: DataFrame) -> DataFrame:
     """Each distinct payment once, as of its first delivery, with id and method in the standard spelling."""
-    method = declared_method(F.col("forma_pagamento"))
+    method = repaired_method(F.col("forma_pagamento"))
     repaired = payments.withColumns({"id_pedido": _standard_id(), "forma_pagamento": method})
     return repaired.groupBy(PAYMENT.names).agg(F.min("data_arquivo").alias("data_arquivo"))
 
