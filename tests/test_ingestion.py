@@ -7,6 +7,7 @@ from tests.building import HEADER, NOON, csv_text, data_files, json_text, line,
 from tests.comparing import assert_same_rows, rows_of
 from tillsift.plans.ingestion import IngestedOrderLines, IngestedPayments, write_tolerant_report
 from tillsift.quality.files import order_header_audit, payment_key_drift
+from tillsift.sources.feeds import read_order_lines, read_payments
 from tillsift.sources.order_records import parse_order_records
 from tillsift.sources.payment_records import parse_payment_records
 from tillsift.sources.raw_lines import read_raw_lines
@@ -146,6 +147,42 @@ def test_one_malformed_line_rejects_its_payment_file_and_no_other(spark, tmp_pat
     assert short_names(rows_of(spark.read.parquet(f"{tmp_path}/rejects"))) == [("bad.json.gz", 1, ["type"])]
 
 
+def test_a_file_without_line_ends_is_rejected_alone(spark, tmp_path):
+    write_file(tmp_path / "in/good.csv.gz", HEADER, csv_text(line("a")))
+    write_file(tmp_path / "in/runaway.csv.gz", HEADER, csv_text(line("b")) * 50_000)
+    assert [row[1] for row in rows_of(screen_order_files(spark, f"{tmp_path}/in", f"{tmp_path}/rejects"))] == ["a"]
+    assert short_names(rows_of(spark.read.parquet(f"{tmp_path}/rejects"))) == [("runaway.csv.gz", 1, ["fields"])]
+
+
+def test_all_order_readers_keep_the_same_text(spark, tmp_path):
+    products = ["a\uffffb", "\0x\0", " padded ", 'say "hi"; \\ bye', "back\\", "a,b", "x\u2028;", "#", "😀"]
+    texts = [HEADER, *(csv_text(line(product, product=product)) for product in products)]
+    path = write_file(tmp_path / "in.csv.gz", *texts)
+    ingested = parse_order_records(raw_frame(spark, file=texts[1:]))
+    for rows in (read_order_lines(spark, path), screen_order_files(spark, path, f"{tmp_path}/rejects"), ingested):
+        assert_same_rows(rows_of(rows.select("id_pedido", "produto")), list(zip(products, products)))
+
+
+def test_all_payment_readers_keep_the_same_text(spark, tmp_path):
+    ids = {token: token for token in ("1.50", "1e2", "-0", "12345678901234567890.5", "true", "[1]")}
+    ids |= {'"\\u00e9"': "é", json.dumps('"id_pedido": 1.0,'): '"id_pedido": 1.0,'}
+    texts = [f'{{"id_pedido" : {token} , "valor_pagamento": 1.50}}' for token in ids]
+    path = write_file(tmp_path / "in.json.gz", *texts)
+    ingested = parse_payment_records(raw_frame(spark, file=texts))
+    for rows in (read_payments(spark, path), screen_payment_files(spark, path, f"{tmp_path}/rejects"), ingested):
+        assert_same_rows(rows_of(rows.select("id_pedido", "valor_pagamento")), [(id_, 1.5) for id_ in ids.values()])
+
+
+def test_a_loaded_file_is_not_opened_again(spark, tmp_path):
+    ingested = IngestedOrderLines(spark, f"{tmp_path}/store")
+    for name in ("first one", "second"):
+        path = tmp_path / f"in/{name}.csv.gz"
+        write_file(path, HEADER, csv_text(line(name)))
+        ingested.load(ingested.unread_lines(f"{tmp_path}/in"))
+        path.write_bytes(b"no longer gzip")
+    assert sorted(row[2] for row in rows_of(ingested.accepted())) == ["first one", "second"]
+
+
 def test_header_verdicts(spark):
     files = {
         "ok": ["", "\N{BOM}" + HEADER.upper().replace("UF", ' "UF" '), "x"],

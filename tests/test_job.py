@@ -84,6 +84,48 @@ def test_a_failed_run_is_signalled_and_keeps_the_earlier_report(spark, environme
     assert written_ids(spark, environment) == ["new"]
 
 
+# Made up for the test: records that Spark's own parsers would let through.
+@pytest.mark.parametrize(
+    ("name", "record"),
+    [
+        ("more.json.gz", json_text(payment("old")) + json_text(payment("new"))),
+        ("more.json.gz", json_text(payment("new")) + '{"id_pedido": "cut'),
+        ("more.json.gz", json_text(payment("new", amount="NaN"))),
+        ("more.csv.gz", f"{HEADER}\n{csv_text(line('new', '1.5d'))}"),
+        ("more.csv.gz", f"{HEADER}\n{csv_text(line('new', 'Inf'))}"),
+    ],
+)
+def test_a_subtly_malformed_record_fails_the_run(spark, environment, tmp_path, name, record):
+    write_file(tmp_path / name, record)
+    with pytest.raises(Exception, match=f"MALFORMED_RECORD_IN_PARSING.*{name}"):
+        ReportJob.from_settings(environment).run(spark)
+    assert not (tmp_path / "report").exists()
+
+
+@pytest.mark.parametrize("last", ["a;b", csv_text(line("a", at="soon"))])
+def test_the_orders_are_checked_to_the_end_even_without_any_decline(spark, environment, tmp_path, last):
+    ReportJob.from_settings(environment).run(spark)
+    write_file(tmp_path / "pagamentos-2025-03-01.json.gz", json_text(payment("new", True)))
+    write_file(tmp_path / "long.csv.gz", HEADER, *[csv_text(line("a"))] * 400_000, last)
+    with pytest.raises(Exception, match="MALFORMED_RECORD_IN_PARSING|Not a yyyy"):
+        ReportJob.from_settings(environment).run(spark)
+    assert written_ids(spark, environment) == ["new"]
+
+
+def test_a_run_logs_and_accounts_for_what_it_read(spark, environment, tmp_path, caplog):
+    write_file(tmp_path / "only header+1.csv.gz", HEADER)
+    with caplog.at_level("INFO", "tillsift"):
+        ReportJob.from_settings(environment | {"MANIFEST_PATH": f"{tmp_path}/manifest"}).run(spark)
+    assert "*.csv.gz matches 3 files" in caplog.text and "Read 3 order lines and 2 payments" in caplog.text
+    assert sorted(rows_of(spark.read.parquet(f"{tmp_path}/manifest"))) == [
+        ("pagamentos", "pagamentos-2025-03-01.json.gz", 2, 1),
+        ("pedidos", "only header+1.csv.gz", 0, 0),
+        ("pedidos", "pedidos-2025-03-01.csv.gz", 2, 1),
+        ("pedidos", "pedidos-2025-03-02.csv.gz", 1, 1),
+        ("report", None, 1, None),
+    ]
+
+
 def test_files_in_name_order_are_in_report_order(unfriendly_spark, shop, tmp_path):
     write_report(declined_legitimate_report(*read_feeds(unfriendly_spark, shop), 2025), str(tmp_path))
     parts = [rows_of(pq.read_table(path)) for path in sorted(data_files(tmp_path))]

@@ -9,7 +9,7 @@ from tillsift.functions.verdicts import is_legitimate_decline
 from tillsift.operators.orders import created_in, creation_time, order_headers, timed_lines, with_region
 from tillsift.operators.payments import having_payment, order_outcomes, processing_time
 from tillsift.operators.ranking import first_per_group
-from tillsift.plans.report import report_rows
+from tillsift.plans.report import join_payments, report_sides
 
 _HIERARCHY = ("regiao", "uf", "forma_pagamento")
 _GRAINS = ("all", "region", "state", "method")
@@ -36,7 +36,8 @@ def declined_value_rollup(lines: DataFrame, payments: DataFrame, states: DataFra
     A total counts once per group however often it was declined, so a state's methods can add up to more
     than the state.
     """
-    rows = with_region(report_rows(lines, payments, year), states)
+    totals, declines = report_sides(lines, payments, year)
+    rows = with_region(join_payments(totals, declines.groupBy(declines.columns).count()), states)
     memberships = [
         F.struct(
             F.lit(grain).alias("grain"),
@@ -46,9 +47,9 @@ def declined_value_rollup(lines: DataFrame, payments: DataFrame, states: DataFra
     ]
     total = ["id_pedido", F.col("uf").alias("total_uf"), "data_pedido", "valor_total_pedido"]
     return (
-        rows.select(*total, F.inline(F.array(*memberships)))
+        rows.select(*total, "count", F.inline(F.array(*memberships)))
         .groupBy("grain", *_HIERARCHY, "id_pedido", "total_uf", "data_pedido")
-        .agg(F.count("*").alias("declines"), F.max("valor_total_pedido").alias("total"))
+        .agg(F.sum("count").alias("declines"), F.max("valor_total_pedido").alias("total"))
         .groupBy("grain", *_HIERARCHY)
         .agg(
             F.sum("declines").alias("report_rows"),

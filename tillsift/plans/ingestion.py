@@ -12,9 +12,10 @@ from pyspark.sql.types import IntegerType, StructType
 from tillsift.operators.joins import spread_join
 from tillsift.plans.report import declined_legitimate_report
 from tillsift.schemas import FLAT_PAYMENT, FRAUD_CHECK, INTEGER, TEXT, TYPED_ORDER_LINE, layout
+from tillsift.sources.feeds import Paths, has_content
 from tillsift.sources.order_records import parse_order_records
 from tillsift.sources.payment_records import parse_payment_records, require_order_id
-from tillsift.sources.raw_lines import first_lines, has_content
+from tillsift.sources.raw_lines import first_lines, read_raw_lines
 from tillsift.sources.scratch import temporary_table
 from tillsift.sources.sinks import write_report
 from tillsift.sources.stored import StoredTable
@@ -31,6 +32,7 @@ class IngestedFeed(ABC):
     fields: StructType
 
     def __init__(self, spark: SparkSession, root: str) -> None:
+        self._spark = spark
         schema = layout(self.origin, self.fields, fault=TEXT, texto=TEXT, part=TEXT)
         self._table = StoredTable(spark, root, schema, ["part"])
 
@@ -42,6 +44,10 @@ class IngestedFeed(ABC):
             if not new_files.isEmpty():
                 self._table.add(self._sorted_into_parts(raw, new_files))
 
+    def unread_lines(self, paths: Paths) -> DataFrame:
+        """The raw lines of those of the files that have not been loaded. The others are not opened."""
+        return read_raw_lines(self._spark, paths, skipping=self.files())
+
     def read(self) -> DataFrame:
         """Every record with its verdict: accepted ones have their fields, others a `fault` and `texto`."""
         columns = [*self.origin.names, "fault", *self.fields.names, "texto"]
@@ -111,6 +117,11 @@ class IngestedPayments(IngestedFeed):
         return require_order_id(parse_payment_records(lines))
 
 
+def ingested_feeds(spark: SparkSession, store: str) -> tuple[IngestedOrderLines, IngestedPayments]:
+    """Both feeds, kept side by side in one store."""
+    return IngestedOrderLines(spark, f"{store}/pedidos"), IngestedPayments(spark, f"{store}/pagamentos")
+
+
 def write_tolerant_report(
     raw_orders: DataFrame, raw_payments: DataFrame, store: str, output: str, year: int
 ) -> None:
@@ -119,9 +130,7 @@ def write_tolerant_report(
     The feeds are ingested under `store/pedidos` and `store/pagamentos`, where their quarantines can be read
     afterwards. The report covers everything accepted there so far.
     """
-    spark = raw_orders.sparkSession
-    orders = IngestedOrderLines(spark, f"{store}/pedidos")
-    payments = IngestedPayments(spark, f"{store}/pagamentos")
+    orders, payments = ingested_feeds(raw_orders.sparkSession, store)
     orders.load(raw_orders)
     payments.load(raw_payments)
     write_report(declined_legitimate_report(orders.accepted(), payments.nested(), year), output)

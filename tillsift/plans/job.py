@@ -1,14 +1,21 @@
 """The file-to-file report job, and the named settings through which a scheduler launches it."""
 
 import logging
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
-from tillsift.plans.report import declined_legitimate_report
-from tillsift.schemas import DEFAULT_REPORT_YEAR
-from tillsift.sources.feeds import Paths, read_order_lines, read_payments
+from tillsift.operators.conform import conform
+from tillsift.operators.orders import TOTALLED_COLUMNS
+from tillsift.plans.manifest import run_manifest
+from tillsift.plans.report import join_payments, report_sides, sort_report
+from tillsift.schemas import DEFAULT_REPORT_YEAR, REPORT
+from tillsift.sources.feeds import Paths, list_files, read_order_lines, read_payments
+from tillsift.sources.filesystem import file_count
+from tillsift.sources.scratch import temporary_table
 from tillsift.sources.sinks import check_save_mode, write_report
 
 _log = logging.getLogger(__name__)
@@ -19,13 +26,17 @@ _PATH_SETTINGS = ("PEDIDOS_INPUT_PATH", "PAGAMENTOS_INPUT_PATH", "OUTPUT_PATH")
 
 @dataclass(frozen=True)
 class ReportJob:
-    """Read both feeds strictly and write one year's sorted report as Parquet."""
+    """Read both feeds strictly and write one year's sorted report as Parquet.
+
+    With `manifest`, the account of the run is written to that folder afterwards; see `run_manifest`.
+    """
 
     orders: Paths
     payments: Paths
     output: str
     year: int = DEFAULT_REPORT_YEAR
     mode: str = "overwrite"
+    manifest: str | None = None
 
     def __post_init__(self) -> None:
         check_save_mode(self.mode)
@@ -35,7 +46,7 @@ class ReportJob:
         """The job that an environment describes. Raises ValueError for a missing or invalid setting.
 
         `PEDIDOS_INPUT_PATH`, `PAGAMENTOS_INPUT_PATH` and `OUTPUT_PATH` are required, so that changing only
-        the year cannot replace another year's report. `REPORT_YEAR` and `WRITE_MODE` are optional.
+        the year cannot replace another year's report. `REPORT_YEAR`, `WRITE_MODE` and `MANIFEST_PATH` are optional.
         """
         if unset := [name for name in _PATH_SETTINGS if not settings.get(name)]:
             raise ValueError(f"Set {', '.join(unset)}")
@@ -44,10 +55,51 @@ class ReportJob:
             year = int(year)
         except ValueError:
             raise ValueError(f"REPORT_YEAR must be an integer, not {year!r}") from None
-        return cls(*[settings[name] for name in _PATH_SETTINGS], year, settings.get("WRITE_MODE", cls.mode))
+        paths = [settings[name] for name in _PATH_SETTINGS]
+        return cls(*paths, year, settings.get("WRITE_MODE", cls.mode), settings.get("MANIFEST_PATH"))
 
     def run(self, spark: SparkSession) -> None:
-        """Run on the caller's session. A malformed record or a path without files raises an error."""
-        lines, payments = read_order_lines(spark, self.orders), read_payments(spark, self.payments)
-        write_report(declined_legitimate_report(lines, payments, self.year), self.output, self.mode)
+        """Run on the caller's session.
+
+        A malformed record or a path without files raises an error before the output is touched.
+        """
+        traced = bool(self.manifest)
+        lines = read_order_lines(spark, self.orders, traced=traced)
+        payments = read_payments(spark, self.payments, traced=traced)
+        for paths, feed in ((self.orders, lines), (self.payments, payments)):
+            _log.info("%s matches %d files", paths, file_count(feed))
+        if self.manifest:
+            self._write_with_manifest(spark, lines, payments)
+        else:
+            with self._checked_rows(spark, lines, payments) as rows:
+                write_report(sort_report(rows), self.output, self.mode)
         _log.info("Finished %s", self)
+
+    @contextmanager
+    def _checked_rows(self, spark: SparkSession, lines: DataFrame, payments: DataFrame) -> Iterator[DataFrame]:
+        """The report's rows, with both sides of its join computed in full beforehand.
+
+        In a single plan, Spark would abandon the scan of one feed as soon as the other side proved empty.
+        """
+        seen = Observation(), Observation()
+        feeds = [feed.observe(count, F.count("*").alias("rows")) for feed, count in zip((lines, payments), seen)]
+        totals, declines = report_sides(*feeds, self.year)
+        with temporary_table(spark, totals) as totals, temporary_table(spark, declines) as declines:
+            if totals.isEmpty():
+                _log.warning("No order line was created in %d", self.year)
+            else:
+                _log.info("Read %d order lines and %d payments", *(count.get["rows"] for count in seen))
+            yield conform(join_payments(totals, declines), REPORT)
+
+    def _write_with_manifest(self, spark: SparkSession, lines: DataFrame, payments: DataFrame) -> None:
+        """The needed columns are written out first, so that each file is still parsed only once."""
+        lines = lines.select(*TOTALLED_COLUMNS, "arquivo")
+        payments = payments.drop("valor_pagamento", "data_processamento")
+        files = list_files(spark, self.orders), list_files(spark, self.payments)
+        with (
+            temporary_table(spark, lines) as lines,
+            temporary_table(spark, payments) as payments,
+            self._checked_rows(spark, lines, payments) as rows,
+        ):
+            write_report(sort_report(rows), self.output, self.mode)
+            run_manifest(lines, payments, rows, self.year, files).write.parquet(self.manifest, mode=self.mode)

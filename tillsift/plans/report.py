@@ -24,9 +24,14 @@ def declined_legitimate_report(lines: DataFrame, payments: DataFrame, year: int)
 
 def report_rows(lines: DataFrame, payments: DataFrame, year: int | None) -> DataFrame:
     """The report's rows in no particular order. A `year` of None takes the orders of every year."""
+    return conform(join_payments(*report_sides(lines, payments, year)), REPORT)
+
+
+def report_sides(lines: DataFrame, payments: DataFrame, year: int | None) -> tuple[DataFrame, DataFrame]:
+    """What the report joins: the year's totals and the legitimate declines."""
     period = F.isnotnull("data_pedido") if year is None else created_in(year)
-    declines = normalize_payments(payments, where=is_legitimate_decline())
-    return conform(join_payments(order_totals(lines).where(period), declines), REPORT)
+    totals = order_totals(lines).where(period).select(*TOTAL_KEY, "valor_total_pedido")
+    return totals, normalize_payments(payments, where=is_legitimate_decline()).select("id_pedido", "forma_pagamento")
 
 
 def approved_fraud_report(lines: DataFrame, payments: DataFrame, year: int) -> DataFrame:

@@ -6,9 +6,9 @@ from pyspark.sql.types import MapType
 
 from tillsift.functions.binding import let
 from tillsift.schemas import FRAUD_CHECK, ORDER_LINE, PAYMENT, TEXT
-from tillsift.sources.feeds import SEPARATOR
+from tillsift.sources.feeds import has_content
+from tillsift.sources.order_records import SEPARATOR
 from tillsift.sources.payment_records import json_objects
-from tillsift.sources.raw_lines import has_content
 
 _DECLARED_KEYS = [*PAYMENT.names, *[f"avaliacao_fraude.{name}" for name in FRAUD_CHECK.names]]
 _MEMBERS = MapType(TEXT, TEXT)

@@ -1,24 +1,29 @@
 """Strict readers for the delivered files: `;`-separated CSV order lines and JSON-lines payments.
 
-A path may be a file, a folder, a URI or a pattern, and files may be plain or compressed.
+A path may be a file, a folder, a URI or a pattern, and files may be plain or compressed. Every field of every
+record that is scanned is checked, whichever rows and columns the caller goes on to use.
 """
 
 from collections.abc import Sequence
 from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
-from tillsift.schemas import ORDER_LINE, PAYMENT
-from tillsift.sources.filesystem import reads_any_file
+from tillsift.functions.binding import named
+from tillsift.schemas import ORDER_LINE, TEXT, layout
+from tillsift.sources.filesystem import file_count
+from tillsift.sources.order_records import SEPARATOR, format_fault, split_records, typed_fields
+from tillsift.sources.payment_records import line_fault, line_payments
 
 Paths = str | Sequence[str]
 
-SEPARATOR = ";"
-
-_STRICT_CSV = {"sep": SEPARATOR, "header": True, "mode": "FAILFAST"}
-_STRICT_JSON = {"mode": "FAILFAST"}
+# The CSV reader only skips each file's header and blank lines. No line can hold this separator or this quote.
+_WHOLE_LINES = {"header": True, "sep": "\r", "quote": "\n", "mode": "FAILFAST"}
+_HEADER = SEPARATOR.join(ORDER_LINE.names)
 _LAST_DELIVERY_DAY = r".*(?:pedidos|pagamentos)-(\d{4}-\d\d-\d\d)"
+_QUOTED_CHARS = 200
 
 
 def path_list(paths: Paths) -> list[str]:
@@ -31,51 +36,97 @@ def delivery_day(path: Column) -> Column:
     return F.regexp_extract(path, _LAST_DELIVERY_DAY, 1).try_cast("date")
 
 
+def has_content() -> Column:
+    """Whether a line holds anything besides spaces and tabs."""
+    return F.col("texto").rlike(r"[^ \t]")
+
+
 def require_files(rows: DataFrame, paths: Paths) -> DataFrame:
     """Refuse a scan without files. Spark refuses a pattern without a match, but not an empty folder."""
-    if not reads_any_file(rows):
+    if not file_count(rows):
         raise FileNotFoundError(f"No file at {paths}")
     return rows
 
 
-def read_order_lines(spark: SparkSession, paths: Paths, *, dated: bool = False, **options) -> DataFrame:
+def list_files(spark: SparkSession, paths: Paths) -> DataFrame:
+    """The URI of every file with any bytes, as `arquivo`. None of them is opened."""
+    return spark.read.format("binaryFile").load(path_list(paths)).select(_file())
+
+
+def order_record_lines(spark: SparkSession, paths: Paths, **options) -> DataFrame:
+    """`(arquivo, texto)` for the lines of order files, without headers and blank lines."""
+    return _lines(require_files(_order_reader(spark.read, options).csv(path_list(paths)), paths))
+
+
+def payment_lines(spark: SparkSession, paths: Paths, **options) -> DataFrame:
+    """`(arquivo, texto)` for the lines of payment files that are not blank."""
+    return _lines(require_files(spark.read.options(**options).text(path_list(paths)), paths))
+
+
+def read_order_lines(
+    spark: SparkSession, paths: Paths, *, dated: bool = False, traced: bool = False, **options
+) -> DataFrame:
     """Order lines by position under the fixed schema. Any malformed field fails the job that reads them.
 
-    `dated` adds `data_arquivo` from the path. `options` go to Spark's CSV reader; `enforceSchema=False`,
-    for one, also checks the header's names.
+    `dated` adds `data_arquivo` from the path, and `traced` the file's URI as `arquivo`. `options` go to the
+    reader of the lines: `encoding`, for one, or `enforceSchema=False` to check the header's text too.
     """
-    scan = spark.read.options(**_STRICT_CSV | options).schema(ORDER_LINE).csv(path_list(paths))
-    return _fully_parsed(require_files(scan, paths), dated)
+    return _strict_orders(order_record_lines(spark, paths, **options), _origin(dated, traced))
 
 
-def read_payments(spark: SparkSession, paths: Paths, *, dated: bool = False, **options) -> DataFrame:
+def read_payments(
+    spark: SparkSession, paths: Paths, *, dated: bool = False, traced: bool = False, **options
+) -> DataFrame:
     """Payments under the fixed nested schema. Any malformed field fails the job that reads them.
 
-    `dated` adds `data_arquivo` from the path. `options` go to Spark's JSON reader.
+    `dated` and `traced` are as in `read_order_lines`. `options` go to Spark's text reader.
     """
-    scan = spark.read.options(**_STRICT_JSON | options).schema(PAYMENT).json(path_list(paths))
-    return _fully_parsed(require_files(scan, paths), dated)
+    return _strict_payments(payment_lines(spark, paths, **options), _origin(dated, traced))
 
 
 def stream_order_lines(spark: SparkSession, path: str, *, dated: bool = False, **options) -> DataFrame:
     """`read_order_lines` for files as they arrive. `maxBytesPerTrigger` in `options` bounds a batch."""
-    scan = spark.readStream.options(**_STRICT_CSV | options).schema(ORDER_LINE).csv(path)
-    return _fully_parsed(scan, dated)
+    return _strict_orders(_lines(_order_reader(spark.readStream, options).csv(path)), _origin(dated))
 
 
 def stream_payments(spark: SparkSession, path: str, *, dated: bool = False, **options) -> DataFrame:
     """`read_payments` for files as they arrive. `maxBytesPerTrigger` in `options` bounds a batch."""
-    scan = spark.readStream.options(**_STRICT_JSON | options).schema(PAYMENT).json(path)
-    return _fully_parsed(scan, dated)
+    return _strict_payments(_lines(spark.readStream.options(**options).text(path)), _origin(dated))
 
 
-def _fully_parsed(scan: DataFrame, dated: bool) -> DataFrame:
-    """Have every field of every record parsed, whatever the caller goes on to use.
+def _file() -> Column:
+    return F.col("_metadata.file_path").alias("arquivo")
 
-    FAILFAST alone checks only the columns that a query needs, on the rows that its filters keep. Observing
-    a count of each field stops both pruning and filter pushdown at the scan, and adds no second pass.
-    """
-    filled = [F.count(name).alias(name) for name in scan.columns]
-    if dated:
-        scan = scan.withColumn("data_arquivo", delivery_day(F.col("_metadata.file_path")))
-    return scan.observe(f"filled_fields_{uuid4().hex}", *filled)
+
+def _order_reader(reader: DataFrameReader | DataStreamReader, options: dict) -> DataFrameReader | DataStreamReader:
+    return reader.options(**_WHOLE_LINES | options).schema(layout(**{_HEADER: TEXT}))
+
+
+def _lines(scan: DataFrame) -> DataFrame:
+    return scan.select(_file(), scan[0].alias("texto")).where(has_content())
+
+
+def _origin(dated: bool, traced: bool = False) -> list[Column]:
+    return [delivery_day(F.col("arquivo")).alias("data_arquivo")] * dated + [F.col("arquivo")] * traced
+
+
+def _refusal(fault: Column) -> Column:
+    message = "[MALFORMED_RECORD_IN_PARSING] Fault '%s' in %s: %s"
+    return F.raise_error(F.format_string(message, fault, "arquivo", F.left("texto", F.lit(_QUOTED_CHARS))))
+
+
+def _strict_orders(lines: DataFrame, origin: list[Column]) -> DataFrame:
+    fault = format_fault()
+    sound = split_records(lines).where(F.when(fault.isNull(), True).otherwise(_refusal(fault)))
+    return _before_any_filter(sound.select(*named(typed_fields()), *origin))
+
+
+def _strict_payments(lines: DataFrame, origin: list[Column]) -> DataFrame:
+    text = F.col("texto")
+    payments = F.inline(F.coalesce(line_payments(text), _refusal(line_fault(text))))
+    return _before_any_filter(lines.select(payments, *origin))
+
+
+def _before_any_filter(checked: DataFrame) -> DataFrame:
+    """Spark moves no filter past an observation, so none can drop a record before it has been checked."""
+    return checked.observe(f"checked_{uuid4().hex}", F.count("*").alias("records"))

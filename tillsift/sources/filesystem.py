@@ -1,6 +1,6 @@
 """The few file operations that the DataFrame API lacks, on any file system that Spark can reach."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from typing import NamedTuple
 from uuid import uuid4
@@ -32,6 +32,17 @@ class Location:
         summary = self._files.getContentSummary(self._path)
         return Usage(summary.getFileCount(), summary.getLength())
 
+    def parquet_files(self) -> dict[str, int]:
+        """The names and sizes of the Parquet files directly in this folder, if it exists."""
+        entries = self._files.listStatus(self._path) if self.exists() else []
+        return {name: entry.getLen() for entry in entries if (name := entry.getPath().getName()).endswith(".parquet")}
+
+    def move_to(self, target: "Location") -> None:
+        """Give a file another path in one step. Nothing happens if that has been done before."""
+        self._files.mkdirs(target._path.getParent())
+        if not target.exists() and not self._files.rename(self._path, target._path):
+            raise OSError(f"Could not move {self._path.toString()}")
+
     def read_text(self) -> str:
         """The content of a small file."""
         stream = self._files.open(self._path)
@@ -59,11 +70,16 @@ class Location:
     @contextmanager
     def folder_for_a_block(self) -> Iterator[None]:
         """Make a new folder here that is removed again when the block ends."""
-        self._make_new_folder()
+        remove = self.make_removable_folder()
         try:
             yield
         finally:
-            self._files.delete(self._path, True)
+            remove()
+
+    def make_removable_folder(self) -> Callable[[], object]:
+        """Make a new folder here, and give the function that removes it again."""
+        self._make_new_folder()
+        return lambda: self._files.delete(self._path, True)
 
     def _make_new_folder(self) -> None:
         """Refuse a path that is in use, so that nothing is ever removed that was not made here."""
@@ -72,6 +88,6 @@ class Location:
         self._files.mkdirs(self._path)
 
 
-def reads_any_file(rows: DataFrame) -> bool:
-    """Whether a scan found at least one file. The list of files stays in the JVM."""
-    return len(rows._jdf.inputFiles()) > 0
+def file_count(rows: DataFrame) -> int:
+    """How many files a scan found. Their list stays in the JVM."""
+    return len(rows._jdf.inputFiles())

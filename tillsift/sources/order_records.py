@@ -1,46 +1,49 @@
-"""Check order records one by one, for loads that set bad input aside instead of stopping.
+"""Split and check order records. The strict readers, file screening and ingestion all go by these rules.
 
-Spark's CSV parser splits a record into text fields. The numbers are checked here, because its own
-conversions also take forms such as `1.5d` and `Inf`, and cannot tell one kind of fault from another.
+Spark's CSV parser is not used for it: it takes numbers such as `1.5d` and `Inf`, cannot tell one kind of fault
+from another, and fails the whole job on a file that has lost its line ends.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillsift.functions.binding import once
 from tillsift.functions.times import order_time
-from tillsift.schemas import ORDER_LINE, TEXT, layout
-from tillsift.sources.feeds import SEPARATOR
+from tillsift.schemas import ORDER_LINE
 
-# Spark's parser fails the job, in any mode, on a record with more fields than it has made room for.
-_MOST_FIELDS = 200_000
-
-TEXT_FIELDS = layout(**dict.fromkeys(ORDER_LINE.names, TEXT), unsplit=TEXT)
-SPLIT_OPTIONS = {
-    "sep": SEPARATOR,
-    "mode": "PERMISSIVE",
-    "columnNameOfCorruptRecord": "unsplit",
-    "columnPruning": "false",
-    "maxColumns": str(_MOST_FIELDS),
-}
+SEPARATOR = ";"
 
+_OPEN_QUOTE = r'"(?:[^"\\]++|\\.?)*+'
+# A quoted field, a quote that is never closed and takes the rest of the line, or a plain field.
+_FIELD = rf'(?s);({_OPEN_QUOTE}(?:"(?=;|\z)|\z)|[^;]*+)'
+_QUOTED = rf'(?s)\A{_OPEN_QUOTE}"\z'
 _DECIMAL = r"\A(?:NaN|[+-]?(?:\d++(?:\.\d*+)?|\.\d++)(?:[eE][+-]?\d++)?)\z"
-_OVER_SEVEN_FIELDS = r'\A(?>"(?:[^"\\]++|\\.)*+";|[^;]*+;){7}'
 _WHOLE = r"\A[+-]?\d++\z"
 
 
+def split_records(records: DataFrame) -> DataFrame:
+    """Add the seven fields of `texto` as text, empty ones as null, and whether there are `seven_fields`."""
+    text = F.col("texto")
+    spelled = F.regexp_extract_all(F.concat(F.lit(SEPARATOR), text), F.lit(_FIELD), 1)
+    fields = F.when(text.contains('"'), F.transform(spelled, _unquoted)).otherwise(F.split(text, SEPARATOR))
+    columns = {name: F.nullif(F.get("_fields", place), F.lit("")) for place, name in enumerate(ORDER_LINE.names)}
+    split = records.withColumn("_fields", once(fields))
+    return split.withColumns(columns | {"seven_fields": F.size("_fields") == len(ORDER_LINE)}).drop("_fields")
+
+
 def format_fault() -> Column:
-    """Over `TEXT_FIELDS`: `fields` for a wrong number of fields, `number` for a bad number, else null."""
+    """Over `split_records`: `fields` for a wrong number of fields, `number` for a bad number, else null."""
 
     def not_an_integer(name: str) -> Column:
         return F.isnotnull(name) & (~F.col(name).rlike(_WHOLE) | F.col(name).try_cast("bigint").isNull())
 
     bad_price = ~F.col("valor_unitario").rlike(_DECIMAL)
     bad_number = bad_price | not_an_integer("quantidade") | not_an_integer("id_cliente")
-    return F.when(F.isnotnull("unsplit"), "fields").when(bad_number, "number")
+    return F.when(~F.col("seven_fields"), "fields").when(bad_number, "number")
 
 
 def typed_fields() -> dict[str, Column]:
-    """Over `TEXT_FIELDS`: each field in the type that the feed declares."""
+    """Over `split_records`: each field in the type that the feed declares."""
     return {field.name: F.col(field.name).try_cast(field.dataType) for field in ORDER_LINE}
 
 
@@ -50,18 +53,17 @@ def parse_order_records(records: DataFrame) -> DataFrame:
     Beyond the faults of `format_fault`, `missing` is a record without id or time and `time` one whose time
     is invalid. The fields of a faulty record are null.
     """
-    # A file that lost its line ends is one huge record. A lone separator gets the same fault in its place.
-    runaway = (F.octet_length("texto") >= _MOST_FIELDS) & F.col("texto").rlike(_OVER_SEVEN_FIELDS)
-    text = F.when(runaway, SEPARATOR).otherwise(F.col("texto"))
-    fields = F.from_csv(text, TEXT_FIELDS.simpleString(), SPLIT_OPTIONS)
-    # A generator keeps the parser from being copied into each expression that uses a field.
-    split = records.select("*", F.inline(F.array(fields)))
     fault = (
         format_fault()
         .when(F.isnull("id_pedido") | F.isnull("data_criacao"), "missing")
         .when(F.isnull("_created"), "time")
     )
-    judged = split.withColumn("_created", order_time(F.col("data_criacao"))).withColumn("fault", fault)
+    timed = split_records(records).withColumn("_created", order_time(F.col("data_criacao")))
     values = typed_fields() | {"data_criacao": F.col("_created")}
     sound = [F.when(F.isnull("fault"), value).alias(name) for name, value in values.items()]
-    return judged.select(*records.columns, "fault", *sound)
+    return timed.withColumn("fault", fault).select(*records.columns, "fault", *sound)
+
+
+def _unquoted(field: Column) -> Column:
+    inside = F.substr(field, F.lit(2), F.length(field) - 2)
+    return F.when(field.rlike(_QUOTED), F.regexp_replace(inside, r'\\(["\\])', "$1")).otherwise(field)

@@ -1,4 +1,4 @@
-"""Check payment lines one by one, for loads that set bad input aside instead of stopping."""
+"""Parse and check payment lines. The strict readers, file screening and ingestion all go by these rules."""
 
 from secrets import token_hex
 
@@ -15,17 +15,19 @@ _STANDARD_JSON = {
     "columnNameOfCorruptRecord": "unparsed",
 }
 _ANY_OBJECT = layout(id_pedido=TEXT)
+_TEXT_KEYS = "|".join(field.name for field in PAYMENT if field.dataType == TEXT)
+_NUMBER_IN_TEXT_FIELD = rf'("(?:{_TEXT_KEYS})"\s*+:\s*+)(-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?)(?=\s*[,}}])'
 
 
-def json_objects(text: Column, element: DataType) -> Column:
+def json_objects(text: Column, element: DataType, opens_like: Column | None = None) -> Column:
     """The objects on a line that is exactly one JSON object, or array of them, of the type; else null.
 
     Spark stops reading after the first value and would overlook what follows it. So the line is parsed as the
     first of two items in an envelope. The second, a random seal, is found in its place only if the line is
-    exactly one value.
+    exactly one value. If `text` is costly to compute, `opens_like` is a cheaper one with the same beginning.
     """
     seal = token_hex(8)
-    is_array = text.rlike(r"\A\s*\[")
+    is_array = (text if opens_like is None else opens_like).rlike(r"\A\s*\[")
     as_array = F.when(is_array, text).otherwise(F.concat(F.lit("["), text, F.lit("]")))
     sealed = F.concat(F.lit(f'{{"{seal}":['), as_array, F.lit(f',[{{"id_pedido":"{seal}"}}]]}}'))
     envelope = layout(**{seal: ArrayType(ArrayType(element))}, unparsed=TEXT)
@@ -39,6 +41,19 @@ def json_objects(text: Column, element: DataType) -> Column:
     return let(F.from_json(sealed, envelope, _STANDARD_JSON), unwrap)
 
 
+def line_payments(text: Column) -> Column:
+    """The payments on a line, or null if it is malformed.
+
+    A number in a text field is put in quotes first, since Spark would turn an id such as `1.50` into `1.5`.
+    """
+    return json_objects(F.regexp_replace(text, _NUMBER_IN_TEXT_FIELD, '$1"$2"'), PAYMENT, opens_like=text)
+
+
+def line_fault(text: Column) -> Column:
+    """What is wrong with a malformed line: `syntax`, or the `type` of a value."""
+    return F.when(json_objects(text, _ANY_OBJECT).isNull(), "syntax").otherwise("type")
+
+
 def parse_payment_records(lines: DataFrame) -> DataFrame:
     """Turn non-blank `texto` lines into one row per payment, adding `record_no`, `fault` and the flat fields.
 
@@ -47,7 +62,6 @@ def parse_payment_records(lines: DataFrame) -> DataFrame:
     """
     text = F.col("texto")
     records = lines.select("*", F.posexplode(_payments_or_gap(text)).alias("_index", "_payment"))
-    kind = F.when(json_objects(text, _ANY_OBJECT).isNull(), "syntax").otherwise("type")
     fields = [
         F.col(f"_payment.avaliacao_fraude.{name}" if name in FRAUD_CHECK.names else f"_payment.{name}")
         for name in FLAT_PAYMENT.names
@@ -55,7 +69,7 @@ def parse_payment_records(lines: DataFrame) -> DataFrame:
     return records.select(
         *lines.columns,
         (F.col("_index") + 1).alias("record_no"),
-        F.when(F.isnull("_payment"), kind).alias("fault"),
+        F.when(F.isnull("_payment"), line_fault(text)).alias("fault"),
         *fields,
     )
 
@@ -68,4 +82,4 @@ def require_order_id(records: DataFrame) -> DataFrame:
 
 
 def _payments_or_gap(text: Column) -> Column:
-    return F.coalesce(json_objects(text, PAYMENT), F.array(F.lit(None).cast(PAYMENT)))
+    return F.coalesce(line_payments(text), F.array(F.lit(None).cast(PAYMENT)))

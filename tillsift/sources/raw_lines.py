@@ -4,23 +4,23 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillsift.operators.joins import spread_join
-from tillsift.sources.feeds import Paths, path_list, require_files
+from tillsift.sources.feeds import Paths, has_content, list_files, path_list, require_files
 from tillsift.sources.scratch import materialize
 
 
-def has_content() -> Column:
-    """Whether a line holds anything besides spaces and tabs."""
-    return F.col("texto").rlike(r"[^ \t]")
-
-
-def read_raw_lines(spark: SparkSession, paths: Paths) -> DataFrame:
+def read_raw_lines(spark: SparkSession, paths: Paths, skipping: DataFrame | None = None) -> DataFrame:
     """Every line of the files, with its file's URI and its number in that file, from 1.
 
     Lines are counted within the block that a task reads, and the blocks' sizes give the offsets, so a large
-    uncompressed file is still read and numbered in parallel.
+    uncompressed file is still read and numbered in parallel. The files that `skipping` names as `arquivo` are
+    struck from Spark's listing, and so never opened.
     """
+    scan = require_files(spark.read.text(path_list(paths)), paths)
+    if skipping is not None and not skipping.isEmpty():
+        unseen = list_files(spark, paths).join(skipping, "arquivo", "anti")
+        scan = scan.where(F.col("_metadata.file_path").isin([row["arquivo"] for row in unseen.collect()]))
     lines = materialize(
-        require_files(spark.read.text(path_list(paths)), paths).select(
+        scan.select(
             F.col("_metadata.file_path").alias("arquivo"),
             F.col("_metadata.file_block_start").alias("block"),
             F.monotonically_increasing_id().alias("serial"),

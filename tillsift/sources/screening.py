@@ -3,12 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillsift.functions.binding import named
 from tillsift.operators.joins import spread_join
 from tillsift.schemas import FLAT_PAYMENT
-from tillsift.sources.feeds import Paths, path_list, require_files
-from tillsift.sources.order_records import SPLIT_OPTIONS, TEXT_FIELDS, format_fault, typed_fields
+from tillsift.sources.feeds import Paths, order_record_lines, payment_lines
+from tillsift.sources.order_records import format_fault, split_records, typed_fields
 from tillsift.sources.payment_records import parse_payment_records
-from tillsift.sources.raw_lines import has_content
+from tillsift.sources.scratch import materialize
 
 
 def screen_order_files(spark: SparkSession, paths: Paths, rejects_path: str) -> DataFrame:
@@ -17,25 +18,19 @@ def screen_order_files(spark: SparkSession, paths: Paths, rejects_path: str) ->
     The other files are named in a new Parquet folder at `rejects_path`, with their number of malformed
     records and the kinds of fault.
     """
-    scan = spark.read.options(**SPLIT_OPTIONS, header=True).schema(TEXT_FIELDS).csv(path_list(paths))
-    records = require_files(scan, paths).select(
-        F.col("_metadata.file_path").alias("arquivo"),
-        format_fault().alias("fault"),
-        *[value.alias(name) for name, value in typed_fields().items()],
-    )
-    return _of_flawless_files(records, rejects_path)
+    records = split_records(order_record_lines(spark, paths)).withColumn("fault", format_fault())
+    return _of_flawless_files(records.select("arquivo", "fault", *named(typed_fields())), rejects_path)
 
 
 def screen_payment_files(spark: SparkSession, paths: Paths, rejects_path: str) -> DataFrame:
     """The flat payments of the flawless payment files; see `screen_order_files`."""
-    scan = require_files(spark.read.text(path_list(paths)), paths)
-    lines = scan.select(F.col("_metadata.file_path").alias("arquivo"), F.col("value").alias("texto"))
-    records = parse_payment_records(lines.where(has_content()))
+    records = parse_payment_records(payment_lines(spark, paths))
     return _of_flawless_files(records.select("arquivo", "fault", *FLAT_PAYMENT.names), rejects_path)
 
 
-def _of_flawless_files(records: DataFrame, rejects_path: str) -> DataFrame:
-    # Filtering on `fault` before the aggregate would push it into the reader, ahead of the field count.
+def _of_flawless_files(parsed: DataFrame, rejects_path: str) -> DataFrame:
+    """The records are written out first, so that each file is unpacked and parsed only once."""
+    records = materialize(parsed)
     verdicts = records.groupBy("arquivo").agg(
         F.count("fault").alias("malformed_records"), F.array_sort(F.collect_set("fault")).alias("faults")
     )
