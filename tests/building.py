@@ -93,6 +93,15 @@ def final_plan(result: DataFrame) -> str:
     return planned(result).split("== Initial Plan ==")[0]
 
 
+def rows_scanned(result: DataFrame) -> int:
+    """Run a query and give the number of rows that its file scans produced."""
+    with settings(result.sparkSession, {"spark.sql.adaptive.enabled": "false"}):
+        result.collect()
+    leaves = result._jdf.queryExecution().executedPlan().collectLeaves()
+    scans = [leaf for n in range(leaves.size()) if (leaf := leaves.apply(n)).nodeName().startswith("Scan parquet")]
+    return sum(scan.metrics().apply("numOutputRows").value() for scan in scans)
+
+
 @contextmanager
 def settings(spark: SparkSession, changes: Mapping[str, str]) -> Iterator[None]:
     before = {key: spark.conf.get(key, None) for key in changes}

@@ -33,14 +33,6 @@ def spread_join(
     return rows.join(renamed, [*equal, F.hash(*keys) == F.hash(*twins)], how).drop(*twins)
 
 
-def with_earlier_rows(arrived: DataFrame, earlier: DataFrame, key: str) -> DataFrame:
-    """Newly arrived rows together with the earlier rows of just the keys that they touch.
-
-    If `arrived` is a small written table, Spark filters `earlier` by broadcast and never shuffles it.
-    """
-    return arrived.unionByName(spread_join(earlier, arrived.select(key).distinct(), key, "semi"))
-
-
 def without_keys(summaries: DataFrame, others: DataFrame, key: str) -> DataFrame:
     """The rows of an aggregate by `key` whose key does not occur in `others`.
 

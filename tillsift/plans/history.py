@@ -1,6 +1,8 @@
 """A compact history of order lines, so that a yearly report reads only its own year."""
 
+import json
 from datetime import date
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,7 +17,9 @@ from tillsift.sources.scratch import no_rows
 class OrderHistory:
     """Unchanged order lines in a plain Parquet table with one folder per creation month.
 
-    `order_month` is `yyyy-MM`, or `unknown` for lines without a valid time.
+    `order_month` is `yyyy-MM`, or `unknown` for lines without a valid time. Each load leaves the files that
+    it replaced under `_loads`, where no reader looks. Nothing is deleted; a retention job may clear that folder
+    while there is no `_pending.json`.
     """
 
     SCHEMA = layout(DELIVERED_ORDER_LINE, order_month=TEXT)
@@ -24,27 +28,43 @@ class OrderHistory:
         self._spark = spark
         self._root = root
         self._small_file_bytes = small_file_bytes
+        self._pending = self._at("_pending.json")
 
     def load(self, lines: DataFrame) -> None:
         """Add whole delivery days. A day that is loaded again replaces its rows, so a rerun is safe.
 
-        A touched month whose files are small on average is merged with its new lines and rewritten. A month
-        that is compact only gains files, so a few late lines do not cost a rewrite of terabytes. Months that
-        the load does not touch are left alone.
+        The new lines are merged with the small files of the months that they touch, and with any file, of any
+        month, that holds one of their days. Other files are left alone, so a few late lines never cost a rewrite
+        of a large month. New files are written aside, and the swap is recorded before it begins, so the next
+        `load` or `read` completes one that was stopped.
         """
         is_timed = creation_time(lines).isNotNull()
         month = F.when(is_timed, F.substring("data_criacao", 1, 7)).otherwise("unknown")
         arrived = lines.withColumn("order_month", once(month)).select(self.SCHEMA.names)
-        if Location(self._spark, self._root).exists():
-            self._merge(arrived)
-        else:
-            self._write(arrived, "overwrite")
+        # Both lists are bounded by the calendar.
+        months, days = arrived.agg(F.collect_set("order_month"), F.collect_set("data_arquivo")).first()
+        if not months:
+            return
+
+        replaced = self._files_holding(days)
+        folders = {f"order_month={month}" for month in months} | {file.split("/")[0] for file in replaced}
+        replaced |= {file for file, size in self._files_in("", folders).items() if size < self._small_file_bytes}
+        if replaced:
+            arrived = arrived.union(self._scan(*replaced).where(~F.col("data_arquivo").isin(days)))
+
+        # Rebalancing gathers a small month into one file and divides a large one among many tasks.
+        work = f"_loads/{uuid4().hex}"
+        arrived.hint("rebalance", "order_month").write.parquet(f"{self._root}/{work}/new", partitionBy="order_month")
+        added = list(self._files_in(f"{work}/new", folders))
+        self._pending.create(json.dumps({"work": work, "added": added, "replaced": sorted(replaced)}))
+        self._finish_swap()
 
     def read(self, year: int | None = None) -> DataFrame:
         """The stored lines; with `year`, only that year's folders are read."""
-        if not Location(self._spark, self._root).exists():
+        if not self._at("").exists():
             return no_rows(self._spark, self.SCHEMA)
-        lines = self._spark.read.schema(self.SCHEMA).parquet(self._root)
+        self._finish_swap()
+        lines = self._scan("")
         return lines if year is None else lines.where(F.col("order_month").startswith(f"{year:04d}-"))
 
     def summary(self) -> DataFrame:
@@ -60,28 +80,31 @@ class OrderHistory:
             )
         )
 
-    def _merge(self, arrived: DataFrame) -> None:
-        # Both lists are bounded by the calendar.
-        months, days = arrived.agg(F.collect_set("order_month"), F.collect_set("data_arquivo")).first()
-        usage = {month: folder.usage() for month in months if (folder := self._folder(month)).exists()}
-        compact = [month for month, (files, size) in usage.items() if size >= files * self._small_file_bytes]
-        extended = set(compact) - self._months_holding(compact, days)
-        if extended:
-            self._write(arrived.where(F.col("order_month").isin(extended)), "append")
-        if rewritten := set(months) - extended:
-            kept = self.read().where(~F.col("data_arquivo").isin(days))
-            self._write(arrived.union(kept).where(F.col("order_month").isin(rewritten)), "overwrite")
-
-    def _folder(self, month: str) -> Location:
-        return Location(self._spark, f"{self._root}/order_month={month}")
-
-    def _months_holding(self, months: list[str], days: list[date]) -> set[str]:
-        if not months:
-            return set()
-        repeated = self.read().where(F.col("order_month").isin(months) & F.col("data_arquivo").isin(days))
-        return set(repeated.agg(F.collect_set("order_month")).first()[0])
+    def _at(self, path: str) -> Location:
+        return Location(self._spark, f"{self._root}/{path}")
 
-    def _write(self, lines: DataFrame, mode: str) -> None:
-        # Rebalancing gathers a small month into one file and divides a large one among many tasks.
-        writer = lines.hint("rebalance", "order_month").write.option("partitionOverwriteMode", "dynamic")
-        writer.parquet(self._root, mode=mode, partitionBy="order_month")
+    def _scan(self, *paths: str) -> DataFrame:
+        reader = self._spark.read.schema(self.SCHEMA).option("basePath", self._root)
+        return reader.parquet(*[f"{self._root}/{path}" for path in paths])
+
+    def _files_in(self, parent: str, folders: set[str]) -> dict[str, int]:
+        listings = {folder: self._at(f"{parent}/{folder}").parquet_files() for folder in folders}
+        return {f"{folder}/{name}": size for folder, files in listings.items() for name, size in files.items()}
+
+    def _files_holding(self, days: list[date]) -> set[str]:
+        """Parquet's statistics rule out most files unread. The list is no longer than Spark's own listing."""
+        if not self._at("").exists():
+            return set()
+        found = self.read().where(F.col("data_arquivo").isin(days)).select("order_month", "_metadata.file_name")
+        return {f"order_month={month}/{name}" for month, name in found.distinct().collect()}
+
+    def _finish_swap(self) -> None:
+        """New files come in before old ones go, so that no stop leaves a line missing even for a moment."""
+        if not self._pending.exists():
+            return
+        swap = json.loads(self._pending.read_text())
+        for file in swap["added"]:
+            self._at(f"{swap['work']}/new/{file}").move_to(self._at(file))
+        for file in swap["replaced"]:
+            self._at(file).move_to(self._at(f"{swap['work']}/replaced/{file}"))
+        self._pending.move_to(self._at(f"{swap['work']}/swap.json"))

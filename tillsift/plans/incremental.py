@@ -2,11 +2,10 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillsift.functions.verdicts import is_fraud, is_legitimate_decline
-from tillsift.operators.joins import with_earlier_rows
 from tillsift.operators.orders import TOTAL_KEY, created_in, order_totals
 from tillsift.operators.payments import normalize_payments, processing_time
 from tillsift.plans.report import join_payments
@@ -14,6 +13,20 @@ from tillsift.schemas import DAY, FLAG, INSTANT, NUMBER, REPORT, TEXT, layout
 from tillsift.sources.stored import KeyedTable, Load, StoredTable
 
 
+def deliveries_due(table: StoredTable, last_day: date) -> tuple[Column, Load]:
+    """Which rows were delivered after those that a table holds, up to a day, and the name of their load."""
+    is_new = F.col("data_arquivo") <= last_day
+    if reached := table.last_number("deliveries"):
+        is_new &= F.col("data_arquivo") > date.fromordinal(reached)
+    return is_new, Load("deliveries", last_day.toordinal())
+
+
+def require_year(table: StoredTable, year: int) -> None:
+    """Refuse to go on with a table whose note says that it was begun for another year."""
+    if (stored := table.notes().get("year", year)) != year:
+        raise ValueError(f"This store is kept for {stored}, not for {year}")
+
+
 class IncrementalReport:
     """A stored report that always equals the report over everything merged into it.
 
@@ -23,35 +36,35 @@ class IncrementalReport:
 
     def __init__(self, spark: SparkSession, root: str, year: int) -> None:
         self._year = year
-        self._evidence = StoredTable(spark, f"{root}/evidence", layout(REPORT, side=TEXT), ["side"])
+        self._evidence = StoredTable(spark, f"{root}/evidence", layout(REPORT, side=TEXT), ["side"], ["id_pedido"])
         self._report = KeyedTable(spark, f"{root}/report", REPORT, ["id_pedido"])
 
     def merge(self, lines: DataFrame, payments: DataFrame, load: Load) -> None:
         """Take in newly delivered rows and rewrite the report rows of just the orders that they touch.
 
-        A load that was applied before is ignored, and one that was interrupted is completed.
+        A load that was applied before is ignored, and one that was interrupted is completed. Raises
+        ValueError if the store holds another year's report.
         """
+        require_year(self._report, self._year)
         if self._evidence.holds(load):
             return
         with self._evidence.adding(self._evidence_in(lines, payments), load) as arrived:
-            evidence = with_earlier_rows(arrived, self._evidence.read(), "id_pedido")
+            evidence = arrived.union(self._evidence.read_keys(arrived))
             totals = (
                 evidence.where(F.col("side") == "total")
                 .groupBy(*TOTAL_KEY)
                 .agg(F.sum("valor_total_pedido").alias("valor_total_pedido"))
             )
             declines = evidence.where(F.col("side") == "decline").select("id_pedido", "forma_pagamento")
-            self._report.add(join_payments(totals, declines))
+            self._report.add(join_payments(totals, declines), year=self._year)
 
     def catch_up(self, lines: DataFrame, payments: DataFrame, last_day: date) -> None:
         """Merge the rows of two whole tables that were delivered since the last call, up to `last_day`.
 
         The store remembers how far it has come, so a skipped or repeated call loses and repeats nothing.
         """
-        is_new = F.col("data_arquivo") <= last_day
-        if reached := self._evidence.last_number("deliveries"):
-            is_new &= F.col("data_arquivo") > date.fromordinal(reached)
-        self.merge(lines.where(is_new), payments.where(is_new), Load("deliveries", last_day.toordinal()))
+        is_new, load = deliveries_due(self._evidence, last_day)
+        self.merge(lines.where(is_new), payments.where(is_new), load)
 
     def read(self) -> DataFrame:
         """The current report, in no particular order."""
@@ -91,7 +104,7 @@ class LatestPayments:
             .withColumns({"processed_at": processing_time(), "fraude": is_fraud()})
             .select(self.SCHEMA.names)
         )
-        stored = self._table.read_keys(arrived.select("id_pedido").distinct())
+        stored = self._table.read_keys(arrived)
         winner = F.max(F.struct(*self.SCHEMA.names[1:])).alias("winner")
         winners = arrived.union(stored).groupBy("id_pedido").agg(winner)
         self._table.add(winners.select("id_pedido", "winner.*"))

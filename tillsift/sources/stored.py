@@ -7,23 +7,29 @@ they never see the folder of a run that stopped halfway. A table has one writer
 
 import json
 import logging
-from collections.abc import Iterator, Sequence
+import time
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field
 from functools import reduce
 from typing import NamedTuple
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillsift.operators.joins import spread_join
+from tillsift.schemas import INTEGER, layout
 from tillsift.sources.filesystem import Location
 from tillsift.sources.scratch import no_rows
 
 _log = logging.getLogger(__name__)
 
+_BUCKETS = 16_384
+# Ends the name of a folder whose rows carry their bucket. Others have to be read in full.
+_FILED = "-filed"
+
 
 class Load(NamedTuple):
     """Names a change so that a replay is recognised. A stream uses one name and rising numbers."""
@@ -37,29 +43,61 @@ class _Manifest:
     version: int = 0
     folders: list[str] = field(default_factory=list)
     loads: dict[str, int] = field(default_factory=dict)
+    notes: dict[str, int | None] = field(default_factory=dict)
 
     def holds(self, load: Load | None) -> bool:
         return load is not None and self.loads.get(load.name, -1) >= load.number
 
 
 class StoredTable:
-    """A table that is replaced or added to atomically."""
+    """A table that is replaced or added to atomically.
+
+    With `keys`, rows are filed by a hash bucket of those columns, so that `read_keys` can skip nearly all.
+
+    A long-running writer removes the folders that it wrote itself once they have been superseded for
+    `retention_seconds`. Folders of earlier runs are never removed.
+    """
 
     most_folders = 16
+    retention_seconds = 6 * 3600
 
     def __init__(
-        self, spark: SparkSession, root: str, schema: StructType, partition_by: Sequence[str] = ()
+        self,
+        spark: SparkSession,
+        root: str,
+        schema: StructType,
+        partition_by: Sequence[str] = (),
+        keys: Sequence[str] = (),
     ) -> None:
         self._spark = spark
         self._root = root
         self._schema = schema
         self._partition_by = list(partition_by)
+        self._keys = list(keys)
         self._known = _Manifest()
+        self._removers: dict[str, Callable[[], object]] = {}
+        self._superseded_at: dict[str, float] = {}
 
     def read(self) -> DataFrame:
         """The rows as of now. Later changes do not alter the returned DataFrame."""
         return self._combine(self._manifest().folders)
 
+    def read_keys(self, wanted: DataFrame) -> DataFrame:
+        """The current rows of the keys that occur in `wanted`. Runs a small job to find their buckets.
+
+        Parquet's dictionaries and page indexes skip the other buckets. Once a quarter of all is touched, next
+        to nothing can be skipped, and the scan is left unfiltered.
+        """
+        folders, keys = self._manifest().folders, wanted.select(self._keys)
+        buckets = keys.agg(F.collect_set(self._bucket())).first()[0] if folders else []
+        listed = f"_bucket IN ({', '.join(map(str, buckets))})"
+        touched = listed if len(buckets) <= _BUCKETS // 4 else "true"
+        return self._combine(folders if buckets else [], keys.distinct(), touched)
+
+    def notes(self) -> Mapping[str, int | None]:
+        """The latest value of each note that was committed with a change."""
+        return self._manifest().notes
+
     def holds(self, load: Load) -> bool:
         """Whether the load has been applied."""
         return self._manifest().holds(load)
@@ -74,9 +112,13 @@ class StoredTable:
 
     def stage(self, rows: DataFrame) -> str:
         """Write rows to a new folder that no reader sees yet, and return its name."""
-        folder = f"write=v{self._known.version + 1}-{uuid4().hex}"
-        writer = rows.select(self._schema.names).write.partitionBy(self._partition_by)
-        writer.parquet(f"{self._root}/{folder}")
+        folder = f"write=v{self._known.version + 1}-{uuid4().hex}{_FILED if self._keys else ''}"
+        rows = rows.select(self._schema.names)
+        if self._keys:
+            filed = rows.withColumn("_bucket", self._bucket()).hint("rebalance", "_bucket")
+            rows = filed.sortWithinPartitions(*self._partition_by, "_bucket")
+        self._removers[folder] = Location(self._spark, f"{self._root}/{folder}").make_removable_folder()
+        rows.write.partitionBy(self._partition_by).parquet(f"{self._root}/{folder}", mode="append")
         return folder
 
     def replace(self, rows: DataFrame, load: Load | None = None) -> None:
@@ -85,11 +127,11 @@ class StoredTable:
         if not before.holds(load):
             self._commit(before, [self.stage(rows)], load)
 
-    def add(self, rows: DataFrame, load: Load | None = None) -> None:
-        """Add the rows, unless the load has been applied."""
+    def add(self, rows: DataFrame, load: Load | None = None, **notes: int | None) -> None:
+        """Add the rows and set the notes in one step, unless the load has been applied."""
         before = self._manifest()
         if not before.holds(load):
-            self._extend(before, self.stage(rows), load)
+            self._extend(before, self.stage(rows), load, **notes)
 
     @contextmanager
     def adding(self, rows: DataFrame, load: Load) -> Iterator[DataFrame]:
@@ -105,17 +147,25 @@ class StoredTable:
         yield self._scan([folder])
         self._extend(before, folder, load)
 
-    def _combine(self, folders: Sequence[str]) -> DataFrame:
-        return self._scan(folders)
+    def _bucket(self) -> Column:
+        return F.pmod(F.xxhash64(*self._keys), F.lit(_BUCKETS))
+
+    def _combine(self, folders: Sequence[str], wanted: DataFrame | None = None, touched: str = "true") -> DataFrame:
+        return self._among(self._scan(folders, touched), wanted)
+
+    def _among(self, rows: DataFrame, wanted: DataFrame | None) -> DataFrame:
+        return rows if wanted is None else spread_join(rows, wanted, self._keys, "semi", nulls_match=True)
 
-    def _scan(self, folders: Sequence[str]) -> DataFrame:
+    def _scan(self, folders: Sequence[str], touched: str = "true") -> DataFrame:
         if not folders:
             return no_rows(self._spark, self._schema)
-        reader = self._spark.read.schema(self._schema).option("basePath", self._root)
-        return reader.parquet(*[f"{self._root}/{folder}" for folder in folders]).select(self._schema.names)
+        reader = self._spark.read.schema(layout(self._schema, _bucket=INTEGER)).option("basePath", self._root)
+        rows = reader.parquet(*[f"{self._root}/{folder}" for folder in folders])
+        is_filed = all(folder.endswith(_FILED) for folder in folders)
+        return (rows.where(touched) if is_filed else rows).select(self._schema.names)
 
-    def _extend(self, before: _Manifest, folder: str, load: Load | None) -> None:
-        after = self._commit(before, [*before.folders, folder], load)
+    def _extend(self, before: _Manifest, folder: str, load: Load | None, **notes: int | None) -> None:
+        after = self._commit(before, [*before.folders, folder], load, **notes)
         if len(after.folders) > self.most_folders:
             self._fold_newest(after)
 
@@ -146,14 +196,23 @@ class StoredTable:
             self._known = _Manifest(**json.loads(self._manifest_file(version).read_text()))
         return self._known
 
-    def _commit(self, before: _Manifest, folders: list[str], load: Load | None) -> _Manifest:
+    def _commit(self, before: _Manifest, folders: list[str], load: Load | None, **notes: int | None) -> _Manifest:
         loads = before.loads | ({load.name: load.number} if load else {})
-        after = _Manifest(before.version + 1, folders, loads)
+        after = _Manifest(before.version + 1, folders, loads, before.notes | notes)
         self._manifest_file(after.version).create(json.dumps(asdict(after)))
         self._known = after
         _log.info("Committed version %d of %s", after.version, self._root)
+        self._expire(set(before.folders) - set(folders))
         return after
 
+    def _expire(self, superseded: set[str]) -> None:
+        now = time.monotonic()
+        self._superseded_at |= dict.fromkeys(superseded & self._removers.keys(), now)
+        for folder, since in list(self._superseded_at.items()):
+            if now - since >= self.retention_seconds:
+                self._removers.pop(folder)()
+                del self._superseded_at[folder]
+
 
 class KeyedTable(StoredTable):
     """A table in which added rows replace all earlier rows with the same key; null is a key like any other.
@@ -162,18 +221,15 @@ class KeyedTable(StoredTable):
     """
 
     def __init__(self, spark: SparkSession, root: str, schema: StructType, keys: Sequence[str]) -> None:
-        super().__init__(spark, root, schema)
-        self._keys = list(keys)
+        super().__init__(spark, root, schema, keys=keys)
 
-    def read_keys(self, wanted: DataFrame) -> DataFrame:
-        """The current rows of the distinct keys in `wanted`; other keys are dropped at the scan."""
-        return self._combine(self._manifest().folders, wanted.select(self._keys))
-
-    def _combine(self, folders: Sequence[str], wanted: DataFrame | None = None) -> DataFrame:
-        layers = [self._scan([folder]).withColumn("_layer", F.lit(n)) for n, folder in enumerate(folders)]
-        rows = reduce(DataFrame.union, layers) if layers else self._scan([])
-        if wanted is not None:
-            rows = spread_join(rows, wanted, self._keys, "semi", nulls_match=True)
+    def versions(self) -> DataFrame:
+        """The stored rows, superseded ones included. Unlike one on `read`, any filter on this reaches the files."""
+        return self._scan(self._manifest().folders)
+
+    def _combine(self, folders: Sequence[str], wanted: DataFrame | None = None, touched: str = "true") -> DataFrame:
+        layers = [self._scan([folder], touched).withColumn("_layer", F.lit(n)) for n, folder in enumerate(folders)]
+        rows = self._among(reduce(DataFrame.union, layers) if layers else self._scan([]), wanted)
         if len(layers) > 1:
             newest = rows.where(F.col("_layer") > 0).groupBy(self._keys).agg(F.max("_layer").alias("_newest"))
             marked = spread_join(rows, newest, self._keys, "left", nulls_match=True)

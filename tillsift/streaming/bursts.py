@@ -6,7 +6,6 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillsift.functions.times import period_number, seconds_between
 from tillsift.functions.verdicts import ever, is_declined, is_fraud
-from tillsift.operators.joins import with_earlier_rows
 from tillsift.operators.payments import order_attempts
 from tillsift.schemas import FLAG, INSTANT, INTEGER, TEXT, layout
 from tillsift.sources.stored import KeyedTable, Load, StoredTable
@@ -30,7 +29,7 @@ class DeclineBursts(StreamJob):
         super().__init__(spark, root, every)
         self._gap_seconds = gap_seconds
         self._least = least
-        self._declines = StoredTable(spark, f"{root}/declines", _DECLINE)
+        self._declines = StoredTable(spark, f"{root}/declines", _DECLINE, keys=["id_pedido"])
         self._bursts = KeyedTable(spark, f"{root}/bursts", self.SCHEMA, ["id_pedido"])
 
     def start(self, payments: DataFrame) -> list[StreamingQuery]:
@@ -44,7 +43,7 @@ class DeclineBursts(StreamJob):
         if self._declines.holds(load):
             return
         with self._declines.adding(batch, load) as arrived:
-            runs = self._runs(with_earlier_rows(arrived, self._declines.read(), "id_pedido"))
+            runs = self._runs(arrived.union(self._declines.read_keys(arrived)))
             self._bursts.add(runs.where(F.col("attempts") >= self._least))
 
     def _runs(self, declines: DataFrame) -> DataFrame:

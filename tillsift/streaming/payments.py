@@ -10,6 +10,8 @@ from tillsift.schemas import FLAT_PAYMENT, INSTANT, INTEGER, TEXT, layout
 from tillsift.sources.stored import KeyedTable, StoredTable
 from tillsift.streaming.jobs import StreamJob
 
+_LANES = 1024
+
 
 class PaymentIngest(StreamJob):
     """Store each distinct payment once in a flat table, however much later a copy is delivered."""
@@ -19,18 +21,9 @@ class PaymentIngest(StreamJob):
         self._payments = StoredTable(spark, f"{root}/payments", FLAT_PAYMENT)
 
     def start(self, payments: DataFrame) -> list[StreamingQuery]:
-        """A payment is new while its first batch is also its last; `current_timestamp` names the batch.
-
-        Unlike `dropDuplicates`, the aggregate collapses copies before the shuffle, so a flood of one
-        payment does not fall on a single task.
-        """
-        sightings = (
-            flatten_payments(payments)
-            .withColumn("batch", F.current_timestamp())
-            .groupBy(FLAT_PAYMENT.names)
-            .agg((F.min("batch") == F.max("batch")).alias("new"))
-        )
-        return [self._store(sightings.where("new"), self._payments, "payments")]
+        """Copies are dropped in two steps, first within lanes, so that a flood of one payment is shared out."""
+        lanes = flatten_payments(payments).withColumn("lane", F.spark_partition_id() % _LANES)
+        return [self._store(lanes.dropDuplicates().dropDuplicates(FLAT_PAYMENT.names), self._payments, "payments")]
 
     def read(self) -> DataFrame:
         return self._payments.read()

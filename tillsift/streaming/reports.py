@@ -5,32 +5,42 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillsift.functions.verdicts import is_legitimate_decline
-from tillsift.operators.orders import TOTAL_KEY, TOTALLED_COLUMNS, created_in, order_totals
-from tillsift.operators.payments import normalize_payments
-from tillsift.plans.incremental import IncrementalReport
-from tillsift.plans.report import join_payments
-from tillsift.schemas import REPORT
-from tillsift.sources.scratch import materialize
-from tillsift.sources.sinks import read_report
-from tillsift.sources.stored import Load
+from tillsift.operators.orders import TOTALLED_COLUMNS
+from tillsift.plans.incremental import IncrementalReport, require_year
+from tillsift.plans.report import join_payments, report_sides
+from tillsift.schemas import INSTANT, NUMBER, REPORT, TEXT, layout
+from tillsift.sources.scratch import temporary_table
+from tillsift.sources.stored import Load, StoredTable
 from tillsift.streaming.jobs import StreamJob
 
+_TOTAL = layout(id_pedido=TEXT, uf=TEXT, data_pedido=INSTANT, valor_total_pedido=NUMBER)
+
 
 class NewPaymentsReport(StreamJob):
-    """Append each legitimate decline's report rows as it arrives, against a fixed table of order lines."""
+    """Append each legitimate decline's report rows as it arrives, against a fixed table of order lines.
+
+    The year's totals are stored under the job's root at its first start, and a batch looks up only its orders.
+    """
 
     def __init__(self, spark: SparkSession, root: str, year: int, every: str | None = None) -> None:
         super().__init__(spark, root, every)
         self._year = year
+        self._totals = StoredTable(spark, f"{root}/totals", _TOTAL, keys=["id_pedido"])
+        self._report = StoredTable(spark, f"{root}/report", REPORT)
 
     def start(self, lines: DataFrame, payments: DataFrame) -> list[StreamingQuery]:
-        """`lines` is a table and `payments` a stream. The lines are totalled once, not in every batch."""
-        totals = order_totals(lines).where(created_in(self._year)).select(*TOTAL_KEY, "valor_total_pedido")
-        declines = normalize_payments(payments, where=is_legitimate_decline())
-        return [self._append(join_payments(materialize(totals), declines).select(REPORT.names), "report")]
+        """`lines` is a table, which a restart does not read again, and `payments` a stream."""
+        require_year(self._totals, self._year)
+        totals, declines = report_sides(lines, payments, self._year)
+        self._totals.add(totals, Load("lines"), year=self._year)
+        return [self._each_batch(declines, self._add_rows, "report")]
 
     def read(self) -> DataFrame:
-        return read_report(self._spark, f"{self._root}/report")
+        return self._report.read()
+
+    def _add_rows(self, batch: DataFrame, load: Load) -> None:
+        with temporary_table(self._spark, batch) as declines:
+            self._report.add(join_payments(self._totals.read_keys(declines), declines), load)
 
 
 class BothFeedsReport(StreamJob):

@@ -10,15 +10,17 @@ from tillsift.operators.orders import creation_time
 from tillsift.operators.payments import order_attempts
 from tillsift.schemas import FLAG, INSTANT, INTEGER, TEXT, layout
 from tillsift.sources.scratch import temporary_table
-from tillsift.sources.stored import KeyedTable, Load, StoredTable
+from tillsift.sources.stored import KeyedTable, Load
 from tillsift.streaming.jobs import StreamJob
 
+_NEVER = -(2**62)
+
 
 class PaymentTimeouts(StreamJob):
     """Alerts for orders without an approval within `hours`, withdrawn or corrected when late rows arrive.
 
-    The clock is the latest creation time seen, never the machine's. Unpaid orders whose deadline is still
-    ahead wait in a table of their own, so a batch reads only its changes and those, not the whole history.
+    The clock is the latest creation time seen, never the machine's. A batch writes only the orders that it
+    changes, noting when each that still waits will fall due. Of earlier batches it reads only those falling due.
     """
 
     SCHEMA = layout(id_pedido=TEXT, created_at=INSTANT, deadline=INSTANT)
@@ -28,8 +30,7 @@ class PaymentTimeouts(StreamJob):
         self._seconds = hours * SECONDS_PER_HOUR
         watched = layout(self.SCHEMA, unpaid=FLAG)
         self._alerts = KeyedTable(spark, f"{root}/alerts", watched, ["id_pedido"])
-        self._waiting = StoredTable(spark, f"{root}/waiting", watched)
-        self._clock = StoredTable(spark, f"{root}/clock", layout(second=INTEGER))
+        self._orders = KeyedTable(spark, f"{root}/orders", layout(watched, falls_due=INTEGER), ["id_pedido"])
 
     def start(self, lines: DataFrame, payments: DataFrame) -> list[StreamingQuery]:
         """Lines without an id make no order, but they do move the clock."""
@@ -59,18 +60,15 @@ class PaymentTimeouts(StreamJob):
             self._update(orders, load)
 
     def _update(self, orders: DataFrame, load: Load) -> None:
-        """Write alerts, waiting orders and the clock in that order: each depends only on those after it."""
-        readings = orders.select("latest_second").unionByName(self._clock.read(), allowMissingColumns=True)
-        before, now = readings.agg(F.max("second"), F.max(F.coalesce("second", "latest_second"))).first()
-
-        def due(clock: int | None) -> Column:
-            return F.unix_seconds("deadline") <= F.lit(clock)
+        """The clock moves in the same commit as the alerts, so a stopped batch is redone from the same time."""
+        before = self._alerts.notes().get("clock", _NEVER)
+        (now,) = orders.agg(F.greatest(F.max("latest_second"), F.lit(before))).first()
+        deadline, unpaid = F.unix_seconds("deadline"), F.col("unpaid")
 
         changed = orders.drop("latest_second").dropna()
-        watched = changed.unionByName(self._waiting.read().join(changed, "id_pedido", "anti"))
-        clock = self._spark.range(1, numPartitions=1).select(F.lit(now).cast("bigint").alias("second"))
+        self._orders.add(changed.withColumn("falls_due", F.when(unpaid & (deadline > now), deadline)), load)
+        falling_due = self._orders.versions().where(F.col("falls_due").between(before + 1, now))
+        watched = changed.union(self._orders.read_keys(falling_due).drop("falls_due")).distinct()
 
         # Only an order that was already due before this batch can have an alert to withdraw.
-        self._alerts.add(watched.where(F.when(F.col("unpaid"), due(now)).otherwise(due(before))), load)
-        self._waiting.replace(watched.where(F.col("unpaid") & ~due(now)), load)
-        self._clock.replace(clock, load)
+        self._alerts.add(watched.where(deadline <= F.when(unpaid, now).otherwise(before)), load, clock=now)
