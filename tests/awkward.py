@@ -105,6 +105,7 @@ def write_tables(folder: Path, seed: int, orders: int = 500, bad_creation_times:
             for uf, region in [("SP", "Sudeste"), ("RJ", "Sudeste"), ("BA", "Nordeste")]
         ],
     }
+    tables["chargebacks"] = _notices(Random(seed), payments)
     for name, rows in tables.items():
         pq.write_table(as_arrow(random.sample(rows, len(rows)), LAYOUTS[name]), folder / f"{name}.parquet")
     return str(folder)
@@ -159,6 +160,24 @@ def _payments(random: Random, order: str, created: datetime) -> list[dict]:
     return _with_copies(random, rows)
 
 
+def _notices(random: Random, payments: list[dict]) -> list[dict]:
+    rows = []
+    for number, paid in enumerate(payments[::3]):
+        same_second = (paid["data_processamento"] or "")[:19]
+        later = (random.choice(ANCHORS) + random.choice(SPANS)).isoformat()
+        rows.append(
+            {
+                "id_chargeback": 2**40 + number - random.choice([0, 0, 0, 1]),
+                "id_pedido": paid["id_pedido"],
+                "data_abertura": _mostly(random, random.choice([same_second, later]), [None, *BAD_TIMES]),
+                "valor_estornado": random.choice(PRICES),
+                "motivo": random.choice(["FRAUDE", "DESACORDO", "", None]),
+                "data_arquivo": random.choice(ANCHORS[-2:]).date(),
+            }
+        )
+    return _with_copies(random, rows)
+
+
 def _order_files(random: Random, lines: list[dict]) -> dict[str, list[str]]:
     records = [
         csv_text(row | {"data_criacao": _mostly(random, row["data_criacao"], BAD_TIMES)}) for row in lines

@@ -40,7 +40,7 @@ def skewed_shop(spark, shop, tmp_path_factory) -> str:
     lines.withColumns(changes).repartition(8).write.parquet(f"{folder}/pedidos.parquet")
     repeated_charges = payments.withColumns({"id_pedido": order, "valor_pagamento": F.lit(10.0)})
     repeated_charges.repartition(8).write.parquet(f"{folder}/pagamentos.parquet")
-    for name in ("pedidos_csv", "pagamentos_json", "estados"):
+    for name in ("pedidos_csv", "pagamentos_json", "estados", "chargebacks"):
         read_table(spark, shop, name).write.parquet(f"{folder}/{name}.parquet")
     return str(folder)
 

@@ -2,12 +2,13 @@
 
 from datetime import date
 from pathlib import Path
+from unittest.mock import patch
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from tests.building import data_files, line, lines_frame, payment, payments_frame
+from tests.building import data_files, line, lines_frame, payment, payments_frame, rows_scanned, settings
 from tests.comparing import assert_matches_sql, assert_same_rows, rows_of
 from tests.stopping import Stopped, stop_at_commit
 from tillsift import declined_legitimate_report
@@ -15,11 +16,12 @@ from tillsift.plain_sql import plain_sql
 from tillsift.plans.history import OrderHistory
 from tillsift.plans.incremental import IncrementalReport, LatestPayments
 from tillsift.plans.publishing import PublishedReport, YearlyReports
+from tillsift.plans.star import DIMENSIONS, SalesStar
 from tillsift.schemas import INTEGER, TEXT, layout
 from tillsift.sources.filesystem import Location
 from tillsift.sources.scratch import CHECKPOINT_DIR, materialize, shared_folder, temporary_table
 from tillsift.sources.stored import KeyedTable, Load, StoredTable
-from tillsift.sources.tables import read_feeds
+from tillsift.sources.tables import read_feeds, read_table
 
 PAIR = layout(key=TEXT, value=INTEGER)
 
@@ -48,6 +50,55 @@ def test_upserts_replace_whole_keys_and_survive_folding(spark, tmp_path):
     assert rows_of(table.read_keys(spark.createDataFrame([(None, 0)], PAIR))) == [(None, 4)] * 2
 
 
+def test_a_few_keys_are_found_without_reading_a_large_table(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), PAIR, ["key"])
+    many_files = {"spark.sql.shuffle.partitions": "40", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    with settings(spark, many_files):
+        table.add(spark.range(200_000).select(F.col("id").cast("string").alias("key"), F.col("id").alias("value")))
+    found = table.read_keys(spark.sql("FROM VALUES ('7'), ('123456'), ('absent') AS wanted(key)"))
+    assert 0 < rows_scanned(found) < 20_000
+    assert sorted(rows_of(found)) == [("123456", 123456), ("7", 7)]
+
+
+def test_a_writer_expires_only_the_superseded_folders_that_it_wrote(spark, tmp_path):
+    rows = spark.sql("SELECT 'a' AS key, 1L AS value")
+    StoredTable(spark, str(tmp_path), PAIR).replace(rows)
+    table = StoredTable(spark, str(tmp_path), PAIR)
+    earlier_run = table.live_folders()
+    for _ in range(2):
+        table.replace(rows)
+    assert len(list(tmp_path.glob("write=*"))) == 3
+    table.retention_seconds = 0
+    table.replace(rows)
+    assert set(map(str, tmp_path.glob("write=*"))) == {*earlier_run, *table.live_folders()}
+
+
+def test_an_incremental_report_refuses_another_year(spark, tmp_path):
+    feeds = lines_frame(spark, line("a")), payments_frame(spark, payment("a"))
+    IncrementalReport(spark, str(tmp_path), 2025).merge(*feeds, Load("first"))
+    with pytest.raises(ValueError, match="kept for 2025"):
+        IncrementalReport(spark, str(tmp_path), 2024).merge(*feeds, Load("second"))
+
+
+def test_the_star_keeps_its_keys_through_loads_a_stop_and_a_replay(unfriendly_spark, mistimed_shop, tmp_path):
+    tables = *read_feeds(unfriendly_spark, mistimed_shop), read_table(unfriendly_spark, mistimed_shop, "estados")
+    star = SalesStar(unfriendly_spark, str(tmp_path))
+    star.catch_up(*tables, date(2024, 2, 29))
+    early = {name: set(rows_of(star.dimension(name))) for name in DIMENSIONS}
+    with stop_at_commit(5), pytest.raises(Stopped):
+        star.catch_up(*tables, date.max)
+    for _ in range(2):
+        star.catch_up(*tables, date.max)
+
+    facts = star.read().drop(*(f"{name}_key" for name in DIMENSIONS))
+    assert_matches_sql(facts, plain_sql("plans", "sales_facts"), mistimed_shop)
+    for name, before in early.items():
+        rows = set(rows_of(star.dimension(name)))
+        assert before <= rows and len({row[0] for row in rows}) == len({row[1] for row in rows}) == len(rows)
+        assert all(key == 0 if value is None else key > 0 for key, value, *_ in rows)
+        assert all(key == 0 or key > max(before)[0] for key, *_ in rows - before)
+
+
 def test_a_manifest_is_never_overwritten(spark, tmp_path):
     manifest = Location(spark, f"{tmp_path}/1.json")
     manifest.create("first")
@@ -188,3 +239,30 @@ def test_history_merges_small_files_in_touched_months_only(spark, tmp_path, smal
         rows_of(history.read().drop("order_month")), [tuple(row.values()) for row in first + late]
     )
     assert [row[0] for row in rows_of(history.read(2025))] == ["a"] * 3
+
+
+def test_history_merges_small_files_beside_a_large_one_and_leaves_that_alone(spark, tmp_path):
+    history = OrderHistory(spark, f"{tmp_path}/history", small_file_bytes=10_000)
+    history.load(lines_frame(spark, *(line(str(number**3), float(number)) for number in range(5000))))
+    large = data_files(tmp_path)
+    for day in (2, 3, 4):
+        history.load(lines_frame(spark, line("late", delivered=date(2025, 3, day))))
+    files = month_files(tmp_path / "history", "2025-03")
+    assert len(files) == 2 and large.items() <= files.items() and history.read().count() == 5003
+
+
+@pytest.mark.parametrize("moves", [0, 1, 3])
+def test_a_reloaded_day_leaves_no_stale_line_even_if_the_swap_is_stopped(spark, tmp_path, moves):
+    history = OrderHistory(spark, f"{tmp_path}/history")
+    history.load(lines_frame(spark, line("moved"), line("other day", delivered=date(2025, 3, 2))))
+    move, allowed = Location.move_to, iter(range(moves))
+
+    def move_or_stop(source: Location, target: Location) -> None:
+        if next(allowed, None) is None:
+            raise Stopped
+        move(source, target)
+
+    with patch.object(Location, "move_to", move_or_stop), pytest.raises(Stopped):
+        history.load(lines_frame(spark, line("moved", at="2025-02-01T00:00:00")))
+    stored = history.read().select("id_pedido", "order_month")
+    assert sorted(rows_of(stored)) == [("moved", "2025-02"), ("other day", "2025-03")]

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillsift.analytics import (
     attempts,
     baskets,
+    chargebacks,
     customers,
     declines,
     fraud_graphs,
@@ -15,7 +16,7 @@ from tillsift.analytics import (
     sketches,
 )
 from tillsift.schemas import DEFAULT_REPORT_YEAR
-from tillsift.sources.scratch import scratch_path
+from tillsift.sources.scratch import materialize, scratch_path
 from tillsift.sources.tables import read_feeds, read_table
 
 
@@ -175,3 +176,15 @@ def approx_order_value_quantiles(spark: SparkSession, folder: str) -> DataFrame:
 def approx_frequent_declined_products(spark: SparkSession, folder: str) -> DataFrame:
     """The products that dominate legitimately declined orders, with estimated counts."""
     return sketches.approx_frequent_declined_products(*read_feeds(spark, folder))
+
+
+def chargeback_ledger(spark: SparkSession, folder: str) -> DataFrame:
+    """Store each chargeback as last corrected, against the money approved before it, and read it back."""
+    notices, payments = (read_table(spark, folder, name) for name in ("chargebacks", "pagamentos"))
+    return materialize(chargebacks.chargeback_ledger(notices, payments))
+
+
+def chargeback_vintages(spark: SparkSession, folder: str) -> DataFrame:
+    """The share of each month's paid orders that has had a chargeback, month by month."""
+    payments, notices = (read_table(spark, folder, name) for name in ("pagamentos", "chargebacks"))
+    return chargebacks.chargeback_vintages(payments, notices)

@@ -16,12 +16,12 @@ from tillsift.catalogue import table_queries
 from tillsift.models import classifiers
 from tillsift.plans.history import OrderHistory
 from tillsift.plans.incremental import IncrementalReport, LatestPayments
-from tillsift.plans.ingestion import IngestedOrderLines, IngestedPayments, write_tolerant_report
+from tillsift.plans.ingestion import IngestedOrderLines, IngestedPayments, ingested_feeds, write_tolerant_report
 from tillsift.plans.publishing import PublishedReport, YearlyReports
+from tillsift.plans.star import SalesStar
 from tillsift.schemas import DEFAULT_REPORT_YEAR
 from tillsift.sources.feeds import read_order_lines, stream_order_lines, stream_payments
 from tillsift.sources.filesystem import Location
-from tillsift.sources.raw_lines import read_raw_lines
 from tillsift.sources.screening import screen_order_files, screen_payment_files
 from tillsift.sources.tables import load_table, read_feeds, read_table
 from tillsift.streaming.bursts import DeclineBursts
@@ -50,6 +50,7 @@ STORES = {
     "publish": PublishedReport,
     "merge": IncrementalReport,
     "latest": LatestPayments,
+    "star": SalesStar,
     **STREAM_JOBS,
 }
 
@@ -96,7 +97,7 @@ def screen(spark: SparkSession, feed: str, files: str, output: str, rejects: str
 def ingest(spark: SparkSession, feed: str, files: str, store: str) -> None:
     """Load each file once into a typed table, putting bad records in quarantine."""
     ingested = INGESTED_FEEDS[feed](spark, store)
-    ingested.load(read_raw_lines(spark, files))
+    ingested.load(ingested.unread_lines(files))
     _log.info("%d records are in quarantine at %s", ingested.quarantine().count(), store)
 
 
@@ -110,7 +111,8 @@ def tolerant_report(
     year: int = DEFAULT_REPORT_YEAR,
 ) -> None:
     """Write the report from files that would stop the strict job, setting malformed lines aside."""
-    write_tolerant_report(read_raw_lines(spark, orders), read_raw_lines(spark, payments), store, output, year)
+    unread = [feed.unread_lines(files) for feed, files in zip(ingested_feeds(spark, store), (orders, payments))]
+    write_tolerant_report(*unread, store, output, year)
 
 
 def publish(
@@ -160,6 +162,11 @@ def latest(spark: SparkSession, tables: str, store: str, first_day: date, last_d
     LatestPayments(spark, store).upsert(payments.where(F.col("data_arquivo").between(first_day, last_day)))
 
 
+def star(spark: SparkSession, tables: str, store: str, last_day: date) -> None:
+    """Bring the facts and dimensions for reporting tools up to date with the delivery days that they lack."""
+    SalesStar(spark, store).catch_up(*read_feeds(spark, tables), read_table(spark, tables, "estados"), last_day)
+
+
 def stream(
     spark: SparkSession,
     job: str,
@@ -215,6 +222,7 @@ COMMANDS = [
     merge,
     history,
     latest,
+    star,
     stream,
     export,
     train,

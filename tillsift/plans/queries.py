@@ -17,6 +17,7 @@ from tillsift.plans.history import OrderHistory
 from tillsift.plans.incremental import LatestPayments
 from tillsift.plans.ingestion import IngestedOrderLines, IngestedPayments, write_tolerant_report
 from tillsift.plans.publishing import YearlyReports
+from tillsift.plans.star import SalesStar
 from tillsift.schemas import DEFAULT_REPORT_YEAR, REPORT
 from tillsift.sources.scratch import scratch_path
 from tillsift.sources.sinks import read_report, write_report
@@ -112,3 +113,11 @@ def latest_payment_upsert(spark: SparkSession, folder: str) -> DataFrame:
     for year in sorted(payments.agg(F.collect_set(F.year("data_arquivo"))).first()[0]):
         latest.upsert(payments.where(F.col("data_arquivo").between(date(year, 1, 1), date(year, 12, 31))))
     return latest.read()
+
+
+def sales_star_schema(spark: SparkSession, folder: str, year: int = DEFAULT_REPORT_YEAR) -> DataFrame:
+    """Load facts and dimensions, the deliveries up to the year's end first, and join them again."""
+    star = SalesStar(spark, scratch_path(spark, "star"))
+    for last_day in (date(year, 12, 31), date.max):
+        star.catch_up(*read_feeds(spark, folder), read_table(spark, folder, "estados"), last_day)
+    return star.read()

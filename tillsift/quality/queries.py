@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillsift.quality import cleaning, files, matching, orders, profiles, report_audit
+from tillsift.quality import cleaning, files, matching, orders, products, profiles, report_audit
 from tillsift.schemas import DEFAULT_REPORT_YEAR
 from tillsift.sources.tables import read_feeds, read_table
 
@@ -90,3 +90,8 @@ def cleaned_report(spark: SparkSession, folder: str, year: int = DEFAULT_REPORT_
 def report_audit_sample(spark: SparkSession, folder: str, year: int = DEFAULT_REPORT_YEAR) -> DataFrame:
     """Twenty reported orders per state, drawn by a rule that auditors can repeat."""
     return report_audit.report_audit_sample(*read_feeds(spark, folder), year)
+
+
+def product_catalog(spark: SparkSession, folder: str) -> DataFrame:
+    """Every spelling of a product with the catalogue name that it resolves to."""
+    return products.product_catalog(read_table(spark, folder, "pedidos"))

@@ -53,6 +53,9 @@ DELIVERED_ORDER_LINE = layout(ORDER_LINE, data_arquivo=DAY)
 DELIVERED_PAYMENT = layout(PAYMENT, data_arquivo=DAY)
 RAW_LINE = layout(arquivo=TEXT, linha=INTEGER, texto=TEXT)
 STATE = layout(uf=TEXT, regiao=TEXT)
+CHARGEBACK_NOTICE = layout(
+    id_chargeback=INTEGER, id_pedido=TEXT, data_abertura=TEXT, valor_estornado=NUMBER, motivo=TEXT, data_arquivo=DAY
+)
 
 # The payment methods that the payment feed declares.
 PAYMENT_METHODS = ("PIX", "BOLETO", "CARTAO_CREDITO")

@@ -15,10 +15,15 @@ WITH lines AS (
                 THEN try_cast(data_processamento AS TIMESTAMP) END AS processed_at,
            status IS FALSE AND avaliacao_fraude.fraude IS FALSE AS legit_decline
     FROM pagamentos
+), notices AS (
+    SELECT *, CASE WHEN regexp_full_match(data_abertura, '\d{4}-\d\d-\d\dT([01]\d|2[0-3]):[0-5]\d:[0-5]\d')
+                   THEN try_cast(data_abertura AS TIMESTAMP) END AS opened_at
+    FROM chargebacks
 ), spelled_payments AS (
-    SELECT *, CASE upper(left(trim(forma_pagamento, ' '), 3))
-                  WHEN 'PIX' THEN 'PIX' WHEN 'BOL' THEN 'BOLETO' WHEN 'CAR' THEN 'CARTAO_CREDITO'
-                  ELSE 'OTHER' END AS method
+    SELECT *, CASE trim(regexp_replace(upper(strip_accents(forma_pagamento)), '[\s_-]+', ' ', 'g'), ' ')
+                  WHEN 'PIX' THEN 'PIX' WHEN 'BOLETO' THEN 'BOLETO'
+                  WHEN 'CARTAO CREDITO' THEN 'CARTAO_CREDITO' WHEN 'CARTAO DE CREDITO' THEN 'CARTAO_CREDITO'
+                  ELSE forma_pagamento END AS method
     FROM payments
 ), legitimate_days AS (
     SELECT forma_pagamento, processed_at::DATE AS payment_day, count(*) AS payment_count,

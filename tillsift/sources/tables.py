@@ -13,6 +13,7 @@ LAYOUTS = {
     "pedidos_csv": schemas.RAW_LINE,
     "pagamentos_json": schemas.RAW_LINE,
     "estados": schemas.STATE,
+    "chargebacks": schemas.CHARGEBACK_NOTICE,
 }
 DELIVERED_TABLES = ("pedidos", "pagamentos", "pedidos_csv", "pagamentos_json")
 
