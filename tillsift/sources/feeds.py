@@ -75,13 +75,14 @@ def read_order_lines(
 
 
 def read_payments(
-    spark: SparkSession, paths: Paths, *, dated: bool = False, traced: bool = False, **options
+    spark: SparkSession, paths: Paths, *, dated: bool = False, traced: bool = False, non_finite: bool = False, **options
 ) -> DataFrame:
     """Payments under the fixed nested schema. Any malformed field fails the job that reads them.
 
-    `dated` and `traced` are as in `read_order_lines`. `options` go to Spark's text reader.
+    `dated` and `traced` are as in `read_order_lines`. `non_finite` admits NaN and the infinities, for files
+    that Spark itself wrote from a table. `options` go to Spark's text reader.
     """
-    return _strict_payments(payment_lines(spark, paths, **options), _origin(dated, traced))
+    return _strict_payments(payment_lines(spark, paths, **options), _origin(dated, traced), non_finite)
 
 
 def stream_order_lines(spark: SparkSession, path: str, *, dated: bool = False, **options) -> DataFrame:
@@ -121,9 +122,9 @@ def _strict_orders(lines: DataFrame, origin: list[Column]) -> DataFrame:
     return _before_any_filter(sound.select(*named(typed_fields()), *origin))
 
 
-def _strict_payments(lines: DataFrame, origin: list[Column]) -> DataFrame:
+def _strict_payments(lines: DataFrame, origin: list[Column], non_finite: bool = False) -> DataFrame:
     text = F.col("texto")
-    payments = F.inline(F.coalesce(line_payments(text), _refusal(line_fault(text))))
+    payments = F.inline(F.coalesce(line_payments(text, non_finite), _refusal(line_fault(text))))
     return _before_any_filter(lines.select(payments, *origin))
 
 

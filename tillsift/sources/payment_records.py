@@ -19,7 +19,7 @@ _TEXT_KEYS = "|".join(field.name for field in PAYMENT if field.dataType == TEXT)
 _NUMBER_IN_TEXT_FIELD = rf'("(?:{_TEXT_KEYS})"\s*+:\s*+)(-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?)(?=\s*[,}}])'
 
 
-def json_objects(text: Column, element: DataType, opens_like: Column | None = None) -> Column:
+def json_objects(text: Column, element: DataType, opens_like: Column | None = None, **options: str) -> Column:
     """The objects on a line that is exactly one JSON object, or array of them, of the type; else null.
 
     Spark stops reading after the first value and would overlook what follows it. So the line is parsed as the
@@ -38,15 +38,17 @@ def json_objects(text: Column, element: DataType, opens_like: Column | None = No
         only_objects = F.forall(objects, lambda each: each.isNotNull())
         return F.when(whole & only_objects & (is_array | (F.size(objects) == 1)), objects)
 
-    return let(F.from_json(sealed, envelope, _STANDARD_JSON), unwrap)
+    return let(F.from_json(sealed, envelope, _STANDARD_JSON | options), unwrap)
 
 
-def line_payments(text: Column) -> Column:
+def line_payments(text: Column, non_finite: bool = False) -> Column:
     """The payments on a line, or null if it is malformed.
 
     A number in a text field is put in quotes first, since Spark would turn an id such as `1.50` into `1.5`.
+    `non_finite` admits NaN and the infinities, which JSON lacks, as Spark's own writer spells them.
     """
-    return json_objects(F.regexp_replace(text, _NUMBER_IN_TEXT_FIELD, '$1"$2"'), PAYMENT, opens_like=text)
+    quoted = F.regexp_replace(text, _NUMBER_IN_TEXT_FIELD, '$1"$2"')
+    return json_objects(quoted, PAYMENT, opens_like=text, allowNonNumericNumbers=str(non_finite))
 
 
 def line_fault(text: Column) -> Column:
