@@ -13,7 +13,7 @@ ASSIGNMENT = r"""(?ai)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*
 def strong_spans(text: str | None) -> list[tuple]:
     tests = [(ASSIGNMENT, 2, 12), ("AKIA[A-Z0-9]+", 0, 18), ("[0-9a-f]+", 0, 16)]
     found = [
-        (match.start(), turn, match.end())
+        (match.start(group), turn, match.end())
         for turn, (pattern, group, least) in enumerate(tests)
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= least
@@ -38,14 +38,14 @@ def test_weak_parts_need_a_complement_close_by_in_their_scope(spark):
         "password=hunter2": [],
         f"{OPAQUE} password=hunter2": [],
         "user=robin at https://db.example/x": [],
-        "user=robin\npassword=hunter2": [("account", "user=robin"), ("short_assign", "password=hunter2")],
+        "user=robin\npassword=hunter2": [("account", "robin"), ("short_assign", "hunter2")],
         "user=robin\n \npassword=hunter2": [],
         "user=robin\n[other]\npassword=hunter2": [],
-        f"user=robin{' ' * 40}token=abcd": [("account", "user=robin"), ("short_assign", "token=abcd")],
-        f"user=robin{' ' * 41}token=abcd": [],
+        f"user=robin{' ' * 34}token=abcd": [("account", "robin"), ("short_assign", "abcd")],
+        f"user=robin{' ' * 35}token=abcd": [],
         f"😀 {ACCESS} {OPAQUE}": [("access", ACCESS), ("opaque", OPAQUE)],
         f"{ACCESS} {'Long' * 9}": [("access", ACCESS)],
-        f"host: db.example, {HEX}": [("host", "host: db.example"), ("hex", HEX)],
+        f"host: db.example, {HEX}": [("host", "db.example"), ("hex", HEX)],
         "pg://robin:pw@db.example": [("url", "pg://robin:pw@db.example"), ("url_login", "://robin:pw@")],
     }
     texts = list(cases)
@@ -56,7 +56,7 @@ def test_weak_parts_need_a_complement_close_by_in_their_scope(spark):
 def test_linking_equals_a_comparison_of_all_pairs(spark):
     rng = random.Random(3)
     text = "".join(rng.choice(["user=robin", "token=abcd"]) + " " * rng.randint(1, 45) for _ in range(400))
-    parts = [(match.start(), match.end(), match[0]) for match in re.finditer(r"\S+", text)]
+    parts = [(match.start(), match.end(), match[0]) for match in re.finditer("robin|abcd", text)]
     expected = [a[:2] for a in parts if any(a[2] != b[2] and max(a[0] - b[1], b[0] - a[1]) <= 30 for b in parts)]
     (row,) = find_secrets(documents(spark, [(1, text)]), reach=30).collect()
     assert [(start, end) for start, end, _ in row.spans] == expected
@@ -64,7 +64,7 @@ def test_linking_equals_a_comparison_of_all_pairs(spark):
 
 def test_redaction_changes_only_the_spans(spark):
     cases = {
-        f'😀 token = "{HEX}" and\ufeff {ACCESS}\ufeff.': '😀 [SECRET]" and\ufeff [SECRET]\ufeff.',
+        f'😀 token = "{HEX}" and\ufeff {ACCESS}\ufeff.': '😀 token = "[SECRET]" and\ufeff [SECRET]\ufeff.',
         HEX: "[SECRET]",
         f"{HEX}{ACCESS}": "[SECRET]",
         f"x {HEX} " * 3000: "x [SECRET] " * 3000,

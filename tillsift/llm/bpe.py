@@ -33,7 +33,9 @@ _UNSUPPORTED_TOKEN_OPTIONS = ("single_word", "lstrip", "rstrip", "normalized")
 def encode_documents(documents: DataFrame, tokenizer_file: str, *, with_decoded: bool = False) -> DataFrame:
     """`(doc_id, ids)` for each row. No special tokens are added, but those spelled in a text are recognised.
 
-    A null or empty text has no ids. `with_decoded` adds `decoded`, the text that the ids give back.
+    A null or empty text has no ids. `with_decoded` adds `decoded`, the text that the ids give back. Long texts are
+    never truncated, and of equal pairs the leftmost merges first. Null and repeated ids pass through.
+    Other columns are ignored, and an empty table gives an empty result.
     """
     definition = share_tokenizer(documents.sparkSession, tokenizer_file)
     _check_supported(json.loads(definition.value))

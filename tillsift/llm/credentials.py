@@ -23,28 +23,29 @@ SPANS = "array<struct<start: long, end: long, kind: string>>"
 
 
 class Rule(NamedTuple):
-    """A kind of part. Its matches are the pattern's leftmost ones that do not overlap."""
+    """A kind of part. Of the pattern's leftmost matches that do not overlap, the closing `group` is the part."""
 
     kind: str
     role: str | None
     pattern: str
+    group: int = 0
 
 
 _ASSIGNED = r"""["']?\x20*[:=]\x20*["']?"""
 _ASSIGNED_SECRET = rf"(?i)(password|passwd|secret|token|api_?key){_ASSIGNED}([A-Za-z0-9+/_.=-]+)"
-_ACCOUNT_NAME = r"(?i)(?<![a-z])(user(_?name)?|login|(client|account|key)_?id)"
+_ACCOUNT_NAME = r"(?i)(?<![a-z])(user(?:_?name)?|login|(?:client|account|key)_?id)"
 _STRONG_VALUE_CHARS, _WEAK_VALUE_CHARS = 12, 4
 
 STRONG_KINDS = ("assign", "access", "hex")
 RULES = (
-    Rule("assign", SECRET, _ASSIGNED_SECRET),
+    Rule("assign", SECRET, _ASSIGNED_SECRET, 2),
     Rule("access", IDENTIFIER, r"AKIA[A-Z0-9]{14,}"),
     Rule("hex", SECRET, r"[0-9a-f]{16,}"),
-    Rule("account", IDENTIFIER, rf"{_ACCOUNT_NAME}{_ASSIGNED}[\w.@-]{{3,}}"),
+    Rule("account", IDENTIFIER, rf"{_ACCOUNT_NAME}{_ASSIGNED}([\w.@-]{{3,}})", 2),
     Rule("opaque", SECRET, r"(?<![A-Za-z0-9+/])[A-Za-z0-9+/]{32,}={0,2}"),
     Rule("url_login", SECRET, r"://[^\s:/@]+:[^\s/@]+@"),
     Rule("url", ENDPOINT, r"""(?<![A-Za-z0-9+])[A-Za-z][A-Za-z0-9+]*+://[^\s"'<>]+"""),
-    Rule("host", ENDPOINT, rf"(?i)(?<![a-z])(host(name)?|server|endpoint){_ASSIGNED}[\w-]+\.[\w.:-]*\w"),
+    Rule("host", ENDPOINT, rf"(?i)(?<![a-z])(host(?:name)?|server|endpoint){_ASSIGNED}([\w-]+\.[\w.:-]*\w)", 2),
     Rule("scope", None, r"\n[\x20\t\r]*(?=\n|\[[^\]\n]+\])"),
 )
 KINDS = (*(rule.kind for rule in RULES), "short_assign")
@@ -53,9 +54,10 @@ KINDS = (*(rule.kind for rule in RULES), "short_assign")
 def find_secrets(documents: DataFrame, *, reach: int = REACH) -> DataFrame:
     """`(doc_id, spans)` for each row, null and repeated ids included.
 
-    A span is `(start, end, kind)` of a whole match, in code points from 0 with the end exclusive. Spans are
-    ordered by start, then as in `KINDS`, and those of different kinds may overlap. A weak part needs its
-    complement within `reach` characters. A null or empty text has no spans.
+    A span is `(start, end, kind)`, in code points from 0 with the end exclusive. For an assignment it covers the
+    value alone. Spans are ordered by start, ties as in `KINDS`, and those of different kinds may overlap. A weak
+    part needs its complement within `reach` characters. A null or empty text has no spans, and a long one is
+    searched whole. Other columns are ignored, and an empty table gives an empty result.
     """
     turn = F.array_position(F.lit(list(KINDS)), F.col("kind")).alias("turn")
     in_order = F.sort_array(F.collect_list(F.struct("start", turn, "end", "kind")))
@@ -95,14 +97,17 @@ def _parts(texts: DataFrame) -> DataFrame:
     matches = texts.select(*ROW_KEY, F.inline(F.concat(*map(_matches, RULES)))).distinct()
     in_turn = Window.partitionBy(*ROW_KEY, "rule").orderBy("turn")
     placed = matches.repartition(*ROW_KEY).withColumn("end", F.sum(F.col("gap") + F.col("length")).over(in_turn))
-    placed = placed.withColumn("start", F.col("end") - F.col("length"))
+    placed = placed.withColumn("start", F.col("end") - F.col("part_length"))
     scope = F.count_if(F.col("rule") == "scope").over(Window.partitionBy(*ROW_KEY).orderBy("start"))
     parts = placed.select(*ROW_KEY, scope.alias("scope"), "kind", "role", "start", "end")
     return parts.dropna(subset=["kind", "role"])
 
 
 def _matches(rule: Rule) -> Column:
-    """A rule's matches in `text`, each with its length and that of the gap before it."""
+    """A rule's matches in `text`, each with its length, its part's, and that of the gap before it."""
+
+    def part(match: Column) -> Column:
+        return F.regexp_extract(match, rule.pattern, rule.group) if rule.group else match
 
     def describe(found: Column, gaps: Column) -> Column:
         return F.transform(
@@ -112,7 +117,8 @@ def _matches(rule: Rule) -> Column:
                 turn.alias("turn"),
                 F.length(F.get(gaps, turn)).alias("gap"),
                 F.length(match).alias("length"),
-                _kind(rule, match).alias("kind"),
+                F.length(part(match)).alias("part_length"),
+                _kind(rule, part(match)).alias("kind"),
                 F.lit(rule.role).cast("string").alias("role"),
             ),
         )
@@ -123,13 +129,13 @@ def _matches(rule: Rule) -> Column:
     return let(F.regexp_extract_all("text", F.lit(rule.pattern), 0), with_gaps)
 
 
-def _kind(rule: Rule, match: Column) -> Column:
-    """What a match counts as, or null if it fails its rule's test."""
+def _kind(rule: Rule, part: Column) -> Column:
+    """What a part counts as, or null if it fails its rule's test."""
     if rule.kind == "assign":
-        chars = F.length(F.regexp_extract(match, rule.pattern, 2))
+        chars = F.length(part)
         return F.when(chars >= _STRONG_VALUE_CHARS, "assign").when(chars >= _WEAK_VALUE_CHARS, "short_assign")
     if rule.kind == "opaque":
-        return F.when(match.rlike("[a-z]") & match.rlike("[A-Z]") & match.rlike("[0-9]"), rule.kind)
+        return F.when(part.rlike("[a-z]") & part.rlike("[A-Z]") & part.rlike("[0-9]"), rule.kind)
     return F.lit(rule.kind)
 
 

@@ -44,6 +44,7 @@ def top_k(
     Both tables are `(vec_id, vector)` as `quantize` gives them. Ties go to the smaller id. A shorter vector
     counts as padded with zeros, and a score beyond the range of a long stops at its end. Rows that share an id
     are separate candidates, and queries that share an id get one ranking together.
+    Other columns are ignored, and an empty table gives an empty result.
     """
     cores = candidates.sparkSession.sparkContext.defaultParallelism
     blocks = max(math.ceil(queries.count() / block_rows), 1)

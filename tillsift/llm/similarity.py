@@ -8,7 +8,8 @@
    verified exactly.
 
 Pairs exist only inside tasks, a chunk at a time: what leaves a task is a count and a spanning link per node.
-A large bucket or family is cut into tiles of bounded size, so its pairs are spread over many tasks.
+A large bucket or family is cut into tiles of bounded size, so its pairs are spread over many tasks. Counting
+every link of a family of n different texts still takes n² comparisons; exact copies cost nothing.
 """
 
 import hashlib
@@ -56,7 +57,8 @@ def similarity_classes(documents: DataFrame, settings: JoinSettings = JoinSettin
     `n_links` counts the other rows that are similar to it, copies included. A class is everything that chains
     of links connect, and is named by its smallest id. Words are compared as they are. A text shorter than a
     shingle is similar only to texts with the same words, and a null or wordless text to nothing. Rows with
-    null or repeated ids take part like any other.
+    null or repeated ids take part like any other. Long texts count whole, and a pair exactly at the threshold is
+    linked. Other columns are ignored, and an empty table gives an empty result.
     """
     return _classified(documents, settings).select("doc_id", F.col("keeper.doc_id").alias("class_id"), "n_links")
 

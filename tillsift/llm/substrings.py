@@ -60,7 +60,8 @@ def remove_repeated_passages(
     A window is that many consecutive words, and is judged on the input. `spans` are the removed runs, as word
     numbers from 0 with the end exclusive, and `text` is the kept words with one space between them. A null or
     empty text has no words. Repeats within a document, or between rows that share an id, stay. A row without
-    an id counts as later than all that have one. The two sizes never change the result.
+    an id counts as later than all that have one. Long texts count whole, and the two sizes never change the result.
+    Other columns are ignored, and an empty table gives an empty result.
     """
     count = shard_count(documents, block_bytes)
     steps = _Steps(window, count, math.ceil(count / _BLOCKS_PER_BUCKET), crowded_from)

@@ -56,7 +56,8 @@ def write_token_files(
 
     A null or empty text is just the end id. Rows with the same id are all written, in the order of their
     texts, and rows without an id come last. The text is shuffled once, into shards of about `shard_bytes`,
-    and encoded once. An existing folder is refused.
+    and encoded once. Long texts are never truncated, other columns are ignored, and an empty table gives a
+    folder that reads as empty. An existing folder is refused.
     """
     spark = documents.sparkSession
     definition = share_tokenizer(spark, tokenizer_file)

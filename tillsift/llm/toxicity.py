@@ -89,6 +89,7 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
     """`(doc_id, score, n_windows, n_flagged)` for each row, null and repeated ids included.
 
     The score is the probability that the text is toxic. A null or letterless text has no windows and scores 0.
+    A long one is scored whole, and equal texts alike. Other columns are ignored, and an empty table gives an empty result.
     """
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
