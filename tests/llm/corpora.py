@@ -22,7 +22,8 @@ ODD_ROWS = [
     (9002, ""),
     (9003, " \t\n\v\f\r "),
     (9004, "1234 ... !!!"),
-    (9005, "İstanbul ΟΔΟΣ Straße e\u0301te\u0301 \u0301x 😀👩\u200d👩\u200d👧 中文 a\u00a0b\u2003c\u0085d\x1ce \x00 \x01 \ufeff\uffff"),
+    (9005, "İstanbul ΟΔΟΣ Straße e\u0301te\u0301 \u0301x 😀👩\u200d👩\u200d👧 中文"),
+    (9008, "a\u00a0b\u2003c\u0085d\x1ce \x00 \x01 \ufeff\uffff"),
     (9006, "twice the same row"),
     (9006, "twice the same row"),
     (9007, "one id"),

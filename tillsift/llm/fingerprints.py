@@ -77,7 +77,8 @@ def spelled(mark: Column) -> Column:
 def fingerprint_documents(documents: DataFrame, **options: int) -> DataFrame:
     """`(doc_id, fingerprint)` for each row, null and repeated ids included. Nothing is shuffled.
 
-    A null text counts as empty, and a long one whole. Other columns are ignored, and an empty table gives an empty result.
+    A null text counts as empty, and a long one whole. Other columns are ignored, and an empty table gives an
+    empty result.
     """
     return documents.select(doc_id(), fingerprint(whole_text(), **options).alias("fingerprint"))
 

@@ -16,7 +16,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillsift.llm.arrays import SPACE, bounds_of, fold_letters, odd_multipliers, ranges, text_slices
+from tillsift.llm.arrays import SPACE, fold_letters, odd_multipliers, ranges, text_slices
 from tillsift.llm.corpus import bounded_sample, doc_id, whole_text
 
 ORDER = 5
@@ -120,7 +120,8 @@ def identify_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
     confidence in it, and is below a half for a rejected text. A text that mixes learned languages is not
     rejected. One that is null or has no letter is `und` with score 0, and rejected. A model that had nothing
     to learn from calls everything `und`, and rejects only texts without a letter. Long texts count whole, and
-    of equally good languages the first by name wins. Other columns are ignored, and an empty table gives an empty result.
+    of equally good languages the first by name wins. Other columns are ignored, and an empty table gives an
+    empty result.
     """
     return documents.select(doc_id(), model.identify(whole_text()).alias("verdict")).select("doc_id", "verdict.*")
 

@@ -43,7 +43,8 @@ def plan_mix(
     A source's words end within half a document of its target. A document without words is taken only as
     often as its whole source is. Ids may be null or repeated: rows equal in id, source and size get the same
     number of copies. The plan depends on `seed`, but not on how the rows are ordered or partitioned.
-    A null text has no words, and a long one is never cut. Other columns are ignored, and an empty table gives an empty result.
+    A null text has no words, and a long one is never cut. Other columns are ignored, and an empty table gives an
+    empty result.
     """
     units = materialize(documents.groupBy(*_unit()).agg(F.count("*").alias("rows")))
     units = units.withColumn("words", F.col("size") * F.col("rows"))

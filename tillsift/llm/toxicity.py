@@ -89,7 +89,8 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
     """`(doc_id, score, n_windows, n_flagged)` for each row, null and repeated ids included.
 
     The score is the probability that the text is toxic. A null or letterless text has no windows and scores 0.
-    A long one is scored whole, and equal texts alike. Other columns are ignored, and an empty table gives an empty result.
+    A long one is scored whole, and equal texts alike. Other columns are ignored, and an empty table gives an
+    empty result.
     """
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -212,7 +213,7 @@ def _calibrate(sample: DataFrame, folds: list[ToxicityModel], prior: float) -> t
     labels = measured["label"].to_numpy()
     features = pc.list_flatten(measured["features"]).to_numpy().reshape(len(labels), len(_THRESHOLDS), -1)
     importance = np.where(labels, prior / labels.mean(), (1 - prior) / (1 - labels.mean()))
-    fits = {threshold: _fit_curve(features[:, place], labels, importance) for place, threshold in enumerate(_THRESHOLDS)}
+    fits = {least: _fit_curve(features[:, place], labels, importance) for place, least in enumerate(_THRESHOLDS)}
     best = min(fits, key=fits.get)
     return best, fits[best][1]
 
