@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tests.building import NOON, final_plan, settings
 from tests.comparing import assert_matches_sql, rows_of
 from tillsift.catalogue import table_queries
-from tillsift.operators.hot_keys import HOT_KEY_ROWS
+from tillsift.operators.hot_keys import HOT_KEY_ROWS, KNOWN_HOT_KEYS
 from tillsift.plain_sql import plain_sql
 from tillsift.sources.tables import read_feeds, read_table
 
@@ -67,10 +67,18 @@ def test_a_hot_timeline_is_spread_over_tasks(spark, skewed_shop, name, column, k
     assert max(tasks.values()) < 0.3 * tasks.total()
 
 
+def test_a_key_that_is_named_as_hot_is_spread_without_being_looked_for(spark, skewed_shop):
+    named = {HOT_KEY_ROWS: str(10**9), f"{KNOWN_HOT_KEYS}.id_pedido": f"other,{HOT_ORDER}"}
+    with settings(spark, AS_IF_LARGE | named):
+        placed = rows_of(QUERIES["double_charges"](spark, skewed_shop).select("id_pedido", F.spark_partition_id()))
+    assert len({task for order, task in placed if order == HOT_ORDER}) > 4
+
+
 @pytest.mark.parametrize(
     "name",
     [
         "customer_decline_streaks",
+        "decline_recovery_by_method",
         "declined_legitimate_report",
         "frequent_product_sets",
         "reorders_after_decline",

@@ -1,19 +1,19 @@
 """How soon orders are paid after all, once a legitimate payment was declined."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillsift.functions.times import SECONDS_PER_DAY, SECONDS_PER_HOUR, as_utc, seconds_between, utc_date
 from tillsift.functions.verdicts import is_approved, is_legitimate_decline
 from tillsift.operators.days import fill_quiet_days
-from tillsift.operators.joins import spread_join
-from tillsift.operators.payments import order_attempts
+from tillsift.operators.ordered import scan
+from tillsift.operators.payments import hot_orders, order_attempts
 from tillsift.operators.ranking import percentile_rank, upper_middle_rank, values_at_ranks
 
 
 def decline_recovery_by_method(payments: DataFrame) -> DataFrame:
     """By the method of an order's first legitimate decline: how many are paid later, and how fast."""
-    cases = _decline_cases(payments, F.col("processed_at") > F.col("declined_at"))
+    cases = _decline_cases(payments)
     waits = cases.withColumn("wait", seconds_between(F.col("declined_at"), F.col("paid_at")))
     middle = {"lower": percentile_rank(50), "upper": upper_middle_rank}
     tallies = {
@@ -36,7 +36,7 @@ def recovery_curve(payments: DataFrame) -> DataFrame:
     known_until = payments.agg(as_utc(F.date_add(F.max("data_arquivo"), 1))).scalar()
     watched = seconds_between(F.col("declined_at"), F.coalesce("paid_at", known_until))
     hours = (
-        _decline_cases(payments, F.col("processed_at") > F.col("declined_at"))
+        _decline_cases(payments)
         .withColumn("hours", F.ceil(watched / SECONDS_PER_HOUR))
         .groupBy("forma_pagamento", "hours")
         .agg(F.count("*").alias("leaving"), F.count("paid_at").alias("recovered"))
@@ -54,7 +54,7 @@ def recovery_curve(payments: DataFrame) -> DataFrame:
 
 def open_declines_by_day(payments: DataFrame) -> DataFrame:
     """The daily backlog of orders between their first legitimate decline and the approval that ends it."""
-    cases = _decline_cases(payments, F.col("processed_at") >= F.col("declined_at"))
+    cases = _decline_cases(payments, at_once=True)
     changes = cases.unpivot([], ["declined_at", "paid_at"], "change", "moment").where(F.isnotnull("moment"))
     daily = changes.groupBy(utc_date(F.col("moment")).alias("calendar_day")).agg(
         F.count_if(F.col("change") == "declined_at").alias("opened"),
@@ -65,20 +65,20 @@ def open_declines_by_day(payments: DataFrame) -> DataFrame:
     return fill_quiet_days(daily, "calendar_day", ["opened", "closed"]).withColumn("open_at_end", backlog)
 
 
-def _decline_cases(payments: DataFrame, settles: Column) -> DataFrame:
-    """Per order, its first legitimate decline and, as `paid_at`, the first approval that meets `settles`."""
-    first = F.min(F.struct(F.col("processed_at").alias("declined_at"), "forma_pagamento")).alias("first")
-    declines = (
-        order_attempts(payments.where(is_legitimate_decline()))
-        .groupBy("id_pedido")
-        .agg(first)
-        .select("id_pedido", "first.*")
-    )
-    approvals = order_attempts(payments.where(is_approved())).select("id_pedido", "processed_at")
-    settled = (
-        spread_join(approvals, declines, "id_pedido")
-        .where(settles)
-        .groupBy("id_pedido")
-        .agg(F.min("processed_at").alias("paid_at"))
+def _decline_cases(payments: DataFrame, *, at_once: bool = False) -> DataFrame:
+    """Per order, its first legitimate decline and, as `paid_at`, the first approval after it.
+
+    With `at_once`, an approval at the very instant of the decline counts too.
+    """
+    hot, moment = hot_orders(payments), F.col("processed_at")
+    attempts = order_attempts(payments.where(is_legitimate_decline() | is_approved()))
+    moments = hot.gather(attempts).groupBy("id_pedido", "processed_at").agg(
+        F.min(F.when(~is_approved(), F.struct("forma_pagamento"))).alias("decline"),
+        F.max(F.when(is_approved(), moment)).alias("approval"),
     )
-    return declines.join(settled, "id_pedido", "left")
+    following = {"next_approval": F.col("approval")}
+    scanned = scan(moments, ["id_pedido"], ["processed_at"], hot.slices("processed_at"), nearest=following, ahead=True)
+    paid_at = F.coalesce("approval", "next_approval") if at_once else F.col("next_approval")
+    case = F.struct(moment.alias("declined_at"), "decline.forma_pagamento", paid_at.alias("paid_at"))
+    cases = scanned.where(F.isnotnull("decline")).groupBy("id_pedido").agg(F.min(case).alias("first"))
+    return cases.select("id_pedido", "first.*")

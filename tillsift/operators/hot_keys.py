@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tillsift.functions.times import utc_date
 
 HOT_KEY_ROWS = "spark.tillsift.hotKeyRows"
+KNOWN_HOT_KEYS = "spark.tillsift.hotKeys"
 
 _DEFAULT_HOT_KEY_ROWS = 20_000
 _SAMPLED_ROWS_PER_HOT_KEY = 50
@@ -57,8 +58,13 @@ def find_hot_keys(rows: DataFrame, key: str, time: Column) -> HotKeys:
     """Count a sample of the rows by key and by the day of `time`. Runs a small job.
 
     The session setting `spark.tillsift.hotKeyRows` says how many rows are too many. If the hot keys are too
-    many to list, every key counts as hot.
+    many to list, every key counts as hot. Whoever knows them can spare the job by listing them, or none, with
+    commas in `spark.tillsift.hotKeys.<column>`.
     """
+    if (known := rows.sparkSession.conf.get(f"{KNOWN_HOT_KEYS}.{key}", None)) is not None:
+        is_listed = F.col(key).cast("string").isin(known.split(",")) if known else None
+        return HotKeys(key, is_listed, is_listed)
+
     limit = int(rows.sparkSession.conf.get(HOT_KEY_ROWS, str(_DEFAULT_HOT_KEY_ROWS)))
     fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / limit)
     too_many = limit * fraction
