@@ -27,6 +27,10 @@ ORDER_FAULTS = {
     f"a;p;1;2.0;{NOON};SP;1": "number",
     f"a;p;1; 2;{NOON};SP;1": "number",
     f"a;p;1;1;{NOON};SP;{2**63}": "number",
+    f"a;p;.5;{-(2**63)};{NOON};SP;000{2**63 - 8}": None,
+    f"a;p;1;{-(2**63) - 1};{NOON};SP;0": "number",
+    f"a;p;1;-;{NOON};SP;0": "number",
+    f'a;p;1;1";{NOON};SP;0': "number",
     HEADER: "number",
     '"";p;1;1;soon;SP;1': "missing",
     ";;;;;;": "missing",

@@ -8,11 +8,10 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from tillsift.operators.conform import conform
 from tillsift.operators.orders import TOTALLED_COLUMNS
 from tillsift.plans.manifest import run_manifest
-from tillsift.plans.report import join_payments, report_sides, sort_report
-from tillsift.schemas import DEFAULT_REPORT_YEAR, REPORT
+from tillsift.plans.report import declined_legitimate_report, report_rows, sort_report
+from tillsift.schemas import DEFAULT_REPORT_YEAR
 from tillsift.sources.feeds import Paths, list_files, read_order_lines, read_payments
 from tillsift.sources.filesystem import file_count
 from tillsift.sources.scratch import temporary_table
@@ -23,6 +22,9 @@ _log = logging.getLogger(__name__)
 # The settings that have no default.
 _PATH_SETTINGS = ("PEDIDOS_INPUT_PATH", "PAGAMENTOS_INPUT_PATH", "OUTPUT_PATH")
 
+_EXCLUDED_RULES = "spark.sql.adaptive.optimizer.excludedRules"
+_EMPTY_SIDE_RULE = "org.apache.spark.sql.execution.adaptive.AQEPropagateEmptyRelation"
+
 
 @dataclass(frozen=True)
 class ReportJob:
@@ -68,38 +70,33 @@ class ReportJob:
         payments = read_payments(spark, self.payments, traced=traced)
         for paths, feed in ((self.orders, lines), (self.payments, payments)):
             _log.info("%s matches %d files", paths, file_count(feed))
-        if self.manifest:
-            self._write_with_manifest(spark, lines, payments)
-        else:
-            with self._checked_rows(spark, lines, payments) as rows:
-                write_report(sort_report(rows), self.output, self.mode)
-        _log.info("Finished %s", self)
-
-    @contextmanager
-    def _checked_rows(self, spark: SparkSession, lines: DataFrame, payments: DataFrame) -> Iterator[DataFrame]:
-        """The report's rows, with both sides of its join computed in full beforehand.
-
-        In a single plan, Spark would abandon the scan of one feed as soon as the other side proved empty.
-        """
         seen = Observation(), Observation()
         feeds = [feed.observe(count, F.count("*").alias("rows")) for feed, count in zip((lines, payments), seen)]
-        totals, declines = report_sides(*feeds, self.year)
-        with temporary_table(spark, totals) as totals, temporary_table(spark, declines) as declines:
-            if totals.isEmpty():
-                _log.warning("No order line was created in %d", self.year)
+        with _finishing_every_scan(spark):
+            if self.manifest:
+                self._write_with_manifest(spark, *feeds)
             else:
-                _log.info("Read %d order lines and %d payments", *(count.get["rows"] for count in seen))
-            yield conform(join_payments(totals, declines), REPORT)
+                write_report(declined_legitimate_report(*feeds, self.year), self.output, self.mode)
+        _log.info("Read %d order lines and %d payments for %s", *(count.get["rows"] for count in seen), self)
 
     def _write_with_manifest(self, spark: SparkSession, lines: DataFrame, payments: DataFrame) -> None:
         """The needed columns are written out first, so that each file is still parsed only once."""
-        lines = lines.select(*TOTALLED_COLUMNS, "arquivo")
-        payments = payments.drop("valor_pagamento", "data_processamento")
         files = list_files(spark, self.orders), list_files(spark, self.payments)
         with (
-            temporary_table(spark, lines) as lines,
-            temporary_table(spark, payments) as payments,
-            self._checked_rows(spark, lines, payments) as rows,
+            temporary_table(spark, lines.select(*TOTALLED_COLUMNS, "arquivo")) as lines,
+            temporary_table(spark, payments.drop("valor_pagamento", "data_processamento")) as payments,
+            temporary_table(spark, report_rows(lines, payments, self.year)) as rows,
         ):
             write_report(sort_report(rows), self.output, self.mode)
             run_manifest(lines, payments, rows, self.year, files).write.parquet(self.manifest, mode=self.mode)
+
+
+@contextmanager
+def _finishing_every_scan(spark: SparkSession) -> Iterator[None]:
+    """Keep Spark from abandoning one feed unchecked as soon as the other side of the join proves empty."""
+    before = spark.conf.get(_EXCLUDED_RULES, None) or ""
+    spark.conf.set(_EXCLUDED_RULES, f"{before},{_EMPTY_SIDE_RULE}")
+    try:
+        yield
+    finally:
+        spark.conf.set(_EXCLUDED_RULES, before)

@@ -118,8 +118,8 @@ def _refusal(fault: Column) -> Column:
 
 def _strict_orders(lines: DataFrame, origin: list[Column]) -> DataFrame:
     fault = format_fault()
-    sound = split_records(lines).where(F.when(fault.isNull(), True).otherwise(_refusal(fault)))
-    return _before_any_filter(sound.select(*named(typed_fields()), *origin))
+    sound = lines.where(F.when(fault.isNull(), True).otherwise(_refusal(fault)))
+    return _before_any_filter(split_records(sound).select(*named(typed_fields()), *origin))
 
 
 def _strict_payments(lines: DataFrame, origin: list[Column], non_finite: bool = False) -> DataFrame:

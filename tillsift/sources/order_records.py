@@ -7,39 +7,37 @@ from another, and fails the whole job on a file that has lost its line ends.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillsift.functions.binding import once
 from tillsift.functions.times import order_time
-from tillsift.schemas import ORDER_LINE
+from tillsift.schemas import INTEGER, NUMBER, ORDER_LINE
 
 SEPARATOR = ";"
 
 _OPEN_QUOTE = r'"(?:[^"\\]++|\\.?)*+'
 # A quoted field, a quote that is never closed and takes the rest of the line, or a plain field.
-_FIELD = rf'(?s);({_OPEN_QUOTE}(?:"(?=;|\z)|\z)|[^;]*+)'
+_FIELD = rf'(?>{_OPEN_QUOTE}(?:"(?=;|\z)|\z)|[^;]*+)'
 _QUOTED = rf'(?s)\A{_OPEN_QUOTE}"\z'
-_DECIMAL = r"\A(?:NaN|[+-]?(?:\d++(?:\.\d*+)?|\.\d++)(?:[eE][+-]?\d++)?)\z"
-_WHOLE = r"\A[+-]?\d++\z"
+_DECIMAL = r"NaN|[+-]?(?:\d++(?:\.\d*+)?|\.\d++)(?:[eE][+-]?\d++)?"
 
 
 def split_records(records: DataFrame) -> DataFrame:
-    """Add the seven fields of `texto` as text, empty ones as null, and whether there are `seven_fields`."""
+    """Add the seven fields of `texto` as text, with empty and missing ones as null."""
     text = F.col("texto")
-    spelled = F.regexp_extract_all(F.concat(F.lit(SEPARATOR), text), F.lit(_FIELD), 1)
+    spelled = F.regexp_extract_all(F.concat(F.lit(SEPARATOR), text), F.lit(f"(?s);({_FIELD})"), 1)
     fields = F.when(text.contains('"'), F.transform(spelled, _unquoted)).otherwise(F.split(text, SEPARATOR))
     columns = {name: F.nullif(F.get("_fields", place), F.lit("")) for place, name in enumerate(ORDER_LINE.names)}
-    split = records.withColumn("_fields", once(fields))
-    return split.withColumns(columns | {"seven_fields": F.size("_fields") == len(ORDER_LINE)}).drop("_fields")
+    return records.withColumn("_fields", fields).withColumns(columns).drop("_fields")
 
 
 def format_fault() -> Column:
-    """Over `split_records`: `fields` for a wrong number of fields, `number` for a bad number, else null."""
+    """Of `texto`: `fields` for a wrong number of fields, `number` for a bad number, else null."""
 
-    def not_an_integer(name: str) -> Column:
-        return F.isnotnull(name) & (~F.col(name).rlike(_WHOLE) | F.col(name).try_cast("bigint").isNull())
+    def consists_of(fields: list[str]) -> Column:
+        return F.col("texto").rlike(rf"(?s)\A{SEPARATOR.join(fields)}\z")
 
-    bad_price = ~F.col("valor_unitario").rlike(_DECIMAL)
-    bad_number = bad_price | not_an_integer("quantidade") | not_an_integer("id_cliente")
-    return F.when(~F.col("seven_fields"), "fields").when(bad_number, "number")
+    numbers = {NUMBER: _DECIMAL, INTEGER: _long_pattern()}
+    typed = {kind: f'(?:{number}|"(?:{number})?"|)' for kind, number in numbers.items()}
+    is_sound = consists_of([typed.get(field.dataType, _FIELD) for field in ORDER_LINE])
+    return F.when(is_sound, None).when(consists_of([_FIELD] * len(ORDER_LINE)), "number").otherwise("fields")
 
 
 def typed_fields() -> dict[str, Column]:
@@ -53,17 +51,25 @@ def parse_order_records(records: DataFrame) -> DataFrame:
     Beyond the faults of `format_fault`, `missing` is a record without id or time and `time` one whose time
     is invalid. The fields of a faulty record are null.
     """
-    fault = (
-        format_fault()
-        .when(F.isnull("id_pedido") | F.isnull("data_criacao"), "missing")
-        .when(F.isnull("_created"), "time")
-    )
+    lacking = F.when(F.isnull("id_pedido") | F.isnull("data_criacao"), "missing").when(F.isnull("_created"), "time")
+    fault = F.coalesce(format_fault(), lacking)
     timed = split_records(records).withColumn("_created", order_time(F.col("data_criacao")))
     values = typed_fields() | {"data_criacao": F.col("_created")}
     sound = [F.when(F.isnull("fault"), value).alias(name) for name, value in values.items()]
     return timed.withColumn("fault", fault).select(*records.columns, "fault", *sound)
 
 
+def _long_pattern() -> str:
+    """Matches the integers that fit 64 bits: those shorter than the largest, or smaller at some digit."""
+    largest = str(2**63 - 1)
+    smaller = [
+        rf"{largest[:place]}[0-{int(digit) - 1}]\d{{{len(largest) - place - 1}}}"
+        for place, digit in enumerate(largest)
+        if digit != "0"
+    ]
+    return rf"[+-]?(?=\d)0*+(?:\d{{0,{len(largest) - 1}}}+|{'|'.join(smaller)}|{largest})|-0*+{2**63}"
+
+
 def _unquoted(field: Column) -> Column:
     inside = F.substr(field, F.lit(2), F.length(field) - 2)
     return F.when(field.rlike(_QUOTED), F.regexp_replace(inside, r'\\(["\\])', "$1")).otherwise(field)

@@ -1,5 +1,7 @@
 """Parse and check payment lines. The strict readers, file screening and ingestion all go by these rules."""
 
+from functools import reduce
+from operator import or_
 from secrets import token_hex
 
 from pyspark.sql import Column, DataFrame
@@ -15,8 +17,8 @@ _STANDARD_JSON = {
     "columnNameOfCorruptRecord": "unparsed",
 }
 _ANY_OBJECT = layout(id_pedido=TEXT)
-_TEXT_KEYS = "|".join(field.name for field in PAYMENT if field.dataType == TEXT)
-_NUMBER_IN_TEXT_FIELD = rf'("(?:{_TEXT_KEYS})"\s*+:\s*+)(-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?)(?=\s*[,}}])'
+_TEXT_KEYS = [rf'"{field.name}"\s*+:\s*+' for field in PAYMENT if field.dataType == TEXT]
+_NUMBER_IN_TEXT_FIELD = rf"({'|'.join(_TEXT_KEYS)})(-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?)(?=\s*[,}}])"
 
 
 def json_objects(text: Column, element: DataType, opens_like: Column | None = None, **options: str) -> Column:
@@ -47,7 +49,9 @@ def line_payments(text: Column, non_finite: bool = False) -> Column:
     A number in a text field is put in quotes first, since Spark would turn an id such as `1.50` into `1.5`.
     `non_finite` admits NaN and the infinities, which JSON lacks, as Spark's own writer spells them.
     """
-    quoted = F.regexp_replace(text, _NUMBER_IN_TEXT_FIELD, '$1"$2"')
+    # Looking for one key at a time is several times faster than the replacement, which few lines need.
+    has_number = reduce(or_, (text.rlike(rf"{key}[-\d]") for key in _TEXT_KEYS))
+    quoted = F.when(has_number, F.regexp_replace(text, _NUMBER_IN_TEXT_FIELD, '$1"$2"')).otherwise(text)
     return json_objects(quoted, PAYMENT, opens_like=text, allowNonNumericNumbers=str(non_finite))
 
 
