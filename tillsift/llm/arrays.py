@@ -56,10 +56,23 @@ def odd_multipliers(count: int) -> np.ndarray:
     return scramble(np.arange(1, count + 1, dtype=np.uint64) * _GOLDEN) | 1
 
 
-def text_slices(texts: pa.Array, size: int = SLICE_BYTES) -> list[slice]:
+def text_slices(texts: pa.Array, size: int = SLICE_BYTES) -> Iterator[slice]:
     """Runs of whole rows with about `size` bytes of text each, which bounds a task's working memory."""
     bytes_before = bounds_of(pc.binary_length(texts).to_numpy())[:-1]
-    return [slice(start, end) for start, end in pairwise(run_bounds(bytes_before // size).tolist())]
+    release_memory()
+    for start, end in pairwise(run_bounds(bytes_before // size).tolist()):
+        yield slice(start, end)
+    release_memory()
+
+
+def release_memory() -> None:
+    """Give freed memory back to the system.
+
+    Arrow and NumPy have separate allocators that keep what they once needed, and a worker outlives its task.
+    Left alone, it would hold the sum of their peaks over all the stages that it has served.
+    """
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
 
 
 def whole_groups(batches: Iterable[pa.RecordBatch], *keys: str) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from tillsift.llm.arrays import bounds_of, lists, run_bounds, text_slices
 from tillsift.llm.corpus import doc_id, whole_text
-from tillsift.llm.vocabulary import TextEncoder, load_tokenizer, share_tokenizer
+from tillsift.llm.vocabulary import SLICE_BYTES, TextEncoder, load_tokenizer, share_tokenizer
 
 _NONE = -1
 _UNSUPPORTED_MODEL_OPTIONS = ("dropout", "unk_token", "continuing_subword_prefix", "byte_fallback", "ignore_merges")
@@ -43,11 +43,10 @@ def encode_documents(documents: DataFrame, tokenizer_file: str, *, with_decoded:
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = BytePairCodec(definition.value)
         encoder = TextEncoder(codec.tokenizer, codec.encode)
-        for batch in batches:
-            ids = encoder.encode(batch["text"])
-            for rows in text_slices(batch["text"]):
-                decoded = {"decoded": codec.decode(ids[rows])} if with_decoded else {}
-                yield pa.record_batch({"doc_id": batch["doc_id"][rows], "ids": ids[rows], **decoded})
+        for rows in (batch[part] for batch in batches for part in text_slices(batch["text"], SLICE_BYTES)):
+            ids = encoder.encode(rows["text"])
+            decoded = {"decoded": codec.decode(ids)} if with_decoded else {}
+            yield pa.record_batch({"doc_id": rows["doc_id"], "ids": ids, **decoded})
 
     schema = "doc_id long, ids array<int>" + (", decoded string" if with_decoded else "")
     return documents.select(doc_id(), whole_text()).mapInArrow(encode, schema)

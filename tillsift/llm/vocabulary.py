@@ -11,11 +11,11 @@ from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from tillsift.llm.arrays import lists, split_words, text_slices
+from tillsift.llm.arrays import lists, release_memory, split_words
 
 TOKEN_IDS = pa.list_(pa.int32())
-MEMORY_BYTES = 64 << 20
-SLICE_BYTES = 6 << 20
+MEMORY_BYTES = 48 << 20
+SLICE_BYTES = 4 << 20
 
 Encoder = Callable[[list[str]], pa.ListArray]
 
@@ -66,12 +66,8 @@ class TextEncoder:
         self._ids = pa.array([], TOKEN_IDS)
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
-        """The token ids of each text."""
-        parts = [
-            self._encode_by_word(texts[rows]) if self._by_word else self._encoder(texts[rows].to_pylist())
-            for rows in text_slices(texts, SLICE_BYTES)
-        ]
-        return pa.chunked_array(parts, TOKEN_IDS).combine_chunks()
+        """The token ids of each text. They should hold about `SLICE_BYTES` together."""
+        return self._encode_by_word(texts) if self._by_word else self._encoder(texts.to_pylist())
 
     def _encode_by_word(self, texts: pa.Array) -> pa.ListArray:
         words = split_words(texts)
@@ -90,5 +86,7 @@ class TextEncoder:
         new = np.flatnonzero(places < 0)
         places[new] = len(self._words) + np.arange(len(new))
         self._words = pa.concat_arrays([self._words, words.take(new)])
+        release_memory()
         self._ids = pa.concat_arrays([self._ids, self._encoder(words.take(new).to_numpy(False).tolist())])
+        release_memory()
         return places
