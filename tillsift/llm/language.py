@@ -4,7 +4,7 @@ A text gets the language whose model needs the fewest bits per character for it.
 explains it, which is how unknown languages and noise show. Only letters count, in lower case.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
 
 import numpy as np
@@ -62,7 +62,7 @@ class LanguageModel:
         stretches = -(-lengths // _STRETCH_CHARS)
         text_of_stretch = np.repeat(np.arange(len(texts)), stretches)
         starts = bounds[text_of_stretch] + _STRETCH_CHARS * ranges(np.zeros_like(stretches), stretches)
-        bits = [np.add.reduceat(_bits(grams, *tables)[codes], starts) for tables in self.tables.value]
+        bits = [np.add.reduceat(costs[codes], starts) for costs in _bits(grams, self.tables.value)]
         totals = [np.bincount(text_of_stretch, row, len(texts)) for row in [*bits, np.min(bits, axis=0)]]
         rates = np.array(totals) / np.maximum(lengths, 1)
         return rates[:-1].T, rates[-1], np.maximum(lengths, 1)
@@ -186,15 +186,19 @@ def _hash_table(strings: pa.ChunkedArray, values: pa.ChunkedArray) -> HashTable:
     return keys, values.to_numpy()[rows].astype(np.float32)
 
 
-def _look_up(table: HashTable, points: np.ndarray, default: float) -> np.ndarray:
-    (keys, values), wanted = table, _hashes(points)
-    places = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
-    return np.where(keys[places] == wanted, values[places], default)
+def _look_up(tables: Sequence[HashTable], points: np.ndarray, default: float) -> np.ndarray:
+    """Each table's value for each row. Distinct hashes are searched in order, which is easy on the cache."""
+    wanted, which = np.unique(_hashes(points), return_inverse=True)
+    found = np.empty((len(tables), len(wanted)))
+    for row, (keys, values) in zip(found, tables):
+        places = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
+        row[:] = np.where(keys[places] == wanted, values[places], default)
+    return found.take(which, axis=1)
 
 
-def _bits(grams: np.ndarray, shares: HashTable, left_overs: HashTable) -> np.ndarray:
-    """What each n-gram's last character costs, interpolated from the empty context up to the longest."""
-    probability = np.full(len(grams), 1 / _POSSIBLE_LETTERS)
+def _bits(grams: np.ndarray, tables: Sequence[tuple[HashTable, HashTable]]) -> np.ndarray:
+    """What each n-gram's last character costs in each language, interpolated from the empty context upwards."""
+    (shares, left_overs), probability = zip(*tables), 1 / _POSSIBLE_LETTERS
     for first in reversed(range(ORDER)):
         ending = grams[:, first:]
         probability = _look_up(shares, ending, 0.0) + _look_up(left_overs, ending[:, :-1], 1.0) * probability
