@@ -23,29 +23,35 @@ SPANS = "array<struct<start: long, end: long, kind: string>>"
 
 
 class Rule(NamedTuple):
-    """A kind of part. Of the pattern's leftmost matches that do not overlap, the closing `group` is the part."""
+    """A kind of part. Of the pattern's leftmost matches that do not overlap, the closing `group` is the part.
+
+    Every match holds one of the `marks`, so a text without any is spared the much slower pattern.
+    """
 
     kind: str
     role: str | None
     pattern: str
     group: int = 0
+    marks: tuple[str, ...] = ("",)
 
 
+_SIGNS = (":", "=")
 _ASSIGNED = r"""["']?\x20*[:=]\x20*["']?"""
 _ASSIGNED_SECRET = rf"(?i)(password|passwd|secret|token|api_?key){_ASSIGNED}([A-Za-z0-9+/_.=-]+)"
 _ACCOUNT_NAME = r"(?i)(?<![a-z])(user(?:_?name)?|login|(?:client|account|key)_?id)"
+_HOST_NAME = r"(?i)(?<![a-z])(host(?:name)?|server|endpoint)"
 _STRONG_VALUE_CHARS, _WEAK_VALUE_CHARS = 12, 4
 
 STRONG_KINDS = ("assign", "access", "hex")
 RULES = (
-    Rule("assign", SECRET, _ASSIGNED_SECRET, 2),
-    Rule("access", IDENTIFIER, r"AKIA[A-Z0-9]{14,}"),
+    Rule("assign", SECRET, _ASSIGNED_SECRET, 2, _SIGNS),
+    Rule("access", IDENTIFIER, r"AKIA[A-Z0-9]{14,}", marks=("AKIA",)),
     Rule("hex", SECRET, r"[0-9a-f]{16,}"),
-    Rule("account", IDENTIFIER, rf"{_ACCOUNT_NAME}{_ASSIGNED}([\w.@-]{{3,}})", 2),
+    Rule("account", IDENTIFIER, rf"{_ACCOUNT_NAME}{_ASSIGNED}([\w.@-]{{3,}})", 2, _SIGNS),
     Rule("opaque", SECRET, r"(?<![A-Za-z0-9+/])[A-Za-z0-9+/]{32,}={0,2}"),
-    Rule("url_login", SECRET, r"://[^\s:/@]+:[^\s/@]+@"),
-    Rule("url", ENDPOINT, r"""(?<![A-Za-z0-9+])[A-Za-z][A-Za-z0-9+]*+://[^\s"'<>]+"""),
-    Rule("host", ENDPOINT, rf"(?i)(?<![a-z])(host(?:name)?|server|endpoint){_ASSIGNED}([\w-]+\.[\w.:-]*\w)", 2),
+    Rule("url_login", SECRET, r"://[^\s:/@]+:[^\s/@]+@", marks=("://",)),
+    Rule("url", ENDPOINT, r"""(?<![A-Za-z0-9+])[A-Za-z][A-Za-z0-9+]*+://[^\s"'<>]+""", marks=("://",)),
+    Rule("host", ENDPOINT, rf"{_HOST_NAME}{_ASSIGNED}([\w-]+\.[\w.:-]*\w)", 2, _SIGNS),
     Rule("scope", None, r"\n[\x20\t\r]*(?=\n|\[[^\]\n]+\])"),
 )
 KINDS = (*(rule.kind for rule in RULES), "short_assign")
@@ -126,7 +132,8 @@ def _matches(rule: Rule) -> Column:
     def with_gaps(found: Column) -> Column:
         return let(F.when(F.size(found) > 0, F.split("text", rule.pattern)), lambda gaps: describe(found, gaps))
 
-    return let(F.regexp_extract_all("text", F.lit(rule.pattern), 0), with_gaps)
+    marked = F.coalesce(*(F.when(F.col("text").contains(mark), F.col("text")) for mark in rule.marks), F.lit(""))
+    return let(F.regexp_extract_all(marked, F.lit(rule.pattern), 0), with_gaps)
 
 
 def _kind(rule: Rule, part: Column) -> Column:
