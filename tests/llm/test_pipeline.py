@@ -30,7 +30,7 @@ def test_every_stage_takes_effect_and_leaves_clean_documents_alone(spark, tmp_pa
 
     assert bag(row[:4] for row in known) == bag(clean + planted[1:])
     assert bag(row[:4] for row in distinct) == bag(clean + planted[3:])
-    assert bag(row[:4] for row in masked) == bag([*clean, (103, f"{before_secret} [SECRET]", None, "a")])
+    assert bag(row[:4] for row in masked) == bag([*clean, (103, f"{before_secret} token=[SECRET]", None, "a")])
     assert all(row.n_chars == len(row.text) for row in masked) and set(mixed) <= set(masked)
     for source, weight in zip("abc", (5, 2, 1)):
         assert abs(sum(row.source == source for row in mixed) - 91 * weight / 8) < 1.5
