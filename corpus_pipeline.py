@@ -16,20 +16,33 @@ from tillsift.llm.language import fit_language_model
 from tillsift.llm.mixing import mix_documents
 from tillsift.llm.queries import SOURCE_WEIGHTS, TOKENIZER, read_corpus_table
 from tillsift.llm.similarity import drop_near_duplicates
-from tillsift.llm.vocabulary import tokenizer_path
+from tillsift.llm.vocabulary import SLICE_BYTES, tokenizer_path
 from tillsift.sources.scratch import materialize
 
+_ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def _use_small_batches(spark: SparkSession) -> None:
+    """Hand text to Python a few megabytes at a time, unless the session has chosen a size.
+
+    A batch lies in memory several times over, outside the JVM's heap, and the operators gain nothing from large ones.
+    """
+    if spark.conf.get(_ARROW_BATCH_BYTES, None) is None:
+        spark.conf.set(_ARROW_BATCH_BYTES, str(SLICE_BYTES))
+
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn the languages that `lang` names, and drop the texts that none of them explains.
 
     Null and letterless texts go too. A document's own `lang` may be null or wrong; it is not changed.
     """
+    _use_small_batches(spark)
     return docs.where(~fit_language_model(docs).identify(whole_text())["rejected"])
 
 
 def keep_one_of_each_class(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of each class of copies and near copies, keep one row with the smallest id. Wordless texts all stay."""
+    _use_small_batches(spark)
     return drop_near_duplicates(docs)
 
 
@@ -48,6 +61,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """`(doc_id, n_tokens, ids)` for every row of the mix. A null or empty text has no tokens."""
+    _use_small_batches(spark)
     encoded = encode_documents(docs, tokenizer_path(TOKENIZER))
     return encoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), "ids")
 
