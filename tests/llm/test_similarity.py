@@ -62,6 +62,23 @@ def test_one_row_of_each_class_stays_with_all_its_columns(spark):
     assert Counter(row[0] for row in rows.elements()) == Counter(row[0] for row in brute_force(corpus()) if row[3])
 
 
+def test_a_flood_of_near_copies_is_counted_in_full(spark):
+    """A tile for every pair of its 625 slices would take far too long. One outlier is similar to half the flood."""
+    words = [f"w{number}" for number in range(104)]
+    flood = [(id_, " ".join([*words[: 104 - 4 * (id_ % 2)], f"own{id_}"])) for id_ in range(10_000)]
+    table = documents(spark, [*flood, (10_000, " ".join(words[18:]))])
+    found = similarity_classes(table, JoinSettings(slice_rows=16))
+    assert bag(found) == bag([*((id_, 0, 10_000 - id_ % 2) for id_, _ in flood), (10_000, 0, 5000)])
+
+
+def test_no_pair_is_less_similar_than_its_floors():
+    texts = pa.array([text for _, text in corpus() if 100 < len(words_of(text)) < 200])
+    is_guide = np.array([len(words_of(text)) == 150 for text in texts.to_pylist()]) & (np.arange(len(texts)) < 9)
+    floors, pairs = minhash.similarity_floors(texts, is_guide, 5), np.array(np.triu_indices(len(texts), 1))
+    assert (minhash.exact_similarities(texts, pairs, 5) >= floors[pairs].min(axis=0)).all()
+    assert 10 < (floors >= 0.8).sum() < len(texts)
+
+
 def test_an_empty_table(spark):
     assert similarity_classes(documents(spark, [])).collect() == []
 

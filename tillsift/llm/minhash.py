@@ -68,13 +68,7 @@ def prune(values: np.ndarray, pairs: np.ndarray, needed: list[int]) -> np.ndarra
 
 def exact_similarities(texts: pa.Array, pairs: np.ndarray, shingle_words: int) -> np.ndarray:
     """The Jaccard similarity of the shingle sets of each pair of texts, from the words themselves."""
-    words = split_words(texts)
-    starts, counts = words.gram_starts(shingle_words)
-    spelled = sliding_window_view(words.codes, shingle_words)[starts]
-    packed = pa.Array.from_buffers(pa.binary(spelled[0].nbytes), len(spelled), [None, pa.py_buffer(spelled)])
-    codes = packed.dictionary_encode().indices.to_numpy().astype(np.int64)
-    uses = np.sort(codes * len(texts) + np.repeat(np.arange(len(texts)), counts))
-    shingles, holders = np.divmod(uses[run_bounds(uses)[:-1]], len(texts))
+    shingles, holders = _shingle_sets(texts, shingle_words)
     sizes = np.bincount(holders, minlength=len(texts))
 
     # All overlaps at once, as the product of an incidence matrix of the shingles that several texts have.
@@ -87,3 +81,27 @@ def exact_similarities(texts: pa.Array, pairs: np.ndarray, shingle_words: int) -
         incidence[holders[part], columns[part] - first] = 1
         overlaps += (incidence @ incidence.T)[pairs[0], pairs[1]].astype(np.int64)
     return overlaps / (sizes[pairs].sum(axis=0) - overlaps)
+
+
+def similarity_floors(texts: pa.Array, is_guide: np.ndarray, shingle_words: int) -> np.ndarray:
+    """A number for each text, such that any two texts are at least as similar as the lower of their numbers.
+
+    The centre is the c shingles that most guides have. Two texts that miss m and m' of them, and have e and e'
+    others, are at least (c - m - m') / (c + e + e') similar. That lies between their floors, (c - 2m) / (c + 2e).
+    """
+    shingles, holders = _shingle_sets(texts, shingle_words)
+    is_central = 2 * np.bincount(shingles, is_guide[holders]) > is_guide.sum()
+    central = np.bincount(holders, is_central[shingles], len(texts))
+    missing, extra = is_central.sum() - central, np.bincount(holders, minlength=len(texts)) - central
+    return (is_central.sum() - 2 * missing) / (is_central.sum() + 2 * extra)
+
+
+def _shingle_sets(texts: pa.Array, shingle_words: int) -> tuple[np.ndarray, np.ndarray]:
+    """Each distinct shingle's number beside each text that holds it, in the order of the shingles."""
+    words = split_words(texts)
+    starts, counts = words.gram_starts(shingle_words)
+    spelled = sliding_window_view(words.codes, shingle_words)[starts]
+    packed = pa.Array.from_buffers(pa.binary(spelled[0].nbytes), len(spelled), [None, pa.py_buffer(spelled)])
+    codes = packed.dictionary_encode().indices.to_numpy().astype(np.int64)
+    uses = np.sort(codes * len(texts) + np.repeat(np.arange(len(texts)), counts))
+    return np.divmod(uses[run_bounds(uses)[:-1]], len(texts))

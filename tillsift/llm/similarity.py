@@ -8,8 +8,9 @@
    verified exactly.
 
 Pairs exist only inside tasks, a chunk at a time: what leaves a task is a count and a spanning link per node.
-A large bucket or family is cut into tiles of bounded size, so its pairs are spread over many tasks. Counting
-every link of a family of n different texts still takes n² comparisons; exact copies cost nothing.
+A bucket or family has a core, whose pairs are settled by one comparison per node: with the bucket's pivot, or
+with the family's centre. So a flood of near copies of one text costs linear time. The pairs that have a node
+outside the core are cut into tiles of bounded size, and spread over many tasks.
 """
 
 import hashlib
@@ -35,6 +36,7 @@ _SKETCH = "doc_id long, text_hash long, digest binary, bytes int, signature bina
 _TILE = ["group", "low", "high"]
 _SLICE_BYTES = 3 << 20
 _CHUNK_PAIRS = 1 << 16
+_GUIDES = 7
 
 
 class JoinSettings(NamedTuple):
@@ -105,35 +107,81 @@ def _classified(documents: DataFrame, settings: JoinSettings) -> DataFrame:
 
 
 def _families(nodes: DataFrame, settings: JoinSettings) -> DataFrame:
-    """`(node, group)` for the nodes that are in a candidate pair which pruning could not rule out."""
-    buckets = nodes.select("node", F.explode("bands").alias("group"))
-    seats = _seats(buckets, F.count("*") / settings.slice_rows)
-    tiles = _in_tiles(spread_join(seats, nodes.select("node", "signature"), "node"))
-    links = tiles.mapInArrow(partial(_plausible_links, settings), "a long, b long")
+    """`(node, group)` for the nodes that are in a candidate pair which pruning could not rule out.
+
+    The nodes that stay plausible with their bucket's pivot are its core: the pivot already connects them.
+    """
+    buckets, signatures = nodes.select("node", F.explode("bands").alias("group")), nodes.select("node", "signature")
+    pivots = buckets.groupBy("group").agg(F.min("node").alias("pivot"), F.count("*").alias("n"))
+    members = materialize(spread_join(buckets, pivots.where("n > 1").drop("n"), "group"))
+
+    pairs = spread_join(members.select("node", "pivot").distinct(), signatures, "node")
+    pairs = spread_join(pairs, signatures.toDF("pivot", "pivot_signature"), "pivot")
+    ties = materialize(pairs.where(_is_plausible(settings, "signature", "pivot_signature")).select("node", "pivot"))
+
+    members = members.join(ties.withColumn("core", F.lit(True)), ["node", "pivot"], "left").drop("pivot")
+    tiles = _in_tiles(spread_join(_seats(members, _load(settings, F.lit(0))), signatures, "node"))
+    links = tiles.mapInArrow(partial(_plausible_links, settings), "a long, b long").union(ties)
     return connected_components(links).withColumnRenamed("component", "group")
 
 
 def _verified_links(texts: DataFrame, nodes: DataFrame, families: DataFrame, settings: JoinSettings) -> DataFrame:
-    """`(a, b, links)`: in some tile, node a has that many similar documents, and is connected to node b."""
-    members = nodes.select("node", "first.doc_id", "first.text_hash", "copies", "bytes", "signature")
-    members = materialize(members.join(families, "node"))
-    with_texts = spread_join(texts.where(maybe_among(members)), members, ROW_KEY, nulls_match=True)
-    slices = F.greatest(F.count("*") / settings.slice_rows, F.sum("bytes") / _SLICE_BYTES)
-    seats = _seats(with_texts.dropDuplicates(["node"]), slices, measured_on=members)
-    return materialize(_in_tiles(seats).mapInArrow(partial(_verify, settings), "a long, b long, links long"))
+    """`(a, b, links)`: in some tile or core, node a has that many similar documents, and is connected to node b."""
+    wanted = nodes.select("node", "first.doc_id", "first.text_hash", "copies", "bytes", "signature")
+    wanted = materialize(wanted.join(families, "node"))
+    members = spread_join(texts.where(maybe_among(wanted)), wanted, ROW_KEY, nulls_match=True)
+    members, load = materialize(members.drop(*ROW_KEY).dropDuplicates(["node"])), _load(settings, F.col("bytes"))
+
+    cores = materialize(_cores(members, load, settings))
+    totals = cores.groupBy("group").agg(F.min("node").alias("hub"), F.sum("copies").alias("total"))
+    in_cores = spread_join(cores, totals, "group").select("node", "hub", F.col("total") - F.col("copies"))
+    seats = _seats(members.join(cores.select("node", F.lit(True).alias("core")), "node", "left"), load)
+    in_tiles = _in_tiles(seats).mapInArrow(partial(_verify, settings), "a long, b long, links long")
+    return materialize(in_tiles.union(in_cores))
 
 
-def _seats(members: DataFrame, slices: Column, measured_on: DataFrame | None = None) -> DataFrame:
-    """Cut each group of several nodes into slices, and seat each node in every tile that its slice is part of.
+def _cores(members: DataFrame, load: Column, settings: JoinSettings) -> DataFrame:
+    """`(group, node, copies)` of the nodes so near their family's centre that any two of them are similar.
 
-    A tile pairs slice `low` with slice `high`, so each pair of the group's nodes meets in exactly one tile.
+    The centre is drawn from a few guides, which visit every slice. A family that fits one tile needs no core.
     """
-    sizes = (measured_on or members).groupBy("group").agg(F.ceil(slices).alias("slices"), F.count("*").alias("n"))
-    sliced = spread_join(members, sizes.where("n > 1").drop("n"), "group")
-    sliced = sliced.withColumn("own", F.pmod(F.xxhash64("node"), "slices"))
-    seated = sliced.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("slices") - 1)))
+    lot = F.pmod(F.hash("node"), F.lit(_GUIDES))
+    guides = F.array_compact(F.array(*(F.min(F.when(lot == drawn, F.col("node"))) for drawn in range(_GUIDES))))
+    large = members.groupBy("group").agg(_slices(load).alias("slices"), guides.alias("guides")).where("slices > 1")
+    is_guide, own = F.array_contains("guides", F.col("node")), F.pmod(F.xxhash64("node"), "slices")
+    visited = F.when(is_guide, F.sequence(F.lit(0), F.col("slices") - 1)).otherwise(F.array(own))
+    seats = spread_join(members, large, "group").select(
+        "group", "node", "copies", "text", is_guide.alias("guide"), F.explode(visited).alias("slice")
+    )
+    in_slices = seats.repartition("group", "slice").sortWithinPartitions("group", "slice")
+    return in_slices.mapInArrow(partial(_near_centre, settings), "group long, node long, copies long").distinct()
+
+
+def _seats(members: DataFrame, load: Column) -> DataFrame:
+    """Cut each group into slices, and seat each node in every tile that its slice is part of.
+
+    A tile pairs slice `low` with slice `high`. The nodes whose `core` is true fill the last slices, which are not
+    paired with one another. Every other pair of the group's nodes meets in exactly one tile.
+    """
+    in_core, outer, inner = F.col("core").eqNullSafe(True), F.col("outer"), F.col("inner")
+    sizes = members.groupBy("group").agg(
+        _slices(F.when(~in_core, load)).alias("outer"), _slices(F.when(in_core, load)).alias("inner")
+    )
+    own = F.when(in_core, outer + F.pmod(F.xxhash64("node"), inner)).otherwise(F.pmod(F.xxhash64("node"), outer))
+    others = F.sequence(F.lit(0), F.when(in_core, outer).otherwise(outer + inner) - 1)
+    sliced = spread_join(members, sizes.where(outer > 0), "group")
+    seated = sliced.select("*", own.alias("own"), F.explode(others).alias("other"))
     tile = {"low": F.least("own", "other"), "high": F.greatest("own", "other")}
-    return seated.withColumns(tile).drop("slices", "other")
+    return seated.withColumns(tile).drop("core", "outer", "inner", "other")
+
+
+def _load(settings: JoinSettings, text_bytes: Column) -> Column:
+    """The room that a node takes in a slice, which bounds both a slice's rows and its text."""
+    return F.greatest(text_bytes, F.lit(max(_SLICE_BYTES // settings.slice_rows, 1)))
+
+
+def _slices(load: Column) -> Column:
+    return F.ceil(F.coalesce(F.sum(load), F.lit(0)) / _SLICE_BYTES)
 
 
 def _in_tiles(seats: DataFrame) -> DataFrame:
@@ -171,8 +219,20 @@ def _tile_pairs(rows: pa.RecordBatch, bounds: np.ndarray) -> Iterator[np.ndarray
         yield np.stack([np.repeat(numbers[part], counts[part]), ranges(firsts[part], counts[part])])
 
 
-def _signature_values(rows: pa.RecordBatch) -> np.ndarray:
-    return np.frombuffer(b"".join(rows["signature"].to_pylist()), np.uint8).reshape(len(rows), -1)
+def _signature_values(signatures: pa.Array) -> np.ndarray:
+    return np.frombuffer(b"".join(signatures.to_pylist()), np.uint8).reshape(-1, minhash.HASHES)
+
+
+def _is_plausible(settings: JoinSettings, left: str, right: str) -> Column:
+    """Whether the signatures in two columns survive pruning."""
+    needed = minhash.matches_needed(settings.threshold, settings.tolerance)
+
+    def survives(ones: pa.Array, others: pa.Array) -> pa.Array:
+        values = _signature_values(pa.concat_arrays([ones, others]))
+        pairs = np.arange(len(values)).reshape(2, -1)
+        return pa.array(np.isin(pairs[0], minhash.prune(values, pairs, needed)[0]))
+
+    return F.arrow_udf(survives, "boolean").asNondeterministic()(left, right)
 
 
 def _unite(roots: np.ndarray, pairs: np.ndarray) -> None:
@@ -188,18 +248,25 @@ def _plausible_links(settings: JoinSettings, batches: Iterator[pa.RecordBatch])
     needed = minhash.matches_needed(settings.threshold, settings.tolerance)
     for rows, bounds in whole_groups(batches, *_TILE):
         nodes, first_rows, node_of_row = np.unique(rows["node"].to_numpy(), return_index=True, return_inverse=True)
-        values, roots = _signature_values(rows.take(first_rows)), np.arange(len(nodes))
+        values, roots = _signature_values(rows["signature"].take(first_rows)), np.arange(len(nodes))
         for row_pairs in _tile_pairs(rows, bounds):
             pairs = node_of_row[row_pairs]
             _unite(roots, minhash.prune(values, pairs[:, roots[pairs[0]] != roots[pairs[1]]], needed))
         yield pa.record_batch({"a": nodes, "b": nodes[roots]}).filter(nodes != nodes[roots])
 
 
+def _near_centre(settings: JoinSettings, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for rows, bounds in whole_groups(batches, "group", "slice"):
+        for part in (rows[start:end] for start, end in pairwise(bounds)):
+            floors = minhash.similarity_floors(part["text"], part["guide"].to_numpy(False), settings.shingle_words)
+            yield part.select(["group", "node", "copies"]).filter(floors >= settings.threshold)
+
+
 def _verify(settings: JoinSettings, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     needed = minhash.matches_needed(settings.threshold, settings.tolerance)
     for rows, bounds in whole_groups(batches, *_TILE):
         nodes, node_of_row = np.unique(rows["node"].to_numpy(), return_inverse=True)
-        values, copies = _signature_values(rows), rows["copies"].to_numpy()
+        values, copies = _signature_values(rows["signature"]), rows["copies"].to_numpy()
         roots, links = np.arange(len(nodes)), np.zeros(len(nodes), np.int64)
         for start, end in pairwise(bounds):
             chunks = _tile_pairs(rows[start:end], np.array([0, end - start]))
