@@ -13,7 +13,7 @@ ASSIGNMENT = r"""(?ai)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*
 def strong_spans(text: str | None) -> list[tuple]:
     tests = [(ASSIGNMENT, 2, 12), ("AKIA[A-Z0-9]+", 0, 18), ("[0-9a-f]+", 0, 16)]
     found = [
-        (match.start(group), turn, match.end())
+        (match.start(), turn, match.end())
         for turn, (pattern, group, least) in enumerate(tests)
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= least
@@ -32,6 +32,15 @@ def test_strong_spans_equal_plain_matching(spark):
     assert bag(strong) == bag((id_, strong_spans(text)) for id_, text in rows)
 
 
+def test_a_strong_assignment_is_reported_from_its_name_on(spark):
+    cases = {
+        f'😀 Token = "{HEX}"': [(2, 43, "assign"), (11, 43, "hex")],
+        f"my_api_key':{ACCESS}": [(3, 32, "assign"), (12, 32, "access")],
+        f"{HEX}apikey={'x' * 12}": [(0, 33, "hex"), (32, 51, "assign")],
+    }
+    assert bag(find_secrets(documents(spark, enumerate(cases)))) == bag(enumerate(cases.values()))
+
+
 def test_weak_parts_need_a_complement_close_by_in_their_scope(spark):
     cases = {
         "user=robin": [],

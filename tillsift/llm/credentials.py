@@ -60,13 +60,15 @@ KINDS = (*(rule.kind for rule in RULES), "short_assign")
 def find_secrets(documents: DataFrame, *, reach: int = REACH) -> DataFrame:
     """`(doc_id, spans)` for each row, null and repeated ids included.
 
-    A span is `(start, end, kind)`, in code points from 0 with the end exclusive. For an assignment it covers the
-    value alone. Spans are ordered by start, ties as in `KINDS`, and those of different kinds may overlap. A weak
-    part needs its complement within `reach` characters. A null or empty text has no spans, and a long one is
-    searched whole. Other columns are ignored, and an empty table gives an empty result.
+    A span is `(start, end, kind)`, in code points from 0 with the end exclusive. A strong one covers its whole
+    match, an assignment's name included, while that of a weak assignment covers the value alone. Spans are
+    ordered by start, ties as in `KINDS`, and those of different kinds may overlap. A weak part needs its
+    complement within `reach` characters, names not counting as parts. A null or empty text has no spans, and a
+    long one is searched whole. Other columns are ignored, and an empty table gives an empty result.
     """
+    start = F.when(F.col("kind").isin(*STRONG_KINDS), F.col("match_start")).otherwise(F.col("start")).alias("start")
     turn = F.array_position(F.lit(list(KINDS)), F.col("kind")).alias("turn")
-    in_order = F.sort_array(F.collect_list(F.struct("start", turn, "end", "kind")))
+    in_order = F.sort_array(F.collect_list(F.struct(start, turn, "end", "kind")))
     spans = F.transform(in_order, lambda span: span.dropFields("turn")).alias("spans")
     found = _reported(documents, reach).groupBy(ROW_KEY).agg(spans)
     rows = spread_join(documents.select(*row_key()), found, ROW_KEY, "left", nulls_match=True)
@@ -76,7 +78,7 @@ def find_secrets(documents: DataFrame, *, reach: int = REACH) -> DataFrame:
 def redact_secrets(documents: DataFrame, *, placeholder: str = "[SECRET]", reach: int = REACH) -> DataFrame:
     """All rows and columns, with each run of touching or overlapping spans in `text` replaced.
 
-    A null text stays null. Rows without secrets are not shuffled.
+    An assignment keeps its name and loses its value. A null text stays null. Rows without secrets are not shuffled.
     """
     before = Window.partitionBy(ROW_KEY).orderBy("start", "end").rowsBetween(Window.unboundedPreceding, -1)
     spans = _reported(documents, reach).withColumn("covered", F.max("end").over(before))
@@ -105,7 +107,8 @@ def _parts(texts: DataFrame) -> DataFrame:
     placed = matches.repartition(*ROW_KEY).withColumn("end", F.sum(F.col("gap") + F.col("length")).over(in_turn))
     placed = placed.withColumn("start", F.col("end") - F.col("part_length"))
     scope = F.count_if(F.col("rule") == "scope").over(Window.partitionBy(*ROW_KEY).orderBy("start"))
-    parts = placed.select(*ROW_KEY, scope.alias("scope"), "kind", "role", "start", "end")
+    match_start = (F.col("end") - F.col("length")).alias("match_start")
+    parts = placed.select(*ROW_KEY, scope.alias("scope"), "kind", "role", match_start, "start", "end")
     return parts.dropna(subset=["kind", "role"])
 
 
