@@ -102,6 +102,19 @@ def rows_scanned(result: DataFrame) -> int:
     return sum(scan.metrics().apply("numOutputRows").value() for scan in scans)
 
 
+def rows_shuffled(result: DataFrame) -> int:
+    """Run a query and give the number of rows that it and its subqueries wrote to shuffles."""
+
+    def below(node) -> int:
+        own = node.metrics().apply("shuffleRecordsWritten").value() if node.nodeName() == "Exchange" else 0
+        groups = node.children(), node.subqueries()
+        return own + sum(below(group.apply(n)) for group in groups for n in range(group.size()))
+
+    with settings(result.sparkSession, {"spark.sql.adaptive.enabled": "false"}):
+        result.collect()
+    return below(result._jdf.queryExecution().executedPlan())
+
+
 @contextmanager
 def settings(spark: SparkSession, changes: Mapping[str, str]) -> Iterator[None]:
     before = {key: spark.conf.get(key, None) for key in changes}

@@ -1,5 +1,6 @@
 """Stored tables, and the jobs that keep them, under replays and stops."""
 
+from collections import Counter
 from datetime import date
 from pathlib import Path
 from unittest.mock import patch
@@ -8,7 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from tests.building import data_files, line, lines_frame, payment, payments_frame, rows_scanned, settings
+from tests.building import data_files, line, lines_frame, payment, payments_frame, rows_scanned, rows_shuffled, settings
 from tests.comparing import assert_matches_sql, assert_same_rows, rows_of
 from tests.stopping import Stopped, stop_at_commit
 from tillsift import declined_legitimate_report
@@ -24,6 +25,7 @@ from tillsift.sources.stored import KeyedTable, Load, StoredTable
 from tillsift.sources.tables import read_feeds, read_table
 
 PAIR = layout(key=TEXT, value=INTEGER)
+ONE_STATE = "SELECT 'SP' AS uf, 'Sudeste' AS regiao"
 
 
 def test_a_load_counts_once_even_for_a_new_process(spark, tmp_path):
@@ -60,6 +62,23 @@ def test_a_few_keys_are_found_without_reading_a_large_table(spark, tmp_path):
     assert sorted(rows_of(found)) == [("123456", 123456), ("7", 7)]
 
 
+def test_untouched_rows_are_not_shuffled_when_the_changed_keys_cannot_be_broadcast(spark, tmp_path):
+    def pairs(step: int, value: int):
+        key = F.nullif(F.col("id"), F.lit(0)).cast("string").alias("key")
+        return spark.range(0, 200_000, step, 2).select(key, F.lit(value).cast("long").alias("value"))
+
+    table, expected = KeyedTable(spark, str(tmp_path), PAIR, ["key"]), {}
+    for value, step in enumerate([1, 40, 50]):
+        table.add(pairs(step, value))
+        expected |= dict(rows_of(pairs(step, value)))
+    wanted = pairs(25, 0)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert Counter(rows_of(table.read())) == Counter(expected.items())
+        assert_same_rows(rows_of(table.read_keys(wanted)), [(key, expected[key]) for key, _ in rows_of(wanted)])
+        assert rows_shuffled(table.read()) < 100_000
+        assert rows_shuffled(table.read_keys(wanted)) < 100_000
+
+
 def test_a_writer_expires_only_the_superseded_folders_that_it_wrote(spark, tmp_path):
     rows = spark.sql("SELECT 'a' AS key, 1L AS value")
     StoredTable(spark, str(tmp_path), PAIR).replace(rows)
@@ -99,6 +118,36 @@ def test_the_star_keeps_its_keys_through_loads_a_stop_and_a_replay(unfriendly_sp
         assert all(key == 0 or key > max(before)[0] for key, *_ in rows - before)
 
 
+def test_the_star_sums_lines_and_adds_outcomes_in_one_shuffle(spark, tmp_path):
+    lines = [line(str(n // 10), product=str(n % 10)) for n in range(5000)]
+    feeds = lines_frame(spark, *lines), payments_frame(spark, *(payment(str(n)) for n in range(500)))
+    stage, shuffled = StoredTable.stage, []
+
+    def count_and_stage(table: StoredTable, rows) -> str:
+        shuffled.append(rows_shuffled(rows))
+        return stage(table, rows)
+
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        with patch.object(StoredTable, "stage", count_and_stage):
+            SalesStar(spark, str(tmp_path)).load(*feeds, spark.sql(ONE_STATE), Load("first"))
+    # Without broadcasts, the join with each dimension takes a shuffle too.
+    assert shuffled[-1] < (len(DIMENSIONS) + 1.5) * len(lines)
+
+
+def test_a_large_late_load_brings_the_stars_facts_up_to_date(spark, tmp_path):
+    orders = [None, *map(str, range(1, 60_000))]
+    star, states = SalesStar(spark, str(tmp_path)), spark.sql(ONE_STATE)
+    star.load(lines_frame(spark, *map(line, orders)), payments_frame(spark, *map(payment, orders)), states, Load("a"))
+    approvals = payments_frame(spark, *(payment(order, status=True) for order in orders[::9]))
+    star.load(lines_frame(spark, *(line(order, 5.0) for order in orders[::10])), approvals, states, Load("b"))
+    expected = [
+        (order, *((1, 10.0) if n % 10 else (2, 15.0)), "other" if order is None else "lost" if n % 9 else "paid")
+        for n, order in enumerate(orders)
+    ]
+    facts = star.read().select("id_pedido", "line_count", "ordered_value", "outcome")
+    assert Counter(rows_of(facts)) == Counter(expected)
+
+
 def test_a_manifest_is_never_overwritten(spark, tmp_path):
     manifest = Location(spark, f"{tmp_path}/1.json")
     manifest.create("first")

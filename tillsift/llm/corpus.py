@@ -6,11 +6,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillsift.operators.bloom import in_bloom_filter
 from tillsift.sources.scratch import materialize
 
 WORD = r"[^\x20\x09-\x0D]+"
 MAX_LABELS = 1000
-MAX_FILTER_WORDS = 1 << 21
 ROW_KEY = ["doc_id", "text_hash"]
 
 
@@ -35,16 +35,7 @@ def maybe_among(keys: DataFrame, on: Sequence[str] = ROW_KEY) -> Column:
     This is a Bloom filter of at most 16 MB. Beyond some ten million keys it fills up and lets more rows
     through to the join, which decides.
     """
-    size = min(keys.count() // 4 + 1, MAX_FILTER_WORDS)
-    hashed, one = F.xxhash64(*on), F.lit(1).cast("long")
-    place = F.pmod(F.shiftright(hashed, 12), F.lit(size))
-    bits = [F.call_function("shiftleft", one, F.shiftright(hashed, by).bitwiseAND(63).cast("int")) for by in (0, 6)]
-    mask = bits[0].bitwiseOR(bits[1])
-
-    blank = keys.sparkSession.range(size).select(F.col("id").alias("place"), F.lit(0).alias("mask"))
-    words = blank.union(keys.select(place, mask)).groupBy("place").agg(F.bit_or("mask").alias("mask"))
-    table = materialize(words.agg(F.sort_array(F.collect_list(F.struct("place", "mask")))["mask"].alias("words")))
-    return F.get(table.scalar(), place.cast("int")).bitwiseAND(mask) == mask
+    return in_bloom_filter(keys, on, keys.count(), written=True)
 
 
 def shard_count(documents: DataFrame, shard_bytes: int) -> int:

@@ -5,8 +5,10 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillsift.functions.amounts import finite_sum, line_amount
+from tillsift.functions.amounts import finite, line_amount
 from tillsift.functions.times import utc_date
+from tillsift.functions.verdicts import is_approved, is_legitimate_decline
+from tillsift.operators.hot_keys import find_hot_keys
 from tillsift.operators.joins import spread_join
 from tillsift.operators.orders import creation_time, with_region
 from tillsift.operators.payments import order_outcomes
@@ -43,20 +45,20 @@ class SalesStar:
         """Take in newly delivered rows, rewriting the facts of just the orders that they touch.
 
         Dimensions are committed before facts, so no reader meets an unknown key. A load that was applied is
-        ignored, and one that was stopped is completed.
+        ignored, and one that was stopped is completed. The rows are not copied but read several times, a few
+        columns at a time, so they must not change meanwhile.
         """
         if self._facts.holds(load):
             return
-        sales = lines.groupBy("id_pedido", *_VALUES, utc_date(creation_time(lines)).alias("order_day")).agg(
-            F.count("*").alias("line_count"), finite_sum(line_amount()).alias("ordered_value")
-        )
-        news = order_outcomes(payments).where("paid OR declined").select(_OUTCOME.names)
-        with temporary_table(self._spark, sales) as sales, temporary_table(self._spark, news) as news:
-            for name in DIMENSIONS:
-                self._add_new_values(name, sales, states, load)
-            known = news.union(self._outcomes.read_keys(news)).groupBy("id_pedido")
-            self._outcomes.add(known.agg(*(F.bool_or(flag).alias(flag) for flag in _OUTCOME.names[1:])), load)
-            self._facts.add(self._current_facts(sales, news), load)
+        for name in DIMENSIONS:
+            self._add_new_values(name, lines, states, load)
+        decisive = payments.where(F.isnotnull("id_pedido") & (is_approved() | is_legitimate_decline()))
+        news = order_outcomes(decisive).select(_OUTCOME.names)
+        self._outcomes.add(_merged_outcomes(news.union(self._outcomes.read_keys(decisive))), load)
+        touched = lines.select("id_pedido").union(decisive.select("id_pedido"))
+        outcomes = _merged_outcomes(self._outcomes.versions(touched))
+        with temporary_table(self._spark, self._facts.read_keys(touched).drop("outcome")) as earlier:
+            self._facts.add(self._current_facts(lines, earlier, outcomes), load)
 
     def catch_up(self, lines: DataFrame, payments: DataFrame, states: DataFrame, last_day: date) -> None:
         """Load the rows of two whole tables that were delivered since the last call, up to `last_day`."""
@@ -79,23 +81,43 @@ class SalesStar:
         measures = ["line_count", "ordered_value", "outcome"]
         return rows.select("id_pedido", *_VALUES, "order_day", "regiao", *measures, *_KEYS)
 
-    def _add_new_values(self, name: str, sales: DataFrame, states: DataFrame, load: Load) -> None:
+    def _add_new_values(self, name: str, lines: DataFrame, states: DataFrame, load: Load) -> None:
         key, value, *attributes = DIMENSIONS[name].names
         stored = self.dimension(name)
-        seen = stored.select(value, key).union(sales.select(value, F.lit(None)))
+        seen = stored.select(value, key).union(lines.select(value, F.lit(None)))
         new = seen.groupBy(value).agg(F.max(key).alias(key)).where(F.isnull(key))
         fresh_key = F.monotonically_increasing_id() + (stored.agg(F.max(key)).first()[0] or 0) + 1
         rows = new.withColumn(key, F.when(F.isnull(value), 0).otherwise(fresh_key))
         self._dimensions[name].add(with_region(rows, states) if attributes else rows, load)
 
-    def _current_facts(self, sales: DataFrame, news: DataFrame) -> DataFrame:
-        touched = sales.select("id_pedido").union(news.select("id_pedido"))
-        for name, value in zip(DIMENSIONS, _VALUES):
-            sales = spread_join(sales, self.dimension(name), value, nulls_match=True)
-        facts = (
-            sales.unionByName(self._facts.read_keys(touched), allowMissingColumns=True)
-            .groupBy(_GRAIN.names)
-            .agg(F.sum("line_count").alias("line_count"), F.sum("ordered_value").alias("ordered_value"))
-        )
+    def _current_facts(self, lines: DataFrame, earlier: DataFrame, outcomes: DataFrame) -> DataFrame:
+        """Add the lines to the earlier facts, and give each fact its order's outcome.
+
+        One shuffle by order serves both steps. Hot orders and rows without one would crowd a task that way,
+        so they are summed first and joined in a shuffle of their own.
+        """
+        rows = self._line_facts(lines).unionByName(earlier)
+        orders = lines.select("id_pedido").union(earlier.select("id_pedido"))
+        hot = find_hot_keys(orders, "id_pedido", F.lit(None).cast("timestamp")).overall
+        crowded = F.isnull("id_pedido") | (F.lit(False) if hot is None else hot)
+        usual = _summed(rows.where(~crowded).repartition("id_pedido")).join(outcomes, "id_pedido", "left")
+        spread = spread_join(_summed(rows.where(crowded)), outcomes.where(crowded), "id_pedido", "left")
         outcome = F.when(F.col("paid"), "paid").when(F.col("declined"), "lost").otherwise("other")
-        return spread_join(facts, self._outcomes.read_keys(touched), "id_pedido", "left").withColumn("outcome", outcome)
+        return usual.unionByName(spread).withColumn("outcome", outcome)
+
+    def _line_facts(self, lines: DataFrame) -> DataFrame:
+        """One fact per line. Customers come last, so that no names travel if they are too many to broadcast."""
+        amount = F.coalesce(finite(line_amount()), F.lit(0.0)).alias("ordered_value")
+        rows = lines.select("id_pedido", *_VALUES, utc_date(creation_time(lines)).alias("order_day"), amount)
+        for name, value in reversed(list(zip(DIMENSIONS, _VALUES))):
+            rows = spread_join(rows, self.dimension(name), value, nulls_match=True)
+        return rows.select(*_GRAIN.names, F.lit(1).cast(INTEGER).alias("line_count"), "ordered_value")
+
+
+def _summed(facts: DataFrame) -> DataFrame:
+    return facts.groupBy(_GRAIN.names).agg(*(F.sum(name).alias(name) for name in ("line_count", "ordered_value")))
+
+
+def _merged_outcomes(outcomes: DataFrame) -> DataFrame:
+    """One row per order. A flag that is set stays set, so superseded rows among these change nothing."""
+    return outcomes.groupBy("id_pedido").agg(*(F.bool_or(flag).alias(flag) for flag in _OUTCOME.names[1:]))

@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tillsift.operators.bloom import in_bloom_filter
 from tillsift.operators.joins import spread_join
 from tillsift.schemas import INTEGER, layout
 from tillsift.sources.filesystem import Location
@@ -27,6 +28,7 @@ from tillsift.sources.scratch import no_rows
 _log = logging.getLogger(__name__)
 
 _BUCKETS = 16_384
+_FEW_KEYS = _BUCKETS // 4
 # Ends the name of a folder whose rows carry their bucket. Others have to be read in full.
 _FILED = "-filed"
 
@@ -86,13 +88,10 @@ class StoredTable:
         """The current rows of the keys that occur in `wanted`. Runs a small job to find their buckets.
 
         Parquet's dictionaries and page indexes skip the other buckets. Once a quarter of all is touched, next
-        to nothing can be skipped, and the scan is left unfiltered.
+        to nothing can be skipped, and a Bloom filter keeps the other keys' rows out of the shuffle instead.
         """
         folders, keys = self._manifest().folders, wanted.select(self._keys)
-        buckets = keys.agg(F.collect_set(self._bucket())).first()[0] if folders else []
-        listed = f"_bucket IN ({', '.join(map(str, buckets))})"
-        touched = listed if len(buckets) <= _BUCKETS // 4 else "true"
-        return self._combine(folders if buckets else [], keys.distinct(), touched)
+        return self._combine(folders, keys.distinct(), self._touched_by(keys, folders))
 
     def notes(self) -> Mapping[str, int | None]:
         """The latest value of each note that was committed with a change."""
@@ -150,13 +149,30 @@ class StoredTable:
     def _bucket(self) -> Column:
         return F.pmod(F.xxhash64(*self._keys), F.lit(_BUCKETS))
 
-    def _combine(self, folders: Sequence[str], wanted: DataFrame | None = None, touched: str = "true") -> DataFrame:
+    def _touched_by(self, keys: DataFrame, folders: Sequence[str]) -> Column:
+        """A condition that all the folders' rows of these keys meet, and few others."""
+        if not folders:
+            return F.lit(False)
+        estimate = F.approx_count_distinct(F.xxhash64(*self._keys))
+        buckets, count = keys.agg(F.collect_set(self._bucket()), estimate).first()
+        if len(buckets) > _FEW_KEYS:
+            return self._maybe_among(keys, count, folders)
+        return F.expr(f"_bucket IN ({', '.join(map(str, buckets))})") if buckets else F.lit(False)
+
+    def _maybe_among(self, keys: DataFrame, count: int, folders: Sequence[str]) -> Column:
+        """A Bloom filter of about `count` keys, unless they are few enough to broadcast or it could spare few rows."""
+        pays = count > _FEW_KEYS and self._scan(folders).count() > 2 * count
+        return in_bloom_filter(keys, self._keys, count) if pays else F.lit(True)
+
+    def _combine(
+        self, folders: Sequence[str], wanted: DataFrame | None = None, touched: Column | str = "true"
+    ) -> DataFrame:
         return self._among(self._scan(folders, touched), wanted)
 
     def _among(self, rows: DataFrame, wanted: DataFrame | None) -> DataFrame:
         return rows if wanted is None else spread_join(rows, wanted, self._keys, "semi", nulls_match=True)
 
-    def _scan(self, folders: Sequence[str], touched: str = "true") -> DataFrame:
+    def _scan(self, folders: Sequence[str], touched: Column | str = "true") -> DataFrame:
         if not folders:
             return no_rows(self._spark, self._schema)
         reader = self._spark.read.schema(layout(self._schema, _bucket=INTEGER)).option("basePath", self._root)
@@ -223,15 +239,28 @@ class KeyedTable(StoredTable):
     def __init__(self, spark: SparkSession, root: str, schema: StructType, keys: Sequence[str]) -> None:
         super().__init__(spark, root, schema, keys=keys)
 
-    def versions(self) -> DataFrame:
-        """The stored rows, superseded ones included. Unlike one on `read`, any filter on this reaches the files."""
-        return self._scan(self._manifest().folders)
+    def versions(self, wanted: DataFrame | None = None) -> DataFrame:
+        """The stored rows, superseded ones included. Unlike one on `read`, any filter on this reaches the files.
+
+        With `wanted`, rows of keys that do not occur in it are left out as far as that takes no join.
+        """
+        folders = self._manifest().folders
+        return self._scan(folders, "true" if wanted is None else self._touched_by(wanted, folders))
 
-    def _combine(self, folders: Sequence[str], wanted: DataFrame | None = None, touched: str = "true") -> DataFrame:
+    def _combine(
+        self, folders: Sequence[str], wanted: DataFrame | None = None, touched: Column | str = "true"
+    ) -> DataFrame:
         layers = [self._scan([folder], touched).withColumn("_layer", F.lit(n)) for n, folder in enumerate(folders)]
         rows = self._among(reduce(DataFrame.union, layers) if layers else self._scan([]), wanted)
-        if len(layers) > 1:
-            newest = rows.where(F.col("_layer") > 0).groupBy(self._keys).agg(F.max("_layer").alias("_newest"))
-            marked = spread_join(rows, newest, self._keys, "left", nulls_match=True)
-            rows = marked.where(F.col("_layer") == F.coalesce("_newest", F.lit(0)))
-        return rows.select(self._schema.names)
+        if len(layers) <= 1:
+            return rows.select(self._schema.names)
+        later = rows.where(F.col("_layer") > 0)
+        if wanted is not None:
+            return self._not_superseded(rows, later)
+        suspect = (F.col("_layer") < len(layers) - 1) & self._maybe_among(later, later.count(), folders)
+        return self._not_superseded(rows.where(suspect), later).union(rows.where(~suspect).drop("_layer"))
+
+    def _not_superseded(self, rows: DataFrame, later: DataFrame) -> DataFrame:
+        newest = later.groupBy(self._keys).agg(F.max("_layer").alias("_newest"))
+        marked = spread_join(rows, newest, self._keys, "left", nulls_match=True)
+        return marked.where(F.col("_layer") == F.coalesce("_newest", F.lit(0))).select(self._schema.names)
