@@ -102,6 +102,14 @@ def rows_scanned(result: DataFrame) -> int:
     return sum(scan.metrics().apply("numOutputRows").value() for scan in scans)
 
 
+def rows_read_so_far(spark: SparkSession) -> int:
+    """The number of rows that all the tasks of a local session have read from files."""
+    context = spark.sparkContext._jsc.sc()
+    context.listenerBus().waitUntilEmpty()
+    sources = context.env().metricsSystem().getSourcesByName("executor")
+    return sources.head().metricRegistry().counter("recordsRead").getCount()
+
+
 def rows_shuffled(result: DataFrame) -> int:
     """Run a query and give the number of rows that it and its subqueries wrote to shuffles."""
 

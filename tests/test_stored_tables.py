@@ -1,5 +1,6 @@
 """Stored tables, and the jobs that keep them, under replays and stops."""
 
+import json
 from collections import Counter
 from datetime import date
 from pathlib import Path
@@ -9,10 +10,22 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from tests.building import data_files, line, lines_frame, payment, payments_frame, rows_scanned, rows_shuffled, settings
+from tests.building import (
+    DAY,
+    data_files,
+    line,
+    lines_frame,
+    payment,
+    payments_frame,
+    rows_read_so_far,
+    rows_scanned,
+    rows_shuffled,
+    settings,
+)
 from tests.comparing import assert_matches_sql, assert_same_rows, rows_of
 from tests.stopping import Stopped, stop_at_commit
 from tillsift import declined_legitimate_report
+from tillsift.operators.hot_keys import HOT_KEY_ROWS
 from tillsift.plain_sql import plain_sql
 from tillsift.plans.history import OrderHistory
 from tillsift.plans.incremental import IncrementalReport, LatestPayments
@@ -79,6 +92,29 @@ def test_untouched_rows_are_not_shuffled_when_the_changed_keys_cannot_be_broadca
         assert rows_shuffled(table.read_keys(wanted)) < 100_000
 
 
+def test_planning_a_read_scans_only_the_folders_that_the_manifest_has_no_count_for(spark, tmp_path):
+    def add(size: int) -> None:
+        rows = spark.range(size).select(F.col("id").cast("string").alias("key"), F.col("id").alias("value"))
+        KeyedTable(spark, str(tmp_path), PAIR, ["key"]).add(rows)
+
+    def rows_read_in_planning() -> int:
+        before = rows_read_so_far(spark)
+        rows = KeyedTable(spark, str(tmp_path), PAIR, ["key"]).read()
+        read = rows_read_so_far(spark) - before
+        assert rows.count() == 20_000
+        return read
+
+    for size in (20_000, 0, 5_000):
+        add(size)
+    assert rows_read_in_planning() == 0
+
+    manifest = json.loads(max(tmp_path.glob("_manifests/*.json")).read_text())
+    without_counts = {"version": 4, "folders": manifest["folders"][:1], "loads": {}, "notes": {}}
+    (tmp_path / f"_manifests/{4:012d}.json").write_text(json.dumps(without_counts))
+    add(5_000)
+    assert rows_read_in_planning() == 20_000
+
+
 def test_a_writer_expires_only_the_superseded_folders_that_it_wrote(spark, tmp_path):
     rows = spark.sql("SELECT 'a' AS key, 1L AS value")
     StoredTable(spark, str(tmp_path), PAIR).replace(rows)
@@ -134,6 +170,50 @@ def test_the_star_sums_lines_and_adds_outcomes_in_one_shuffle(spark, tmp_path):
     assert shuffled[-1] < (len(DIMENSIONS) + 1.5) * len(lines)
 
 
+def test_a_load_reads_its_payments_once_and_builds_its_facts_in_one_pass(spark, tmp_path):
+    size, star = 5_000, SalesStar(spark, str(tmp_path))
+    lines = materialize(lines_frame(spark, *[line("a"), line(None)] * (size // 2)))
+    payments = materialize(payments_frame(spark, *[payment("a")] * size))
+    passes = []
+    for name in ("first", "second"):
+        before = rows_read_so_far(spark)
+        star.load(lines, payments, spark.sql(ONE_STATE), Load(name))
+        passes.append((rows_read_so_far(spark) - before) // size)
+    # Besides the dimensions: the payments, the hot orders and the facts. A later load also lists its orders.
+    assert passes == [len(DIMENSIONS) + 3, len(DIMENSIONS) + 4]
+
+
+@pytest.mark.parametrize("hot_key_rows", ["3", "20000"])
+def test_lines_without_an_order_stay_apart_from_every_real_order(spark, tmp_path, hot_key_rows):
+    blank = line(None, None, None, None, None, None, None)
+    lines = lines_frame(spark, *[line(None), blank] * 3, line(str(DAY)), blank | {"id_pedido": ""})
+    declines = payments_frame(spark, payment(None), payment(""), payment(str(DAY)))
+    approvals = payments_frame(spark, payment(None, True), payment(str(DAY), True))
+    star, nothing = SalesStar(spark, str(tmp_path)), (lines_frame(spark), payments_frame(spark))
+    with settings(spark, {HOT_KEY_ROWS: hot_key_rows}):
+        for number, feeds in enumerate([(lines, declines), nothing, (lines, approvals)]):
+            star.load(*feeds, spark.sql(ONE_STATE), Load("feed", number))
+    facts = star.read().select("id_pedido", "order_day", "line_count", "ordered_value", "outcome")
+    assert_same_rows(
+        rows_of(facts),
+        [
+            (None, DAY, 6, 60.0, "other"),
+            (None, None, 6, 0.0, "other"),
+            (str(DAY), DAY, 2, 20.0, "paid"),
+            ("", None, 2, 0.0, "lost"),
+        ],
+    )
+
+
+def test_a_first_load_that_stops_between_outcomes_and_facts_is_completed(spark, tmp_path):
+    tables = lines_frame(spark, line("a"), line("a")), payments_frame(spark, payment("a")), spark.sql(ONE_STATE)
+    with stop_at_commit(len(DIMENSIONS) + 2), pytest.raises(Stopped):
+        SalesStar(spark, str(tmp_path)).load(*tables, Load("first"))
+    star = SalesStar(spark, str(tmp_path))
+    star.load(*tables, Load("first"))
+    assert rows_of(star.facts().select("id_pedido", "line_count", "outcome")) == [("a", 2, "lost")]
+
+
 def test_a_large_late_load_brings_the_stars_facts_up_to_date(spark, tmp_path):
     orders = [None, *map(str, range(1, 60_000))]
     star, states = SalesStar(spark, str(tmp_path)), spark.sql(ONE_STATE)

@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillsift.functions.amounts import finite, line_amount
@@ -14,7 +14,7 @@ from tillsift.operators.orders import creation_time, with_region
 from tillsift.operators.payments import order_outcomes
 from tillsift.plans.incremental import deliveries_due
 from tillsift.schemas import DAY, FLAG, INTEGER, NUMBER, TEXT, layout
-from tillsift.sources.scratch import temporary_table
+from tillsift.sources.scratch import no_rows, temporary_table
 from tillsift.sources.stored import KeyedTable, Load, StoredTable
 
 # Each dimension's key, the column of the order lines that it stands for, and any attributes.
@@ -45,8 +45,8 @@ class SalesStar:
         """Take in newly delivered rows, rewriting the facts of just the orders that they touch.
 
         Dimensions are committed before facts, so no reader meets an unknown key. A load that was applied is
-        ignored, and one that was stopped is completed. The rows are not copied but read several times, a few
-        columns at a time, so they must not change meanwhile.
+        ignored, and one that was stopped is completed. The payments are read once. The lines are not copied
+        but read several times, a few columns at a time, so they must not change meanwhile.
         """
         if self._facts.holds(load):
             return
@@ -54,11 +54,10 @@ class SalesStar:
             self._add_new_values(name, lines, states, load)
         decisive = payments.where(F.isnotnull("id_pedido") & (is_approved() | is_legitimate_decline()))
         news = order_outcomes(decisive).select(_OUTCOME.names)
-        self._outcomes.add(_merged_outcomes(news.union(self._outcomes.read_keys(decisive))), load)
-        touched = lines.select("id_pedido").union(decisive.select("id_pedido"))
-        outcomes = _merged_outcomes(self._outcomes.versions(touched))
-        with temporary_table(self._spark, self._facts.read_keys(touched).drop("outcome")) as earlier:
-            self._facts.add(self._current_facts(lines, earlier, outcomes), load)
+        if self._outcomes.live_folders():
+            self._update_orders(lines, news, load)
+        else:
+            self._add_first_orders(lines, news, load)
 
     def catch_up(self, lines: DataFrame, payments: DataFrame, states: DataFrame, last_day: date) -> None:
         """Load the rows of two whole tables that were delivered since the last call, up to `last_day`."""
@@ -90,17 +89,39 @@ class SalesStar:
         rows = new.withColumn(key, F.when(F.isnull(value), 0).otherwise(fresh_key))
         self._dimensions[name].add(with_region(rows, states) if attributes else rows, load)
 
+    def _add_first_orders(self, lines: DataFrame, news: DataFrame, load: Load) -> None:
+        """Outcomes are committed before facts, so a star without outcomes has nothing to look up."""
+        self._outcomes.add(news, load)
+        earlier = no_rows(self._spark, FACT).drop("outcome")
+        self._facts.add(self._current_facts(lines, earlier, self._outcomes.versions()), load)
+
+    def _update_orders(self, lines: DataFrame, news: DataFrame, load: Load) -> None:
+        """List the touched orders once, since looking them up in a store takes several passes over the list."""
+        arrived = _merged_outcomes(news, lines.select("id_pedido"))
+        with (
+            temporary_table(self._spark, arrived) as touched,
+            temporary_table(self._spark, self._current_outcomes(touched)) as outcomes,
+            temporary_table(self._spark, self._facts.read_keys(touched).drop("outcome")) as earlier,
+        ):
+            self._outcomes.add(outcomes.where("has_news"), load)
+            self._facts.add(self._current_facts(lines, earlier, outcomes.drop("has_news")), load)
+
+    def _current_outcomes(self, touched: DataFrame) -> DataFrame:
+        """The touched orders' flags over all loads. `has_news` says whether this load brought any."""
+        marked = touched.withColumn("has_news", F.isnotnull("paid"))
+        return _merged_outcomes(marked, self._outcomes.versions(touched)).where(F.isnotnull("has_news"))
+
     def _current_facts(self, lines: DataFrame, earlier: DataFrame, outcomes: DataFrame) -> DataFrame:
         """Add the lines to the earlier facts, and give each fact its order's outcome.
 
-        One shuffle by order serves both steps. Hot orders and rows without one would crowd a task that way,
-        so they are summed first and joined in a shuffle of their own.
+        One shuffle by order serves both steps, and rows without an order are dealt by their day. Only if that
+        would crowd a task, a second pass sums those rows and the hot orders first and joins them apart.
         """
         rows = self._line_facts(lines).unionByName(earlier)
-        orders = lines.select("id_pedido").union(earlier.select("id_pedido"))
-        hot = find_hot_keys(orders, "id_pedido", F.lit(None).cast("timestamp")).overall
-        crowded = F.isnull("id_pedido") | (F.lit(False) if hot is None else hot)
-        usual = _summed(rows.where(~crowded).repartition("id_pedido")).join(outcomes, "id_pedido", "left")
+        orders = lines.select("id_pedido", _order_day(lines)).union(earlier.select("id_pedido", "order_day"))
+        hot = find_hot_keys(_day_for_missing_id(orders), "id_pedido", F.lit(None).cast("timestamp")).overall
+        crowded = F.lit(False) if hot is None else F.isnull("id_pedido") | hot
+        usual = _summed_with_outcomes(rows.where(~crowded), outcomes)
         spread = spread_join(_summed(rows.where(crowded)), outcomes.where(crowded), "id_pedido", "left")
         outcome = F.when(F.col("paid"), "paid").when(F.col("declined"), "lost").otherwise("other")
         return usual.unionByName(spread).withColumn("outcome", outcome)
@@ -108,16 +129,35 @@ class SalesStar:
     def _line_facts(self, lines: DataFrame) -> DataFrame:
         """One fact per line. Customers come last, so that no names travel if they are too many to broadcast."""
         amount = F.coalesce(finite(line_amount()), F.lit(0.0)).alias("ordered_value")
-        rows = lines.select("id_pedido", *_VALUES, utc_date(creation_time(lines)).alias("order_day"), amount)
+        rows = lines.select("id_pedido", *_VALUES, _order_day(lines), amount)
         for name, value in reversed(list(zip(DIMENSIONS, _VALUES))):
             rows = spread_join(rows, self.dimension(name), value, nulls_match=True)
         return rows.select(*_GRAIN.names, F.lit(1).cast(INTEGER).alias("line_count"), "ordered_value")
 
 
-def _summed(facts: DataFrame) -> DataFrame:
-    return facts.groupBy(_GRAIN.names).agg(*(F.sum(name).alias(name) for name in ("line_count", "ordered_value")))
+def _order_day(lines: DataFrame) -> Column:
+    return utc_date(creation_time(lines)).alias("order_day")
+
+
+def _day_for_missing_id(rows: DataFrame) -> DataFrame:
+    """Let the day stand in for a missing order id. `has_id` tells a real id that looks the same from it."""
+    order_id = F.coalesce("id_pedido", F.col("order_day").cast(TEXT), F.lit(""))
+    return rows.withColumns({"has_id": F.isnotnull("id_pedido"), "id_pedido": order_id})
+
+
+def _summed_with_outcomes(facts: DataFrame, outcomes: DataFrame) -> DataFrame:
+    """Sum and join in one shuffle. A row without an order gets neither an id nor flags from its stand-in."""
+    summed = _summed(_day_for_missing_id(facts).repartition("id_pedido"), "has_id")
+    joined = summed.join(outcomes, "id_pedido", "left")
+    return joined.withColumns({name: F.when(F.col("has_id"), F.col(name)) for name in _OUTCOME.names}).drop("has_id")
+
+
+def _summed(facts: DataFrame, *keep: str) -> DataFrame:
+    sums = [F.sum(name).alias(name) for name in ("line_count", "ordered_value")]
+    return facts.groupBy(*_GRAIN.names, *keep).agg(*sums)
 
 
-def _merged_outcomes(outcomes: DataFrame) -> DataFrame:
+def _merged_outcomes(outcomes: DataFrame, others: DataFrame) -> DataFrame:
     """One row per order. A flag that is set stays set, so superseded rows among these change nothing."""
-    return outcomes.groupBy("id_pedido").agg(*(F.bool_or(flag).alias(flag) for flag in _OUTCOME.names[1:]))
+    flags = [F.bool_or(flag).alias(flag) for flag in outcomes.drop("id_pedido").columns]
+    return outcomes.unionByName(others, allowMissingColumns=True).groupBy("id_pedido").agg(*flags)

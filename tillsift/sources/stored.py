@@ -15,7 +15,7 @@ from functools import reduce
 from typing import NamedTuple
 from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -46,6 +46,7 @@ class _Manifest:
     folders: list[str] = field(default_factory=list)
     loads: dict[str, int] = field(default_factory=dict)
     notes: dict[str, int | None] = field(default_factory=dict)
+    row_counts: dict[str, int] = field(default_factory=dict)
 
     def holds(self, load: Load | None) -> bool:
         return load is not None and self.loads.get(load.name, -1) >= load.number
@@ -54,7 +55,8 @@ class _Manifest:
 class StoredTable:
     """A table that is replaced or added to atomically.
 
-    With `keys`, rows are filed by a hash bucket of those columns, so that `read_keys` can skip nearly all.
+    With `keys`, rows are filed by a hash bucket of those columns, so that `read_keys` can skip nearly all. They
+    are also counted as they are written, so that planning a read takes no pass over the table.
 
     A long-running writer removes the folders that it wrote itself once they have been superseded for
     `retention_seconds`. Folders of earlier runs are never removed.
@@ -79,6 +81,7 @@ class StoredTable:
         self._known = _Manifest()
         self._removers: dict[str, Callable[[], object]] = {}
         self._superseded_at: dict[str, float] = {}
+        self._staged_counts: dict[str, Observation] = {}
 
     def read(self) -> DataFrame:
         """The rows as of now. Later changes do not alter the returned DataFrame."""
@@ -115,7 +118,9 @@ class StoredTable:
         rows = rows.select(self._schema.names)
         if self._keys:
             filed = rows.withColumn("_bucket", self._bucket()).hint("rebalance", "_bucket")
+            written = self._staged_counts[folder] = Observation()
             rows = filed.sortWithinPartitions(*self._partition_by, "_bucket")
+            rows = rows.observe(written, F.count("*").alias("rows"))
         self._removers[folder] = Location(self._spark, f"{self._root}/{folder}").make_removable_folder()
         rows.write.partitionBy(self._partition_by).parquet(f"{self._root}/{folder}", mode="append")
         return folder
@@ -161,9 +166,15 @@ class StoredTable:
 
     def _maybe_among(self, keys: DataFrame, count: int, folders: Sequence[str]) -> Column:
         """A Bloom filter of about `count` keys, unless they are few enough to broadcast or it could spare few rows."""
-        pays = count > _FEW_KEYS and self._scan(folders).count() > 2 * count
+        pays = count > _FEW_KEYS and self._row_count(folders) > 2 * count
         return in_bloom_filter(keys, self._keys, count) if pays else F.lit(True)
 
+    def _row_count(self, folders: Sequence[str]) -> int:
+        """How many rows the folders hold. Only those that the manifest has no count for are scanned."""
+        counts = self._known.row_counts
+        uncounted = [folder for folder in folders if folder not in counts]
+        return sum(counts.get(folder, 0) for folder in folders) + (self._scan(uncounted).count() if uncounted else 0)
+
     def _combine(
         self, folders: Sequence[str], wanted: DataFrame | None = None, touched: Column | str = "true"
     ) -> DataFrame:
@@ -214,7 +225,10 @@ class StoredTable:
 
     def _commit(self, before: _Manifest, folders: list[str], load: Load | None, **notes: int | None) -> _Manifest:
         loads = before.loads | ({load.name: load.number} if load else {})
-        after = _Manifest(before.version + 1, folders, loads, before.notes | notes)
+        counts = {folder: count for folder, count in before.row_counts.items() if folder in folders}
+        for folder in self._staged_counts.keys() & folders:
+            counts[folder] = self._staged_counts.pop(folder).get["rows"]
+        after = _Manifest(before.version + 1, folders, loads, before.notes | notes, counts)
         self._manifest_file(after.version).create(json.dumps(asdict(after)))
         self._known = after
         _log.info("Committed version %d of %s", after.version, self._root)
@@ -257,7 +271,7 @@ class KeyedTable(StoredTable):
         later = rows.where(F.col("_layer") > 0)
         if wanted is not None:
             return self._not_superseded(rows, later)
-        suspect = (F.col("_layer") < len(layers) - 1) & self._maybe_among(later, later.count(), folders)
+        suspect = (F.col("_layer") < len(layers) - 1) & self._maybe_among(later, self._row_count(folders[1:]), folders)
         return self._not_superseded(rows.where(suspect), later).union(rows.where(~suspect).drop("_layer"))
 
     def _not_superseded(self, rows: DataFrame, later: DataFrame) -> DataFrame:
