@@ -6,7 +6,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from tests.building import HEADER, csv_text, json_text, line, payment, write_file
+from tests.building import HEADER, NOON, csv_text, json_text, line, payment, rows_read_so_far, write_file
 from tests.comparing import assert_matches_sql, rows_of
 from tests.stopping import stop_at_commit
 from tillsift.plain_sql import plain_sql
@@ -122,6 +122,37 @@ def test_alerts_are_raised_as_the_clock_moves_then_corrected_and_withdrawn(spark
     assert alerts_after("3", *late_rows) == [("b", "2025-02-04T00:00:00")]
 
 
+def alerted_orders(spark, folder, delivery, lines=(), payments=()) -> list[str]:
+    """Deliver the rows, start the job anew, and give the orders that have an alert."""
+    write_file(folder / "lines" / f"{delivery}.csv.gz", HEADER, *map(csv_text, lines))
+    write_file(folder / "payments" / f"{delivery}.json.gz", *map(json_text, payments))
+    job = PaymentTimeouts(spark, f"{folder}/job")
+    job.run(stream_order_lines(spark, f"{folder}/lines"), stream_payments(spark, f"{folder}/payments"))
+    return sorted(order for order, *_ in rows_of(job.read()))
+
+
+def test_orders_that_arrive_paid_are_not_read_again(spark, tmp_path):
+    paid = [str(number) for number in range(1000)]
+    lines = [*map(line, paid), line("overdue", at="2025-02-01T00:00:00"), line("waiting")]
+    payments = [payment(order, True) for order in paid]
+    before = rows_read_so_far(spark)
+    assert alerted_orders(spark, tmp_path, 0, lines, payments) == ["overdue"]
+    assert 0 < rows_read_so_far(spark) - before - len(lines) - len(payments) < len(paid)
+
+
+def test_late_rows_count_for_orders_that_arrived_paid_overdue_or_waiting(spark, tmp_path):
+    alerts_after, long_ago = partial(alerted_orders, spark, tmp_path), "2025-02-01T00:00:00"
+    odd_lines = [line(None, at=long_ago), line("untimed", at=None), line("untimed", at="soon")]
+    lines = [line("paid"), line("overdue", at=long_ago), line("waiting"), line("never paid"), *odd_lines]
+    assert alerts_after(0, lines * 2, [payment("paid", True), payment(None, True)] * 2) == ["overdue"]
+    assert alerts_after(1) == ["overdue"]
+
+    approvals = [payment("overdue", True, at=long_ago), payment("waiting", True), payment("never paid", True, at=None)]
+    assert alerts_after(2, [line("paid", at=long_ago)], approvals) == ["paid"]
+    later_lines = [line("untimed", at=NOON), line(None, at="2025-04-01T00:00:00")]
+    assert alerts_after(3, later_lines) == ["never paid", "paid", "untimed"]
+
+
 def test_a_late_decline_joins_two_bursts_into_one(spark, tmp_path):
     job = DeclineBursts(spark, f"{tmp_path}/job")
 

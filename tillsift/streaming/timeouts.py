stream_payment_timeouts: keep only orders that can affect an alert

Symptom: Every changed order, mostly new ones already paid in time, was copied to a scratch table, read three times, filed in the order store and scanned there again for deadlines.
Evidence: At ten times sf0.1 the query read 15,129,561 rows in 27 scans and 44 stages and shuffled 194 MB; the order store took 1,109,139 rows.
Fix: Take the clock while the batch is written and filter it there, then store only waiting orders and changes to older ones; the aggregate's state still covers late rows for all the others.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 702 -> 605 s, shuffle 1.94 -> 1.28 GB, spill 0.00 -> 0.00 GB, read 5.35 -> 2.71 GB, longest task 8 -> 9 s, peak JVM execution memory of a task 134 -> 134 MB; at 6 GB of input CPU 2445 -> 2231 s, shuffle 11.65 -> 7.75 GB, spill 0.00 -> 0.00 GB, read 31.62 -> 16.35 GB, longest task 11 -> 14 s, peak JVM execution memory of a task 268 -> 268 MB; with hot keys, at 1 GB of input CPU 732 -> 600 s, shuffle 1.94 -> 1.28 GB, spill 0.00 -> 0.00 GB, read 5.35 -> 2.71 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 134 -> 134 MB.

@@ -1,6 +1,6 @@
 """Raise an alert for each order that is not paid in time, and take it back if late data disproves it."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -19,8 +19,8 @@ _NEVER = -(2**62)
 class PaymentTimeouts(StreamJob):
     """Alerts for orders without an approval within `hours`, withdrawn or corrected when late rows arrive.
 
-    The clock is the latest creation time seen, never the machine's. A batch writes only the orders that it
-    changes, noting when each that still waits will fall due. Of earlier batches it reads only those falling due.
+    The clock is the latest creation time seen, never the machine's. A batch stores the orders that still wait,
+    with when each will fall due, and its changes to older ones. Of earlier batches it reads only those falling due.
     """
 
     SCHEMA = layout(id_pedido=TEXT, created_at=INSTANT, deadline=INSTANT)
@@ -55,20 +55,28 @@ class PaymentTimeouts(StreamJob):
         return self._alerts.read().where("unpaid").select(self.SCHEMA.names)
 
     def _take_batch(self, batch: DataFrame, load: Load) -> None:
-        # The batch is used several times, and the aggregate's state must be updated only once.
-        with temporary_table(self._spark, batch) as orders:
-            self._update(orders, load)
+        """A new order that is already paid in time only moves the clock; the aggregate's state remembers it."""
+        before, clock = self._alerts.notes().get("clock", _NEVER), Observation()
+        orders = batch.observe(clock, F.greatest(F.max("latest_second"), F.lit(before)).alias("now"))
+        relevant = orders.drop("latest_second").dropna().where(F.col("unpaid") | _may_be_stored(before))
+        # The rows are used twice, and the aggregate's state must be updated only once.
+        with temporary_table(self._spark, relevant) as changed:
+            self._update(changed, before, clock.get["now"], load)
 
-    def _update(self, orders: DataFrame, load: Load) -> None:
+    def _update(self, changed: DataFrame, before: int, now: int, load: Load) -> None:
         """The clock moves in the same commit as the alerts, so a stopped batch is redone from the same time."""
-        before = self._alerts.notes().get("clock", _NEVER)
-        (now,) = orders.agg(F.greatest(F.max("latest_second"), F.lit(before))).first()
         deadline, unpaid = F.unix_seconds("deadline"), F.col("unpaid")
+        waiting = unpaid & (deadline > now)
 
-        changed = orders.drop("latest_second").dropna()
-        self._orders.add(changed.withColumn("falls_due", F.when(unpaid & (deadline > now), deadline)), load)
+        kept = changed.where(waiting | _may_be_stored(before))
+        self._orders.add(kept.withColumn("falls_due", F.when(waiting, deadline)), load)
         falling_due = self._orders.versions().where(F.col("falls_due").between(before + 1, now))
         watched = changed.union(self._orders.read_keys(falling_due).drop("falls_due")).distinct()
 
         # Only an order that was already due before this batch can have an alert to withdraw.
         self._alerts.add(watched.where(deadline <= F.when(unpaid, now).otherwise(before)), load, clock=now)
+
+
+def _may_be_stored(before: int) -> Column:
+    """Whether an earlier batch can have stored the order. If one did, it moved the clock to its creation or beyond."""
+    return F.unix_seconds("created_at") <= before
