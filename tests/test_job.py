@@ -10,8 +10,8 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import AnalysisException
 
-from tests.building import HEADER, csv_text, data_files, json_text, line, payment, write_file
-from tests.comparing import rows_of
+from tests.building import HEADER, csv_text, data_files, json_text, line, payment, rows_read_so_far, write_file
+from tests.comparing import assert_same_rows, rows_of
 from tillsift import ReportJob, cli, declined_legitimate_report, read_report, write_report
 from tillsift.schemas import REPORT
 from tillsift.sources.tables import read_feeds
@@ -126,6 +126,47 @@ def test_a_run_logs_and_accounts_for_what_it_read(spark, environment, tmp_path,
     ]
 
 
+def test_a_manifest_takes_no_further_pass_over_the_records(spark, environment, tmp_path):
+    lines = [line(str(number), at="2024-05-01T00:00:00") for number in range(1000)] + [line("new")] * 1000
+    approvals = [payment(str(number), True) for number in range(1000)]
+    write_file(tmp_path / "more.csv.gz", HEADER, *map(csv_text, lines))
+    write_file(tmp_path / "more.json.gz", *map(json_text, approvals))
+    before = rows_read_so_far(spark)
+    ReportJob.from_settings(environment | {"MANIFEST_PATH": f"{tmp_path}/manifest"}).run(spark)
+    assert 0 < rows_read_so_far(spark) - before - len(lines) - len(approvals) < 100
+
+
+def test_a_manifest_counts_odd_and_repeated_records_and_leaves_the_report_as_it_is(spark, environment, tmp_path):
+    lines = [line(None), line("new", at=None), line("new", 2.0, 3), line("new", None, uf=None), line("x", float("nan"))]
+    payments = [payment(None), payment("new", None), payment("new", fraud=None), payment("x", method=None)]
+    write_file(tmp_path / "odd.csv.gz", HEADER, *map(csv_text, lines * 2))
+    write_file(tmp_path / "odd.json.gz", *map(json_text, payments * 3), "{}")
+    ReportJob.from_settings(environment).run(spark)
+    expected = rows_of(read_report(spark, environment["OUTPUT_PATH"]))
+
+    ReportJob.from_settings(environment | {"MANIFEST_PATH": f"{tmp_path}/manifest"}).run(spark)
+    assert_same_rows(rows_of(read_report(spark, environment["OUTPUT_PATH"])), expected)
+    assert set(rows_of(spark.read.parquet(f"{tmp_path}/manifest"))) >= {
+        ("pagamentos", "odd.json.gz", 13, 3),
+        ("pedidos", "odd.csv.gz", 10, 6),
+        ("report", None, 5, None),
+    }
+
+
+def test_without_any_payment_a_manifest_still_counts_and_checks_every_line(spark, environment, tmp_path):
+    job = ReportJob.from_settings(environment | {"MANIFEST_PATH": f"{tmp_path}/manifest"})
+    write_file(tmp_path / "pagamentos-2025-03-01.json.gz")
+    job.run(spark)
+    assert [row[2:] for row in sorted(rows_of(spark.read.parquet(job.manifest)))] == [(0, 0), (2, 0), (1, 0), (0, None)]
+
+    before = data_files(tmp_path)
+    # Made up for the test: a corrupted time on a line that no payment could match.
+    write_file(tmp_path / "more.csv.gz", HEADER, csv_text(line(None, at="soon")))
+    with pytest.raises(Exception, match="Not a yyyy"):
+        job.run(spark)
+    assert data_files(tmp_path) == before
+
+
 def test_files_in_name_order_are_in_report_order(unfriendly_spark, shop, tmp_path):
     write_report(declined_legitimate_report(*read_feeds(unfriendly_spark, shop), 2025), str(tmp_path))
     parts = [rows_of(pq.read_table(path)) for path in sorted(data_files(tmp_path))]

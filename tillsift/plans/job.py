report_run_manifest: tally records while the files are parsed

Symptom: A run with a manifest copied every record of both feeds to scratch tables and read them in full twice, parsing each creation time for the report and again for the manifest.
Evidence: At ten times sf0.1 the query read 19,474,673 rows in 16 scans and 38 stages, with 22 exchanges; 7,625,074 of those rows came from the two copies.
Fix: Group the records that can qualify by file and order during the one parse, only count the rest, and build both the report and the manifest from these tallies.
Effect: at 1 GB of input CPU 1437 -> 1085 s, shuffle 4.02 -> 4.17 GB, spill 0.00 -> 0.00 GB, read 4.29 -> 2.81 GB, longest task 19 -> 17 s, peak JVM execution memory of a task 570 -> 570 MB; at 6 GB of input CPU 5283 -> 4808 s, shuffle 24.18 -> 25.09 GB, spill 10.87 -> 10.87 GB, read 26.00 -> 17.01 GB, longest task 78 -> 67 s, peak JVM execution memory of a task 906 -> 906 MB; with hot keys, at 1 GB of input CPU 1183 -> 1014 s, shuffle 4.02 -> 4.18 GB, spill 0.00 -> 0.00 GB, read 4.29 -> 2.81 GB, longest task 16 -> 14 s, peak JVM execution memory of a task 570 -> 570 MB.

@@ -8,8 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from tillsift.operators.orders import TOTALLED_COLUMNS
-from tillsift.plans.manifest import run_manifest
+from tillsift.plans.manifest import run_manifest, tallied_feeds, tally_lines, tally_payments
 from tillsift.plans.report import declined_legitimate_report, report_rows, sort_report
 from tillsift.schemas import DEFAULT_REPORT_YEAR
 from tillsift.sources.feeds import Paths, list_files, read_order_lines, read_payments
@@ -80,15 +79,17 @@ class ReportJob:
         _log.info("Read %d order lines and %d payments for %s", *(count.get["rows"] for count in seen), self)
 
     def _write_with_manifest(self, spark: SparkSession, lines: DataFrame, payments: DataFrame) -> None:
-        """The needed columns are written out first, so that each file is still parsed only once."""
+        """The records are tallied as they are parsed, so that report and manifest reread only the tallies."""
         files = list_files(spark, self.orders), list_files(spark, self.payments)
         with (
-            temporary_table(spark, lines.select(*TOTALLED_COLUMNS, "arquivo")) as lines,
-            temporary_table(spark, payments.drop("valor_pagamento", "data_processamento")) as payments,
-            temporary_table(spark, report_rows(lines, payments, self.year)) as rows,
+            temporary_table(spark, tally_lines(lines, self.year)) as subtotals,
+            temporary_table(spark, tally_payments(payments)) as declines,
         ):
-            write_report(sort_report(rows), self.output, self.mode)
-            run_manifest(lines, payments, rows, self.year, files).write.parquet(self.manifest, mode=self.mode)
+            report, size = report_rows(*tallied_feeds(subtotals, declines), self.year), Observation()
+            with temporary_table(spark, report.observe(size, F.count("*").alias("rows"))) as rows:
+                write_report(sort_report(rows), self.output, self.mode)
+                manifest = run_manifest((subtotals, declines), files, rows, size.get["rows"])
+                manifest.write.parquet(self.manifest, mode=self.mode)
 
 
 @contextmanager

@@ -1,33 +1,66 @@
-"""The account of a report run: the files read, their records, and how many of those the report rests on."""
+"""The account of a report run: the files read, their records, and how many of those the report rests on.
+
+Report and account are both made from *tallies* of the feeds. A tally's row stands for `records` records of the
+file `arquivo`. Those that could qualify by themselves are grouped by the fields that the report reads. The
+others are only counted, in a row without an order id.
+"""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillsift.functions.binding import named
 from tillsift.functions.times import utc_year
 from tillsift.functions.verdicts import is_legitimate_decline
 from tillsift.operators.joins import spread_join
-from tillsift.operators.orders import creation_time
+from tillsift.operators.orders import creation_time, normalize_order_lines
+
+_DATASETS = ("pedidos", "pagamentos")
+
+
+def tally_lines(lines: DataFrame, year: int) -> DataFrame:
+    """Each file's `subtotal` for the year's totals. Every line's time is checked, as the report does."""
+    timed = normalize_order_lines(lines, "arquivo").withColumnRenamed("data_pedido", "data_criacao")
+    in_year = utc_year(creation_time(timed)) == year
+    return _tally(timed, in_year, ["id_pedido", "uf", "data_criacao"], subtotal=F.sum("valor_item"))
+
+
+def tally_payments(payments: DataFrame) -> DataFrame:
+    """Each file's legitimate declines by order and method."""
+    return _tally(payments, is_legitimate_decline(), ["id_pedido", "forma_pagamento"])
+
+
+def tallied_feeds(subtotals: DataFrame, declines: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Feeds that give the same report as the tallied ones: a line per subtotal, each decline as often as it came."""
+    lines = subtotals.withColumns({"valor_unitario": F.col("subtotal"), "quantidade": F.lit(1)})
+    status = F.explode(F.array_repeat(F.lit(False), F.col("records").cast("int"))).alias("status")
+    check = F.struct(F.lit(False).alias("fraude")).alias("avaliacao_fraude")
+    return lines, declines.where(F.isnotnull("id_pedido")).select("id_pedido", "forma_pagamento", status, check)
 
 
 def run_manifest(
-    lines: DataFrame, payments: DataFrame, report: DataFrame, year: int, files: tuple[DataFrame, DataFrame]
+    tallies: tuple[DataFrame, DataFrame], files: tuple[DataFrame, DataFrame], report: DataFrame, report_size: int
 ) -> DataFrame:
     """`(dataset, file_name, row_count, used_count)` for each file of both feeds, and one row for the report.
 
-    The feeds carry their file as `arquivo`, and `files` lists each feed's, so that one without records appears
-    too. A record is used if it could qualify by itself and its order is in the report.
+    `tallies` and `files` have the lines first. The files are listed so that one without records appears too. A
+    record is used if it could qualify by itself and its order is in the report.
     """
+
+    def both(feeds: tuple[DataFrame, DataFrame], *columns: str) -> DataFrame:
+        lines, payments = (feed.select(F.lit(name).alias("dataset"), *columns) for name, feed in zip(_DATASETS, feeds))
+        return lines.union(payments)
+
     reported = report.select("id_pedido", F.lit(True).alias("reported")).distinct()
+    marked = spread_join(both(tallies, "arquivo", "id_pedido", "records"), reported, "id_pedido", "left")
+    counts = marked.groupBy("dataset", "arquivo").agg(
+        F.sum("records").alias("row_count"), F.sum(F.when(F.col("reported"), F.col("records"))).alias("used_count")
+    )
+    name = F.url_decode(F.replace(F.substring_index("arquivo", "/", -1), F.lit("+"), F.lit("%2B")))
+    listed = both(files, "arquivo").join(counts, ["dataset", "arquivo"], "left").fillna(0)
+    of_report = report.sparkSession.range(1).select(F.lit("report"), F.lit(None), F.lit(report_size), F.lit(None))
+    return listed.select("dataset", name.alias("file_name"), "row_count", "used_count").union(of_report)
+
 
-    def account(dataset: str, records: DataFrame, qualifies: Column, listed: DataFrame) -> DataFrame:
-        groups = records.groupBy("arquivo", F.when(qualifies, F.col("id_pedido")).alias("id_pedido")).count()
-        counts = spread_join(groups, reported, "id_pedido", "left").groupBy("arquivo").agg(
-            F.sum("count").alias("row_count"), F.sum(F.when(F.col("reported"), F.col("count"))).alias("used_count")
-        )
-        name = F.url_decode(F.replace(F.substring_index("arquivo", "/", -1), F.lit("+"), F.lit("%2B")))
-        named = listed.join(counts, "arquivo", "left").fillna(0)
-        return named.select(F.lit(dataset).alias("dataset"), name.alias("file_name"), "row_count", "used_count")
-
-    of_lines = account("pedidos", lines, utc_year(creation_time(lines)) == year, files[0])
-    of_payments = account("pagamentos", payments, is_legitimate_decline(), files[1])
-    return of_lines.union(of_payments).union(report.agg(F.lit("report"), F.lit(None), F.count("*"), F.lit(None)))
+def _tally(feed: DataFrame, qualifies: Column, fields: list[str], **sums: Column) -> DataFrame:
+    kept = {name: F.when(qualifies, F.col(name)) for name in fields}
+    return feed.groupBy("arquivo", *named(kept)).agg(F.count("*").alias("records"), *named(sums))
